@@ -1,0 +1,159 @@
+"""Boosting in very small steps, stopped by a validation set.
+
+``GBTClassifier`` does not suit this: it takes its first tree at full weight whatever the learning rate, stops at
+the first round without a gain, and cannot be resumed. So the loop is here, around ``DecisionTreeRegressor``. It is
+Newton boosting under logistic loss (Friedman, Hastie and Tibshirani, 2000).
+
+Growing a tree takes a pass over the data per level, and a step of 0.002 hardly changes which splits are best. So
+consecutive rounds share their splits until their steps add up to ``STEP_PER_SHAPE``, while every round gets leaf
+values of its own. That makes 1,500 rounds at depth 20 some 700 passes instead of 30,000. With
+``rounds_per_shape=1``, every round searches its own splits.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lapsewise.ml.classifiers import SEED
+from lapsewise.ml.metrics import clip_probability, row_loss
+from lapsewise.ml.splits import train_part
+from lapsewise.ml.training import TrainingSet
+from lapsewise.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+STEP_PER_SHAPE = 0.1
+
+# The L2 penalty on leaf values, and the least sum of p * (1 - p) that a leaf must have.
+LEAF_PENALTY = 1.0
+MIN_LEAF_WEIGHT = 1.0
+
+# Rows of one leaf whose log-odds agree to this many decimals are refitted as one, which keeps every leaf small.
+_MARGIN_DECIMALS = 3
+
+
+@dataclass(frozen=True)
+class _Run:
+    """Consecutive rounds with the same splits. ``shifts[i]`` of a leaf is what the first ``i`` of them add up to."""
+
+    shape: DecisionTreeRegressionModel
+    leaves: DataFrame
+    rounds: int
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        return self.shape.transform(rows).join(self.leaves, "leaf").select(*rows.columns, "shifts")
+
+    def advance(self, attached: DataFrame) -> DataFrame:
+        return attached.withColumn("margin", F.col("margin") + F.col("shifts")[self.rounds]).drop("shifts")
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """The trees up to ``best_round``. ``losses`` has the train and validation log loss of every round that ran."""
+
+    assembler: VectorAssembler
+    start: float
+    runs: Sequence[_Run]
+    best_round: int
+    losses: Sequence[tuple[float, float]]
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add each row's churn ``probability``."""
+        rows = self.assembler.transform(df).withColumn("margin", F.lit(self.start))
+        for run in self.runs:
+            rows = run.advance(run.attach(rows))
+        return rows.select(*df.columns, _probability(F.col("margin")).alias("probability"))
+
+
+def fit_boosted_early_stop(
+    labelled: TrainingSet,
+    max_rounds: int = 1500,
+    rate: float = 0.002,
+    depth: int = 20,
+    patience: int = 50,
+    rounds_per_shape: int | None = None,
+) -> BoostedModel:
+    """Boost until ``patience`` rounds in a row bring no lower validation loss, and keep the trees up to the best.
+
+    ``labelled`` keeps the column ``split``; the rows outside its train part are the validation set.
+    """
+    train = labelled.where(F.col("split") == "train")
+    if train.size == labelled.size:
+        raise ValueError("early stopping needs validation members")
+    run_length = rounds_per_shape or max(1, round(STEP_PER_SHAPE / rate))
+    start = math.log((train.churners + 0.5) / (train.size - train.churners + 0.5))
+    rows = labelled.rows.withColumn("margin", F.lit(start))
+
+    runs: list[_Run] = []
+    losses: list[tuple[float, float]] = []
+    best_round = 0
+    while len(losses) < min(max_rounds, best_round + patience):
+        run = _fit_run(train_part(rows), min(run_length, max_rounds - len(losses)), rate, depth)
+        attached = materialize(run.attach(rows))
+        for train_loss, validation_loss in _losses_by_round(attached):
+            if len(losses) == best_round + patience:
+                break
+            losses.append((train_loss, validation_loss))
+            log.info("round %d: train log loss %.6f, validation %.6f", len(losses), train_loss, validation_loss)
+            if not best_round or validation_loss < losses[best_round - 1][1]:
+                best_round = len(losses)
+        runs.append(run)
+        rows = run.advance(attached)
+
+    starts = range(0, best_round, run_length)
+    kept = [replace(run, rounds=min(run.rounds, best_round - done)) for run, done in zip(runs, starts, strict=False)]
+    return BoostedModel(labelled.assembler, start, kept, best_round, losses)
+
+
+def _probability(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
+
+def _fit_run(train: DataFrame, rounds: int, rate: float, depth: int) -> _Run:
+    """Find splits by weighted least squares on the Newton targets, then the leaf values of the next rounds."""
+    probability = clip_probability(_probability(F.col("margin")))
+    weight = probability * (1 - probability)
+    targets = train.withColumns({"weight": weight, "target": (F.col("label") - probability) / weight})
+    leaf_share = MIN_LEAF_WEIGHT / targets.agg(F.sum("weight")).first()[0]
+    limits = {"maxDepth": depth, "minWeightFractionPerNode": leaf_share} if leaf_share < 0.5 else {"maxDepth": 0}
+    regressor = DecisionTreeRegressor(labelCol="target", weightCol="weight", leafCol="leaf", seed=SEED, **limits)
+    shape = regressor.fit(targets)
+    return _Run(shape, materialize(_leaf_shifts(shape.transform(train), rounds, rate)), rounds)
+
+
+def _leaf_shifts(placed: DataFrame, rounds: int, rate: float) -> DataFrame:
+    """Per leaf, the running total of its Newton steps. Under fixed splits the leaves do not affect each other."""
+    alike = placed.groupBy("leaf", F.round("margin", _MARGIN_DECIMALS)).agg(
+        F.avg("margin").alias("margin"), F.count("*").alias("rows"), F.sum("label").alias("churners")
+    )
+    leaves = alike.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("margin", "rows", "churners"))).alias("sets"))
+
+    def newton_step(shift: Column) -> Column:
+        def add(sums: Column, members: Column) -> Column:
+            probability = _probability(members.margin + shift)
+            expected = members.rows * probability
+            return F.array(sums[0] + members.churners - expected, sums[1] + expected * (1 - probability))
+
+        return F.aggregate("sets", F.lit([0.0, LEAF_PENALTY]), add, lambda sums: sums[0] / sums[1])
+
+    def one_more_round(shifts: Column, done: Column) -> Column:
+        return F.array_append(shifts, shifts[done] + rate * newton_step(shifts[done]))
+
+    shifts = F.aggregate(F.sequence(F.lit(0), F.lit(rounds - 1)), F.lit([0.0]), one_more_round)
+    return leaves.select("leaf", shifts.alias("shifts"))
+
+
+def _losses_by_round(attached: DataFrame) -> list[tuple[float, float]]:
+    """The train and validation log loss after each round of a run, from one pass."""
+    steps = attached.select("split", "label", "margin", F.posexplode("shifts").alias("done", "shift"))
+    loss, in_train = row_loss(F.col("label"), _probability(F.col("margin") + F.col("shift"))), F.col("split") == "train"
+    means = steps.groupBy("done").agg(F.avg(F.when(in_train, loss)), F.avg(F.when(~in_train, loss)))
+    return [(train_loss, validation_loss) for _, train_loss, validation_loss in sorted(means.collect())[1:]]
