@@ -6,19 +6,19 @@ import logging
 from collections.abc import Callable, Sequence
 from statistics import fmean, pstdev
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.jobs.scoring import fit_final_forest
 from lapsewise.ml import classifiers
 from lapsewise.ml.design import DesignMatrix
-from lapsewise.ml.explain import loss_history, training_curve
+from lapsewise.ml.explain import training_curve
 from lapsewise.ml.knn import knn_classify
 from lapsewise.ml.metrics import clip_probability, confusion_counts, is_correct, mean_log_loss, report_quality, row_loss
+from lapsewise.ml.networks import fit_mlp
 from lapsewise.ml.resampling import smote, undersample
 from lapsewise.ml.splits import SEED, split, train_part
-from lapsewise.ml.training import TrainingSet, score
+from lapsewise.ml.training import FittedModel, TrainingSet, score
 from lapsewise.ml.tuning import Folds, GridSearch, cross_validate, grid_search
 from lapsewise.operators.numbering import number_rows
 from lapsewise.operators.rows import append_batches, append_named, repeat_rows
@@ -28,7 +28,7 @@ from lapsewise.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-Fit = Callable[[TrainingSet], PipelineModel]
+Fit = Callable[[TrainingSet], FittedModel]
 
 # The split of the single trees and the deep network; all other holdouts use the default seed.
 STUDY_SEED = 1
@@ -57,20 +57,20 @@ def svm_holdout(design: DesignMatrix) -> DataFrame:
 
 def deep_network_holdout(design: DesignMatrix) -> DataFrame:
     """A small network with three hidden layers."""
-    fit = _logging_losses(lambda train: classifiers.fit_mlp(train, hidden=(3, 7, 5), max_iter=2_500))
+    fit = _logging_losses(lambda train: fit_mlp(train, hidden=(3, 7, 5), max_iter=2_500))
     return _holdout("deep network", design, fit, seed=STUDY_SEED, exclude=(*PAYMENT_FLAGS, *MISSING_FLAGS))
 
 
 def wide_network_holdout(design: DesignMatrix) -> DataFrame:
     """A wide network with two hidden layers."""
-    fit = _logging_losses(lambda train: classifiers.fit_mlp(train, hidden=(145, 12), max_iter=10_000))
+    fit = _logging_losses(lambda train: fit_mlp(train, hidden=(145, 12), max_iter=10_000))
     return _holdout("wide network", design, fit, exclude=PAYMENT_FLAGS)
 
 
 def _logging_losses(fit: Fit) -> Fit:
-    def fit_and_log(train: TrainingSet) -> PipelineModel:
+    def fit_and_log(train: TrainingSet) -> FittedModel:
         model = fit(train)
-        for iteration, loss in enumerate(loss_history(model)):
+        for iteration, loss in enumerate(model.loss_history):
             log.info("iteration %d: training loss %.6f", iteration, loss)
         return model
 
@@ -221,7 +221,7 @@ def forest_depth_search(design: DesignMatrix, depths: Sequence[int] = FOREST_DEP
     """Choose the final forest's depth by cross-validation on the members with transactions, and refit with it."""
     with_history = Folds(design.cohort("train").where(F.col("missing_txns") == 0), design.inputs(), folds)
 
-    def fit(train: TrainingSet, depth: int) -> PipelineModel:
+    def fit(train: TrainingSet, depth: int) -> FittedModel:
         return classifiers.fit_random_forest(train, depth=depth)
 
     return grid_search(fit, "max_depth", sorted(depths), with_history)

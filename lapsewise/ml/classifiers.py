@@ -1,25 +1,21 @@
-"""The classifiers. Each ``fit_*`` returns a ``PipelineModel`` that ``training.score`` can apply."""
+"""The classifiers. Each ``fit_*`` returns a pipeline that ``training.score`` can apply."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler, VectorSlicer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewise.ml.training import TrainingSet
+from lapsewise.ml.training import FittedModel, TrainingSet
 
 SEED = 0
 
@@ -27,14 +23,14 @@ SEED = 0
 _ROWS_PER_LEAF_WEIGHT = 4
 
 
-def fit_decision_tree(train: TrainingSet, depth: int, seed: int = SEED) -> PipelineModel:
+def fit_decision_tree(train: TrainingSet, depth: int, seed: int = SEED) -> FittedModel:
     """One tree split by entropy. At depth 0 it gives everyone the churn rate."""
     return train.fit(DecisionTreeClassifier(impurity="entropy", maxDepth=depth, seed=seed))
 
 
 def fit_random_forest(
     train: TrainingSet, trees: int = 100, impurity: str = "entropy", depth: int = 23, seed: int = SEED
-) -> PipelineModel:
+) -> FittedModel:
     """Trees on bootstrap samples, with the square root of the features per split. The defaults are the final model."""
     forest = RandomForestClassifier(
         numTrees=trees,
@@ -56,7 +52,7 @@ def fit_boosted_trees(
     min_leaf_weight: int = 5,
     sampling: float = 0.8,
     seed: int = SEED,
-) -> PipelineModel:
+) -> FittedModel:
     """Gradient boosting under logistic loss. ``sampling`` is the share of rows per tree and of features per split."""
     boosted = GBTClassifier(
         maxIter=rounds,
@@ -70,19 +66,19 @@ def fit_boosted_trees(
     return train.fit(boosted)
 
 
-def fit_logistic(train: TrainingSet, penalty: float = 1.0, max_iter: int = 100) -> PipelineModel:
+def fit_logistic(train: TrainingSet, penalty: float = 1.0, max_iter: int = 100) -> FittedModel:
     """Minimise the summed log loss plus ``penalty`` times half the squared weights of the unscaled features."""
     return train.fit(LogisticRegression(regParam=penalty / train.size, standardization=False, maxIter=max_iter))
 
 
-def fit_gaussian_nb(train: TrainingSet) -> PipelineModel:
+def fit_gaussian_nb(train: TrainingSet) -> FittedModel:
     """Gaussian naive Bayes, with the labels' shares as priors."""
     if not train.has_both_labels:
         return fit_decision_tree(train, depth=0)
     return train.fit(NaiveBayes(modelType="gaussian"))
 
 
-def fit_svm(train: TrainingSet, c: float = 10.0, max_iter: int = 100) -> PipelineModel:
+def fit_svm(train: TrainingSet, c: float = 10.0, max_iter: int = 100) -> FittedModel:
     """Minimise ``c`` times the summed hinge loss plus half the squared weights of a linear classifier.
 
     A logistic curve fitted to the margins then turns them into probabilities (Platt, 1999).
@@ -101,15 +97,3 @@ def fit_svm(train: TrainingSet, c: float = 10.0, max_iter: int = 100) -> Pipelin
 def svm_margin() -> Column:
     """The signed score of a model from ``fit_svm``, as a further output for ``training.score``."""
     return vector_to_array(F.col("svm_margin"))[0].alias("margin")
-
-
-def fit_mlp(
-    train: TrainingSet, hidden: Sequence[int], max_iter: int, tolerance: float = 1e-6, seed: int = SEED
-) -> PipelineModel:
-    """A fully connected sigmoid network on standardised features, fitted by L-BFGS until its loss settles."""
-    scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
-    layers = [len(train.assembler.getInputCols()), *hidden, 2]
-    network = MultilayerPerceptronClassifier(
-        featuresCol="standardised", layers=layers, maxIter=max_iter, tol=tolerance, seed=seed
-    )
-    return train.fit(scaler, network)

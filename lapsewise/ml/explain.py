@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.ml.training import FittedModel
 from lapsewise.operators.encoding import feature_name
 from lapsewise.sources.literals import small_frame
 
@@ -18,12 +19,6 @@ def feature_importance(spark: SparkSession, model: PipelineModel, top: int | Non
     return small_frame(spark, rows, "feature string, importance double, importance_rank int")
 
 
-def loss_history(model: PipelineModel) -> list[float]:
-    """The objective of a freshly fitted regression or network, at its start and after each iteration."""
-    summary = model.stages[-1].summary
-    return list((summary() if callable(summary) else summary).objectiveHistory)
-
-
-def training_curve(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """``loss_history`` as a table, with iteration 0 as the starting point."""
-    return small_frame(spark, enumerate(loss_history(model)), "iteration int, loss double")
+def training_curve(spark: SparkSession, model: FittedModel) -> DataFrame:
+    """The objective of a regression or network by iteration, with iteration 0 as the starting point."""
+    return small_frame(spark, enumerate(model.loss_history), "iteration int, loss double")

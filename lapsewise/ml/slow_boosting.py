@@ -26,7 +26,7 @@ from lapsewise.ml.classifiers import SEED
 from lapsewise.ml.metrics import clip_probability, row_loss
 from lapsewise.ml.splits import train_part
 from lapsewise.ml.training import TrainingSet
-from lapsewise.sources.scratch import materialize
+from lapsewise.sources.scratch import materialize, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -126,7 +126,8 @@ def _fit_run(train: DataFrame, rounds: int, rate: float, depth: int) -> _Run:
     limits = {"maxDepth": depth, "minWeightFractionPerNode": leaf_share} if leaf_share < 0.5 else {"maxDepth": 0}
     regressor = DecisionTreeRegressor(labelCol="target", weightCol="weight", leafCol="leaf", seed=SEED, **limits)
     shape = regressor.fit(targets)
-    return _Run(shape, materialize(_leaf_shifts(shape.transform(train), rounds, rate)), rounds)
+    # A stored table has a known size. A checkpoint would inherit an estimate, which each join would then square.
+    return _Run(shape, scratch_table(_leaf_shifts(shape.transform(train), rounds, rate), "leaves"), rounds)
 
 
 def _leaf_shifts(placed: DataFrame, rounds: int, rate: float) -> DataFrame:

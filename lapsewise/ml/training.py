@@ -6,7 +6,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark import SparkContext
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -31,12 +32,21 @@ def pin_partitions(df: DataFrame, order: Sequence[Column | str], rows: int) -> D
     return materialize(df.repartition(partitions, *order).sortWithinPartitions(*order))
 
 
+class FittedModel(PipelineModel):
+    """A pipeline that also remembers its last stage's objective, at the start and after each iteration."""
+
+    def __init__(self, stages: list[Transformer], loss_history: list[float]) -> None:
+        super().__init__(stages)
+        self.loss_history = loss_history
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Pinned rows with ``features`` and ``label``, and the assembler that gives other rows the same layout."""
 
     rows: DataFrame
     assembler: VectorAssembler
+    identity: Sequence[str]
     size: int
     churners: int
 
@@ -53,7 +63,7 @@ class TrainingSet:
         assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
         label = F.col("is_churn").cast("double").alias("label", metadata=_BINARY_LABEL)
         rows = assembler.transform(df).select(*identity, *keep, "features", label)
-        return cls(pin_partitions(rows, identity, size), assembler, size, churners)
+        return cls(pin_partitions(rows, identity, size), assembler, identity, size, churners)
 
     @property
     def has_both_labels(self) -> bool:
@@ -63,11 +73,31 @@ class TrainingSet:
     def where(self, condition: Column) -> TrainingSet:
         """A part of the rows, without copying them."""
         part = self.rows.where(condition)
-        return TrainingSet(part, self.assembler, *_count_labels(part, "label"))
+        return TrainingSet(part, self.assembler, self.identity, *_count_labels(part, "label"))
+
+    def fit(self, *stages: Estimator | Transformer) -> FittedModel:
+        """Fit the stages one after the other. The result picks its inputs by name, and is saved with that layout."""
+        rows, fitted, losses = self.rows, [self.assembler], []
+        for stage in stages:
+            model = stage.fit(rows) if isinstance(stage, Estimator) else stage
+            losses = _take_loss_history(model)
+            fitted.append(model)
+            rows = model.transform(rows)
+        return FittedModel(fitted, losses)
 
-    def fit(self, *stages: Estimator | Transformer) -> PipelineModel:
-        """Fit a pipeline of the given stages. The result picks its inputs by name, and is saved with that layout."""
-        return PipelineModel([self.assembler, *Pipeline(stages=list(stages)).fit(self.rows).stages])
+
+def _take_loss_history(model: Transformer) -> list[float]:
+    """Read a model's training summary and detach it.
+
+    The summary holds the session and would travel to every scoring task with the model. In Spark 4.1 that fails
+    as soon as anything in the session has used an ``Observation``.
+    """
+    if not getattr(model, "hasSummary", False):
+        return []
+    summary = model.summary() if callable(model.summary) else model.summary
+    losses = list(summary.objectiveHistory)
+    model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
+    return losses
 
 
 def _count_labels(df: DataFrame, label: str) -> tuple[int, int]:
