@@ -7,25 +7,36 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The longest that each month can be. There is no month 0.
+_MONTH_LENGTHS = "array(0, 31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
 
-def _calendar_day(number: Column) -> Column:
-    """Arithmetic is several times faster than a date parser, and bad values raise nothing."""
-    year = (number / 10000).cast("int")
-    month = (number / 100).cast("int") % 100
-    day = number % 100
-    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    month_length = F.when(month == 2, 28 + is_leap.cast("int")).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    return F.when((year >= 1) & month.between(1, 12) & day.between(1, month_length), F.make_date(year, month, day))
+
+def _quotient(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor)).cast("int")
+
+
+def _calendar_day(number: Column, is_plausible: Column) -> Column:
+    """Arithmetic is over ten times faster than a date parser, and bad values raise nothing.
+
+    It has to stay this terse: Spark copies it into filters, and the JVM does not compile a long generated method.
+    """
+    year, month, day = _quotient(number, 10_000), _quotient(number, 100) % 100, number % 100
+    fits_month = day.between(1, F.get(F.expr(_MONTH_LENGTHS), month))
+    # 29 February in years 1 to 3 of the four-year cycle, or in centuries 1 to 3 of the 400-year cycle.
+    is_false_leap_day = (number % 4_0000).isin(1_0229, 2_0229, 3_0229) | (number % 400_0000).isin(
+        100_0229, 200_0229, 300_0229
+    )
+    return F.when(is_plausible & fits_month & ~is_false_leap_day, F.make_date(year, month, day))
 
 
 def parse_yyyymmdd(number: Column) -> Column:
     """An integer such as 20170228 as a date; null unless it has eight digits and names a calendar day."""
-    return F.when(number.between(10_000_000, 99_999_999), _calendar_day(number))
+    return _calendar_day(number, number.between(1000_0000, 9999_9999))
 
 
 def parse_yyyymmdd_text(text: Column) -> Column:
     """Text such as ``20170228`` as a date; null unless it is eight ASCII digits that name a calendar day."""
-    return F.when(text.rlike(r"\A[0-9]{8}\z"), _calendar_day(text.try_cast("int")))
+    return _calendar_day(text.try_cast("int"), text.rlike(r"\A(?!0000)[0-9]{8}\z"))
 
 
 def yyyymmdd(day: date) -> int:
@@ -40,4 +51,4 @@ def year_month(day: Column) -> Column:
 
 def months_before(month: Column, snapshot: date) -> Column:
     """How many months a ``yyyymm`` lies before the snapshot's month, which itself is 0."""
-    return (snapshot.year - (month / 100).cast("int")) * 12 + snapshot.month - month % 100
+    return (snapshot.year - _quotient(month, 100)) * 12 + snapshot.month - month % 100

@@ -10,6 +10,7 @@ from lapsewise.functions.listening import weighted_plays
 from lapsewise.sources.files import child, list_names
 from lapsewise.sources.keyed_table import KeyedTable
 from lapsewise.sources.outputs import read_receipt, write_once, write_parquet
+from lapsewise.sources.schemas import dated_rows
 
 FIRST_RELEASE = 1
 
@@ -62,7 +63,7 @@ def merge_log_release(logs: DataFrame, release_no: int, folder: str) -> DataFram
     stored figure, repeating a stopped run cannot count a row twice.
     """
     spark, stored, summaries = logs.sparkSession, child(folder, "logs"), child(folder, "summaries")
-    release, rows = f"release={release_no}", with_month(logs).where(F.isnotnull("log_date"))
+    release, rows = f"release={release_no}", with_month(dated_rows(logs, "log_date"))
 
     def refresh(_: str) -> None:
         months = _partition_values(spark, child(stored, release), "year_month")

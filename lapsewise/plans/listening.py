@@ -67,7 +67,7 @@ def listening_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every dated log row: the days since the member's previous one."""
-    return activity_gaps(Exports(spark, data_dir).logs(), "msno")
+    return activity_gaps(Exports(spark, data_dir).logs(ALL_DATES), "msno")
 
 
 def monthly_logsecs_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

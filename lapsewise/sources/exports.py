@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.dates import yyyymmdd
 from lapsewise.operators.rows import append_batches
 from lapsewise.sources.files import child
-from lapsewise.sources.schemas import TABLES, file_schema, parse_dates
+from lapsewise.sources.schemas import TABLES, dated_rows, file_schema, parse_dates
 
 
 @dataclass(frozen=True)
@@ -56,4 +56,4 @@ class Exports:
             return parse_dates(raw, layout)
         # Compared as a number, the cut reaches the scan and skips whole row groups.
         early = raw.where(F.col(dated_by) <= yyyymmdd(until))
-        return parse_dates(early, layout).where(F.isnotnull(dated_by))
+        return dated_rows(parse_dates(early, layout), dated_by)

@@ -19,6 +19,7 @@ from lapsewise.sources.files import child, find_files
 from lapsewise.sources.literals import small_frame
 from lapsewise.sources.outputs import RowCounter
 from lapsewise.sources.schemas import REKEYED_LOGS, USER_LOGS, Layout
+from lapsewise.sources.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +100,7 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 def read_usage_logs(spark: SparkSession, root: str, prefix: str = "new_") -> DataFrame:
     """The good lines of all re-keyed log files whose name starts with the prefix, as one typed table."""
-    judged = judge_lines(_read_lines(spark, find_files(spark, child(root, "*", f"{prefix}*"))), REKEYED_LOGS, "date")
+    lines = _read_lines(spark, find_files(spark, child(root, "*", f"{prefix}*")))
+    judged = scratch_table(judge_lines(lines, REKEYED_LOGS, "date").select(*REKEYED_LOGS, "verdict"), "rekeyed_logs")
     log.info("%d bad lines in the re-keyed logs", judged.where(F.col("verdict") == "bad").count())
     return judged.where(F.col("verdict") == "good").select(*REKEYED_LOGS)

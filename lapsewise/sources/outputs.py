@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +39,18 @@ class RowCounter:
     """Counts the rows that meet named conditions while ``rows`` is being written, which saves a second scan."""
 
     def __init__(self, df: DataFrame, **conditions: Column) -> None:
-        self._names = list(conditions)
+        self._df = df
+        self._counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         self._observation = Observation()
-        self.rows = df.observe(self._observation, *(F.count_if(conditions[name]).alias(name) for name in conditions))
+        self.rows = df.observe(self._observation, *self._counts)
 
     def counts(self) -> dict[str, int]:
         """The counts, once the write has finished."""
-        observed = self._observation.get
-        return {name: observed.get(name, 0) for name in self._names}
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # Spark drops a stage that yields no rows from the plan, and its observations with it.
+            return self._df.agg(*self._counts).first().asDict()
 
 
 def read_receipt(spark: SparkSession, path: str) -> Receipt | None:

@@ -69,3 +69,11 @@ def file_schema(layout: Layout, dates_as: str = "int") -> str:
 def parse_dates(raw: DataFrame, layout: Layout, parse: Callable[[Column], Column] = parse_yyyymmdd) -> DataFrame:
     """Turn the raw dates into dates. An invalid one becomes null and its row stays."""
     return raw.withColumns({name: parse(F.col(name)) for name in date_columns(layout)})
+
+
+def dated_rows(typed: DataFrame, column: str) -> DataFrame:
+    """The rows in which a freshly parsed date is valid.
+
+    Exploding a one-element array makes Spark parse the date once, instead of again in every later filter on it.
+    """
+    return typed.withColumn(column, F.explode(F.array(column))).where(F.isnotnull(column))

@@ -11,7 +11,7 @@ from lapsewise.functions.listening import weighted_plays
 from lapsewise.operators.ids import encode_ids
 from lapsewise.sources.files import child
 from lapsewise.sources.keyed_table import KeyedTable
-from lapsewise.sources.schemas import REKEYED_LOGS, USER_LOGS, file_schema, parse_dates
+from lapsewise.sources.schemas import REKEYED_LOGS, USER_LOGS, dated_rows, file_schema, parse_dates
 from lapsewise.streaming.inbox import start
 
 _STORED_LOGS = file_schema({**REKEYED_LOGS, "delivered_date": "int", "batch": "bigint", "verdict": "string"}, "date")
@@ -54,7 +54,7 @@ def start_monthly_usage(raw_logs: DataFrame, folder: str, interval: str | None =
     The state is a few numbers per member and month, and rows are summed before the shuffle, so a busy account
     costs no more than any other.
     """
-    logs = with_month(parse_dates(raw_logs, USER_LOGS).where(F.isnotnull("log_date")))
+    logs = with_month(dated_rows(parse_dates(raw_logs, USER_LOGS), "log_date"))
     totals = logs.groupBy("msno", "year_month").agg(
         F.count("*").alias("entries"),
         F.bit_count(listening_days()).alias("listening_days"),

@@ -14,7 +14,7 @@ from lapsewise.operators.rows import append_batches, repeat_rows
 from lapsewise.sources.files import child
 from lapsewise.sources.keyed_table import KeyedTable
 from lapsewise.sources.outputs import write_table
-from lapsewise.sources.schemas import TRANSACTIONS, parse_dates
+from lapsewise.sources.schemas import TRANSACTIONS, dated_rows, parse_dates
 from lapsewise.sources.scratch import materialize
 from lapsewise.streaming.inbox import start
 
@@ -22,7 +22,7 @@ _LAPSE = ("msno", "expired_on", "returned_on")
 
 
 def _dated(raw_txn: DataFrame) -> DataFrame:
-    return parse_dates(raw_txn, TRANSACTIONS).where(F.isnotnull("transaction_date"))
+    return dated_rows(parse_dates(raw_txn, TRANSACTIONS), "transaction_date")
 
 
 def start_subscription_state(raw_txn: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
