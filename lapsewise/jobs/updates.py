@@ -28,16 +28,16 @@ def merge_members(stored: DataFrame, release: DataFrame, key: str = "msno") -> D
     exported = release.drop(key).columns
     old = stored.drop("outcome").unionByName(release.limit(0), allowMissingColumns=True)
     kept = old.drop(key, *exported).columns
-    both = old.select(key, F.struct(*exported).alias("old"), *kept).join(
-        release.select(key, F.struct(*exported).alias("new")), key, "full"
+    both = old.select(key, F.struct(*exported).alias("_old"), *kept).join(
+        release.select(key, F.struct(*exported).alias("_new")), key, "full"
     )
     outcome = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new"), "retained")
-        .when(F.col("old").eqNullSafe(F.col("new")), "unchanged")
+        F.when(F.isnull("_old"), "inserted")
+        .when(F.isnull("_new"), "retained")
+        .when(F.col("_old").eqNullSafe(F.col("_new")), "unchanged")
         .otherwise("updated")
     )
-    current = F.coalesce("new", "old")
+    current = F.coalesce("_new", "_old")
     return both.select(key, *(current[name].alias(name) for name in exported), *kept, outcome.alias("outcome"))
 
 

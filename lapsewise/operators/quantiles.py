@@ -2,13 +2,13 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one buffer. Here the rows never move: a pass
 counts them into buckets, which tells in which bucket a wanted rank lies, and the next pass looks only into that
-bucket. Two passes settle some hundred million values and three a trillion. Only histograms are shuffled.
+bucket. Two passes settle tens of millions of values and three a trillion. Only histograms are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +19,10 @@ from lapsewise.functions.numbers import clip, sorted_median
 from lapsewise.operators.skew import hot_keys
 from lapsewise.sources.literals import small_frame
 
-# The first pass knows nothing of the range, so its buckets widen with the values: this many per factor of e.
-_BUCKETS_PER_LOG_UNIT = 512
+# The first pass knows nothing of the range, so its buckets are bands that widen with the values: this many per factor
+# of e. No finite number's logarithm reaches the limit, which leaves infinity a band of its own.
+_BANDS_PER_LOG = 256
+_MAX_LOG = 711.0
 
 # Later passes cut the remaining range into this many equal buckets, or into single values if those are fewer.
 _BUCKETS_PER_BRACKET = 65_536
@@ -39,8 +41,9 @@ class Quantile:
 
 @dataclass
 class _Bracket:
-    """A wanted value has zero-based ``rank`` among the ``rows`` values from ``low`` to ``high``."""
+    """A wanted value has zero-based ``rank`` among the ``rows`` values from ``low`` to ``high``, all in one ``band``."""
 
+    band: int
     rank: int
     rows: int
     low: float
@@ -65,19 +68,22 @@ def exact_quantiles(
     if not all(0 <= q <= 1 for qs in wanted for q in qs):
         raise ValueError("probabilities must lie between 0 and 1")
     series = [*by, "_measure"]
-    values = df.select(
-        *by,
-        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-        F.posexplode(F.array(*(measure.cast("double") for measure in measures.values()))).alias("_measure", "_value"),
-    ).where(F.isnotnull("_value") & ~F.isnan("_value"))
+
+    def values_of(places: Collection[int]) -> DataFrame:
+        chosen = (measures[name] if place in places else F.lit(None) for place, name in enumerate(names))
+        stacked = F.posexplode(F.array(*(measure.cast("double") for measure in chosen))).alias("_measure", "_value")
+        rows = df.select(*by, (F.col(weight) if weight else F.lit(1)).alias("_weight"), stacked)
+        band = (F.signum("_value") * F.least(F.log1p(F.abs("_value")), F.lit(_MAX_LOG)) * _BANDS_PER_LOG).cast("int")
+        return rows.where(F.isnotnull("_value") & ~F.isnan("_value")).withColumn("_band", band)
 
     brackets: dict[tuple[tuple, int], _Bracket] = {}
     positions: dict[tuple[tuple, float], tuple[int, Decimal]] = {}
-    for row in _first_pass(values, series, wanted).collect():
-        brackets[tuple(row.series), row.rank] = _Bracket(row.rank - row.below, row.rows, row.low, row.high)
-        positions[tuple(row.series), float(row.q)] = row.total, row.position
+    for row in _first_pass(values_of(range(len(names))), series, wanted).collect():
+        where, rank = row[: len(series)], row["_rank"]
+        brackets[where, rank] = _Bracket(row["_bucket"], rank - row["_below"], *row["_extent"])
+        positions[where, wanted[where[-1]][row["_q_no"]]] = row["_total"], row["_position"]
     while unsettled := [(where, bracket) for (where, _), bracket in brackets.items() if bracket.low < bracket.high]:
-        _narrow(values, series, unsettled)
+        _narrow(values_of({where[-1] for where, _ in unsettled}), by, unsettled)
 
     results = []
     for (where, q), (count, position) in positions.items():
@@ -89,50 +95,48 @@ def exact_quantiles(
     return results
 
 
-def _histogram(values: DataFrame, series: Column, bucket: Column) -> DataFrame:
-    """Per series and bucket: its ``rows``, their range from ``low`` to ``high``, and the rows ``below`` it."""
-    buckets = values.groupBy(series.alias("series"), bucket.alias("bucket")).agg(
-        F.sum("_weight").alias("rows"), F.min("_value").alias("low"), F.max("_value").alias("high")
-    )
-    ascending = Window.partitionBy("series").orderBy("bucket")
-    return buckets.withColumn("below", F.sum("rows").over(ascending) - F.col("rows"))
+def _histogram(values: DataFrame, series: Sequence[str], bucket: Column) -> DataFrame:
+    """Per series and bucket: its extent (rows, least and greatest value), the rows below it, and the total."""
+    extent = F.struct(F.sum("_weight").alias("rows"), F.min("_value"), F.max("_value"))
+    rows, whole = F.col("_extent.rows"), Window.partitionBy(*series)
+    running = {"_below": F.sum(rows).over(whole.orderBy("_bucket")) - rows, "_total": F.sum(rows).over(whole)}
+    return values.groupBy(*series, bucket.alias("_bucket")).agg(extent.alias("_extent")).withColumns(running)
 
 
-def _holds(rank: Column) -> Column:
-    return (rank >= F.col("below")) & (rank < F.col("below") + F.col("rows"))
+def _holds_rank() -> Column:
+    return (F.col("_rank") - F.col("_below")).between(0, F.col("_extent.rows") - 1)
 
 
 def _first_pass(values: DataFrame, series: Sequence[str], wanted: Sequence[Sequence[float]]) -> DataFrame:
-    """The buckets of the ranks on either side of each quantile. Positions are decimal, so whole ones stay whole."""
-    bucket = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _BUCKETS_PER_LOG_UNIT)
-    per_measure = F.array(*(F.array(*(F.lit(float(q)).cast("decimal(13,12)") for q in qs)) for qs in wanted))
+    """The bands of the ranks on either side of each quantile. Positions are decimal, so whole ones stay whole."""
+    per_measure = F.lit([[float(q) for q in qs] for qs in wanted]).cast("array<array<decimal(17,16)>>")
     return (
-        _histogram(values, F.struct(*series), bucket)
-        .withColumn("total", F.sum("rows").over(Window.partitionBy("series")))
-        .withColumn("q", F.explode(per_measure[F.col("series._measure")]))
-        .withColumn("position", F.col("q") * (F.col("total") - 1))
-        .withColumn("rank", F.explode(F.array(F.floor("position"), F.ceil("position")).cast("array<bigint>")))
-        .where(_holds(F.col("rank")))
+        _histogram(values, series, F.col("_band"))
+        .select("*", F.posexplode(per_measure[F.col("_measure")]).alias("_q_no", "_q"))
+        .withColumn("_position", F.col("_q") * (F.col("_total") - 1))
+        .withColumn("_rank", F.explode(F.array(F.floor("_position"), F.ceil("_position")).cast("array<bigint>")))
+        .where(_holds_rank())
     )
 
 
-def _narrow(values: DataFrame, series: Sequence[str], unsettled: Sequence[tuple[tuple, _Bracket]]) -> None:
+def _narrow(values: DataFrame, by: Sequence[str], unsettled: Sequence[tuple[tuple, _Bracket]]) -> None:
     """One more pass, which shrinks every given bracket to the one bucket of it that holds its rank."""
-    fields = StructType.fromDDL("_no int, _rank bigint, _rows bigint, _low double, _high double").fields
+    fields = "_measure int, _no int, _band int, _rank bigint, _rows bigint, _low double, _high double"
     searches = small_frame(
         values.sparkSession,
-        [(*where, no, at.rank, at.rows, at.low, at.high) for no, (where, at) in enumerate(unsettled)],
-        StructType(values.select(*series).schema.fields + fields),
+        [(*where, no, *astuple(bracket)) for no, (where, bracket) in enumerate(unsettled)],
+        StructType([*values.select(*by).schema, *StructType.fromDDL(fields)]),
     )
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    same_series = [values[name].eqNullSafe(searches[name]) for name in series]
-    inside = values.join(F.broadcast(searches), [*same_series, value.between(low, high)])
+    same_band = [values[name] == searches[name] for name in ("_measure", "_band")]
+    same_group = [values[name].eqNullSafe(searches[name]) for name in by]
+    inside = values.join(F.broadcast(searches), [*same_band, *same_group, value.between(low, high)])
     equal_width = F.floor((value - low) / (high - low) * _BUCKETS_PER_BRACKET)
     bucket = F.when(F.col("_rows") <= _BUCKETS_PER_BRACKET, value).otherwise(equal_width)
-    for row in _histogram(inside, F.struct("_no", "_rank"), bucket).where(_holds(F.col("series._rank"))).collect():
-        _, bracket = unsettled[row.series["_no"]]
-        bracket.rank -= row.below
-        bracket.rows, bracket.low, bracket.high = row.rows, row.low, row.high
+    for row in _histogram(inside, ["_no", "_rank"], bucket).where(_holds_rank()).drop("_total").collect():
+        _, bracket = unsettled[row["_no"]]
+        bracket.rank -= row["_below"]
+        bracket.rows, bracket.low, bracket.high = row["_extent"]
 
 
 def quantile_table(

@@ -52,3 +52,8 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str, **tolerance: float)
     columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
     assert df.dtypes == columns, f"{df.dtypes} instead of {columns}"
     assert_rows(df, result.fetchall(), **tolerance)
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file under a folder with the time it was written, to tell whether a job touched it."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
