@@ -17,7 +17,7 @@ from lapsewise.jobs.feature_tables import read_design_matrix
 from lapsewise.jobs.matrices import write_monthly_matrices
 from lapsewise.ml.design import DesignMatrix
 from lapsewise.operators.rows import append_batches
-from lapsewise.plans import churners, datasets, distributions, listening, models, payments, quality, segments
+from lapsewise.plans.catalog import QUERIES
 from lapsewise.session import build_session
 from lapsewise.snapshots import TEST_SNAPSHOT, TRAIN_SNAPSHOT
 from lapsewise.sources import csv_files, schemas
@@ -29,13 +29,6 @@ from lapsewise.streaming.logs import start_monthly_usage, start_rekeying
 from lapsewise.streaming.payments import start_renewal_lapses, start_subscription_state
 from lapsewise.streaming.scores import publish_forest, start_scoring
 
-QUERIES = {
-    name: function
-    for module in (datasets, payments, listening, segments, models, churners, quality, distributions)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 MODELS = {
     "forest": scoring.forest_submission,
     "segmented-forests": scoring.segmented_forest_submission,

@@ -15,7 +15,7 @@ from lapsewise.jobs.scoring import fit_final_forest
 from lapsewise.ml.training import score
 from lapsewise.parallel import concurrently
 from lapsewise.snapshots import TEST_SNAPSHOT, TRAIN_SNAPSHOT
-from lapsewise.sources.files import child
+from lapsewise.sources.files import child, replaceable
 from lapsewise.sources.outputs import read_receipt, write_once
 
 
@@ -57,7 +57,7 @@ def raw_files_to_submission(
     design = cache(lambda: tables.read_design_matrix(spark, features, read_id_map(spark, child(datasets, ID_MAP))))
 
     def fit(path: str) -> None:
-        fit_final_forest(design()).write().overwrite().save(path)
+        fit_final_forest(design()).write().overwrite().save(replaceable(spark, path))
 
     def export(path: str) -> None:
         write_submission(score(PipelineModel.load(model_path), design().cohort("test")), path)

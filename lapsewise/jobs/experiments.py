@@ -13,6 +13,7 @@ from lapsewise.jobs.scoring import fit_final_forest
 from lapsewise.ml import classifiers
 from lapsewise.ml.design import DesignMatrix
 from lapsewise.ml.explain import training_curve
+from lapsewise.ml.forest_depths import score_at_depths
 from lapsewise.ml.knn import knn_classify
 from lapsewise.ml.metrics import clip_probability, confusion_counts, is_correct, mean_log_loss, report_quality, row_loss
 from lapsewise.ml.networks import fit_mlp
@@ -217,11 +218,21 @@ def boosted_cross_validation(design: DesignMatrix, rounds: int = 50, folds: int
     return scored.withColumn("fold_log_loss", F.lit(losses)[F.col("fold")])
 
 
+def tree_depth_search(design: DesignMatrix, depths: Sequence[int] = range(1, 9), folds: int = 5) -> GridSearch:
+    """Choose the depth of a single tree, which people can read, by cross-validation, and refit with it."""
+    stratified = Folds(design.cohort("train"), design.inputs(), folds)
+    return grid_search(classifiers.fit_decision_tree, "max_depth", sorted(depths), stratified)
+
+
 def forest_depth_search(design: DesignMatrix, depths: Sequence[int] = FOREST_DEPTHS, folds: int = 5) -> GridSearch:
     """Choose the final forest's depth by cross-validation on the members with transactions, and refit with it."""
     with_history = Folds(design.cohort("train").where(F.col("missing_txns") == 0), design.inputs(), folds)
+    grid = sorted(depths)
 
     def fit(train: TrainingSet, depth: int) -> FittedModel:
         return classifiers.fit_random_forest(train, depth=depth)
 
-    return grid_search(fit, "max_depth", sorted(depths), with_history)
+    def score_all(train: TrainingSet, rows: DataFrame) -> DataFrame:
+        return score_at_depths(fit(train, grid[-1]), rows, grid)
+
+    return grid_search(fit, "max_depth", grid, with_history, score_all)

@@ -119,7 +119,7 @@ def store_rekeyed(
         has_id = F.isnotnull("new_id")
         rekeyed = encode_ids(source(), read_id_map(spark, id_map_path), keep_unmapped=True)
         counter = RowCounter(rekeyed, rows_in=F.lit(True), rows_out=has_id)
-        write_parquet(counter.rows.where(has_id), target, partition_by)
+        write_parquet(counter.rows.where(has_id), target, partition_by, rebalance=bool(partition_by))
         return counter.counts()
 
     id_map = read_receipt(spark, id_map_path)

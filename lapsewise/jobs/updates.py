@@ -74,7 +74,7 @@ def merge_log_release(logs: DataFrame, release_no: int, folder: str) -> DataFram
         writer = _summarise(touched).hint("rebalance", "year_month").write.partitionBy("year_month")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(summaries)
 
-    write_once(spark, child(stored, release), lambda path: write_parquet(rows, path, ["year_month"]))
+    write_once(spark, child(stored, release), lambda path: write_parquet(rows, path, ["year_month"], rebalance=True))
     write_once(spark, child(folder, "applied", release), refresh)
     return read_log_summaries(spark, folder)
 

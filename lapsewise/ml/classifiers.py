@@ -68,7 +68,9 @@ def fit_boosted_trees(
 
 def fit_logistic(train: TrainingSet, penalty: float = 1.0, max_iter: int = 100) -> FittedModel:
     """Minimise the summed log loss plus ``penalty`` times half the squared weights of the unscaled features."""
-    return train.fit(LogisticRegression(regParam=penalty / train.size, standardization=False, maxIter=max_iter))
+    return train.fit(
+        LogisticRegression(labelCol="is_churn", regParam=penalty / train.size, standardization=False, maxIter=max_iter)
+    )
 
 
 def fit_gaussian_nb(train: TrainingSet) -> FittedModel:
@@ -91,7 +93,7 @@ def fit_svm(train: TrainingSet, c: float = 10.0, max_iter: int = 100) -> FittedM
         predictionCol="svm_label",
     )
     margin = VectorSlicer(inputCol="svm_scores", outputCol="svm_margin", indices=[1])
-    return train.fit(svm, margin, LogisticRegression(featuresCol="svm_margin", tol=1e-9))
+    return train.fit(svm, margin, LogisticRegression(featuresCol="svm_margin", labelCol="is_churn", tol=1e-9))
 
 
 def svm_margin() -> Column:

@@ -1,0 +1,63 @@
+"""The scores of a forest at several depths, from one fit.
+
+Forests grow level by level, so under one seed a shallower forest is the top of a deeper one. Cutting the deepest
+forest back therefore gives the very scores that separate fits would, at a fraction of their passes over the data.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsewise.sources.files import child
+from lapsewise.sources.scratch import scratch_path, scratch_table
+
+
+def score_at_depths(model: PipelineModel, rows: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """Per row and depth: ``new_id``, ``is_churn``, the depth's place as ``setting_no``, and the ``probability``."""
+    assembler, forest = model.stages
+    saved = scratch_path(rows.sparkSession, "forest")
+    forest.save(saved)
+    nodes = rows.sparkSession.read.parquet(child(saved, "data")).select(F.col("treeID").alias("tree"), "nodeData.*")
+    leaves = scratch_table(_leaf_rates(nodes, list(depths)), "leaves")
+
+    placed = forest.copy().setLeafCol("leaves").transform(assembler.transform(rows))
+    votes = placed.select("new_id", "is_churn", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+    means = F.array(*(F.avg(F.col("rates")[no]) for no in range(len(depths))))
+    scored = votes.join(leaves, ["tree", "leaf"]).groupBy("new_id", "is_churn").agg(means.alias("means"))
+    return scored.select("new_id", "is_churn", F.posexplode("means").alias("setting_no", "probability"))
+
+
+def _leaf_rates(nodes: DataFrame, depths: list[int]) -> DataFrame:
+    """Per leaf and depth: the churn rate of the node at which the leaf's rows end up when the tree is cut there.
+
+    Spark keeps a split only if both labels are predicted somewhere below it, and so does the cut. Nodes and leaves
+    are numbered with parents before their children.
+    """
+
+    def cut(tree: pd.DataFrame) -> pd.DataFrame:
+        ordered = list(tree.sort_values("id").itertuples())
+        children = {node.id: (node.leftChild, node.rightChild) for node in ordered if node.leftChild >= 0}
+        to_other_label = [math.inf] * len(ordered)
+        for parent in reversed(children):
+            label = ordered[parent].prediction
+            below = (to_other_label[no] if ordered[no].prediction == label else 0 for no in children[parent])
+            to_other_label[parent] = 1 + min(below)
+        level, rates = {0: 0}, {0: [ordered[0].rate] * len(depths)}
+        for parent, pair in children.items():
+            is_split = [level[parent] + to_other_label[parent] <= depth for depth in depths]
+            for no in pair:
+                level[no] = level[parent] + 1
+                rates[no] = [ordered[no].rate if kept else rate for kept, rate in zip(is_split, rates[parent])]
+        leaves = [rates[node.id] for node in ordered if node.id not in children]
+        return pd.DataFrame({"tree": ordered[0].tree, "leaf": range(len(leaves)), "rates": leaves})
+
+    stayers, churners = (F.col("impurityStats")[label] for label in (0, 1))
+    shape = nodes.select("tree", "id", "leftChild", "rightChild", "prediction", F.try_divide(churners, stayers + churners).alias("rate"))
+    return shape.groupBy("tree").applyInPandas(cut, "tree int, leaf double, rates array<double>")

@@ -18,6 +18,7 @@ from lapsewise.sources.scratch import materialize
 THRESHOLD = 0.5
 
 # Tells the estimators that there are two classes, which saves them a pass and holds even if one has no rows.
+# LogisticRegression then mistakes a constant label for 1, so it is given the plain is_churn instead.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -59,10 +60,10 @@ class TrainingSet:
         cls, df: DataFrame, inputs: Sequence[str], identity: Sequence[str] = ("new_id",), keep: Sequence[str] = ()
     ) -> TrainingSet:
         """Prepare labelled rows. ``identity`` tells them apart; ``keep`` lists columns for later filters."""
-        size, churners = _count_labels(df, "is_churn")
+        size, churners = _count_labels(df)
         assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
         label = F.col("is_churn").cast("double").alias("label", metadata=_BINARY_LABEL)
-        rows = assembler.transform(df).select(*identity, *keep, "features", label)
+        rows = assembler.transform(df).select(*identity, *keep, "is_churn", "features", label)
         return cls(pin_partitions(rows, identity, size), assembler, identity, size, churners)
 
     @property
@@ -73,7 +74,7 @@ class TrainingSet:
     def where(self, condition: Column) -> TrainingSet:
         """A part of the rows, without copying them."""
         part = self.rows.where(condition)
-        return TrainingSet(part, self.assembler, self.identity, *_count_labels(part, "label"))
+        return TrainingSet(part, self.assembler, self.identity, *_count_labels(part))
 
     def fit(self, *stages: Estimator | Transformer) -> FittedModel:
         """Fit the stages one after the other. The result picks its inputs by name, and is saved with that layout."""
@@ -100,8 +101,8 @@ def _take_loss_history(model: Transformer) -> list[float]:
     return losses
 
 
-def _count_labels(df: DataFrame, label: str) -> tuple[int, int]:
-    return tuple(df.agg(F.count("*"), F.count_if(F.col(label) == 1)).first())
+def _count_labels(df: DataFrame) -> tuple[int, int]:
+    return tuple(df.agg(F.count("*"), F.count_if(F.col("is_churn") == 1)).first())
 
 
 def churn_probability() -> Column:

@@ -5,13 +5,7 @@ from __future__ import annotations
 from lapsewise.plans.listening_sql import UNCLUSTERED_USAGE_FEATURES_TRAIN
 from lapsewise.plans.models_sql import DESIGN_CELLS
 from lapsewise.plans.payments_sql import RENEWALS, TRANSACTION_FEATURES_TRAIN
-from lapsewise.plans.study_sql import with_inputs
-
-
-def _interval(value: str) -> str:
-    margin = f"1.96e0 * stddev_samp({value}) / sqrt(count(*))"
-    return f"avg({value}) - {margin} AS ci_low, avg({value}) + {margin} AS ci_high"
-
+from lapsewise.plans.study_sql import interval, with_inputs
 
 FEATURE_MEANS_BY_LABEL = with_inputs(f"""
 WITH compared AS (
@@ -19,7 +13,7 @@ WITH compared AS (
                               'mean_cancel', 'last_cancel', 'lst_free_trial'])::DOUBLE
     FROM ({TRANSACTION_FEATURES_TRAIN}) JOIN ids USING (new_id) JOIN train_v2 USING (msno)
 )
-SELECT name AS feature, is_churn, count(*) AS members, avg(value) AS mean_value, {_interval("value")}
+SELECT name AS feature, is_churn, count(*) AS members, avg(value) AS mean_value, {interval("value")}
 FROM (UNPIVOT compared ON COLUMNS(* EXCLUDE (is_churn))) GROUP BY 1, 2""")
 
 CHURN_RATE_BY_LEVEL = with_inputs(f"""
@@ -29,7 +23,7 @@ WITH compared AS (
     FROM ({UNCLUSTERED_USAGE_FEATURES_TRAIN}) JOIN ids USING (new_id) LEFT JOIN ({RENEWALS}) USING (msno)
 )
 SELECT name AS feature, value AS feature_level, count(*) AS members, sum(is_churn)::BIGINT AS churners,
-       avg(is_churn) AS churn_rate, {_interval("is_churn")}
+       avg(is_churn) AS churn_rate, {interval("is_churn")}
 FROM (UNPIVOT compared ON COLUMNS(* EXCLUDE (is_churn))) GROUP BY 1, 2""")
 
 FEATURE_CORRELATIONS = f"""

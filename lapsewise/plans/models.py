@@ -122,6 +122,11 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.tree_depth_sweep(_labelled(spark, data_dir))
 
 
+def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A single shallow tree's cross-validated log loss per depth and fold, with the best depth marked."""
+    return experiments.tree_depth_search(_labelled(spark, data_dir)).losses
+
+
 def tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree's accuracy in each of ten stratified folds, with its mean and spread."""
     return experiments.tree_cross_validation(_labelled(spark, data_dir))
@@ -151,6 +156,13 @@ def knn_churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("msno", "probability", "farthest_distance")
 
 
+def knn_weighted_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``knn_churn_probability``, but with each neighbour counting by the inverse of its distance."""
+    design = _both_cohorts(spark, data_dir)
+    scored = knn_classify(design.cohort("train"), design.cohort("test"), design.features, weights="distance")
+    return scored.select("msno", "probability", "farthest_distance")
+
+
 def approx_nearest_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member to score: about the five most similar labelled members, from a search of fewer cells."""
     design = _both_cohorts(spark, data_dir)

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.features import labels, members, payments
+from lapsewise.features import members, payments
 from lapsewise.jobs.feature_tables import Cohort, write_transaction_features
-from lapsewise.plans.study import ALL_DATES, Study
-from lapsewise.snapshots import BACKTEST_SNAPSHOT, TRAIN_SNAPSHOT
+from lapsewise.plans.study import Study
+from lapsewise.snapshots import TRAIN_SNAPSHOT
 from lapsewise.sources.csv_files import write_csv
 from lapsewise.sources.exports import Exports
 from lapsewise.sources.scratch import scratch_path
 
-# The end of the first month with payments.
-FIRST_SNAPSHOT = date(2015, 1, 31)
-
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Exports(spark, data_dir).transactions(TRAIN_SNAPSHOT)
@@ -85,9 +80,3 @@ def first_and_last_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def usual_plan_and_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member: the most frequent plan length and payment method, also with rare ones folded together."""
     return payments.usual_plan_and_method(_transactions(spark, data_dir), "msno")
-
-
-def derive_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each past month, the members who were due and whether the payments show that they churned."""
-    txn = Exports(spark, data_dir).transactions(ALL_DATES)
-    return labels.derive_churn_labels(txn, "msno", FIRST_SNAPSHOT, BACKTEST_SNAPSHOT)

@@ -118,26 +118,3 @@ FROM (SELECT DISTINCT ON (msno) msno, plan_days AS plan_days_mode, count(*) AS p
       FROM history GROUP BY 1, 2 ORDER BY 3 DESC, 2 DESC)
 JOIN (SELECT DISTINCT ON (msno) msno, payment_method_id AS method_mode, count(*) AS method_rows
       FROM history GROUP BY 1, 2 ORDER BY 3 DESC, 2 DESC) USING (msno)""")
-
-DERIVE_CHURN_LABELS = with_inputs(
-    """
-WITH snapshots AS (
-    SELECT last_day(month) AS snapshot_date
-    FROM generate_series(DATE '2015-01-01', DATE '2017-01-01', INTERVAL 1 MONTH) months(month)
-), seen AS (
-    SELECT *, unnest((SELECT list(snapshot_date) FROM snapshots)) AS snapshot_date FROM history
-), due AS (
-    SELECT snapshot_date, msno,
-           arg_max(membership_expire_date, txn_no)
-               FILTER (transaction_date <= snapshot_date AND membership_expire_date IS NOT NULL) AS due_date,
-           min(transaction_date) FILTER (transaction_date > snapshot_date AND is_cancel = 0) AS renewed_on,
-           min(txn_no) FILTER (transaction_date > snapshot_date AND is_cancel = 0) AS renewal_no
-    FROM seen GROUP BY 1, 2 HAVING last_day(due_date) = last_day(snapshot_date + 1)
-)
-SELECT snapshot_date, due.msno, due_date, least(due_date, min(membership_expire_date)) AS final_expiry, renewed_on,
-       CASE WHEN renewed_on - final_expiry <= 30 THEN 0 ELSE 1 END AS is_churn
-FROM due LEFT JOIN history ON history.msno = due.msno AND is_cancel = 1 AND transaction_date > snapshot_date
-                          AND txn_no < coalesce(renewal_no, 1e18)
-GROUP BY snapshot_date, due.msno, due_date, renewed_on""",
-    date.max,
-)

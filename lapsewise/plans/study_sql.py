@@ -22,6 +22,12 @@ def month_of(column: str) -> str:
     return f"(year({column}) * 100 + month({column}))::INTEGER"
 
 
+def interval(value: str) -> str:
+    """The two ends of a mean's 95% interval."""
+    margin = f"1.96e0 * stddev_samp({value}) / sqrt(count(*))"
+    return f"avg({value}) - {margin} AS ci_low, avg({value}) + {margin} AS ci_high"
+
+
 def with_inputs(select: str, snapshot: date = TRAIN_SNAPSHOT) -> str:
     """A query that may use the typed tables below; ``txn``, ``history`` and ``repaired`` are cut at the snapshot."""
     return f"""

@@ -9,6 +9,7 @@ from lapsewise.functions.payments import history_order, is_epoch, is_odd
 from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.profiling import crosstab
 from lapsewise.operators.rows import preview
+from lapsewise.operators.skew import shuffle_partitions
 from lapsewise.sources.scratch import materialize
 
 CROSSTAB_PAIRS = (
@@ -75,5 +76,6 @@ def price_plan_matrix(txn: DataFrame) -> DataFrame:
     axes = ["plan_list_price", "payment_plan_days"]
     cells = materialize(txn.groupBy(*axes).agg(F.count("*").alias("txn_count")))
     plans = F.lit(cells.agg(F.collect_set("payment_plan_days")).first()[0]).cast("array<int>")
-    grid = cells.select("plan_list_price").distinct().withColumn("payment_plan_days", F.explode(plans))
+    prices = cells.select("plan_list_price").repartition(shuffle_partitions(txn.sparkSession), "plan_list_price")
+    grid = prices.distinct().withColumn("payment_plan_days", F.explode(plans))
     return grid.join(cells, axes, "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import parse_yyyymmdd_text
 from lapsewise.sources import schemas
+from lapsewise.sources.files import replaceable
 from lapsewise.sources.schemas import Layout
 
 # Spaces are part of a key, and quotes are doubled as in RFC 4180.
@@ -81,4 +82,4 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
     ``rows_per_file`` bounds the files' length, at no shuffle; 0 leaves it to the partitioning.
     """
     options = {**_DIALECT, "dateFormat": "yyyyMMdd", "maxRecordsPerFile": rows_per_file}
-    df.write.options(**options).mode("overwrite").csv(path)
+    df.write.options(**options).mode("overwrite").csv(replaceable(df.sparkSession, path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
@@ -11,6 +12,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What Spark and this package put into an output folder: data files, partitions, markers and the parts of a model.
+_OUTPUT_ENTRY = re.compile(r"part-.+|\w+=.*|_SUCCESS|_temporary|_receipt\..+|\.spark-staging-.+|\..+\.crc|metadata|stages")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,12 +26,6 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -36,6 +34,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, after making sure that writing over it can cost nothing but an earlier output."""
+    if foreign := [name for name in list_names(spark, path) if not _OUTPUT_ENTRY.fullmatch(name)]:
+        raise FileExistsError(f"will not write over {path}, which holds {foreign[0]}")
+    return path
+
+
 def find_files(spark: SparkSession, pattern: str, exclude: Sequence[str] = ()) -> list[str]:
     """The paths that match a glob, but for those whose name matches one of the globs in ``exclude``."""
     file_system, location = _locate(spark, pattern)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.dates import parse_yyyymmdd_text
 from lapsewise.sources.files import child, find_files
 from lapsewise.sources.literals import small_frame
-from lapsewise.sources.outputs import RowCounter
+from lapsewise.sources.outputs import RowCounter, write_parquet
 from lapsewise.sources.schemas import REKEYED_LOGS, USER_LOGS, Layout
 from lapsewise.sources.scratch import scratch_table
 
@@ -82,7 +82,7 @@ def read_raw_shards(spark: SparkSession, root: str, output: str, exclude: Sequen
     counter = RowCounter(_read_lines(spark, find_files(spark, child(root, "*", "*"), exclude)), lines=F.lit(True))
     judged = judge_lines(counter.rows, USER_LOGS, "msno")
     judged = judged.withColumn("line_text", F.when(F.col("verdict") == "bad", F.col("line_text")))
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(output)
+    write_parquet(judged, output, ["verdict"])
 
     stored = spark.read.schema(judged.schema).parquet(output)
     lines, verdicts = counter.counts()["lines"], dict(stored.groupBy("verdict").count().collect())

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.sources.csv_files import write_csv
-from lapsewise.sources.files import child, read_json, write_json
+from lapsewise.sources.files import child, read_json, replaceable, write_json
 
 log = logging.getLogger(__name__)
 
@@ -80,22 +80,20 @@ def write_once(
     return receipt
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = False) -> None:
     """Write a Parquet table in place of an earlier one.
 
-    A partitioned table is rebalanced first, which merges small files and still splits a very large partition.
+    ``rebalance`` shuffles by the partition columns first, which merges small files and still splits a huge partition.
     """
-    arranged = df.hint("rebalance", *partition_by) if partition_by else df
-    arranged.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path)
+    writer = (df.hint("rebalance", *partition_by) if rebalance else df).write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(replaceable(df.sparkSession, path))
 
 
-def write_table(
-    df: DataFrame, path: str, force: bool = False, made_from: Sequence[str] = (), partition_by: Sequence[str] = ()
-) -> DataFrame:
+def write_table(df: DataFrame, path: str, force: bool = False, made_from: Sequence[str] = ()) -> DataFrame:
     """Store a table as Parquet unless it is finished already, and return it as read back."""
     spark = df.sparkSession
-    write_once(spark, path, lambda target: write_parquet(df, target, partition_by), force, made_from)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    write_once(spark, path, lambda target: write_parquet(df, target), force, made_from)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def reshard(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_SHARD, force: bool = False) -> Receipt:

@@ -11,6 +11,7 @@ from lapsewise.functions.listening import weighted_plays
 from lapsewise.operators.ids import encode_ids
 from lapsewise.sources.files import child
 from lapsewise.sources.keyed_table import KeyedTable
+from lapsewise.sources.outputs import write_parquet
 from lapsewise.sources.schemas import REKEYED_LOGS, USER_LOGS, dated_rows, file_schema, parse_dates
 from lapsewise.streaming.inbox import start
 
@@ -29,7 +30,7 @@ def start_rekeying(raw_logs: DataFrame, id_map: DataFrame, folder: str, interval
         judged = rows.withColumns(
             {"delivered_date": F.when(is_bad, F.col("delivered_date")), "verdict": F.when(is_bad, "bad").otherwise("good")}
         )
-        judged.write.mode("overwrite").partitionBy("verdict").parquet(child(folder, "logs", f"batch={batch_no}"))
+        write_parquet(judged, child(folder, "logs", f"batch={batch_no}"), ["verdict"])
 
     return start(raw_logs.writeStream.foreachBatch(append), folder, interval)
 

@@ -10,11 +10,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lapsewise.ml.design import DesignMatrix
-from lapsewise.operators.joins import BROADCAST_BYTES_SETTING
-from lapsewise.operators.skew import HOT_KEY_ROWS_SETTING
 from lapsewise.plans.study import Study
 from lapsewise.session import build_session
 from tests.awkward import awkward_tables, write_csv_tables, write_parquet_tables
+from tests.settings import AT_SCALE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -33,13 +32,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Small tables take the paths of huge ones: nothing fits a broadcast, and a dozen rows make a key hot."""
-    settings = {HOT_KEY_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, AT_SCALE):
+        yield
 
 
 @pytest.fixture(params=["plain", "at_scale"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.ml import classifiers
 from lapsewise.ml.explain import feature_importance, training_curve
+from lapsewise.ml.forest_depths import score_at_depths
 from lapsewise.ml.metrics import confusion_metrics, log_loss
 from lapsewise.ml.networks import fit_mlp
 from lapsewise.ml.segments import fit_by_segment
@@ -16,13 +17,14 @@ from lapsewise.ml.slow_boosting import fit_boosted_early_stop
 from lapsewise.ml.splits import split, train_part
 from lapsewise.ml.training import TrainingSet, score
 from lapsewise.ml.tuning import Folds, cross_validate, grid_search
+from lapsewise.operators.rows import append_named
 from lapsewise.sources.literals import small_frame
 from tests import scores
 from tests.comparing import assert_rows
+from tests.side_by_side import run_all
 
 INPUTS = ["signal", "noise", "constant"]
 FITS = {
-    "tree": lambda train: classifiers.fit_decision_tree(train, depth=3),
     "forest": lambda train: classifiers.fit_random_forest(train, trees=10, depth=4),
     "boosted": lambda train: classifiers.fit_boosted_trees(train, rounds=5, depth=3),
     "logistic": classifiers.fit_logistic,
@@ -52,14 +54,34 @@ def train(members):
     return TrainingSet.of(train_part(members), INPUTS)
 
 
+@pytest.fixture(scope="module")
+def models(train):
+    return {kind: fitted.result() for kind, fitted in run_all(lambda kind: FITS[kind](train), FITS).items()}
+
+
 @pytest.mark.parametrize("kind", FITS)
-def test_a_classifier_ranks_unseen_members(members, train, kind):
-    scored = score(FITS[kind](train), members).toPandas()
+def test_a_classifier_ranks_unseen_members(members, models, kind):
+    scored = score(models[kind], members).toPandas()
     scores.assert_learnt(scored[scored.split == "train"])
     assert scores.area_under_roc(scored[scored.split == "holdout"]) > 0.85
     assert (scored.predicted == (scored.probability > 0.5)).all()
 
 
+def test_a_tree_gives_each_leaf_the_churn_rate_of_its_fitted_members(members, train):
+    scored = score(classifiers.fit_decision_tree(train, depth=3), members).toPandas()
+    rates = scored[scored.split == "train"].groupby("probability").is_churn.mean()
+    assert rates.tolist() == pytest.approx(rates.index.tolist())
+    scores.assert_learnt(scored[scored.split == "holdout"])
+
+
+def test_a_forest_cut_back_scores_like_one_grown_to_that_depth(members, train):
+    depths = [0, 2, 5, 9]
+    forests = [classifiers.fit_random_forest(train, trees=10, depth=depth) for depth in depths]
+    separately = append_named({no: score(forest, members) for no, forest in enumerate(forests)}, "setting_no")
+    cut_back = score_at_depths(forests[-1], members, depths)
+    assert_rows(cut_back, separately.select(cut_back.columns), rel=1e-12)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_every_classifier_copes_with_a_single_label(members, label):
     train = TrainingSet.of(members.where(F.col("is_churn") == label), INPUTS)
@@ -106,8 +128,8 @@ def test_a_training_curve_falls_from_the_base_loss_to_the_models(spark, members,
     assert losses.is_monotonic_decreasing
 
 
-def test_margins_are_calibrated_on_the_fitted_rows(members, train):
-    scored = train_part(score(classifiers.fit_svm(train), members, classifiers.svm_margin())).toPandas()
+def test_margins_are_calibrated_on_the_fitted_rows(members, models):
+    scored = train_part(score(models["support vector machine"], members, classifiers.svm_margin())).toPandas()
     errors = scored.probability - scored.is_churn
     assert (errors.mean(), (errors * scored.margin).mean()) == pytest.approx((0, 0), abs=1e-5)
 
@@ -119,10 +141,13 @@ def test_importance_goes_to_the_signal(spark, train):
 
 
 def test_held_out_scores_come_from_models_that_did_not_see_them(members):
-    folds = Folds(members, ["noise"], 3)
-    scored = cross_validate(lambda train: classifiers.fit_decision_tree(train, 12), folds).toPandas()
-    assert scored.msno.is_unique and len(scored) == 900
-    assert scores.log_loss(scored.is_churn, scored.probability) > scores.log_loss(scored.is_churn, scored.is_churn.mean())
+    def recognise_members(train):
+        seen = ", ".join(str(row.new_id) for row in train.rows.collect())
+        verdict = SQLTransformer(statement=f"SELECT *, new_id IN ({seen}) AS seen FROM __THIS__")
+        return train.fit(verdict, VectorAssembler(inputCols=["constant", "seen"], outputCol="probability"))
+
+    scored = cross_validate(recognise_members, Folds(members, INPUTS, 3))
+    assert_rows(scored.select("msno", "probability"), members.select("msno", F.lit(0.0)))
 
 
 def test_a_grid_search_avoids_underfitting_and_overfitting(members):
@@ -136,7 +161,7 @@ def test_a_grid_search_avoids_underfitting_and_overfitting(members):
 @pytest.mark.parametrize(("flagged", "has_own"), [("noise > 0", True), ("noise > 0 AND is_churn = 0", False), ("false", False)])
 def test_a_segment_needs_both_labels_for_a_model_of_its_own(members, flagged, has_own):
     rows = members.withColumn("flag", F.expr(flagged).cast("double"))
-    model = fit_by_segment(rows, [*INPUTS, "flag"], "flag", ["signal"], FITS["tree"])
+    model = fit_by_segment(rows, [*INPUTS, "flag"], "flag", ["signal"], FITS["forest"])
     scored = model.score(rows).toPandas()
     assert len(scored) == 900 and (scored.own_model == (has_own & (scored.flag == 1))).all()
     assert not has_own or model.own.stages[0].getInputCols() == ["noise", "constant"]

@@ -9,6 +9,39 @@ from lapsewise.ml.splits import split
 from lapsewise.plans.models import out_of_time_backtest
 from tests.comparing import assert_rows
 from tests.scores import area_under_roc, assert_learnt, log_loss
+from tests.side_by_side import run_all
+
+SCORING_RUNS = (
+    "boosted_early_stop_submission",
+    "boosted_trees_submission",
+    "forest_submission",
+    "segmented_forest_submission",
+)
+HOLDOUT_SEEDS = {"logistic_holdout": 27, "svm_holdout": 27, "deep_network_holdout": 1, "wide_network_holdout": 27}
+OTHER_EXPERIMENTS = (
+    "boosted_cross_validation",
+    "compare_classifiers",
+    "oversampled_forest_comparison",
+    "tree_cross_validation",
+    "tree_depth_sweep",
+    "undersampled_forest_holdout",
+)
+
+
+@pytest.fixture(scope="module")
+def submissions(tmp_path_factory):
+    return tmp_path_factory.mktemp("submissions")
+
+
+@pytest.fixture(scope="module")
+def result_of(design, submissions):
+    def run(name):
+        if name in SCORING_RUNS:
+            return getattr(scoring, name)(design, str(submissions / name)).toPandas()
+        return getattr(experiments, name)(design).toPandas()
+
+    finished = run_all(run, [*SCORING_RUNS, *OTHER_EXPERIMENTS, *HOLDOUT_SEEDS])
+    return lambda name: finished[name].result()
 
 
 @pytest.fixture(scope="module")
@@ -32,18 +65,10 @@ def test_the_design_matrix_hides_the_placeholder_and_has_one_cluster_per_member(
     assert not {"msno", "new_id", "is_churn"} & set(design.inputs())
 
 
-@pytest.mark.parametrize(
-    "run",
-    [
-        scoring.forest_submission,
-        scoring.segmented_forest_submission,
-        scoring.boosted_trees_submission,
-        scoring.boosted_early_stop_submission,
-    ],
-)
-def test_a_scoring_run_scores_everyone_and_submits_the_test_cohort(spark, design, rows, tmp_path, run):
-    path = str(tmp_path / "submission")
-    scored = run(design, path).toPandas().merge(rows[["cohort", "msno", "last_cancel"]], validate="1:1")
+@pytest.mark.parametrize("name", SCORING_RUNS)
+def test_a_scoring_run_scores_everyone_and_submits_the_test_cohort(spark, rows, result_of, submissions, name):
+    path = str(submissions / name)
+    scored = result_of(name).merge(rows[["cohort", "msno", "last_cancel"]], validate="1:1")
     assert len(scored) == len(rows)
     assert_learnt(scored[scored.get("split", scored.cohort) == "train"])
     test = scored[scored.cohort == "test"]
@@ -51,47 +76,39 @@ def test_a_scoring_run_scores_everyone_and_submits_the_test_cohort(spark, design
     assert_rows(read_submission(spark, path), test[["msno", "probability"]].itertuples(index=False))
 
 
-@pytest.mark.parametrize(
-    ("run", "seed"),
-    [
-        (experiments.logistic_holdout, 27),
-        (experiments.svm_holdout, 27),
-        (experiments.deep_network_holdout, 1),
-        (experiments.wide_network_holdout, 27),
-    ],
-)
-def test_a_holdout_run_uses_its_split_and_learns(design, labelled, run, seed):
-    scored = run(design).toPandas()
+@pytest.mark.parametrize(("name", "seed"), HOLDOUT_SEEDS.items())
+def test_a_holdout_run_uses_its_split_and_learns(design, labelled, result_of, name, seed):
+    scored = result_of(name)
     assert sorted(scored.msno) == sorted(labelled.msno)
     assert set(scored.msno[scored.split == "holdout"]) == set(holdout_of(design, seed).msno)
     assert_learnt(scored[scored.split == "train"])
 
 
-def test_undersampling_leaves_the_holdout_out(design):
-    scored = experiments.undersampled_forest_holdout(design).toPandas()
+def test_undersampling_leaves_the_holdout_out(result_of):
+    scored = result_of("undersampled_forest_holdout")
     train = scored[scored.split == "train"]
     assert scored.copies[scored.split == "holdout"].sum() == 0
     assert train.groupby("is_churn").copies.sum().tolist() == [train.is_churn.sum()] * 2
     assert area_under_roc(train) > 0.9
 
 
-def test_oversampled_forests_score_only_real_members(design, labelled):
-    settings = experiments.oversampled_forest_comparison(design).toPandas().groupby("setting")
+def test_oversampled_forests_score_only_real_members(result_of, labelled):
+    settings = result_of("oversampled_forest_comparison").groupby("setting")
     assert list(settings.groups) == ["entropy_15_10", "gini_15_10", "gini_25_10", "gini_25_15"]
     for _, scored in settings:
         assert sorted(scored.msno) == sorted(labelled.msno)
         assert area_under_roc(scored[scored.split == "train"]) > 0.9
 
 
-def test_classifiers_are_compared_on_one_sample(design, labelled):
-    ranking, holdout = experiments.compare_classifiers(design).toPandas().sort_values("loss_rank"), holdout_of(design)
+def test_classifiers_are_compared_on_one_sample(design, result_of, labelled):
+    ranking, holdout = result_of("compare_classifiers").sort_values("loss_rank"), holdout_of(design)
     assert ranking.loss_rank.tolist() == [1, 2, 3, 4, 5, 6] and ranking.holdout_log_loss.is_monotonic_increasing
     assert set(ranking.sample_rows) == {2 * (labelled.is_churn.sum() - holdout.is_churn.sum())}
     assert set(ranking.holdout_rows) == {len(holdout)}
 
 
-def test_deeper_trees_fit_the_train_part_no_worse(design):
-    sweep, holdout = experiments.tree_depth_sweep(design).toPandas().sort_values("max_depth"), holdout_of(design, 1)
+def test_deeper_trees_fit_the_train_part_no_worse(design, result_of):
+    sweep, holdout = result_of("tree_depth_sweep").sort_values("max_depth"), holdout_of(design, 1)
     assert sweep.max_depth.tolist() == list(range(7, 15))
     assert (sweep.train_log_loss.diff().dropna() <= 1e-12).all()
     assert set(sweep.tp + sweep.fn) == {holdout.is_churn.sum()}
@@ -99,15 +116,15 @@ def test_deeper_trees_fit_the_train_part_no_worse(design):
     assert sweep.holdout_log_loss[sweep.is_best].tolist() == [sweep.holdout_log_loss.min()]
 
 
-def test_tree_folds_divide_the_train_part(design, labelled):
-    folds = experiments.tree_cross_validation(design).toPandas()
+def test_tree_folds_divide_the_train_part(design, result_of, labelled):
+    folds = result_of("tree_cross_validation")
     assert len(folds) == 10 and folds.fold_rows.sum() == len(labelled) - len(holdout_of(design, 1))
     assert folds.mean_accuracy.tolist() == pytest.approx([(folds.correct / folds.fold_rows).mean()] * 10)
     assert folds.std_accuracy.tolist() == pytest.approx([folds.accuracy.std(ddof=0)] * 10)
 
 
-def test_boosted_folds_report_the_loss_of_their_own_rows(design, labelled):
-    scored = experiments.boosted_cross_validation(design).toPandas()
+def test_boosted_folds_report_the_loss_of_their_own_rows(result_of, labelled):
+    scored = result_of("boosted_cross_validation")
     assert sorted(scored.msno) == sorted(labelled.msno) and area_under_roc(scored) > 0.7
     for _, fold in scored.groupby("fold"):
         assert fold.fold_log_loss.tolist() == pytest.approx([log_loss(fold.is_churn, fold.probability)] * len(fold))

@@ -14,6 +14,7 @@ from lapsewise.operators.rows import append_batches, preview, repeat_rows, sampl
 from lapsewise.operators.skew import hot_keys
 from lapsewise.sources.literals import small_frame
 from tests.comparing import assert_rows
+from tests.settings import UNMERGED, session_settings
 
 
 def ordered_by_hand(rows):
@@ -53,11 +54,9 @@ def test_a_hot_key_is_shared_among_tasks_even_if_its_rows_are_identical(spark, d
 
 def test_numbers_run_through_all_ranges_without_gaps(spark):
     values = random.Random(1).sample(range(10**6), 3000)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = number_rows(small_frame(spark, [(value,) for value in values], "value int"), ["value"], "no", start=7)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = small_frame(spark, [(value,) for value in values], "value int")
+    with session_settings(spark, UNMERGED):
+        numbered = number_rows(rows, ["value"], "no", start=7)
     assert len(rows_per_task(numbered)) == 8
     assert_rows(numbered, [(value, no) for no, value in enumerate(sorted(values), start=7)])
 

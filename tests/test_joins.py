@@ -8,6 +8,7 @@ from lapsewise.operators.joins import fits_broadcast, flag_membership, join_look
 from lapsewise.sources.literals import small_frame
 from tests.awkward import ODD_KEYS
 from tests.comparing import assert_rows
+from tests.settings import UNMERGED, session_settings
 
 
 def members(spark, keys):
@@ -25,11 +26,8 @@ def test_a_lookup_join_equals_the_plain_join(spark, how):
 @pytest.mark.usefixtures("at_scale")
 def test_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark):
     facts = spark.range(8000, numPartitions=16).select((F.col("id") * 0).alias("k"))
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with session_settings(spark, UNMERGED):
         sizes = join_lookup(facts, spark.range(3).toDF("k"), "k").groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(count for _, count in sizes) == 8000
     assert max(count for _, count in sizes) <= 3000
 

@@ -2,7 +2,6 @@
 
 import pytest
 
-from lapsewise.cli import QUERIES
 from lapsewise.plans import (
     churners_sql,
     datasets_sql,
@@ -11,43 +10,71 @@ from lapsewise.plans import (
     models_sql,
     payments_sql,
     quality_sql,
+    retention_sql,
 )
+from lapsewise.plans.catalog import QUERIES
 from tests.awkward import awkward_tables, write_parquet_tables
 from tests.comparing import assert_matches_sql
+from tests.settings import AT_SCALE, session_settings
+from tests.side_by_side import run_all, selected
 
-SQL = {
-    name: getattr(module, name.upper())
-    for module in (churners_sql, datasets_sql, distributions_sql, listening_sql, models_sql, payments_sql, quality_sql)
-    for name in QUERIES
-    if hasattr(module, name.upper())
-}
+SQL_MODULES = (
+    churners_sql,
+    datasets_sql,
+    distributions_sql,
+    listening_sql,
+    models_sql,
+    payments_sql,
+    quality_sql,
+    retention_sql,
+)
 
-# Queries with some columns that SQL cannot state: the SQL for the other columns, and those to leave out.
-PARTLY_SQL = {
+# Each query's SQL, and the columns that SQL cannot state.
+SQL = {
     "design_matrix": (models_sql.UNCLUSTERED_DESIGN_MATRIX, ["cluster_flags"]),
-    "split_user_logs": (datasets_sql.SHARDED_LOG_TOTALS, ["files", "largest_file_rows"]),
     "usage_features_test": (listening_sql.UNCLUSTERED_USAGE_FEATURES_TEST, ["cluster9"]),
     "usage_features_train": (listening_sql.UNCLUSTERED_USAGE_FEATURES_TRAIN, ["cluster9"]),
+    "split_user_logs": (datasets_sql.SHARDED_LOG_TOTALS, ["files", "largest_file_rows"]),
+    **{name: (sql, []) for module in SQL_MODULES for name in QUERIES if (sql := getattr(module, name.upper(), None))},
 }
 
 
-def check(spark, name, folder):
-    sql, open_columns = PARTLY_SQL.get(name) or (SQL[name], [])
-    assert_matches_sql(QUERIES[name](spark, folder).drop(*open_columns), sql, folder)
+def compare(spark, folder, names):
+    def check(name):
+        sql, open_columns = SQL[name]
+        assert_matches_sql(QUERIES[name](spark, folder).drop(*open_columns), sql, folder)
+
+    return run_all(check, names)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with session_settings(spark, AT_SCALE):
+        return compare(spark, awkward_dir, selected(request, test_on_awkward_tables_with_hot_keys))
 
 
 @pytest.fixture(scope="module")
-def factless_dir(tmp_path_factory):
+def on_sample_exports(request, spark, small_dir):
+    return compare(spark, small_dir, selected(request, test_on_the_sample_exports))
+
+
+@pytest.fixture(scope="module")
+def on_bare_cohorts(request, spark, tmp_path_factory):
     cohorts = {name: rows for name, rows in awkward_tables().items() if name.startswith(("train", "test"))}
-    return write_parquet_tables(cohorts, tmp_path_factory.mktemp("factless"))
+    folder = write_parquet_tables(cohorts, tmp_path_factory.mktemp("bare_cohorts"))
+    return compare(spark, folder, selected(request, test_on_cohorts_without_any_records))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_awkward_tables_with_hot_keys(on_awkward_tables, name):
+    on_awkward_tables[name].result()
 
 
-@pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("name", [*SQL, *PARTLY_SQL])
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("name", SQL)
+def test_on_the_sample_exports(on_sample_exports, name):
+    on_sample_exports[name].result()
 
 
-@pytest.mark.parametrize("name", [*SQL, *PARTLY_SQL])
-def test_on_cohorts_without_any_records(spark, factless_dir, name):
-    check(spark, name, factless_dir)
+@pytest.mark.parametrize("name", SQL)
+def test_on_cohorts_without_any_records(on_bare_cohorts, name):
+    on_bare_cohorts[name].result()

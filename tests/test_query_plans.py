@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from lapsewise.cli import QUERIES
+from lapsewise.plans.catalog import QUERIES
 
 
 @pytest.fixture

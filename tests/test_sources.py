@@ -11,7 +11,7 @@ from lapsewise.sources import csv_files, schemas
 from lapsewise.sources.exports import Exports
 from lapsewise.sources.keyed_table import KeyedTable
 from lapsewise.sources.literals import small_frame
-from lapsewise.sources.outputs import RECEIPT_FILE, reshard, write_table
+from lapsewise.sources.outputs import RECEIPT_FILE, reshard, write_parquet, write_table
 from lapsewise.sources.scratch import materialize, scratch_path, shared_folder
 from tests.comparing import assert_rows
 
@@ -76,6 +76,15 @@ def test_an_output_is_redone_only_if_forced_stale_or_half_written(spark, tmp_pat
     assert write_table(spark.range(5), path, made_from=["newer input"]).count() == 5
 
 
+@pytest.mark.parametrize("write", [csv_files.write_csv, write_parquet])
+def test_nothing_but_an_earlier_output_is_written_over(spark, tmp_path, write):
+    precious = csv_file(tmp_path, "not an output")
+    for path in (precious, str(tmp_path)):
+        with pytest.raises(FileExistsError, match="file.csv"):
+            write(spark.range(1), path)
+    assert Path(precious).read_text() == "not an output"
+
+
 def test_a_keyed_table_keeps_the_newest_row_through_compaction_and_replay(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path / "table"), ["key"], max_changes=2), {}
     assert table.read() is None
