@@ -147,7 +147,10 @@ COMMANDS = {
     "usage-features": (end_to_end.run_usage_features, "datasets features cohort snapshot"),
     "matrices": (_matrices, "datasets output_folder"),
     "score": (_score, "model datasets features output_folder"),
-    "submit": (end_to_end.raw_files_to_submission, "input_folder output_folder --train-snapshot --test-snapshot --force"),
+    "submit": (
+        end_to_end.raw_files_to_submission,
+        "input_folder output_folder --train-snapshot --test-snapshot --force",
+    ),
     "publish": (_publish, "datasets features output_folder"),
     "stream": (_stream, "stream inbox output_folder --interval"),
     "stream-logs": (_stream_logs, "inbox datasets output_folder --interval"),

@@ -52,7 +52,8 @@ def free_trial_day_share(prices: Sequence[int] = TRIAL_PRICES) -> list[Column]:
 
 def prior_churn() -> list[Column]:
     """Earlier lapses, as a count and as a share of all rows."""
-    return [F.count_if("prev_churn").alias("prev_churn_cnt"), share_of_rows(F.col("prev_churn")).alias("prev_churn_per")]
+    lapsed = F.col("prev_churn")
+    return [F.count_if(lapsed).alias("prev_churn_cnt"), share_of_rows(lapsed).alias("prev_churn_per")]
 
 
 def median_renewal_gap() -> list[Column]:

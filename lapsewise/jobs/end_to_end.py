@@ -87,4 +87,8 @@ def _feature_stages(spark: SparkSession, datasets: str, features: str, snapshots
             made_from=[*ingested, str(snapshots[cohort]), *earlier],
         ).stamp
 
-    return concurrently(spark, lambda: payments("train"), lambda: payments("test"), lambda: usage("test", usage("train")))
+    def both_usage_tables() -> str:
+        """The test table uses the centres that are saved along with the train table."""
+        return usage("test", usage("train"))
+
+    return concurrently(spark, lambda: payments("train"), lambda: payments("test"), both_usage_tables)

@@ -37,7 +37,8 @@ STUDY_SEED = 1
 TREE_DEPTHS = range(7, 15)
 FOREST_DEPTHS = range(20, 27)
 
-# Split criterion, trees and depth of the forests that are fitted to balanced samples.
+# The models that are fitted to balanced samples. The oversampled forests are given as criterion, trees and depth.
+UNDERSAMPLED_BOOSTING = {"rounds": 100, "depth": 3, "rate": 0.3, "min_leaf_weight": 3, "sampling": 1.0}
 UNDERSAMPLED_FOREST = {"impurity": "gini", "trees": 25, "depth": 15}
 OVERSAMPLED_FORESTS = (("gini", 25, 10), ("gini", 15, 10), ("entropy", 15, 10), ("gini", 25, 15))
 
@@ -123,7 +124,8 @@ def _undersampled(design: DesignMatrix) -> tuple[DataFrame, DataFrame]:
 def undersampled_forest_holdout(design: DesignMatrix) -> DataFrame:
     """A forest fitted to an undersampled train part. Its probabilities are not corrected for the balancing."""
     rows, sample = _undersampled(design)
-    forest = classifiers.fit_random_forest(TrainingSet.of(sample, design.inputs(), ["sample_id"]), **UNDERSAMPLED_FOREST)
+    train = TrainingSet.of(sample, design.inputs(), ["sample_id"])
+    forest = classifiers.fit_random_forest(train, **UNDERSAMPLED_FOREST)
     scored = score(forest, rows).select("msno", "split", "is_churn", "probability", "copies")
     return _reported("undersampled forest", scored, "split")
 
@@ -139,7 +141,7 @@ def compare_classifiers(design: DesignMatrix) -> DataFrame:
         lambda: TrainingSet.of(sample, design.features, ["sample_id"]),
     )
     scorers = {
-        "boosted": lambda: score(classifiers.fit_boosted_trees(full, depth=3, rate=0.3, min_leaf_weight=3, sampling=1), rows),
+        "boosted": lambda: score(classifiers.fit_boosted_trees(full, **UNDERSAMPLED_BOOSTING), rows),
         "forest": lambda: score(classifiers.fit_random_forest(full, **UNDERSAMPLED_FOREST), rows),
         "knn": lambda: knn_classify(sample, rows, design.features, train_id="sample_id"),
         "logistic": lambda: score(classifiers.fit_logistic(full), rows),
@@ -163,12 +165,11 @@ def compare_classifiers(design: DesignMatrix) -> DataFrame:
 def oversampled_forest_comparison(design: DesignMatrix) -> DataFrame:
     """Four forests fitted to a train part balanced with synthetic members; only real members are scored."""
     rows = split(design.cohort("train"))
-    synthetic = smote(train_part(rows), design.features).select(
-        "synthetic_id", "is_churn", *(F.col("features")[place].alias(name) for place, name in enumerate(design.features))
-    )
+    unpacked = (F.col("features")[place].alias(name) for place, name in enumerate(design.features))
+    synthetic = smote(train_part(rows), design.features).select("synthetic_id", "is_churn", *unpacked)
     balanced = materialize(append_batches(train_part(rows).select("new_id", "is_churn", *design.features), synthetic))
     train = TrainingSet.of(balanced, design.features, identity=["new_id", "synthetic_id"])
-    settings = {f"{impurity}_{trees}_{depth}": (trees, impurity, depth) for impurity, trees, depth in OVERSAMPLED_FORESTS}
+    settings = {f"{rule}_{trees}_{depth}": (trees, rule, depth) for rule, trees, depth in OVERSAMPLED_FORESTS}
 
     def run(setting: str) -> DataFrame:
         scored = score(classifiers.fit_random_forest(train, *settings[setting]), rows)
@@ -198,10 +199,12 @@ def tree_depth_sweep(design: DesignMatrix, depths: Sequence[int] = TREE_DEPTHS)
 
 def tree_cross_validation(design: DesignMatrix, depth: int = 14, folds: int = 10) -> DataFrame:
     """Per fold of the train part: a single tree's accuracy, beside the mean and spread over all folds."""
-    part = train_part(split(design.cohort("train"), seed=STUDY_SEED))
-    scored = cross_validate(lambda train: classifiers.fit_decision_tree(train, depth), Folds(part, design.inputs(), folds))
+    stratified = Folds(train_part(split(design.cohort("train"), seed=STUDY_SEED)), design.inputs(), folds)
+    scored = cross_validate(lambda train: classifiers.fit_decision_tree(train, depth), stratified)
     per_fold = scored.groupBy("fold").agg(
-        F.count("*").alias("fold_rows"), F.sum("is_churn").alias("fold_churners"), F.count_if(is_correct()).alias("correct")
+        F.count("*").alias("fold_rows"),
+        F.sum("is_churn").alias("fold_churners"),
+        F.count_if(is_correct()).alias("correct"),
     )
     all_folds = Window.partitionBy()
     return per_fold.withColumn("accuracy", F.col("correct") / F.col("fold_rows")).withColumns(

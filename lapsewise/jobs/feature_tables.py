@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -148,8 +148,9 @@ def build_feature_tables(
         return listening, listening.fit_centres() if cohort is cohorts[0] else None
 
     def usage_tables() -> list[DataFrame]:
-        listening, (centres, *_) = zip(*map_concurrently(spark, summarise, cohorts), strict=True)
-        return map_concurrently(spark, lambda no: listening[no].features(cohorts[no].rows, centres), range(len(cohorts)))
+        summaries, (centres, *_) = zip(*map_concurrently(spark, summarise, cohorts), strict=True)
+        pairs = zip(summaries, cohorts, strict=True)
+        return concurrently(spark, *(partial(listening.features, cohort.rows, centres) for listening, cohort in pairs))
 
     tables = zip(cohorts, *concurrently(spark, payment_tables, usage_tables), strict=True)
     return [FeatureTables(cohort.name, payments, usage) for cohort, payments, usage in tables]

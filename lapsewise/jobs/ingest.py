@@ -48,7 +48,9 @@ DATASETS = {
 Source = Callable[[], DataFrame]
 
 
-def ingest_current_release(spark: SparkSession, input_folder: str, output_folder: str, force: bool = False) -> DataFrame:
+def ingest_current_release(
+    spark: SparkSession, input_folder: str, output_folder: str, force: bool = False
+) -> DataFrame:
     """Ingest the second release, whose transactions and logs add to the first's. Returns ``describe_datasets``."""
 
     def csv(table: str) -> str:
@@ -63,7 +65,7 @@ def ingest_current_release(spark: SparkSession, input_folder: str, output_folder
         "train": lambda: read_cohort(spark, csv("train_v2")),
         "test": lambda: read_cohort(spark, csv("test_v2")),
         "transactions": transactions,
-        "user_logs": lambda: append_batches(read_logs(spark, csv("user_logs_v1")), read_logs(spark, csv("user_logs_v2"))),
+        "user_logs": lambda: append_batches(*(read_logs(spark, csv(f"user_logs_v{no}")) for no in (1, 2))),
     }
     return _ingest(spark, sources, output_folder, force)
 
@@ -108,7 +110,12 @@ def read_id_map(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_rekeyed(
-    spark: SparkSession, source: Source, id_map_path: str, path: str, force: bool = False, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    source: Source,
+    id_map_path: str,
+    path: str,
+    force: bool = False,
+    partition_by: Sequence[str] = (),
 ) -> Receipt:
     """Write the rows of numbered members with ``new_id`` in place of ``msno``, counting rows before and after.
 
@@ -131,7 +138,10 @@ def store_rekeyed(
 def _store_all_rekeyed(
     spark: SparkSession, sources: Mapping[str, Source], id_map_path: str, folder: str, force: bool
 ) -> None:
-    map_concurrently(spark, lambda name: store_rekeyed(spark, sources[name], id_map_path, child(folder, name), force), sources)
+    def store(name: str) -> Receipt:
+        return store_rekeyed(spark, sources[name], id_map_path, child(folder, name), force)
+
+    map_concurrently(spark, store, sources)
 
 
 def describe_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +162,9 @@ def describe_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return append_named(dict(zip(DATASETS, described, strict=True)), "dataset")
 
 
-def append_transaction_releases(spark: SparkSession, old_csv: str, new_csv: str, path: str, force: bool = False) -> DataFrame:
+def append_transaction_releases(
+    spark: SparkSession, old_csv: str, new_csv: str, path: str, force: bool = False
+) -> DataFrame:
     """Store two transaction files as one typed table, repeats included, and return it as read back."""
 
     def write(target: str) -> dict[str, int]:
@@ -212,8 +224,13 @@ def recover_dropped_members(
     """
     spark, added_path = cohort.sparkSession, child(output_folder, "added_ids")
     added = store_id_map(spark, lambda: extend_id_map(read_id_map(spark, id_map_path), cohort), added_path, force)
-    sources = {"train": lambda: cohort, "members": lambda: members, "transactions": lambda: txn, "user_logs": lambda: logs}
-    _store_all_rekeyed(spark, {f"added_{name}": rows for name, rows in sources.items()}, added_path, output_folder, force)
+    sources = {
+        "added_train": lambda: cohort,
+        "added_members": lambda: members,
+        "added_transactions": lambda: txn,
+        "added_user_logs": lambda: logs,
+    }
+    _store_all_rekeyed(spark, sources, added_path, output_folder, force)
 
     def stored(dataset: str, schema: str = "new_id bigint") -> DataFrame:
         return spark.read.schema(schema).parquet(child(output_folder, f"added_{dataset}"))

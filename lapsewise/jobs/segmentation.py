@@ -36,7 +36,9 @@ def profile_segments(listening: Listening, id_map: DataFrame, labels: DataFrame,
     return cluster_profile(assignments, months_ending(listening.snapshot, CURVE_MONTHS))
 
 
-def sweep_segment_counts(repaired: DataFrame, labels: DataFrame, key: str, sizes: Sequence[int] = SWEEP_SIZES) -> DataFrame:
+def sweep_segment_counts(
+    repaired: DataFrame, labels: DataFrame, key: str, sizes: Sequence[int] = SWEEP_SIZES
+) -> DataFrame:
     """Cluster members by their monthly median seconds for each ``k``, and give each cluster's size and tightness."""
     seconds = materialize(monthly_usage(repaired, key, SECONDS_ONLY))
     series = monthly_series(seconds, key, "secs_median", months_present(seconds), empty=0.0)

@@ -87,7 +87,8 @@ def read_log_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def _summarise(logs: DataFrame) -> DataFrame:
     counts = [F.count("*").alias("entries"), F.count_if(F.col("release") > FIRST_RELEASE).alias("added_entries")]
-    return monthly_usage(logs.withColumn("songs", weighted_plays()), "msno", {"songs": "songs", "unq": "num_unq"}, counts)
+    measures = {"songs": "songs", "unq": "num_unq"}
+    return monthly_usage(logs.withColumn("songs", weighted_plays()), "msno", measures, counts)
 
 
 def _partition_values(spark: SparkSession, path: str, column: str) -> list[int]:

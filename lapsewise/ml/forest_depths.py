@@ -59,5 +59,6 @@ def _leaf_rates(nodes: DataFrame, depths: list[int]) -> DataFrame:
         return pd.DataFrame({"tree": ordered[0].tree, "leaf": range(len(leaves)), "rates": leaves})
 
     stayers, churners = (F.col("impurityStats")[label] for label in (0, 1))
-    shape = nodes.select("tree", "id", "leftChild", "rightChild", "prediction", F.try_divide(churners, stayers + churners).alias("rate"))
+    rate = F.try_divide(churners, stayers + churners)
+    shape = nodes.select("tree", "id", "leftChild", "rightChild", "prediction", rate.alias("rate"))
     return shape.groupBy("tree").applyInPandas(cut, "tree int, leaf double, rates array<double>")

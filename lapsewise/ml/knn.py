@@ -61,4 +61,5 @@ def knn_classify(
     if weights not in votes:
         raise ValueError(f"weights must be one of {list(votes)}")
     neighbours = similar_members(train, rows, inputs, ["is_churn"], k, train_id=train_id).groupBy("new_id")
-    return rows.join(neighbours.agg(votes[weights].alias("probability"), F.max(distance).alias("farthest_distance")), "new_id")
+    verdicts = neighbours.agg(votes[weights].alias("probability"), F.max(distance).alias("farthest_distance"))
+    return rows.join(verdicts, "new_id")

@@ -135,7 +135,8 @@ def _leaf_shifts(placed: DataFrame, rounds: int, rate: float) -> DataFrame:
     alike = placed.groupBy("leaf", F.round("margin", _MARGIN_DECIMALS)).agg(
         F.avg("margin").alias("margin"), F.count("*").alias("rows"), F.sum("label").alias("churners")
     )
-    leaves = alike.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("margin", "rows", "churners"))).alias("sets"))
+    sets = F.sort_array(F.collect_list(F.struct("margin", "rows", "churners")))
+    leaves = alike.groupBy("leaf").agg(sets.alias("sets"))
 
     def newton_step(shift: Column) -> Column:
         def add(sums: Column, members: Column) -> Column:

@@ -135,7 +135,8 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, block_rows:
         return placed.repartition(shuffle_partitions(side.sparkSession), *task)
 
     asking = dealt(queries, "query_block", "candidate_block").groupBy(*task)
-    return asking.cogroup(dealt(candidates, "candidate_block", "query_block").groupBy(*task)).applyInArrow(search, _PAIRS)
+    offered = dealt(candidates, "candidate_block", "query_block").groupBy(*task)
+    return asking.cogroup(offered).applyInArrow(search, _PAIRS)
 
 
 def _tiles(batches: Iterator[pa.RecordBatch], others: int) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,8 @@ def condition_share(df: DataFrame, conditions: Mapping[str, Column]) -> DataFram
         name: [F.count("*").alias("row_count"), F.count_if(condition).alias("matching_rows")]
         for name, condition in conditions.items()
     }
-    return figures_per_name(df, "condition_name", figures).withColumn("share", F.try_divide("matching_rows", "row_count"))
+    counts = figures_per_name(df, "condition_name", figures)
+    return counts.withColumn("share", F.try_divide("matching_rows", "row_count"))
 
 
 def null_report(df: DataFrame) -> DataFrame:
@@ -145,7 +146,8 @@ def histogram(df: DataFrame, value: Column, bins: int, bounds: tuple[float, floa
         (no, low + span * no / bins, low + span * (no + 1) / bins, count, count * bins / total / span)
         for no, count in ((no, counts.get(no, 0)) for no in range(bins if total else 0))
     ]
-    return small_frame(df.sparkSession, rows, "bin_no int, bin_low double, bin_high double, value_count bigint, density double")
+    schema = "bin_no int, bin_low double, bin_high double, value_count bigint, density double"
+    return small_frame(df.sparkSession, rows, schema)
 
 
 def mean_with_interval(value: Column, name: str) -> list[Column]:

@@ -41,7 +41,7 @@ class Quantile:
 
 @dataclass
 class _Bracket:
-    """A wanted value has zero-based ``rank`` among the ``rows`` values from ``low`` to ``high``, all in one ``band``."""
+    """A wanted value has zero-based ``rank`` among the ``rows`` values from ``low`` to ``high`` of a ``band``."""
 
     band: int
     rank: int
@@ -182,6 +182,5 @@ def aggregate_with_medians(
         return result
     hot = quantile_table(df.where(is_hot), by, {name: (column, 0.5) for name, column in medians.items()})
     both = result.join(F.broadcast(hot), [result[name].eqNullSafe(hot[name]) for name in by], "left")
-    return both.select(
-        *(F.coalesce(result[name], hot[name]).alias(name) if name in medians else result[name] for name in result.columns)
-    )
+    either = {name: F.coalesce(result[name], hot[name]).alias(name) for name in medians}
+    return both.select(*(either.get(name, result[name]) for name in result.columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.features.listening import SILENT_MEMBER, listening_habits, monthly_activity
+from lapsewise.features.listening import SILENT_MEMBER
 from lapsewise.features.payments import renewal_habits, transaction_features
 from lapsewise.operators.encoding import feature_name
 from lapsewise.operators.joins import assemble_features
@@ -27,7 +27,14 @@ COMPARED_BY_MEAN = (
     "last_cancel",
     "lst_free_trial",
 )
-COMPARED_BY_LEVEL = ("prev_churn_cnt", "pmt_change_cnt", "no_songs_cp6", "months_listening", "listening_p6", "listening_p12")
+COMPARED_BY_LEVEL = (
+    "prev_churn_cnt",
+    "pmt_change_cnt",
+    "no_songs_cp6",
+    "months_listening",
+    "listening_p6",
+    "listening_p12",
+)
 
 
 def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +48,11 @@ def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate at each level of the lapse, method change and inactivity features, with 95% intervals."""
     study = Study(spark, data_dir)
-    renewals, activity = concurrently(
+    renewals, habits = concurrently(
         spark,
         lambda: renewal_habits(study.transactions(TRAIN_SNAPSHOT), "msno"),
-        lambda: monthly_activity(study.repaired_logs(TRAIN_SNAPSHOT), "msno", with_median=False),
+        lambda: study.listening_habits(TRAIN_SNAPSHOT),
     )
-    habits = listening_habits(activity, "msno", TRAIN_SNAPSHOT)
     members = assemble_features(study.table("train_v2"), renewals, habits, key="msno")
     filled = fill_constants(members, {name: SILENT_MEMBER.get(name, 0) for name in COMPARED_BY_LEVEL})
     return churners.churn_rate_by_level(filled, COMPARED_BY_LEVEL)
@@ -82,5 +88,6 @@ def churn_by_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 def gender_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners and others by gender, where it is known."""
     exports = Exports(spark, data_dir)
-    counts = value_counts(exports.raw("members_v2").join(exports.table("train_v2"), "msno"), ["gender"], by=["is_churn"])
+    labelled = exports.raw("members_v2").join(exports.table("train_v2"), "msno")
+    counts = value_counts(labelled, ["gender"], by=["is_churn"])
     return counts.drop("column_name").toDF("is_churn", "gender", "members")

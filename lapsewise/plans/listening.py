@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.features import monthly
-from lapsewise.features.listening import CURVE_MONTHS, activity_gaps, listening_habits, monthly_activity
+from lapsewise.features.listening import CURVE_MONTHS, activity_gaps, monthly_activity
 from lapsewise.features.repair import repair_seconds
 from lapsewise.jobs.feature_tables import Listening, write_centres, write_usage_features
 from lapsewise.jobs.matrices import read_matrix_cells, write_monthly_matrices
+from lapsewise.operators.ids import cohort_members
 from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.rows import sample_members
 from lapsewise.parallel import concurrently
@@ -22,18 +23,13 @@ SAMPLE_SEED = 27
 
 
 def _whole_repaired_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repair_seconds(Study(spark, data_dir).rekeyed_logs(ALL_DATES))
-
-
-def _habits(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity = monthly_activity(Study(spark, data_dir).repaired_logs(TRAIN_SNAPSHOT), "msno", with_median=False)
-    return listening_habits(activity, "msno", TRAIN_SNAPSHOT)
+    return Study(spark, data_dir).repaired_logs(ALL_DATES)
 
 
 def usage_features_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listening feature table of the labelled cohort."""
     study, folder = Study(spark, data_dir), scratch_path(spark, "features")
-    listening = Listening.of(study.rekeyed_logs(TRAIN_SNAPSHOT), TRAIN_SNAPSHOT)
+    listening = study.listening(TRAIN_SNAPSHOT)
     write_centres(listening, folder)
     return write_usage_features(listening, study.train, folder)
 
@@ -43,26 +39,31 @@ def usage_features_test(spark: SparkSession, data_dir: str) -> DataFrame:
     study, folder = Study(spark, data_dir), scratch_path(spark, "features")
     logs = study.rekeyed_logs(TEST_SNAPSHOT)
     _, listening = concurrently(
-        spark, lambda: write_centres(Listening.of(logs, TRAIN_SNAPSHOT), folder), lambda: Listening.of(logs, TEST_SNAPSHOT)
+        spark,
+        lambda: write_centres(Listening.of(logs, TRAIN_SNAPSHOT), folder),
+        lambda: Listening.of(logs, TEST_SNAPSHOT),
     )
     return write_usage_features(listening, study.test, folder)
 
 
 def repair_listening_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort members' log rows up to the training snapshot, with impossible seconds replaced."""
-    repaired = Study(spark, data_dir).repaired_logs(TRAIN_SNAPSHOT)
+    study = Study(spark, data_dir)
+    members = materialize(cohort_members(*map(study.table, study.population)))
+    repaired = repair_seconds(scratch_table(join_lookup(study.logs(TRAIN_SNAPSHOT), members, "msno", "semi"), "logs"))
     return repaired.select("msno", "log_date", "num_unq", "total_songs", "total_secs", "repaired", "logsecs")
 
 
 def listening_rhythm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener at the training snapshot: how often, how steadily and over how long a span they listen."""
-    return _habits(spark, data_dir).select("msno", "total_entries", "ul_tenure", "freq_days", "freq_days_mean", "std_logsecs")
+    columns = "total_entries", "ul_tenure", "freq_days", "freq_days_mean", "std_logsecs"
+    return Study(spark, data_dir).listening_habits(TRAIN_SNAPSHOT).select("msno", *columns)
 
 
 def listening_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener at the training snapshot: active months, average monthly listening and the silent streak."""
     columns = "months_listening", "listening_p6", "listening_p12", "logavg_secs_p12", "no_songs_cp6"
-    return _habits(spark, data_dir).select("msno", *columns)
+    return Study(spark, data_dir).listening_habits(TRAIN_SNAPSHOT).select("msno", *columns)
 
 
 def listening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +73,10 @@ def listening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_logsecs_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener: the median log seconds of each month up to the training snapshot, one column per month."""
-    activity = monthly_activity(Study(spark, data_dir).repaired_logs(TRAIN_SNAPSHOT), "msno")
-    months = months_ending(TRAIN_SNAPSHOT, CURVE_MONTHS)
-    return monthly.monthly_matrix(activity, "msno", "logsecs_median", months, empty=0.0, prefix="m")
+    study, months = Study(spark, data_dir), months_ending(TRAIN_SNAPSHOT, CURVE_MONTHS)
+    activity = monthly_activity(study.repaired_logs(TRAIN_SNAPSHOT), "new_id")
+    matrix = monthly.monthly_matrix(activity, "new_id", "logsecs_median", months, empty=0.0, prefix="m")
+    return study.id_map.join(matrix, "new_id").drop("new_id")
 
 
 def monthly_usage_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

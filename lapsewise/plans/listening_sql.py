@@ -66,7 +66,8 @@ SELECT msno, log_date, (log_date - lag(log_date) OVER (PARTITION BY msno ORDER B
 FROM all_logs WHERE log_date IS NOT NULL""")
 
 _MONTH_COLUMNS = ", ".join(
-    f"coalesce(median(logsecs) FILTER (year_month = {month}), 0) AS m{month}" for month in months_ending(TRAIN_SNAPSHOT, 26)
+    f"coalesce(median(logsecs) FILTER (year_month = {month}), 0) AS m{month}"
+    for month in months_ending(TRAIN_SNAPSHOT, 26)
 )
 MONTHLY_LOGSECS_MATRIX = with_inputs(f"SELECT msno, {_MONTH_COLUMNS} FROM repaired GROUP BY msno")
 

@@ -34,7 +34,11 @@ def compare_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort member: whether the member, transaction and log tables and the other cohort know them."""
     exports = Exports(spark, data_dir)
-    others = {"in_members": exports.raw("members_v2"), "in_transactions": exports.transactions(), "in_logs": exports.logs()}
+    others = {
+        "in_members": exports.raw("members_v2"),
+        "in_transactions": exports.transactions(),
+        "in_logs": exports.logs(),
+    }
     return coverage.cohort_presence(_current_cohorts(exports), others, "msno")
 
 
@@ -65,7 +69,8 @@ def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw date column: its valid, null and malformed values, and its range."""
     exports = Exports(spark, data_dir)
     dated = {table: columns for table, layout in TABLES.items() if (columns := date_columns(layout))}
-    return append_named({table: coverage.date_ranges(exports.raw(table), dated[table]) for table in dated}, "table_name")
+    ranges = {table: coverage.date_ranges(exports.raw(table), columns) for table, columns in dated.items()}
+    return append_named(ranges, "table_name")
 
 
 def approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,32 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.features.repair import repair_seconds
-from lapsewise.jobs.feature_tables import Listening
 from lapsewise.jobs.segmentation import assign_segments, profile_segments, sweep_segment_counts
 from lapsewise.plans.study import ALL_DATES, Study
 from lapsewise.snapshots import TRAIN_SNAPSHOT
 from lapsewise.sources.scratch import scratch_path
 
 
-def _listening(study: Study) -> Listening:
-    return Listening.of(study.rekeyed_logs(TRAIN_SNAPSHOT), TRAIN_SNAPSHOT)
-
-
 def usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's segment at the training snapshot, and the squared distance to its centre."""
     study = Study(spark, data_dir)
-    assigned = assign_segments(_listening(study), study.id_map, scratch_path(spark, "segments"))
+    listening = study.listening(TRAIN_SNAPSHOT)
+    assigned = assign_segments(listening, study.id_map, scratch_path(spark, "segments"))
     return assigned.select("msno", "cluster9", "squared_distance")
 
 
 def usage_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment and month: size, churn rate, and the mean and quartiles of its members' log seconds."""
     study = Study(spark, data_dir)
-    return profile_segments(_listening(study), study.id_map, study.table("train_v2"), scratch_path(spark, "segments"))
+    listening = study.listening(TRAIN_SNAPSHOT)
+    return profile_segments(listening, study.id_map, study.table("train_v2"), scratch_path(spark, "segments"))
 
 
 def usage_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes, churn rates and tightness of the segments when there are three to nine of them."""
     study = Study(spark, data_dir)
-    return sweep_segment_counts(repair_seconds(study.rekeyed_logs(ALL_DATES)), study.train.rows, "new_id")
+    return sweep_segment_counts(study.repaired_logs(ALL_DATES), study.train.rows, "new_id")

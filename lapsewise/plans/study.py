@@ -8,14 +8,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from lapsewise.features.listening import listening_habits, monthly_activity
 from lapsewise.features.repair import repair_seconds
-from lapsewise.jobs.feature_tables import Cohort, FeatureTables, build_feature_tables
+from lapsewise.jobs.feature_tables import Cohort, FeatureTables, Listening, build_feature_tables
 from lapsewise.ml.design import DesignMatrix, prepare_matrix
-from lapsewise.operators.ids import build_id_map, cohort_members, encode_ids
-from lapsewise.operators.joins import join_lookup
+from lapsewise.operators.ids import build_id_map, encode_ids
 from lapsewise.snapshots import BACKTEST_SNAPSHOT, TEST_SNAPSHOT, TRAIN_SNAPSHOT
 from lapsewise.sources.exports import Exports
-from lapsewise.sources.scratch import materialize, scratch_table
+from lapsewise.sources.scratch import scratch_table
 
 # The snapshot at which each cohort's members were due in the following month.
 SNAPSHOTS = {"train_v1": BACKTEST_SNAPSHOT, "train_v2": TRAIN_SNAPSHOT, "test_v2": TEST_SNAPSHOT}
@@ -54,14 +54,23 @@ class Study(Exports):
         return scratch_table(encode_ids(self.logs(until), self.id_map), "logs")
 
     def repaired_logs(self, until: date) -> DataFrame:
-        """The population's dated log rows under ``msno``, with their seconds repaired."""
-        members = materialize(cohort_members(*map(self.table, self.population)))
-        return repair_seconds(scratch_table(join_lookup(self.logs(until), members, "msno", "semi"), "logs"))
+        """Those rows with their seconds repaired."""
+        return repair_seconds(self.rekeyed_logs(until))
+
+    def listening(self, snapshot: date) -> Listening:
+        """The population's listening, summarised by month."""
+        return Listening.of(self.rekeyed_logs(snapshot), snapshot)
+
+    def listening_habits(self, snapshot: date) -> DataFrame:
+        """Per listener, under both keys: the listening features that need no clusters."""
+        activity = monthly_activity(self.repaired_logs(snapshot), "new_id", with_median=False)
+        return listening_habits(activity, "new_id", snapshot).join(self.id_map, "new_id")
 
     def feature_tables(self, *cohorts: Cohort) -> list[FeatureTables]:
         """Both feature tables of each cohort. The earliest cohort comes first."""
         until = cohorts[-1].snapshot
-        return build_feature_tables(self.transactions(until), self.table("members_v2"), self.rekeyed_logs(until), cohorts)
+        txn, members, logs = self.transactions(until), self.table("members_v2"), self.rekeyed_logs(until)
+        return build_feature_tables(txn, members, logs, cohorts)
 
     def design(self, *cohorts: Cohort) -> DesignMatrix:
         """The cohorts' design matrix, without a detour through stored feature tables."""

@@ -40,7 +40,8 @@ def play_count_box_stats(
 ) -> DataFrame:
     """Per play count and label: the figures of a box plot over all log rows of the cohort's members."""
     plausible = {name: F.when(F.col(name) < limit, F.col(name)) for name, limit in limits.items()}
-    return box_stats(stack(attach_labels(logs, cohort, key), plausible, "measure", ["is_churn"]), ["measure", "is_churn"])
+    values = stack(attach_labels(logs, cohort, key), plausible, "measure", ["is_churn"])
+    return box_stats(values, ["measure", "is_churn"])
 
 
 def feature_means_by_label(labelled: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -43,10 +43,12 @@ def _in_other_cohort(cohort: str, cohorts: Sequence[str]) -> Column:
 
 def cohort_presence(cohorts: Mapping[str, DataFrame], others: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Per cohort and member: one flag per other table that says if it knows the member, and ``in_other_cohort``."""
-    memberships = (
-        F.struct(F.when(F.col(name), name).alias("cohort"), _in_other_cohort(name, list(cohorts)).alias("in_other_cohort"))
-        for name in cohorts
-    )
+
+    def membership(cohort: str) -> Column:
+        in_other = _in_other_cohort(cohort, list(cohorts))
+        return F.struct(F.when(F.col(cohort), cohort).alias("cohort"), in_other.alias("in_other_cohort"))
+
+    memberships = map(membership, cohorts)
     flags = flag_membership({**cohorts, **others}, key).select(key, *others, F.inline(F.array(*memberships)))
     return flags.where(F.isnotnull("cohort")).select("cohort", key, *others, "in_other_cohort")
 
@@ -75,7 +77,11 @@ def late_only_members(txn: DataFrame, cohorts: Mapping[str, DataFrame], key: str
     rows = append_batches(txn.select(key, "transaction_date"), append_named(cohorts, "cohort").select(key, "cohort"))
     belongs = (F.bool_or(F.col("cohort") == name).alias(name) for name in cohorts)
     members, first = rows.groupBy(key).agg(F.min("transaction_date").alias("first"), *belongs), F.col("first")
-    conditions = {"with_transactions": first.isNotNull(), "by_snapshot": first <= snapshot, "late_only": first > snapshot}
+    conditions = {
+        "with_transactions": first.isNotNull(),
+        "by_snapshot": first <= snapshot,
+        "late_only": first > snapshot,
+    }
     figures = {
         cohort: [F.count_if(F.col(cohort) & condition).alias(name) for name, condition in conditions.items()]
         for cohort in cohorts

@@ -13,7 +13,9 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 # What Spark and this package put into an output folder: data files, partitions, markers and the parts of a model.
-_OUTPUT_ENTRY = re.compile(r"part-.+|\w+=.*|_SUCCESS|_temporary|_receipt\..+|\.spark-staging-.+|\..+\.crc|metadata|stages")
+_OUTPUT_ENTRY = re.compile(
+    r"part-.+|\w+=.*|_SUCCESS|_temporary|_receipt\..+|\.spark-staging-.+|\..+\.crc|metadata|stages"
+)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -54,10 +54,12 @@ def judge_lines(lines: DataFrame, layout: Layout, first_heading: str) -> DataFra
     typed = lines.withColumn("fields", F.split("line_text", ",", len(layout) + 1)).withColumns(
         {name: _parse(fields[name], kind) for name, kind in layout.items()}
     )
-    checks = [F.isnotnull(name) | (fields[name] == "") if name == "total_secs" else F.isnotnull(name) for name in layout]
+    checks = [F.isnotnull(name) for name in layout if name != "total_secs"]
+    checks.append(F.isnotnull("total_secs") | (fields["total_secs"] == ""))
     is_good = reduce(Column.__and__, checks, F.size("fields") == len(layout))
     is_skipped = (F.col("line_text") == "") | (F.get("fields", 0) == first_heading)
-    return typed.withColumn("verdict", F.when(is_skipped, "skipped").when(is_good, "good").otherwise("bad")).drop("fields")
+    verdict = F.when(is_skipped, "skipped").when(is_good, "good").otherwise("bad")
+    return typed.withColumn("verdict", verdict).drop("fields")
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -66,11 +68,13 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     def name_at(depth: int) -> Column:
         encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
-        return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
     folder_depth = paths[0].count("/")
     lines = spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
-    return lines.select(name_at(folder_depth), name_at(folder_depth + 1), "value").toDF("folder", "file_name", "line_text")
+    names = name_at(folder_depth), name_at(folder_depth + 1)
+    return lines.select(*names, "value").toDF("folder", "file_name", "line_text")
 
 
 def read_raw_shards(spark: SparkSession, root: str, output: str, exclude: Sequence[str] = NOT_SHARDS) -> DataFrame:

@@ -77,7 +77,8 @@ def start_renewal_lapses(raw_txn: DataFrame, folder: str, interval: str | None =
         counted = [lapses.withColumns({"now": F.lit(1), "copies": F.lit(0)})]
         if (recorded := table.read(before=batch_no)) is not None:
             counted.append(join_lookup(recorded, members, "msno", "semi").withColumn("now", F.lit(0)))
-        compared = append_batches(*counted).groupBy(*_LAPSE).agg(F.sum("now").alias("copies"), F.sum("copies").alias("was"))
+        totals = F.sum("now").alias("copies"), F.sum("copies").alias("was")
+        compared = append_batches(*counted).groupBy(*_LAPSE).agg(*totals)
         table.upsert(compared.where(F.col("copies") != F.col("was")).drop("was"), batch_no)
 
     dates = _dated(raw_txn).select("msno", "transaction_date", "membership_expire_date")

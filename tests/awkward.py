@@ -20,11 +20,11 @@ VENUE = "venue"
 
 # Keys that differ only in case, spaces or normalisation, that look like CSV syntax, or whose order by code point is
 # not their order in UTF-16.
-ODD_KEYS = ("ab", "Ab", "ab ", " ab", "#1", "007", "NULL", "a\\b", "é", "é", "～", "\U0001f3b5", "k" * 400)
+ODD_KEYS = ("ab", "Ab", "ab ", " ab", "#1", "007", "NULL", "a\\b", "\xe9", "e\u0301", "\uff5e", "\U0001f3b5", "k" * 400)
 INVALID_DATES = (None, 0, -20170101, 201702, 20150229, 20161301, 20170100, 99999999)
 GENDERS = (None, None, "female", "male", "Male", "male ", "", "n.a.", 'x,"y"')
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "date": pa.int32(), "double": pa.float64()}
+_ARROW_TYPES = {"string": "string", "bigint": "int64", "int": "int32", "date": "int32", "double": "float64"}
 
 
 def awkward_tables(seed: int = 5) -> Tables:
@@ -55,7 +55,8 @@ def awkward_tables(seed: int = 5) -> Tables:
         return key, method, days, price, paid, rng.randrange(2), dated, expiry, int(rng.random() < 0.3)
 
     def log(key: str) -> tuple:
-        counts = sometimes(tuple(rng.randrange(25) for _ in range(6)), ((0,) * 6, (65535,) * 6, (49, 50, 1, 47, 200, 199)))
+        extremes = (0,) * 6, (65535,) * 6, (49, 50, 1, 47, 200, 199)
+        counts = sometimes(tuple(rng.randrange(25) for _ in range(6)), extremes)
         seconds = sometimes(round(rng.uniform(0.2, 31000), 3), (None, None, None, 0.0, 0.0, -5.0, -9.2e15), 0.15)
         return key, sometimes(yyyymmdd(some_day()), INVALID_DATES), *counts, sometimes(seconds, (9.2e15,), 0.004)
 

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | Iterable[Sequence]
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "INTEGER[]": "array<int>", "DOUBLE[]": "array<double>"}
 
 
@@ -35,7 +37,7 @@ def _is_close(actual: object, expected: object, rel: float, abs_: float) -> bool
     return actual == expected
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, rel: float = 1e-9, abs_: float = 1e-9) -> None:
+def assert_rows(actual: Rows, expected: Rows, rel: float = 1e-9, abs_: float = 1e-9) -> None:
     """The same rows in any order, with floats compared within a tolerance."""
     got, wanted = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
@@ -46,12 +48,12 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, re
     assert not wrong, f"{len(wrong)} of {len(got)} rows differ, such as\n{wrong[0][0]} instead of\n{wrong[0][1]}"
 
 
-def assert_matches_sql(df: DataFrame, sql: str, folder: str, **tolerance: float) -> None:
+def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     result = run_sql(sql, folder)
     columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
     assert df.dtypes == columns, f"{df.dtypes} instead of {columns}"
-    assert_rows(df, result.fetchall(), **tolerance)
+    assert_rows(df, result.fetchall())
 
 
 def files_in(folder: Path) -> dict[Path, int]:

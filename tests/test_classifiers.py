@@ -39,7 +39,7 @@ def table():
     rng = np.random.default_rng(3)
     signal = rng.normal(size=900)
     churns = rng.random(900) < 1 / (1 + np.exp(2 - 2.5 * signal))
-    columns = {"signal": 100 * signal, "noise": rng.normal(size=900), "constant": 1.0, "is_churn": churns.astype("int32")}
+    columns = {"signal": 100 * signal, "noise": rng.normal(size=900), "constant": 1.0, "is_churn": churns * 1}
     return pd.DataFrame({"new_id": range(900), "msno": [f"m{no}" for no in range(900)], **columns})
 
 
@@ -158,7 +158,9 @@ def test_a_grid_search_avoids_underfitting_and_overfitting(members):
     assert losses.mean_log_loss.tolist() == pytest.approx(losses.groupby("depth").log_loss.transform("mean").tolist())
 
 
-@pytest.mark.parametrize(("flagged", "has_own"), [("noise > 0", True), ("noise > 0 AND is_churn = 0", False), ("false", False)])
+@pytest.mark.parametrize(
+    ("flagged", "has_own"), [("noise > 0", True), ("noise > 0 AND is_churn = 0", False), ("false", False)]
+)
 def test_a_segment_needs_both_labels_for_a_model_of_its_own(members, flagged, has_own):
     rows = members.withColumn("flag", F.expr(flagged).cast("double"))
     model = fit_by_segment(rows, [*INPUTS, "flag"], "flag", ["signal"], FITS["forest"])

@@ -53,11 +53,11 @@ def test_the_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(segments):
 
 def test_the_profile_follows_from_the_written_assignments(segments):
     members, _, profile = segments
-    expected = [
-        (number, month, len(part), int(part.is_churn.count()), part.is_churn.mean(), cells.mean(), *np.quantile(cells, [0.25, 0.75]))
-        for number, part in members.groupby("cluster9")
-        for month, cells in zip(months_ending(TRAIN_SNAPSHOT, 26), np.stack(part.series).T, strict=True)
-    ]
+    expected = []
+    for number, part in members.groupby("cluster9"):
+        sizes = len(part), int(part.is_churn.count()), part.is_churn.mean()
+        for month, cells in zip(months_ending(TRAIN_SNAPSHOT, 26), np.stack(part.series).T, strict=True):
+            expected.append((number, month, *sizes, cells.mean(), *np.quantile(cells, [0.25, 0.75])))
     assert_rows(profile, expected)
 
 
@@ -68,7 +68,8 @@ def test_fewer_distinct_members_than_clusters(spark):
 
 
 def test_a_sweep_covers_all_listeners_for_every_k(spark, small_dir):
-    totals = usage_cluster_sweep(spark, small_dir).toPandas().groupby("k").agg({"members": "sum", "within_ss": "sum", "cluster_no": "max"})
+    clusters = usage_cluster_sweep(spark, small_dir).toPandas()
+    totals = clusters.groupby("k").agg({"members": "sum", "within_ss": "sum", "cluster_no": "max"})
     assert list(totals.index) == list(range(3, 10))
     assert totals.members.nunique() == 1 and (totals.cluster_no < totals.index).all()
     assert totals.within_ss[9] < totals.within_ss[3]

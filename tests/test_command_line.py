@@ -42,7 +42,8 @@ def test_the_submission_has_every_test_member_under_its_original_key(spark, chai
 
 def test_the_stored_feature_tables_hold_the_right_values(spark, awkward_dir, chain):
     folder, _ = chain
-    design = read_design_matrix(spark, str(folder / "features"), read_id_map(spark, str(folder / "datasets" / "id_map")))
+    id_map = read_id_map(spark, str(folder / "datasets" / "id_map"))
+    design = read_design_matrix(spark, str(folder / "features"), id_map)
     assert_matches_sql(design.packed().drop("cluster_flags"), UNCLUSTERED_DESIGN_MATRIX, awkward_dir)
 
 
@@ -56,10 +57,11 @@ def test_rerunning_a_finished_chain_writes_nothing(awkward_csv_dir, chain):
 def test_a_restart_redoes_the_stopped_stage_and_those_after_it(spark, awkward_csv_dir, chain):
     folder, submission = chain
     (folder / "features" / "transactions_train" / RECEIPT_FILE).unlink()
-    stages = ("datasets", "features/usage_train", "features/transactions_test", "features/transactions_train", "model", "submission")
+    redone = ["features/transactions_train", "model", "submission"]
+    stages = ["datasets", "features/usage_train", "features/transactions_test", *redone]
     before = {stage: files_in(folder / stage) for stage in stages}
     main(["submit", awkward_csv_dir, str(folder)])
-    assert [stage for stage in stages if files_in(folder / stage) != before[stage]] == list(stages[3:])
+    assert [stage for stage in stages if files_in(folder / stage) != before[stage]] == redone
     assert_rows(read_submission(spark, str(folder / "submission")), submission)
 
 
@@ -81,13 +83,14 @@ def test_scoring_the_stored_features_repeats_the_chains_submission(spark, chain,
         "stream-logs {inbox} {datasets} {out}",
     ],
 )
-def test_a_job_adds_to_its_output_folder_and_leaves_other_files_alone(awkward_dir, awkward_csv_dir, chain, tmp_path, line):
+def test_a_job_only_adds_to_its_output_folder(awkward_dir, awkward_csv_dir, chain, tmp_path, line):
     inbox, out = tmp_path / "inbox", tmp_path / "out"
     for folder in (inbox, out):
         folder.mkdir()
         (folder / "mine.parquet").write_bytes(Path(awkward_dir, "user_logs_v2.parquet").read_bytes())
     before = files_in(out)
-    main([word.format(csv=awkward_csv_dir, datasets=chain[0] / "datasets", inbox=inbox, out=out) for word in line.split()])
+    paths = {"csv": awkward_csv_dir, "datasets": chain[0] / "datasets", "inbox": inbox, "out": out}
+    main([word.format(**paths) for word in line.split()])
     assert files_in(out).items() > before.items()
 
 
@@ -99,5 +102,6 @@ def test_a_named_query_can_be_saved(spark, small_dir, tmp_path):
 def test_exported_scores_are_clipped_and_replace_earlier_ones(spark, tmp_path):
     id_map = small_frame(spark, [(" a", 0), ("B ", 1), ("c", 2)], "msno string, new_id bigint")
     for scores in ([(2, 0.5)], [(0, 0.0), (1, 1.0)]):
-        exported = export_predictions(small_frame(spark, scores, "new_id bigint, probability double"), id_map, str(tmp_path / "s"))
+        scored = small_frame(spark, scores, "new_id bigint, probability double")
+        exported = export_predictions(scored, id_map, str(tmp_path / "submission"))
     assert_rows(exported, [(" a", 0.0000001), ("B ", 0.999999)], abs_=0)

@@ -35,7 +35,8 @@ def test_null_and_unknown_values_give_all_zeros(spark):
 
 @pytest.mark.parametrize(("strategy", "fill"), [("mean", 4), ("min", 0), ("max+1", 8), ("mode", 3)])
 def test_each_column_is_filled_with_its_own_statistic(spark, strategy, fill):
-    rows = small_frame(spark, [(x is None, x, None) for x in (7.0, 7.0, 3.0, 3.0, 0.0, None)], "gap boolean, x double, y double")
+    values = 7.0, 7.0, 3.0, 3.0, 0.0, None
+    rows = small_frame(spark, [(x is None, x, None) for x in values], "gap boolean, x double, y double")
     filled = fill_statistic(rows, {"x": strategy, "y": strategy})
     assert_rows(filled.where("gap"), [(True, fill, 0)])
 

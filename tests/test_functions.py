@@ -30,7 +30,8 @@ def by_calendar(number):
 @pytest.mark.parametrize("year", [999, 1000, 1582, 1900, 2000, 2015, 2016, 2018, 2019, 2100, 2200, 9999, 10000])
 def test_every_number_of_a_year_parses_as_the_calendar_says(spark, year):
     numbers = spark.range(year * 10000, (year + 1) * 10000).select(F.col("id").cast("int"))
-    assert all(day == by_calendar(number) for number, day in numbers.select("id", parse_yyyymmdd(F.col("id"))).collect())
+    parsed = numbers.select("id", parse_yyyymmdd(F.col("id"))).collect()
+    assert [number for number, day in parsed if day != by_calendar(number)] == []
 
 
 def test_numbers_that_are_no_dates_become_null(spark):
@@ -39,7 +40,8 @@ def test_numbers_that_are_no_dates_become_null(spark):
 
 def test_text_dates_need_exactly_eight_ascii_digits(spark):
     # Deliberately damaged text, made up for this test.
-    bad = [None, "", "2017022", " 20170228", "20170228\n", "+2017022", "2017-02-28", "２０１７０２２８", "00000101", "20170229"]
+    bad = [None, "", "2017022", " 20170228", "20170228\n", "+2017022", "2017-02-28", "00000101", "20170229"]
+    bad.append("２０１７０２２８")
     assert apply(spark, parse_yyyymmdd_text, bad, "string") == [None] * len(bad)
     good = ["20160229", "19700101", "09991231"]
     assert apply(spark, parse_yyyymmdd_text, good, "string") == [datetime.strptime(x, "%Y%m%d").date() for x in good]
@@ -96,7 +98,8 @@ def test_unfinished_plays_count_as_fractions(spark):
 
 
 def test_draws_are_uniform_and_independent_across_purposes(spark):
-    draws = spark.range(40_000).select(random_fraction("id", 1, "a").alias("u"), random_index("id", 4, 1, "b").alias("i"))
+    fraction, index = random_fraction("id", 1, "a"), random_index("id", 4, 1, "b")
+    draws = spark.range(40_000).select(fraction.alias("u"), index.alias("i"))
     per_index = draws.groupBy("i").agg(F.count("*"), F.avg("u"), F.min("u"), F.max("u")).collect()
     assert sorted(row.i for row in per_index) == [0, 1, 2, 3]
     for _, count, mean, least, greatest in per_index:

@@ -16,6 +16,8 @@ from lapsewise.sources.literals import small_frame
 from tests.comparing import assert_rows
 from tests.settings import UNMERGED, session_settings
 
+ROWS = st.tuples(st.sampled_from(["a", "a", "b", None]), st.integers(0, 9), st.none() | st.integers(0, 2))
+
 
 def ordered_by_hand(rows):
     result, positions, last = [], Counter(), {}
@@ -32,7 +34,7 @@ def rows_per_task(df):
 
 @pytest.mark.usefixtures("at_scale")
 @settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.sampled_from(["a", "a", "b", None]), st.integers(0, 9), st.none() | st.integers(0, 2)), min_size=40))
+@given(st.lists(ROWS, min_size=40))
 def test_hot_and_ordinary_keys_are_ordered_alike(spark, rows):
     df = small_frame(spark, rows, "key string, day int, value int")
     assert_rows(order_history(df, "key", ["day", "value"], "position", ["value"]), ordered_by_hand(rows))
@@ -49,7 +51,8 @@ def test_a_hot_key_is_shared_among_tasks_even_if_its_rows_are_identical(spark, d
     rows = spark.range(400_000).select(F.lit("venue").alias("key"), (F.col("id") % distinct_rows).alias("day"))
     ordered = order_history(rows, "key", ["day"], "position")
     assert max(rows_per_task(ordered)) <= 200_000
-    assert tuple(ordered.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()) == (400_000, 1, 400_000)
+    positions = ordered.agg(F.count_distinct("position"), F.min("position"), F.max("position"))
+    assert_rows(positions, [(400_000, 1, 400_000)])
 
 
 def test_numbers_run_through_all_ranges_without_gaps(spark):
@@ -72,7 +75,8 @@ def test_rows_are_repeated_as_often_as_they_say(spark):
 
 
 def test_batches_are_appended_by_column_name(spark):
-    first, second = small_frame(spark, [(1, "x"), (1, "x")], "a int, b string"), small_frame(spark, [("y",)], "b string")
+    first = small_frame(spark, [(1, "x"), (1, "x")], "a int, b string")
+    second = small_frame(spark, [("y",)], "b string")
     assert_rows(append_batches(first, second), [(1, "x"), (1, "x"), (None, "y")])
 
 

@@ -32,7 +32,8 @@ def assert_datasets(spark, folder, study, sources, summary):
 def test_the_current_release_maps_back_to_the_cohort_members_rows(spark, awkward_dir, current):
     study, (folder, summary) = Study(spark, awkward_dir), current
     sources = {name: study.table(f"{name}_v2") for name in ("members", "train", "test")}
-    assert_datasets(spark, folder, study, {**sources, "transactions": study.transactions(), "user_logs": study.logs()}, summary)
+    sources |= {"transactions": study.transactions(), "user_logs": study.logs()}
+    assert_datasets(spark, folder, study, sources, summary)
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -88,5 +89,6 @@ def test_recovering_twice_adds_nothing_and_leaves_the_map_alone(spark, awkward_d
 
 
 def test_the_shard_summary_counts_files(spark, awkward_dir, tmp_path):
-    summary = ingest.split_user_logs(Study(spark, awkward_dir).raw("user_logs_v1"), str(tmp_path / "shards"), 1000).first()
+    raw = Study(spark, awkward_dir).raw("user_logs_v1")
+    summary = ingest.split_user_logs(raw, str(tmp_path / "shards"), 1000).first()
     assert (summary.row_count, summary.files, summary.largest_file_rows) == (2500, 3, 1000)

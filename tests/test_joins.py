@@ -18,7 +18,7 @@ def members(spark, keys):
 @pytest.mark.usefixtures("either_path")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_join_equals_the_plain_join(spark, how):
-    facts = spark.range(600, numPartitions=6).select("id", F.when(F.col("id") < 400, F.col("id") % 2).otherwise(F.col("id")).alias("k"))
+    facts = spark.range(600, numPartitions=6).withColumn("k", F.expr("if(id < 400, id % 2, id)"))
     lookup = spark.range(0, 600, 2).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
     assert_rows(join_lookup(facts, lookup, "k", how), facts.join(lookup, "k", how))
 
@@ -55,7 +55,9 @@ def test_ids_follow_code_point_order(spark):
     assert_rows(id_map, [(key, new_id) for new_id, key in enumerate(sorted(ODD_KEYS))])
 
 
-@pytest.mark.parametrize(("known", "added"), [("bd", [("a", 2), ("c", 3)]), ("", [("a", 0), ("b", 1), ("c", 2)]), ("abc", [])])
+@pytest.mark.parametrize(
+    ("known", "added"), [("bd", [("a", 2), ("c", 3)]), ("", [("a", 0), ("b", 1), ("c", 2)]), ("abc", [])]
+)
 def test_added_ids_continue_the_map(spark, known, added):
     assert_rows(extend_id_map(build_id_map(members(spark, known)), members(spark, "cab")), added)
 

@@ -101,7 +101,8 @@ def test_written_matrices_have_ascending_months_and_empty_cells(spark, tmp_path)
         write_monthly_matrices(repair_seconds(logs(spark, visits), RepairLimits()), "new_id", folder)
     assert len(list(tmp_path.iterdir())) == 6
     assert read_header(spark, f"{folder}/unq_sum") == ["new_id", "201611", "201612", "201702"]
-    cells = [(1, 201611, 100.0), (1, 201612, 200.0), (1, 201702, None), (2, 201611, None), (2, 201612, None), (2, 201702, 50.0)]
+    sums = {(1, 201611): 100.0, (1, 201612): 200.0, (2, 201702): 50.0}
+    cells = [(member, month, sums.get((member, month))) for member in (1, 2) for month in (201611, 201612, 201702)]
     assert_rows(read_matrix_cells(spark, folder, "secs_sum"), cells)
 
 
@@ -110,4 +111,5 @@ def test_sampled_series_hold_their_members_monthly_medians(spark, awkward_dir):
     drawn = sample_member_series(spark, awkward_dir).collect()
     months, listeners = months_ending(TRAIN_SNAPSHOT, 26), {member for member, _ in medians}
     assert sorted(row.draw_no for row in drawn) == list(range(1, len(listeners) + 1))
-    assert_rows([row[1:] for row in drawn], [(member, [medians.get((member, month)) for month in months]) for member in listeners])
+    expected = [(member, [medians.get((member, month)) for month in months]) for member in listeners]
+    assert_rows([row[1:] for row in drawn], expected)

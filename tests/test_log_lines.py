@@ -23,7 +23,7 @@ BAD = [
     ",20160229,1,2,3,4,5,6,7.5",
     *(f"a,{day},1,2,3,4,5,6,7.5" for day in ("20150229", "2016-02-29", "", " 20160229")),
     *(f"a,20160229,{count},2,3,4,5,6,7.5" for count in ("-3", "+3", "65536", "99999999999", "１２", "", "1.0", "1 ")),
-    *(f"a,20160229,1,2,3,4,5,6,{seconds}" for seconds in ("NaN", "Infinity", "1e999", "7d", "0x1p3", " 7", ".", "7 ")),
+    *(f"a,20160229,1,2,3,4,5,6,{secs}" for secs in ("NaN", "Infinity", "1e999", "7d", "0x1p3", " 7", ".", "7\u2028")),
 ]
 
 
@@ -37,7 +37,8 @@ def lay_out(root, files):
 def test_good_lines_are_typed_bad_ones_quarantined_and_the_rest_skipped(spark, tmp_path):
     shards = {"drop/user_logs0.csv": [HEADER, *BAD, "", *GOOD, HEADER], "drop [2]+%/user_logs 1.csv": [*GOOD, *GOOD]}
     ignored = {f"drop/{name}": list(GOOD) for name in ("user_logs.csv", ".DS_Store", "new_logs.csv", "add_logs.csv")}
-    root, output = lay_out(tmp_path / "in", {**shards, **ignored, "drop/NEW_logs.csv/part-0": GOOD}), str(tmp_path / "out")
+    root = lay_out(tmp_path / "in", {**shards, **ignored, "drop/NEW_logs.csv/part-0": GOOD})
+    output = str(tmp_path / "out")
     places = [("drop", "user_logs0.csv"), *[("drop [2]+%", "user_logs 1.csv")] * 2, ("drop", "NEW_logs.csv")]
     assert_rows(read_raw_shards(spark, root, output), [(*place, *row) for place in places for row in GOOD.values()])
     assert_rows(read_quarantine(spark, output), [("drop", "user_logs0.csv", line) for line in BAD])

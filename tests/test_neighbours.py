@@ -40,7 +40,8 @@ def test_the_join_is_exact_also_where_cells_are_cut_into_blocks(spark, cloud):
 @pytest.mark.parametrize("count", [0, 3])
 def test_with_fewer_candidates_than_wanted_all_are_neighbours(spark, count):
     queries, candidates = CLOUDS["scattered"][:4], CLOUDS["scattered"][4 : 4 + count]
-    assert_rows(nearest_neighbours(points(spark, queries), points(spark, candidates), 5), by_all_pairs(queries, candidates, 5))
+    found = nearest_neighbours(points(spark, queries), points(spark, candidates), 5)
+    assert_rows(found, by_all_pairs(queries, candidates, 5))
 
 
 def test_no_point_is_its_own_neighbour_even_among_copies(spark):

@@ -71,9 +71,10 @@ def test_the_label_is_no_feature(features):
 
 def test_row_order_and_later_rows_change_nothing(spark, small_dir):
     exports = Exports(spark, small_dir)
+    latest_first = exports.transactions().repartition(5).sortWithinPartitions(F.desc("transaction_date"))
     tables = [
         transaction_features(txn, exports.table("members_v2"), exports.table("train_v2"), "msno", TRAIN_SNAPSHOT)
-        for txn in (exports.transactions(TRAIN_SNAPSHOT), exports.transactions().repartition(5).sortWithinPartitions(F.desc("transaction_date")))
+        for txn in (exports.transactions(TRAIN_SNAPSHOT), latest_first)
     ]
     assert_rows(*tables)
 

@@ -22,11 +22,13 @@ def column(spark, values):
 
 def test_correlations_use_the_rows_that_have_both_values(spark):
     rng = np.random.default_rng(1)
-    data = pd.DataFrame(rng.normal(size=(40, 4)), columns=list("abcd")).assign(constant=3.0, step=[0.0] * 30 + [1.0] * 10)
+    data = pd.DataFrame(rng.normal(size=(40, 4)), columns=list("abcd"))
+    data = data.assign(constant=3.0, step=[0.0] * 30 + [1.0] * 10)
     data.loc[25:, "c"] = data.loc[:10, "d"] = np.nan
     rows = small_frame(spark, data.replace(np.nan, None).to_numpy(), ", ".join(f"{name} double" for name in data))
     expected = data.corr().stack(future_stack=True).replace(np.nan, None)
-    assert_rows(correlation_matrix(rows, {name: F.col(name) for name in data}), [(*pair, r) for pair, r in expected.items()])
+    matrix = correlation_matrix(rows, {name: F.col(name) for name in data})
+    assert_rows(matrix, [(*pair, coefficient) for pair, coefficient in expected.items()])
 
 
 def test_one_row_has_no_correlation(spark):

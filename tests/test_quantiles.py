@@ -66,6 +66,7 @@ def test_clipping_at_a_quantile(spark):
 def test_medians_of_hot_and_ordinary_groups(spark):
     groups = {"hot": list(RNG.normal(5, 2, 300)), None: list(RNG.normal(0, 1, 31)), "pair": [1.0, 2.0], "blank": []}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("hot blank", None)] * 20
-    result = aggregate_with_medians(small_frame(spark, rows, "g string, x double"), ["g"], {"mid": "x"}, [F.count("x").alias("n")])
+    df = small_frame(spark, rows, "g string, x double")
+    result = aggregate_with_medians(df, ["g"], {"mid": "x"}, [F.count("x").alias("n")])
     expected = [(key, len(values), float(np.median(values)) if values else None) for key, values in groups.items()]
     assert_rows(result, [*expected, ("hot blank", 0, None)])

@@ -21,7 +21,15 @@ def shuffles(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["payment_amount_features", "renewal_features", "payment_history", "listening_gaps", "variety_ratios", "cohort_presence_flags"]
+    "name",
+    [
+        "payment_amount_features",
+        "renewal_features",
+        "payment_history",
+        "listening_gaps",
+        "variety_ratios",
+        "cohort_presence_flags",
+    ],
 )
 def test_facts_are_shuffled_once_and_stay_in_the_jvm(plan, name):
     text = plan(name)

@@ -47,7 +47,9 @@ def test_folds_are_stratified_and_repeatable(spark):
     assert_rows(stratified_folds(shuffled(members), 10), folds)
 
 
-@pytest.mark.parametrize(("churners", "rare_label", "size"), [(300, 1, 300), (700, 0, 300), (500, 1, 500), (0, 1, 0), (1000, 0, 0)])
+@pytest.mark.parametrize(
+    ("churners", "rare_label", "size"), [(300, 1, 300), (700, 0, 300), (500, 1, 500), (0, 1, 0), (1000, 0, 0)]
+)
 def test_undersampling_draws_the_majority_down_with_replacement(spark, churners, rare_label, size):
     members = cohort(spark, 1000, churners)
     sample = undersample(members).collect()

@@ -29,14 +29,16 @@ def test_tables_round_trip_through_csv(spark, awkward_dir, tmp_path, table):
 
 
 def test_columns_are_bound_by_name_in_raw_and_rekeyed_files(spark, tmp_path):
-    path = csv_file(tmp_path, "registration_init_time,note,bd,gender,city,registered_via,new_id\n20150229,x,1988,,3,7,12\n")
+    header = "registration_init_time,note,bd,gender,city,registered_via,new_id"
+    path = csv_file(tmp_path, f"{header}\n20150229,x,1988,,3,7,12\n")
     members = csv_files.read_members(spark, path)
     assert members.columns == ["city", "bd", "gender", "registered_via", "registration_init_time", "new_id"]
     assert_rows(members, [(3, 1988, None, 7, None, 12)])
 
 
 def test_a_log_may_head_its_date_column_date(spark, tmp_path):
-    path = csv_file(tmp_path, "msno,date,num_25,num_50,num_75,num_985,num_100,num_unq,total_secs\na ,20170101,1,2,3,4,5,6,\n")
+    header = "msno,date,num_25,num_50,num_75,num_985,num_100,num_unq,total_secs"
+    path = csv_file(tmp_path, f"{header}\na ,20170101,1,2,3,4,5,6,\n")
     assert_rows(csv_files.read_logs(spark, path), [("a ", date(2017, 1, 1), 1, 2, 3, 4, 5, 6, None)])
 
 

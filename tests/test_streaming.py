@@ -57,7 +57,8 @@ def study(spark, awkward_dir):
 
 
 def test_every_log_row_is_appended_or_quarantined_exactly_once(spark, study, tmp_path):
-    folder = Feed(spark, tmp_path, "user_logs_v1", lambda rows, to: logs.start_rekeying(rows, study.id_map, to)).run_roughly()
+    feed = Feed(spark, tmp_path, "user_logs_v1", lambda rows, to: logs.start_rekeying(rows, study.id_map, to))
+    folder = feed.run_roughly()
     rekeyed = encode_ids(study.logs(), study.id_map)
     assert_rows(logs.read_rekeyed_logs(spark, folder), rekeyed.where(F.isnotnull("log_date")))
     quarantined = logs.read_quarantined_logs(spark, folder)
@@ -68,12 +69,15 @@ def test_every_log_row_is_appended_or_quarantined_exactly_once(spark, study, tmp
 def test_monthly_totals_include_late_rows(spark, study, tmp_path):
     folder = Feed(spark, tmp_path, "user_logs_v1", logs.start_monthly_usage).run_roughly()
     totals = F.count("*"), F.count_distinct("log_date"), F.sum(weighted_plays()), F.sum("num_unq"), F.max("log_date")
-    assert_rows(logs.read_monthly_usage(spark, folder), with_month(study.logs(ALL_DATES)).groupBy("msno", "year_month").agg(*totals))
+    expected = with_month(study.logs(ALL_DATES)).groupBy("msno", "year_month").agg(*totals)
+    assert_rows(logs.read_monthly_usage(spark, folder), expected)
 
 
 def test_the_state_follows_history_order_not_arrival(spark, study, tmp_path):
-    folder, txn = Feed(spark, tmp_path, "transactions_v1", payments.start_subscription_state).run_roughly(), study.transactions(ALL_DATES)
-    totals = F.count("*"), F.sum("is_cancel"), F.sum("actual_amount_paid"), F.min("transaction_date"), F.max("membership_expire_date")
+    folder = Feed(spark, tmp_path, "transactions_v1", payments.start_subscription_state).run_roughly()
+    txn = study.transactions(ALL_DATES)
+    totals = [F.count("*"), F.sum("is_cancel"), F.sum("actual_amount_paid")]
+    totals += [F.min("transaction_date"), F.max("membership_expire_date")]
     latest = first_last_values(txn, "msno").select(
         "msno", "transaction_date", "membership_expire_date", "payment_method_id", "is_auto_renew", "is_cancel"
     )
@@ -95,7 +99,8 @@ def test_late_rows_change_and_withdraw_a_lapse(spark, tmp_path):
         feed.deliver([("m", 1, 30, 99, 99, 1, paid_on, expiry, 0) for paid_on, expiry in periods])
         return payments.read_renewal_lapses(spark, feed.folder)
 
-    assert_rows(lapses_after((20160101, 20160131), (20160501, 20160531)), [("m", date(2016, 1, 31), date(2016, 5, 1), 91)])
+    january, may = (20160101, 20160131), (20160501, 20160531)
+    assert_rows(lapses_after(january, may), [("m", date(2016, 1, 31), date(2016, 5, 1), 91)])
     assert_rows(lapses_after((20160201, 20160331)), [("m", date(2016, 3, 31), date(2016, 5, 1), 31)])
     assert_rows(lapses_after((20160331, 20160401)), [])
 

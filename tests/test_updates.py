@@ -16,9 +16,15 @@ from tests.comparing import assert_rows, files_in
 
 
 def test_members_and_columns_that_a_release_lacks_are_kept(spark):
-    stored = small_frame(spark, [("same", None, 1), ("changed", "f", 2), ("gone", "m", 3)], "msno string, gender string, old int")
+    old_rows = [("same", None, 1), ("changed", "f", 2), ("gone", "m", 3)]
+    stored = small_frame(spark, old_rows, "msno string, gender string, old int")
     release = small_frame(spark, [("same", None), ("changed", None), ("new", "f")], "msno string, gender string")
-    expected = [("same", None, 1, "unchanged"), ("changed", None, 2, "updated"), ("gone", "m", 3, "retained"), ("new", "f", None, "inserted")]
+    expected = [
+        ("same", None, 1, "unchanged"),
+        ("changed", None, 2, "updated"),
+        ("gone", "m", 3, "retained"),
+        ("new", "f", None, "inserted"),
+    ]
     assert_rows(merge_members(stored, release), expected)
 
 
@@ -33,13 +39,18 @@ def test_a_member_release_is_applied_once(spark, awkward_dir, tmp_path):
 
 def test_a_log_release_refreshes_only_its_months_and_only_once(spark, tmp_path):
     def release(*visits):
-        rows = [("m", date(2017, month, 1) if month else None, 0, 0, 0, 0, songs, songs, 1.0) for month, songs in visits]
+        rows = [("m", month and date(2017, month, 1), 0, 0, 0, 0, songs, songs, 1.0) for month, songs in visits]
         return small_frame(spark, rows, file_schema(USER_LOGS, dates_as="date"))
 
-    folder, january, late = str(tmp_path), tmp_path / "summaries" / "year_month=201701", release((2, 9), (3, 4), (None, 5))
+    folder, january = str(tmp_path), tmp_path / "summaries" / "year_month=201701"
+    late = release((2, 9), (3, 4), (None, 5))
     merge_log_release(release((1, 1), (2, 1), (2, 2)), 1, folder)
     untouched = files_in(january)
-    expected = [("m", 201701, 1, 0, 1.0, 1.0, 1, 1.0), ("m", 201702, 3, 1, 12.0, 2.0, 12, 2.0), ("m", 201703, 1, 1, 4.0, 4.0, 4, 4.0)]
+    expected = [
+        ("m", 201701, 1, 0, 1.0, 1.0, 1, 1.0),
+        ("m", 201702, 3, 1, 12.0, 2.0, 12, 2.0),
+        ("m", 201703, 1, 1, 4.0, 4.0, 4, 4.0),
+    ]
     assert_rows(merge_log_release(late, 2, folder), expected)
 
     written = files_in(tmp_path)
