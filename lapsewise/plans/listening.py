@@ -16,7 +16,7 @@ from lapsewise.parallel import concurrently
 from lapsewise.plans.study import ALL_DATES, Study
 from lapsewise.snapshots import TEST_SNAPSHOT, TRAIN_SNAPSHOT, months_ending
 from lapsewise.sources.exports import Exports
-from lapsewise.sources.scratch import materialize, scratch_path
+from lapsewise.sources.scratch import materialize, scratch_path, scratch_table
 
 SAMPLE_SIZE = 1_000
 SAMPLE_SEED = 27

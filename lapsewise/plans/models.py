@@ -78,7 +78,7 @@ def logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training loss by iteration of an unregularised logistic regression, to judge its convergence."""
+    """The training loss by iteration of an unregularised logistic regression, to see whether it has converged."""
     return experiments.logistic_training_curve(_labelled(spark, data_dir))
 
 

@@ -64,7 +64,7 @@ WITH ids AS (
     SELECT quantile_cont(songs, 0.995) AS max_songs, quantile_cont(total_secs, 0.985) AS max_seconds,
            median(total_secs / nullif(songs, 0)) AS song_length
     FROM cohort_logs
-), judged AS (
+), screened AS (
     SELECT *, least(songs, (SELECT max_songs FROM limits)) AS total_songs,
            coalesce(total_secs <= 0 OR total_secs > (SELECT max_seconds FROM limits), false) AS is_bad
     FROM cohort_logs
@@ -72,6 +72,6 @@ WITH ids AS (
     SELECT *, CASE WHEN seconds > 0 THEN ln(seconds) END AS logsecs
     FROM (SELECT msno, new_id, log_date, {month_of("log_date")} AS year_month, num_unq, total_songs, is_bad,
                  CASE WHEN is_bad THEN total_songs * (SELECT song_length FROM limits) ELSE total_secs END AS seconds
-          FROM judged)
+          FROM screened)
 )
 SELECT * FROM ({select})"""

@@ -1,7 +1,7 @@
 """Folders of log shards as they are really delivered: with or without headers, and with some damaged lines.
 
 Each lies at ``<root>/<folder>/<file_name>``, as one file or as a folder of parts. Lines are split at commas, without
-quoting or trimming, and each is judged by itself, so files of any size are read in parallel.
+quoting or trimming, and each is classified by itself, so files of any size are read in parallel.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def _parse(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern) & (number < limit) & (number > -limit), number)
 
 
-def judge_lines(lines: DataFrame, layout: Layout, first_heading: str) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: Layout, first_heading: str) -> DataFrame:
     """Add to each ``line_text`` the layout's columns and a ``verdict``: good, bad or skipped.
 
     Empty lines and headers are skipped wherever they stand. A good line has exactly the layout's fields, all
@@ -84,11 +84,11 @@ def read_raw_shards(spark: SparkSession, root: str, output: str, exclude: Sequen
     ``verdict=bad`` is the quarantine, and the only one to keep the text. Excluded files are never opened.
     """
     counter = RowCounter(_read_lines(spark, find_files(spark, child(root, "*", "*"), exclude)), lines=F.lit(True))
-    judged = judge_lines(counter.rows, USER_LOGS, "msno")
-    judged = judged.withColumn("line_text", F.when(F.col("verdict") == "bad", F.col("line_text")))
-    write_parquet(judged, output, ["verdict"])
+    classified = classify_lines(counter.rows, USER_LOGS, "msno")
+    classified = classified.withColumn("line_text", F.when(F.col("verdict") == "bad", F.col("line_text")))
+    write_parquet(classified, output, ["verdict"])
 
-    stored = spark.read.schema(judged.schema).parquet(output)
+    stored = spark.read.schema(classified.schema).parquet(output)
     lines, verdicts = counter.counts()["lines"], dict(stored.groupBy("verdict").count().collect())
     if sum(verdicts.values()) != lines:
         raise RuntimeError(f"read {lines} lines, but stored {verdicts}")
@@ -105,6 +105,6 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 def read_usage_logs(spark: SparkSession, root: str, prefix: str = "new_") -> DataFrame:
     """The good lines of all re-keyed log files whose name starts with the prefix, as one typed table."""
     lines = _read_lines(spark, find_files(spark, child(root, "*", f"{prefix}*")))
-    judged = scratch_table(judge_lines(lines, REKEYED_LOGS, "date").select(*REKEYED_LOGS, "verdict"), "rekeyed_logs")
-    log.info("%d bad lines in the re-keyed logs", judged.where(F.col("verdict") == "bad").count())
-    return judged.where(F.col("verdict") == "good").select(*REKEYED_LOGS)
+    classified = scratch_table(classify_lines(lines, REKEYED_LOGS, "date").select(*REKEYED_LOGS, "verdict"), "rekeyed_logs")
+    log.info("%d bad lines in the re-keyed logs", classified.where(F.col("verdict") == "bad").count())
+    return classified.where(F.col("verdict") == "good").select(*REKEYED_LOGS)

@@ -28,8 +28,8 @@ def start_rekeying(raw_logs: DataFrame, id_map: DataFrame, folder: str, interval
         rows = parse_dates(encode_ids(batch, id_map).withColumn("delivered_date", F.col("log_date")), USER_LOGS)
         is_bad = F.isnull("log_date")
         verdict = F.when(is_bad, "bad").otherwise("good")
-        judged = rows.withColumns({"delivered_date": F.when(is_bad, F.col("delivered_date")), "verdict": verdict})
-        write_parquet(judged, child(folder, "logs", f"batch={batch_no}"), ["verdict"])
+        classified = rows.withColumns({"delivered_date": F.when(is_bad, F.col("delivered_date")), "verdict": verdict})
+        write_parquet(classified, child(folder, "logs", f"batch={batch_no}"), ["verdict"])
 
     return start(raw_logs.writeStream.foreachBatch(append), folder, interval)
 
