@@ -105,6 +105,7 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 def read_usage_logs(spark: SparkSession, root: str, prefix: str = "new_") -> DataFrame:
     """The good lines of all re-keyed log files whose name starts with the prefix, as one typed table."""
     lines = _read_lines(spark, find_files(spark, child(root, "*", f"{prefix}*")))
-    classified = scratch_table(classify_lines(lines, REKEYED_LOGS, "date").select(*REKEYED_LOGS, "verdict"), "rekeyed_logs")
+    typed = classify_lines(lines, REKEYED_LOGS, "date").select(*REKEYED_LOGS, "verdict")
+    classified = scratch_table(typed, "rekeyed_logs")
     log.info("%d bad lines in the re-keyed logs", classified.where(F.col("verdict") == "bad").count())
     return classified.where(F.col("verdict") == "good").select(*REKEYED_LOGS)
