@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,21 +47,17 @@ class FeatureTables:
 
 @dataclass(frozen=True)
 class Listening:
-    """A re-keyed log as of a snapshot, repaired and reduced to its ``monthly_activity``."""
+    """A re-keyed log as of a snapshot, reduced to its ``monthly_activity`` and its ``listening_curves``."""
 
     activity: DataFrame
+    curves: DataFrame
     snapshot: date
 
     @classmethod
     def of(cls, logs: DataFrame, snapshot: date) -> Listening:
         """Cut, repair and summarise a log. The repair's quantiles see no row after the snapshot either."""
-        repaired = repair_seconds(as_of(logs, "log_date", snapshot))
-        return cls(materialize(monthly_activity(repaired, "new_id")), snapshot)
-
-    @cached_property
-    def curves(self) -> DataFrame:
-        """Each listener's series of monthly medians."""
-        return materialize(listening_curves(self.activity, "new_id", self.snapshot))
+        activity = materialize(monthly_activity(repair_seconds(as_of(logs, "log_date", snapshot)), "new_id"))
+        return cls(activity, materialize(listening_curves(activity, "new_id", snapshot)), snapshot)
 
     def fit_centres(self) -> Centres:
         """Cluster the listeners."""

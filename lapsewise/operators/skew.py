@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.lapsewise.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 
 # Any key beyond the largest ten thousand holds under a ten-thousandth of the rows, which no task would notice.
 MAX_HOT_KEYS = 10_000
 
 # A key right at the limit is expected this often in the sample; one of twice the size is practically never missed.
-_SIGHTINGS = 100
+_SIGHTINGS = 40
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
