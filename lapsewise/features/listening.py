@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.features import listening_aggregates as aggregates
-from lapsewise.features.monthly import monthly_series, with_month
+from lapsewise.features.monthly import day_bits, monthly_series, with_month
+from lapsewise.functions.numbers import ratio_or_zero, sorted_median
 from lapsewise.operators.history import order_history
 from lapsewise.operators.joins import assemble_features
 from lapsewise.operators.missing import fill_constants, fill_statistic
@@ -59,12 +60,12 @@ def monthly_visits(logs: DataFrame, key: str) -> DataFrame:
     return with_month(logs).groupBy(key, "year_month").agg(*_visit_aggregates())
 
 
-def _visit_aggregates() -> list:
+def _visit_aggregates() -> list[Column]:
     return [
         F.count("*").alias("entries"),
         F.min("log_date").alias("first_date"),
         F.max("log_date").alias("last_date"),
-        F.collect_set("log_date").alias("days"),
+        day_bits().alias("day_bits"),
     ]
 
 
@@ -91,6 +92,21 @@ def listening_curves(activity: DataFrame, key: str, snapshot: date) -> DataFrame
     return monthly_series(activity, key, "logsecs_median", months_ending(snapshot, CURVE_MONTHS), empty=0.0)
 
 
+def visit_frequency(per_member: DataFrame) -> DataFrame:
+    """Turn ``visit_days`` and ``activity_span`` into the reciprocals of the median and the mean gap between rows.
+
+    Every further row of a day is a gap of 0, so those gaps need only be counted.
+    """
+    days, rows = F.col("visit_days"), F.col("total_entries")
+    steps = F.size(days) - 1
+    gaps = F.zip_with(F.slice(days, 2, steps), F.slice(days, 1, steps), lambda day, before: day - before)
+    frequencies = {
+        "freq_days": ratio_or_zero(F.lit(1), sorted_median(F.col("gaps"), leading_zeros=rows - F.size(days))),
+        "freq_days_mean": ratio_or_zero(rows - 1, F.col("ul_tenure")),
+    }
+    return per_member.withColumn("gaps", F.sort_array(gaps)).withColumns(frequencies).drop("visit_days", "gaps")
+
+
 def listening_habits(activity: DataFrame, key: str, snapshot: date) -> DataFrame:
     """Per listener: every listening feature but the cluster. Columns that go unused are not computed."""
     per_member = activity.groupBy(key).agg(
@@ -102,7 +118,7 @@ def listening_habits(activity: DataFrame, key: str, snapshot: date) -> DataFrame
         *aggregates.log_avg_seconds(snapshot),
         *aggregates.inactive_streak(snapshot),
     )
-    return per_member.withColumns(aggregates.visit_frequency()).drop("visit_days")
+    return visit_frequency(per_member)
 
 
 def usage_features(activity: DataFrame, clusters: DataFrame, cohort: DataFrame, key: str, snapshot: date) -> DataFrame:

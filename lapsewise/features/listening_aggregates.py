@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lapsewise.features.monthly import days_in_bits
 from lapsewise.functions.dates import months_before
-from lapsewise.functions.numbers import bin_right_closed, ratio_or_zero, sorted_median
+from lapsewise.functions.numbers import bin_right_closed
 
 # Bins of the number of active months; the last one is open.
 MONTH_BIN_EDGES = (0, 6, 12, 18, 24, float("inf"))
@@ -40,21 +41,8 @@ def activity_span() -> list[Column]:
 
 def visit_days() -> list[Column]:
     """The distinct days with a row, ascending, for ``visit_frequency``."""
-    return [F.sort_array(F.flatten(F.collect_list("days"))).alias("visit_days")]
-
-
-def visit_frequency() -> dict[str, Column]:
-    """Reciprocals of the median and the mean gap between rows, from ``activity_span`` and ``visit_days``.
-
-    Every further row of a day is a gap of 0, so those gaps need only be counted.
-    """
-    days, rows = F.col("visit_days"), F.col("total_entries")
-    steps = F.size(days) - 1
-    gaps = F.zip_with(F.slice(days, 2, steps), F.slice(days, 1, steps), lambda day, before: F.datediff(day, before))
-    return {
-        "freq_days": ratio_or_zero(F.lit(1), sorted_median(F.sort_array(gaps), leading_zeros=rows - F.size(days))),
-        "freq_days_mean": ratio_or_zero(rows - 1, F.col("ul_tenure")),
-    }
+    days = days_in_bits(F.col("day_bits"), F.col("first_date"), F.col("last_date"))
+    return [F.sort_array(F.flatten(F.collect_list(days))).alias("visit_days")]
 
 
 def listening_volatility() -> list[Column]:

@@ -23,9 +23,19 @@ def with_month(logs: DataFrame) -> DataFrame:
     return logs.withColumn("year_month", year_month(F.col("log_date")))
 
 
-def listening_days() -> Column:
-    """Aggregate over one month: its days with a row, as bits. Unlike a distinct count, this merges map-side."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth("log_date") - 1))
+def _day_bit(epoch_day: Column) -> Column:
+    """A shift wraps around at 64, so every day of a month has a bit of its own."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), epoch_day)
+
+
+def day_bits() -> Column:
+    """Aggregate over one month: its days with a row, as the bits of one integer. That is far cheaper than a set."""
+    return F.bit_or(_day_bit(F.unix_date("log_date")))
+
+
+def days_in_bits(bits: Column, first: Column, last: Column) -> Column:
+    """The days since 1970 that ``day_bits`` stands for, given the month's first and last date with a row."""
+    return F.filter(F.sequence(F.unix_date(first), F.unix_date(last)), lambda day: bits.bitwiseAND(_day_bit(day)) != 0)
 
 
 def monthly_usage(

@@ -44,7 +44,7 @@ def snapshot_backfill(
         history, visits = concurrently(
             spark,
             lambda: materialize(payment_history(as_of(txn, "transaction_date", max(pending)), key)),
-            lambda: materialize(monthly_visits(as_of(logs, "log_date", max(pending)), key).drop("days")),
+            lambda: materialize(monthly_visits(as_of(logs, "log_date", max(pending)), key)),
         )
 
         def store(snapshot: date) -> None:

@@ -16,7 +16,7 @@ from lapsewise.ml.training import score
 from lapsewise.parallel import concurrently
 from lapsewise.snapshots import TEST_SNAPSHOT, TRAIN_SNAPSHOT
 from lapsewise.sources.files import child, replaceable
-from lapsewise.sources.outputs import read_receipt, write_once
+from lapsewise.sources.outputs import stamps, write_once
 
 
 def run_transaction_features(spark: SparkSession, datasets: str, features: str, cohort: str, snapshot: date) -> None:
@@ -69,7 +69,7 @@ def raw_files_to_submission(
 
 def _feature_stages(spark: SparkSession, datasets: str, features: str, snapshots: dict[str, date]) -> list[str]:
     """Bring the four feature tables up to date, and return their stamps."""
-    ingested = [read_receipt(spark, child(datasets, name)).stamp for name in DATASETS]
+    ingested = stamps(spark, *(child(datasets, name) for name in DATASETS))
 
     def payments(cohort: str) -> str:
         return write_once(

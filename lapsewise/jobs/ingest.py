@@ -27,6 +27,7 @@ from lapsewise.sources.outputs import (
     RowCounter,
     read_receipt,
     reshard,
+    stamps,
     write_once,
     write_parquet,
 )
@@ -98,9 +99,11 @@ def _ingest(spark: SparkSession, sources: Mapping[str, Source], folder: str, for
     return describe_datasets(spark, folder)
 
 
-def store_id_map(spark: SparkSession, numbered: Source, path: str, force: bool = False) -> DataFrame:
+def store_id_map(
+    spark: SparkSession, numbered: Source, path: str, force: bool = False, made_from: Sequence[str] = ()
+) -> DataFrame:
     """Write an id map unless one is finished, and return the stored one. Ids must not change between runs."""
-    write_once(spark, path, lambda target: write_parquet(numbered(), target), force)
+    write_once(spark, path, lambda target: write_parquet(numbered(), target), force, made_from)
     return read_id_map(spark, path)
 
 
@@ -129,8 +132,7 @@ def store_rekeyed(
         write_parquet(counter.rows.where(has_id), target, partition_by, rebalance=bool(partition_by))
         return counter.counts()
 
-    id_map = read_receipt(spark, id_map_path)
-    receipt = write_once(spark, path, write, force, made_from=[id_map.stamp] if id_map else [])
+    receipt = write_once(spark, path, write, force, made_from=stamps(spark, id_map_path))
     log.info("%s: kept %d of %d rows", path, receipt.figures["rows_out"], receipt.figures["rows_in"])
     return receipt
 
@@ -223,7 +225,8 @@ def recover_dropped_members(
     recovered member, with its label and its number of rows in each written dataset.
     """
     spark, added_path = cohort.sparkSession, child(output_folder, "added_ids")
-    added = store_id_map(spark, lambda: extend_id_map(read_id_map(spark, id_map_path), cohort), added_path, force)
+    id_map = read_id_map(spark, id_map_path)
+    added = store_id_map(spark, lambda: extend_id_map(id_map, cohort), added_path, force, stamps(spark, id_map_path))
     sources = {
         "added_train": lambda: cohort,
         "added_members": lambda: members,

@@ -157,5 +157,5 @@ def _losses_by_round(attached: DataFrame) -> list[tuple[float, float]]:
     """The train and validation log loss after each round of a run, from one pass."""
     steps = attached.select("split", "label", "margin", F.posexplode("shifts").alias("done", "shift"))
     loss, in_train = row_loss(F.col("label"), _probability(F.col("margin") + F.col("shift"))), F.col("split") == "train"
-    means = steps.groupBy("done").agg(F.avg(F.when(in_train, loss)), F.avg(F.when(~in_train, loss)))
-    return [(train_loss, validation_loss) for _, train_loss, validation_loss in sorted(means.collect())[1:]]
+    per_round = steps.groupBy("done").agg(F.avg(F.when(in_train, loss)), F.avg(F.when(~in_train, loss)))
+    return [(train_loss, validation_loss) for done, train_loss, validation_loss in sorted(per_round.collect()) if done]

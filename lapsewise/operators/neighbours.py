@@ -26,6 +26,7 @@ from lapsewise.sources.scratch import materialize
 # The task-side helpers travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# This bounds what is broadcast. More candidates only make the cells larger, and those are cut into blocks.
 MAX_PIVOTS = 4096
 
 # A crowded cell is cut into blocks, so that no task holds many more queries or candidates than this.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import product
 
@@ -141,10 +142,11 @@ def histogram(df: DataFrame, value: Column, bins: int, bounds: tuple[float, floa
     total, *extremes = values.agg(F.count(x), F.min(x), F.max(x)).first()
     low, high = (bounds or extremes) if total else (0.0, 0.0)
     span = (high - low) or 1.0
-    counts = dict(values.groupBy(F.least(F.floor(bins * (x - low) / span), F.lit(bins - 1))).count().collect())
+    bin_no = F.least(F.floor(bins * (x - low) / span), F.lit(bins - 1))
+    per_bin = Counter(dict(values.groupBy(bin_no).count().collect()))
     rows = [
-        (no, low + span * no / bins, low + span * (no + 1) / bins, count, count * bins / total / span)
-        for no, count in ((no, counts.get(no, 0)) for no in range(bins if total else 0))
+        (no, low + span * no / bins, low + span * (no + 1) / bins, per_bin[no], per_bin[no] * bins / total / span)
+        for no in range(bins if total else 0)
     ]
     schema = "bin_no int, bin_low double, bin_high double, value_count bigint, density double"
     return small_frame(df.sparkSession, rows, schema)
@@ -189,8 +191,8 @@ def correlation_matrix(df: DataFrame, variables: Mapping[str, Column]) -> DataFr
     names = list(variables)
     rows = df.select(F.array(*(value.cast("double") for value in variables.values())).alias("all"))
     cells = rows.select(F.posexplode("all").alias("place", "value"))
-    facts = cells.groupBy("place").agg(F.min("value") < F.max("value"), F.bool_or(F.isnull("value"))).collect()
-    has_gaps = {place: gaps for place, varies, gaps in sorted(facts) if varies}
+    per_variable = cells.groupBy("place").agg(F.min("value") < F.max("value"), F.bool_or(F.isnull("value")))
+    has_gaps = {place: gaps for place, varies, gaps in sorted(per_variable.collect()) if varies}
 
     matrix = np.full((len(names), len(names)), np.nan)
     if complete := [place for place, gaps in has_gaps.items() if not gaps]:

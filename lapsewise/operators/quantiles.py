@@ -27,6 +27,9 @@ _MAX_LOG = 711.0
 # Later passes cut the remaining range into this many equal buckets, or into single values if those are fewer.
 _BUCKETS_PER_BRACKET = 65_536
 
+# Each quantile of each group searches for two ranks, and a row per rank is broadcast between the passes.
+MAX_RANKS = 500_000
+
 
 @dataclass(frozen=True)
 class Quantile:
@@ -76,9 +79,12 @@ def exact_quantiles(
         band = (F.signum("_value") * F.least(F.log1p(F.abs("_value")), F.lit(_MAX_LOG)) * _BANDS_PER_LOG).cast("int")
         return rows.where(F.isnotnull("_value") & ~F.isnan("_value")).withColumn("_band", band)
 
+    searched = _first_pass(values_of(range(len(names))), series, wanted).take(MAX_RANKS + 1)
+    if len(searched) > MAX_RANKS:
+        raise ValueError(f"{list(by)} have too many groups for their quantiles to be found by counting")
     brackets: dict[tuple[tuple, int], _Bracket] = {}
     positions: dict[tuple[tuple, float], tuple[int, Decimal]] = {}
-    for row in _first_pass(values_of(range(len(names))), series, wanted).collect():
+    for row in searched:
         where, rank = row[: len(series)], row["_rank"]
         brackets[where, rank] = _Bracket(row["_bucket"], rank - row["_below"], *row["_extent"])
         positions[where, wanted[where[-1]][row["_q_no"]]] = row["_total"], row["_position"]

@@ -59,6 +59,11 @@ def read_receipt(spark: SparkSession, path: str) -> Receipt | None:
     return Receipt(**content) if content else None
 
 
+def stamps(spark: SparkSession, *paths: str) -> list[str]:
+    """The stamps of finished outputs, for the ``made_from`` of what is made from them."""
+    return [receipt.stamp for path in paths if (receipt := read_receipt(spark, path))]
+
+
 def write_once(
     spark: SparkSession,
     path: str,

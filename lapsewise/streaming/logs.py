@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewise.features.monthly import listening_days, with_month
+from lapsewise.features.monthly import day_bits, with_month
 from lapsewise.functions.listening import weighted_plays
 from lapsewise.operators.ids import encode_ids
 from lapsewise.sources.files import child
@@ -57,7 +57,7 @@ def start_monthly_usage(raw_logs: DataFrame, folder: str, interval: str | None =
     logs = with_month(dated_rows(parse_dates(raw_logs, USER_LOGS), "log_date"))
     totals = logs.groupBy("msno", "year_month").agg(
         F.count("*").alias("entries"),
-        F.bit_count(listening_days()).alias("listening_days"),
+        F.bit_count(day_bits()).alias("listening_days"),
         F.sum(weighted_plays()).alias("songs_sum"),
         F.sum("num_unq").alias("unq_sum"),
         F.max("log_date").alias("last_date"),

@@ -51,6 +51,12 @@ def test_probabilities_are_checked(spark):
         exact_quantiles(column(spark, [1.0]), {"x": F.col("x")}, [50])
 
 
+def test_too_many_groups_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_RANKS", 10)
+    with pytest.raises(ValueError, match="too many groups"):
+        exact_quantiles(spark.range(6), {"x": F.lit(1)}, [0.5], by=["id"])
+
+
 def test_groups_and_weights(spark):
     rows = small_frame(spark, [("a", 1, 3), ("a", 10, 1), (None, 2, 1), (None, 4, 1)], "g string, x int, n int")
     table = quantile_table(rows, ["g"], {"mid": ("x", 0.5), "upper": ("x", 0.75)}, weight="n")
