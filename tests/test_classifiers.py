@@ -145,7 +145,7 @@ def test_held_out_scores_come_from_models_that_did_not_see_them(members):
     def recognise_members(train):
         seen = ", ".join(str(row.new_id) for row in train.rows.collect())
         verdict = SQLTransformer(statement=f"SELECT *, new_id IN ({seen}) AS seen FROM __THIS__")
-        return train.fit(verdict, VectorAssembler(inputCols=["constant", "seen"], outputCol="probability"))
+        return train.fit(verdict, VectorAssembler(inputCols=["new_id", "seen"], outputCol="probability"))
 
     scored = cross_validate(recognise_members, Folds(members, INPUTS, 3))
     assert_rows(scored.select("msno", "probability"), members.select("msno", F.lit(0.0)))
