@@ -13,19 +13,12 @@ from lapsewise.ml.design import DesignMatrix
 from lapsewise.plans.study import Study
 from lapsewise.session import build_session
 from tests.awkward import awkward_tables, write_csv_tables, write_parquet_tables
-from tests.settings import AT_SCALE, session_settings
+from tests.settings import AT_SCALE, SMALL_SESSION, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
-        # On tables this small, the JVM's optimising compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SMALL_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

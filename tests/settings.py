@@ -1,4 +1,4 @@
-"""Session settings that a test changes for a while."""
+"""The settings of the tests' session, and those that a test changes for a while."""
 
 from __future__ import annotations
 
@@ -10,6 +10,15 @@ from pyspark.sql import SparkSession
 from lapsewise.operators.joins import BROADCAST_BYTES_SETTING
 from lapsewise.operators.skew import HOT_KEY_ROWS_SETTING
 
+# On tables this small, large memory pages and the JVM's optimising compiler cost more than they gain.
+SMALL_SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+}
+
 # Small tables take the paths of huge ones: nothing fits a broadcast, and a dozen rows make a key hot.
 AT_SCALE = {HOT_KEY_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
