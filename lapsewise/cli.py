@@ -163,7 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapsewise", description="Subscription churn analytics on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in COMMANDS.items():
-        summary = inspect.getdoc(run).splitlines()[0]
+        summary = inspect.getdoc(run).splitlines()[0].replace("``", "'")
         command = subcommands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         for argument in arguments.split():

@@ -42,7 +42,7 @@ def raw_files_to_submission(
     test_snapshot: date = TEST_SNAPSHOT,
     force: bool = False,
 ) -> DataFrame:
-    """Ingest, build the feature tables, fit the final forest and score the test cohort; returns the submission.
+    """Ingest, build the feature tables, fit the final forest, and write and return the submission.
 
     The output folder gets ``datasets``, ``features``, ``model`` and ``submission``. A restart skips the finished
     stages. A stage that is redone, whether forced, half-written or given another snapshot, makes those that read

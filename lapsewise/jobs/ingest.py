@@ -52,7 +52,7 @@ Source = Callable[[], DataFrame]
 def ingest_current_release(
     spark: SparkSession, input_folder: str, output_folder: str, force: bool = False
 ) -> DataFrame:
-    """Ingest the second release, whose transactions and logs add to the first's. Returns ``describe_datasets``."""
+    """Ingest the second release, whose transactions and logs add to the first's, and describe what was written."""
 
     def csv(table: str) -> str:
         return child(input_folder, f"{table}.csv")
@@ -72,7 +72,7 @@ def ingest_current_release(
 
 
 def ingest_first_release(spark: SparkSession, input_folder: str, output_folder: str, force: bool = False) -> DataFrame:
-    """Ingest the first release under its own id map, also sharding its log. Returns ``describe_datasets``."""
+    """Ingest the first release under its own id map, also sharding its log, and describe what was written."""
 
     def csv(table: str) -> str:
         return child(input_folder, f"{table}.csv")
