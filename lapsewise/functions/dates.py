@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # The longest that each month can be. There is no month 0.
 _MONTH_LENGTHS = "array(0, 31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
 
+# 29 February in the years that lack it, as year and day within the 4-year and the 400-year cycle.
+_COMMON_YEARS = (1_0229, 2_0229, 3_0229)
+_COMMON_CENTURIES = (100_0229, 200_0229, 300_0229)
+
 
 def _quotient(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor)).cast("int")
@@ -22,10 +26,7 @@ def _calendar_day(number: Column, is_plausible: Column) -> Column:
     """
     year, month, day = _quotient(number, 10_000), _quotient(number, 100) % 100, number % 100
     fits_month = day.between(1, F.get(F.expr(_MONTH_LENGTHS), month))
-    # 29 February in years 1 to 3 of the four-year cycle, or in centuries 1 to 3 of the 400-year cycle.
-    is_false_leap_day = (number % 4_0000).isin(1_0229, 2_0229, 3_0229) | (number % 400_0000).isin(
-        100_0229, 200_0229, 300_0229
-    )
+    is_false_leap_day = (number % 4_0000).isin(*_COMMON_YEARS) | (number % 400_0000).isin(*_COMMON_CENTURIES)
     return F.when(is_plausible & fits_month & ~is_false_leap_day, F.make_date(year, month, day))
 
 

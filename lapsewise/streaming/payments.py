@@ -74,12 +74,9 @@ def start_renewal_lapses(raw_txn: DataFrame, folder: str, interval: str | None =
         members = materialize(arrived.select("msno").distinct())
         history = spark.read.schema(batch.schema).parquet(history_path).drop("batch")
         lapses = _find_lapses(join_lookup(history, members, "msno", "semi"))
-        counted = [lapses.withColumns({"now": F.lit(1), "copies": F.lit(0)})]
-        if (recorded := table.read(before=batch_no)) is not None:
-            counted.append(join_lookup(recorded, members, "msno", "semi").withColumn("now", F.lit(0)))
-        totals = F.sum("now").alias("copies"), F.sum("copies").alias("was")
-        compared = append_batches(*counted).groupBy(*_LAPSE).agg(*totals)
-        table.upsert(compared.where(F.col("copies") != F.col("was")).drop("was"), batch_no)
+        stored = table.read(before=batch_no)
+        recorded = [] if stored is None else [join_lookup(stored, members, "msno", "semi")]
+        table.upsert(_changed_lapses(lapses, *recorded), batch_no)
 
     dates = _dated(raw_txn).select("msno", "transaction_date", "membership_expire_date")
     return start(dates.writeStream.foreachBatch(update), folder, interval)
@@ -99,6 +96,13 @@ def _find_lapses(history: DataFrame) -> DataFrame:
     return returns.select("msno", "previous_membership_expire_date", "transaction_date").toDF(*_LAPSE)
 
 
+def _changed_lapses(found: DataFrame, *recorded: DataFrame) -> DataFrame:
+    """The lapses that are now found more or less often than was recorded, with their new number of ``copies``."""
+    both = append_batches(found.withColumns({"found": F.lit(True), "copies": F.lit(0)}), *recorded)
+    counts = both.groupBy(*_LAPSE).agg(F.count("found").alias("copies"), F.sum("copies").alias("recorded"))
+    return counts.where(F.col("copies") != F.col("recorded")).drop("recorded")
+
+
 def _lapse_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Equal lapses share a row that counts their ``copies``; a withdrawn one has none."""
     return KeyedTable(spark, child(folder, "lapses"), _LAPSE)

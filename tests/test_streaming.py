@@ -1,6 +1,7 @@
 """The streams end with what a batch job over all rows gives, whatever the batches, stops and replays."""
 
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet
 import pytest
@@ -11,6 +12,7 @@ from lapsewise.features.payments import first_last_values, payment_history
 from lapsewise.functions.listening import weighted_plays
 from lapsewise.operators.ids import encode_ids
 from lapsewise.plans.study import ALL_DATES, Study
+from lapsewise.sources.keyed_table import KeyedTable
 from lapsewise.sources.schemas import TABLES
 from lapsewise.streaming import logs, payments, scores
 from lapsewise.streaming.inbox import arriving_files
@@ -66,7 +68,8 @@ def test_every_log_row_is_appended_or_quarantined_exactly_once(spark, study, tmp
     assert quarantined.where("delivered_date = 20150229").count() > 0
 
 
-def test_monthly_totals_include_late_rows(spark, study, tmp_path):
+def test_monthly_totals_include_late_rows_and_survive_compaction(spark, study, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "KeyedTable", partial(KeyedTable, max_changes=1))
     folder = Feed(spark, tmp_path, "user_logs_v1", logs.start_monthly_usage).run_roughly()
     totals = F.count("*"), F.count_distinct("log_date"), F.sum(weighted_plays()), F.sum("num_unq"), F.max("log_date")
     expected = with_month(study.logs(ALL_DATES)).groupBy("msno", "year_month").agg(*totals)
