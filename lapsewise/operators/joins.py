@@ -33,12 +33,19 @@ def fits_broadcast(df: DataFrame) -> bool:
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows per key to a table with one row per key; ``how`` is inner, left, semi or anti.
 
-    A small lookup is broadcast, so the facts do not move. Otherwise both sides are shuffled: the rows of hot keys
-    are salted by the partition they come from, which also parts identical rows, and their lookup rows are
-    repeated for every salt.
+    A lookup that is measured to be small is broadcast, so the facts do not move. Any other is joined with salt.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    return join_salted(facts, lookup, key, how)
+
+
+def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A shuffled join in which no key of ``facts`` lands in one task, however many rows it has.
+
+    The rows of hot keys are salted by the partition they come from, which also parts identical rows, and their
+    lookup rows are repeated for every salt.
+    """
     is_hot = hot_keys(facts, [key])
     if is_hot is None:
         return facts.join(lookup, key, how)
