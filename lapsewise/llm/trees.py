@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -38,6 +38,12 @@ class BoostedTrees:
 
     trees: tuple[Split | float, ...]
 
+    @classmethod
+    def of(cls, model: GBTClassificationModel) -> BoostedTrees:
+        """The trees of a fitted model, whose margin is half the log odds."""
+        weighted = zip(model.trees, model.treeWeights, strict=True)
+        return cls(tuple(_parse(_NODE.finditer(tree.toDebugString), 2 * weight) for tree, weight in weighted))
+
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """Score a matrix with a row per feature and a column per item."""
         return sum((_evaluate(tree, features) for tree in self.trees), np.zeros(features.shape[1]))
@@ -53,10 +59,7 @@ def fit_trees(examples: DataFrame, rounds: int, depth: int, rate: float, seed: i
     if rows.isEmpty():
         return BoostedTrees((0.0,))
     booster = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, minInstancesPerNode=5, seed=seed)
-    model = booster.fit(rows.coalesce(_FIT_TASKS))
-    # Spark's margin is half the log odds.
-    weighted = zip(model.trees, model.treeWeights, strict=True)
-    return BoostedTrees(tuple(_parse(_NODE.finditer(tree.toDebugString), 2 * weight) for tree, weight in weighted))
+    return BoostedTrees.of(booster.fit(rows.coalesce(_FIT_TASKS)))
 
 
 def _parse(nodes: Iterator[re.Match], scale: float) -> Split | float:
