@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     NaiveBayes,
@@ -19,9 +18,6 @@ from lapsewise.ml.training import FittedModel, TrainingSet
 
 SEED = 0
 
-# Under logistic loss a row weighs p * (1 - p), at most a quarter, so each unit of leaf weight takes four rows.
-_ROWS_PER_LEAF_WEIGHT = 4
-
 
 def fit_decision_tree(train: TrainingSet, depth: int, seed: int = SEED) -> FittedModel:
     """One tree split by entropy. At depth 0 it gives everyone the churn rate."""
@@ -44,28 +40,6 @@ def fit_random_forest(
     return train.fit(forest)
 
 
-def fit_boosted_trees(
-    train: TrainingSet,
-    rounds: int = 100,
-    depth: int = 7,
-    rate: float = 0.1,
-    min_leaf_weight: int = 5,
-    sampling: float = 0.8,
-    seed: int = SEED,
-) -> FittedModel:
-    """Gradient boosting under logistic loss. ``sampling`` is the share of rows per tree and of features per split."""
-    boosted = GBTClassifier(
-        maxIter=rounds,
-        maxDepth=depth,
-        stepSize=rate,
-        minInstancesPerNode=min_leaf_weight * _ROWS_PER_LEAF_WEIGHT,
-        subsamplingRate=sampling,
-        featureSubsetStrategy=str(float(sampling)),
-        seed=seed,
-    )
-    return train.fit(boosted)
-
-
 def fit_logistic(train: TrainingSet, penalty: float = 1.0, max_iter: int = 100) -> FittedModel:
     """Minimise the summed log loss plus ``penalty`` times half the squared weights of the unscaled features."""
     return train.fit(

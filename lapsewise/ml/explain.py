@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.ml.boosting import BoostedModel
 from lapsewise.ml.training import FittedModel
 from lapsewise.operators.encoding import feature_name
 from lapsewise.sources.literals import small_frame
 
 
-def feature_importance(spark: SparkSession, model: PipelineModel, top: int | None = None) -> DataFrame:
-    """The inputs of a tree model, ranked by their share of the impurity that its splits removed."""
-    names = map(feature_name, model.stages[0].getInputCols())
-    shares = model.stages[-1].featureImportances.toArray().tolist()
+def feature_importance(spark: SparkSession, model: PipelineModel | BoostedModel, top: int | None = None) -> DataFrame:
+    """The inputs of a tree model, ranked by their share of the impurity or loss that its splits removed."""
+    if isinstance(model, BoostedModel):
+        assembler, shares = model.assembler, model.importances()
+    else:
+        assembler, shares = model.stages[0], model.stages[-1].featureImportances.toArray().tolist()
+    names = map(feature_name, assembler.getInputCols())
     ranking = sorted(zip(names, shares, strict=True), key=lambda entry: (-entry[1], entry[0]))[:top]
     rows = [(name, share, rank) for rank, (name, share) in enumerate(ranking, start=1)]
     return small_frame(spark, rows, "feature string, importance double, importance_rank int")
