@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from statistics import fmean, pstdev
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from lapsewise.jobs.scoring import fit_final_forest
 from lapsewise.ml import classifiers
+from lapsewise.ml.boosting import fit_boosted_trees
 from lapsewise.ml.design import DesignMatrix
 from lapsewise.ml.explain import training_curve
-from lapsewise.ml.forest_depths import score_at_depths
 from lapsewise.ml.knn import knn_classify
 from lapsewise.ml.metrics import clip_probability, confusion_counts, is_correct, mean_log_loss, report_quality, row_loss
 from lapsewise.ml.networks import fit_mlp
@@ -36,6 +37,7 @@ STUDY_SEED = 1
 
 TREE_DEPTHS = range(7, 15)
 FOREST_DEPTHS = range(20, 27)
+CROSS_VALIDATED_ROUNDS = 50
 
 # The models that are fitted to balanced samples. The oversampled forests are given as criterion, trees and depth.
 UNDERSAMPLED_BOOSTING = {"rounds": 100, "depth": 3, "rate": 0.3, "min_leaf_weight": 3, "sampling": 1.0}
@@ -84,10 +86,15 @@ def _holdout(
 ) -> DataFrame:
     """Fit to the train part of the labelled members, then score both parts and report on them."""
     rows = split(design.cohort("train"), seed=seed)
-    scored = score(fit(TrainingSet.of(train_part(rows), design.inputs(exclude))), rows, *outputs)
+    scored = score(fit(_unbounded(train_part(rows), design.inputs(exclude))), rows, *outputs)
     return _reported(title, scored.select("msno", "split", "is_churn", *scored.drop(*rows.columns).columns), "split")
 
 
+def _unbounded(labelled: DataFrame, inputs: Sequence[str]) -> TrainingSet:
+    """All rows however many they are, for a model whose size does not depend on them."""
+    return TrainingSet.of(labelled, inputs, max_fit_rows=math.inf)
+
+
 def _reported(title: str, scored: DataFrame, by: str) -> DataFrame:
     scores = materialize(scored)
     report_quality(title, scores, by)
@@ -96,14 +103,14 @@ def _reported(title: str, scored: DataFrame, by: str) -> DataFrame:
 
 def naive_bayes_scores(design: DesignMatrix) -> DataFrame:
     """Both cohorts scored by Gaussian naive Bayes, fitted to all labelled members."""
-    scored = score(classifiers.fit_gaussian_nb(TrainingSet.of(design.cohort("train"), design.features)), design.rows)
+    scored = score(classifiers.fit_gaussian_nb(_unbounded(design.cohort("train"), design.features)), design.rows)
     probability = clip_probability(F.col("probability")).alias("probability")
     return _reported("naive Bayes", scored.select("cohort", "msno", "is_churn", probability), "cohort")
 
 
 def logistic_training_curve(design: DesignMatrix, max_iter: int = 2_000) -> DataFrame:
     """The training loss by iteration of an unregularised logistic regression."""
-    model = classifiers.fit_logistic(TrainingSet.of(design.cohort("train"), design.features), 0.0, max_iter)
+    model = classifiers.fit_logistic(_unbounded(design.cohort("train"), design.features), 0.0, max_iter)
     return training_curve(design.rows.sparkSession, model)
 
 
@@ -141,7 +148,7 @@ def compare_classifiers(design: DesignMatrix) -> DataFrame:
         lambda: TrainingSet.of(sample, design.features, ["sample_id"]),
     )
     scorers = {
-        "boosted": lambda: score(classifiers.fit_boosted_trees(full, **UNDERSAMPLED_BOOSTING), rows),
+        "boosted": lambda: score(fit_boosted_trees(full, **UNDERSAMPLED_BOOSTING), rows),
         "forest": lambda: score(classifiers.fit_random_forest(full, **UNDERSAMPLED_FOREST), rows),
         "knn": lambda: knn_classify(sample, rows, design.features, train_id="sample_id"),
         "logistic": lambda: score(classifiers.fit_logistic(full), rows),
@@ -212,10 +219,10 @@ def tree_cross_validation(design: DesignMatrix, depth: int = 14, folds: int = 10
     )
 
 
-def boosted_cross_validation(design: DesignMatrix, rounds: int = 50, folds: int = 5) -> DataFrame:
+def boosted_cross_validation(design: DesignMatrix, rounds: int = CROSS_VALIDATED_ROUNDS, folds: int = 5) -> DataFrame:
     """Every labelled member's out-of-fold probability under boosted trees, with its fold's log loss."""
     stratified = Folds(design.cohort("train"), design.inputs(), folds)
-    scored = cross_validate(lambda train: classifiers.fit_boosted_trees(train, rounds), stratified)
+    scored = cross_validate(lambda train: fit_boosted_trees(train, rounds), stratified)
     losses = [loss for _, loss in sorted(scored.groupBy("fold").agg(mean_log_loss()).collect())]
     log.info("boosted trees: mean log loss %.6f, standard deviation %.6f over the folds", fmean(losses), pstdev(losses))
     return scored.withColumn("fold_log_loss", F.lit(losses)[F.col("fold")])
@@ -230,12 +237,8 @@ def tree_depth_search(design: DesignMatrix, depths: Sequence[int] = range(1, 9),
 def forest_depth_search(design: DesignMatrix, depths: Sequence[int] = FOREST_DEPTHS, folds: int = 5) -> GridSearch:
     """Choose the final forest's depth by cross-validation on the members with transactions, and refit with it."""
     with_history = Folds(design.cohort("train").where(F.col("missing_txns") == 0), design.inputs(), folds)
-    grid = sorted(depths)
 
     def fit(train: TrainingSet, depth: int) -> FittedModel:
         return classifiers.fit_random_forest(train, depth=depth)
 
-    def score_all(train: TrainingSet, rows: DataFrame) -> DataFrame:
-        return score_at_depths(fit(train, grid[-1]), rows, grid)
-
-    return grid_search(fit, "max_depth", grid, with_history, score_all)
+    return grid_search(fit, "max_depth", sorted(depths), with_history)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,11 +18,8 @@ from lapsewise.sources.literals import small_frame
 from lapsewise.sources.outputs import write_parquet
 
 SEED = 0
-MAX_ITERATIONS = 100
-
-# The centres have settled when none moves by more than this share of the members' spread. Going on to the very end
-# takes three times the passes and makes the clusters about a percent tighter at best.
-TOLERANCE = 0.02
+MAX_ITERATIONS = 300
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -54,17 +50,19 @@ class Centres:
         return cls([centre for _, centre in sorted(spark.read.parquet(path).collect())])
 
 
-def fit_centres(series: DataFrame, key: str, sizes: Sequence[int], seed: int = SEED) -> list[Centres]:
-    """Run k-means on the unscaled ``series`` of a materialized table, once for each number of clusters."""
-    cells = series.select(F.posexplode("series").alias("place", "value"))
-    per_month = sorted(cells.groupBy("place").agg(F.count("*"), F.var_pop("value")).collect())
-    if not per_month:
+def fit_centres(
+    series: DataFrame, key: str, sizes: Sequence[int], seed: int = SEED, tolerance: float = TOLERANCE
+) -> list[Centres]:
+    """Run k-means on the unscaled ``series`` of a materialized table, once for each number of clusters.
+
+    It has converged when no centre moves further than ``tolerance``.
+    """
+    if not (members := series.count()):
         return [Centres([]) for _ in sizes]
-    members, spread = per_month[0][1], math.sqrt(sum(variance for *_, variance in per_month))
     points = pin_partitions(series.select(key, array_to_vector("series").alias("features")), [key], members)
 
     def fit(k: int) -> Centres:
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE * spread).fit(points)
+        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance).fit(points)
         return Centres(sorted((centre.tolist() for centre in model.clusterCenters()), key=sum))
 
     return map_concurrently(series.sparkSession, fit, sizes)

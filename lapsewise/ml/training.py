@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark import SparkContext
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -13,10 +15,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.draws import random_fraction
 from lapsewise.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.5
 
+FIT_PARTITIONS_SETTING = "spark.lapsewise.fitPartitions"
+MAX_FIT_ROWS_SETTING = "spark.lapsewise.maxFitRows"
+DEFAULT_MAX_FIT_ROWS = 1_000_000
+
 # Tells the estimators that there are two classes, which saves them a pass and holds even if one has no rows.
 # LogisticRegression then mistakes a constant label for 1, so it is given the plain is_churn instead.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -26,13 +35,21 @@ def pin_partitions(df: DataFrame, order: Sequence[Column | str], rows: int) -> D
     """Checkpoint rows in an arrangement that depends on nothing but the rows themselves.
 
     Estimators draw their samples by position, so this is what makes a seeded fit repeatable, also when a lost
-    task is run again. A fit runs one task per partition in each of hundreds of steps, so the number of partitions
-    and their size grow alike: 4 of 2,000 rows for 8,000 members, 1,400 of 700,000 for a billion.
+    task is run again. A fit runs one task per partition in each of hundreds of steps, so unless
+    ``FIT_PARTITIONS_SETTING`` says otherwise, the number of partitions and their size grow alike: 4 of 2,000 rows for
+    8,000 members, 1,400 of 700,000 for a billion.
     """
-    partitions = max(1, math.isqrt(rows // 500))
+    partitions = int(df.sparkSession.conf.get(FIT_PARTITIONS_SETTING, str(max(1, math.isqrt(rows // 500)))))
     return materialize(df.repartition(partitions, *order).sortWithinPartitions(*order))
 
 
+class Model(Protocol):
+    """What ``score`` can apply."""
+
+    def transform(self, df: DataFrame, /) -> DataFrame:
+        """Add a vector ``probability`` with an entry per label."""
+
+
 class FittedModel(PipelineModel):
     """A pipeline that also remembers its last stage's objective, at the start and after each iteration."""
 
@@ -57,10 +74,26 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, df: DataFrame, inputs: Sequence[str], identity: Sequence[str] = ("new_id",), keep: Sequence[str] = ()
+        cls,
+        df: DataFrame,
+        inputs: Sequence[str],
+        identity: Sequence[str] = ("new_id",),
+        keep: Sequence[str] = (),
+        max_fit_rows: float | None = None,
     ) -> TrainingSet:
-        """Prepare labelled rows. ``identity`` tells them apart; ``keep`` lists columns for later filters."""
+        """Prepare labelled rows. ``identity`` tells them apart; ``keep`` lists columns for later filters.
+
+        Deep trees grow with their rows, and a model has to fit into every process's memory. So of more than
+        ``max_fit_rows`` rows, about that many are drawn, by a seeded hash of their identity. The bound defaults to
+        ``MAX_FIT_ROWS_SETTING``; models of a fixed size lift it with ``math.inf``.
+        """
+        if max_fit_rows is None:
+            max_fit_rows = int(df.sparkSession.conf.get(MAX_FIT_ROWS_SETTING, str(DEFAULT_MAX_FIT_ROWS)))
         size, churners = _count_labels(df)
+        if (labelled := size) > max_fit_rows:
+            df = df.where(random_fraction(F.struct(*identity), 0, "fitted") < max_fit_rows / labelled)
+            size, churners = _count_labels(df)
+            log.warning("fitting to %d of %d labelled rows, as max_fit_rows is %d", size, labelled, max_fit_rows)
         assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
         label = F.col("is_churn").cast("double").alias("label", metadata=_BINARY_LABEL)
         rows = assembler.transform(df).select(*identity, *keep, "is_churn", "features", label)
@@ -115,7 +148,7 @@ def predicted(probability: Column, threshold: float = THRESHOLD) -> Column:
     return (probability > threshold).cast("int")
 
 
-def score(model: PipelineModel, df: DataFrame, *outputs: Column, threshold: float = THRESHOLD) -> DataFrame:
+def score(model: Model, df: DataFrame, *outputs: Column, threshold: float = THRESHOLD) -> DataFrame:
     """Add each row's churn ``probability``, any further model ``outputs`` and the ``predicted`` label."""
     scored = model.transform(df).select(*df.columns, churn_probability().alias("probability"), *outputs)
     return scored.withColumn("predicted", predicted(F.col("probability"), threshold))

@@ -15,9 +15,11 @@ Result = TypeVar("Result")
 MAX_THREADS = 8
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = MAX_THREADS
+) -> list[Result]:
     """``action(item)`` for every item, in order. The threads inherit the caller's job group and tags."""
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
