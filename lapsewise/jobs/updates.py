@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lapsewise.features.monthly import monthly_usage, with_month
 from lapsewise.functions.listening import weighted_plays
-from lapsewise.sources.files import child, list_names
+from lapsewise.sources.files import child
 from lapsewise.sources.keyed_table import KeyedTable
-from lapsewise.sources.outputs import read_receipt, write_once, write_parquet
+from lapsewise.sources.outputs import partition_values, read_receipt, write_once, write_parquet
 from lapsewise.sources.schemas import dated_rows
 
 FIRST_RELEASE = 1
@@ -66,8 +66,8 @@ def merge_log_release(logs: DataFrame, release_no: int, folder: str) -> DataFram
     release, rows = f"release={release_no}", with_month(dated_rows(logs, "log_date"))
 
     def refresh(_: str) -> None:
-        months = _partition_values(spark, child(stored, release), "year_month")
-        releases = _partition_values(spark, stored, "release")
+        months = partition_values(spark, child(stored, release), "year_month")
+        releases = partition_values(spark, stored, "release")
         finished = [number for number in releases if read_receipt(spark, child(stored, f"release={number}"))]
         everything = spark.read.schema(f"{rows.schema.toDDL()}, release int").parquet(stored)
         touched = everything.where(F.col("year_month").isin(months) & F.col("release").isin(finished))
@@ -89,8 +89,3 @@ def _summarise(logs: DataFrame) -> DataFrame:
     counts = [F.count("*").alias("entries"), F.count_if(F.col("release") > FIRST_RELEASE).alias("added_entries")]
     measures = {"songs": "songs", "unq": "num_unq"}
     return monthly_usage(logs.withColumn("songs", weighted_plays()), "msno", measures, counts)
-
-
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
-    prefix = f"{column}="
-    return [int(name.removeprefix(prefix)) for name in list_names(spark, path) if name.startswith(prefix)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,9 +35,14 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
     A lookup that is measured to be small is broadcast, so the facts do not move. Any other is joined with salt.
     """
+    return lookup_join(lookup, key, how)(facts)
+
+
+def lookup_join(lookup: DataFrame, key: str, how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """``join_lookup`` for any number of fact tables, such as the batches of a stream. The lookup is measured once."""
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
-    return join_salted(facts, lookup, key, how)
+        return lambda facts: facts.join(F.broadcast(lookup), key, how)
+    return lambda facts: join_salted(facts, lookup, key, how)
 
 
 def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -36,6 +36,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def signature(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """The modification time, size and number of files of a file or folder, which change when it is written anew."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    return file_system.getFileStatus(location).getModificationTime(), content.getLength(), content.getFileCount()
+
+
 def replaceable(spark: SparkSession, path: str) -> str:
     """The path, after making sure that writing over it can cost nothing but an earlier output."""
     if foreign := [name for name in list_names(spark, path) if not _OUTPUT_ENTRY.fullmatch(name)]:

@@ -1,29 +1,38 @@
-"""A Parquet table that is updated by key."""
+"""A Parquet table that is updated, and looked up, by key."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewise.operators.rows import append_named
+from lapsewise.operators.joins import lookup_join
 from lapsewise.sources.files import child, list_names
-from lapsewise.sources.outputs import read_receipt, write_once, write_parquet
+from lapsewise.sources.literals import small_frame
+from lapsewise.sources.outputs import partition_values, read_receipt, write_once, write_parquet
 
-_VERSION_FOLDER = re.compile(r"(\d{12})-(changes|whole)")
+BUCKETS_SETTING = "spark.lapsewise.keyBuckets"
+DEFAULT_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class _Contents:
+    """What a version's receipt says about the table: its columns, and per bucket the folders that hold its rows."""
+
+    schema: str
+    buckets: list[list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``, stored as a folder per numbered version.
+    """One row per ``key``, hashed into buckets by the key's first column and stored as a folder per numbered version.
 
-    A version holds either the whole table or just the changed rows, so an update costs what it changes. It
-    counts only once it is finished, so a stop leaves the table as it was, and writing a version again is
-    harmless, so a replayed batch doubles nothing. After ``max_changes`` sets of changes the table is written
-    whole again, which keeps reads short and lets a retention policy clear the older folders.
+    An update writes only the changed rows, and a lookup reads only the buckets of its keys. A bucket that has gathered
+    more than ``max_changes`` sets of changes is merged, by itself. A version counts only once it is finished, so a stop
+    leaves the table as it was, and a finished one is not written again, so a replayed batch doubles nothing. The
+    number of buckets is that of ``BUCKETS_SETTING`` when the table is first written.
     """
 
     spark: SparkSession
@@ -31,46 +40,78 @@ class KeyedTable:
     key: Sequence[str]
     max_changes: int = 16
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The finished versions that make up the table, going back to the last whole one."""
-        folders = {}
-        for match in filter(None, map(_VERSION_FOLDER.fullmatch, reversed(list_names(self.spark, self.path)))):
-            version, folder = int(match[1]), child(self.path, match[0])
-            if (before is None or version < before) and read_receipt(self.spark, folder):
-                folders[version] = folder
-                if match[2] == "whole":
-                    break
-        return folders
-
-    def latest_version(self) -> int | None:
+    def latest_version(self, before: int | None = None) -> int | None:
         """The newest finished version, or ``None`` if there is none."""
-        return max(self._folders(), default=None)
+        versions = sorted((int(name) for name in list_names(self.spark, self.path) if name.isdigit()), reverse=True)
+        earlier = (version for version in versions if before is None or version < before)
+        return next((version for version in earlier if read_receipt(self.spark, self._folder(version))), None)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, or those from before a version; ``None`` if nothing had been stored."""
-        versions = {version: self.spark.read.parquet(folder) for version, folder in self._folders(before).items()}
-        return self._newest_rows(versions) if versions else None
+        if not (contents := self._contents(before)):
+            return None
+        merged = self._scan(contents, (folders for folders in contents.buckets if len(folders) == 1))
+        changed = self._scan(contents, (folders for folders in contents.buckets if len(folders) > 1))
+        return merged.union(self._newest_rows(changed)).drop("_version")
+
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
+        """As ``read``, for the distinct values of the key's first column in a materialized table."""
+        if not (contents := self._contents(before)):
+            return None
+        wanted = keys.select(self._bucket(len(contents.buckets))).distinct().collect()
+        rows = self._scan(contents, (contents.buckets[bucket] for bucket, in wanted))
+        return self._newest_rows(lookup_join(keys, self.key[0], "semi")(rows)).drop("_version")
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace rows, of which ``changes`` has at most one per key."""
-        earlier = self._folders(before=version)
-        if 0 < len(earlier) <= self.max_changes:
-            self._write(changes, version, "changes")
-        else:
-            versions = {number: self.spark.read.parquet(folder) for number, folder in earlier.items()}
-            self.replace(self._newest_rows({version: changes, **versions}), version)
+        earlier = self._contents(before=version)
+        self._write(changes, version, earlier.buckets if earlier else self._no_buckets())
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make the given rows the whole table."""
-        self._write(rows, version, "whole")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = child(self.path, f"{version:012d}-{kind}")
-        write_once(self.spark, folder, lambda target: write_parquet(rows, target), force=True)
-
-    def _newest_rows(self, versions: dict[int, DataFrame]) -> DataFrame:
-        rows = append_named(versions, "_version")
-        if len(versions) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("_version", "_age")
+        self._write(rows, version, self._no_buckets())
+
+    def _no_buckets(self) -> list[list[str]]:
+        return [[] for _ in range(int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))]
+
+    def _folder(self, version: int) -> str:
+        return child(self.path, str(version))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(buckets))
+
+    def _contents(self, before: int | None) -> _Contents | None:
+        version = self.latest_version(before)
+        return None if version is None else _Contents(**read_receipt(self.spark, self._folder(version)).figures)
+
+    def _scan(self, contents: _Contents, buckets: Iterable[list[str]]) -> DataFrame:
+        paths = [child(self.path, folder) for folders in buckets for folder in folders]
+        reader = self.spark.read.schema(contents.schema)
+        return reader.parquet(*paths) if paths else small_frame(self.spark, [], contents.schema)
+
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _write(self, rows: DataFrame, version: int, buckets: list[list[str]]) -> None:
+        versioned = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        contents = _Contents(versioned.schema.toDDL(), buckets)
+
+        def store(part: DataFrame, name: str) -> dict[int, str]:
+            path = child(self._folder(version), name)
+            write_parquet(part.withColumn("bucket", self._bucket(len(buckets))), path, ["bucket"], rebalance=True)
+            filled = partition_values(self.spark, path, "bucket")
+            return {bucket: f"{version}/{name}/bucket={bucket}" for bucket in filled}
+
+        def write(_: str) -> dict:
+            for bucket, folder in store(versioned, "changes").items():
+                buckets[bucket].append(folder)
+            if crowded := [folders for folders in buckets if len(folders) > self.max_changes + 1]:
+                for bucket, folder in store(self._newest_rows(self._scan(contents, crowded)), "merged").items():
+                    buckets[bucket] = [folder]
+            return asdict(contents)
+
+        if read_receipt(self.spark, self._folder(version)):
+            # A stream commits its state only for a batch that has been read to the end.
+            rows.write.format("noop").mode("overwrite").save()
+        write_once(self.spark, self._folder(version), write)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.sources.csv_files import write_csv
-from lapsewise.sources.files import child, read_json, replaceable, write_json
+from lapsewise.sources.files import child, list_names, read_json, replaceable, write_json
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +94,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), re
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(replaceable(df.sparkSession, path))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The whole numbers by which a folder is partitioned, ascending."""
+    prefix = f"{column}="
+    return sorted(int(name.removeprefix(prefix)) for name in list_names(spark, path) if name.startswith(prefix))
+
+
 def write_table(df: DataFrame, path: str, force: bool = False, made_from: Sequence[str] = ()) -> DataFrame:
     """Store a table as Parquet unless it is finished already, and return it as read back."""
     spark = df.sparkSession
@@ -101,8 +107,10 @@ def write_table(df: DataFrame, path: str, force: bool = False, made_from: Sequen
     return spark.read.schema(df.schema).parquet(path)
 
 
-def reshard(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_SHARD, force: bool = False) -> Receipt:
+def reshard(
+    df: DataFrame, path: str, rows_per_file: int = ROWS_PER_SHARD, force: bool = False, made_from: Sequence[str] = ()
+) -> Receipt:
     """Rewrite a table as CSV shards of at most ``rows_per_file`` rows, unless finished shards exist."""
     if rows_per_file < 1:
         raise ValueError("a shard must hold at least one row")
-    return write_once(df.sparkSession, path, lambda target: write_csv(df, target, rows_per_file), force)
+    return write_once(df.sparkSession, path, lambda target: write_csv(df, target, rows_per_file), force, made_from)

@@ -8,6 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lapsewise.sources.files import child
 from lapsewise.sources.schemas import Layout, file_schema
 
+# State is kept for all time, so it belongs on the executors' disks rather than in their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Make RocksDB the state store of the streams that a session starts, unless it has chosen for itself."""
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
 
 def arriving_files(spark: SparkSession, inbox: str, layout: Layout, files_per_batch: int = 1000) -> DataFrame:
     """The raw rows of the Parquet files that appear in a folder or its subfolders, with dates still as numbers."""

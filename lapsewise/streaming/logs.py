@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewise.features.monthly import day_bits, with_month
 from lapsewise.functions.listening import weighted_plays
-from lapsewise.operators.ids import encode_ids
+from lapsewise.operators.joins import lookup_join
 from lapsewise.sources.files import child
 from lapsewise.sources.keyed_table import KeyedTable
 from lapsewise.sources.outputs import write_parquet
 from lapsewise.sources.schemas import REKEYED_LOGS, USER_LOGS, dated_rows, file_schema, parse_dates
-from lapsewise.streaming.inbox import start
+from lapsewise.streaming.inbox import keep_state_on_disk, start
 
 _STORED_LOGS = file_schema({**REKEYED_LOGS, "delivered_date": "int", "batch": "bigint", "verdict": "string"}, "date")
 
@@ -23,9 +23,10 @@ def start_rekeying(raw_logs: DataFrame, id_map: DataFrame, folder: str, interval
 
     Each batch is written once, into a partition of its own, so a replayed batch replaces itself.
     """
+    with_ids = lookup_join(id_map, "msno")
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        rows = parse_dates(encode_ids(batch, id_map).withColumn("delivered_date", F.col("log_date")), USER_LOGS)
+        rows = parse_dates(with_ids(batch).drop("msno").withColumn("delivered_date", F.col("log_date")), USER_LOGS)
         is_bad = F.isnull("log_date")
         verdict = F.when(is_bad, "bad").otherwise("good")
         classified = rows.withColumns({"delivered_date": F.when(is_bad, F.col("delivered_date")), "verdict": verdict})
@@ -62,6 +63,7 @@ def start_monthly_usage(raw_logs: DataFrame, folder: str, interval: str | None =
         F.sum("num_unq").alias("unq_sum"),
         F.max("log_date").alias("last_date"),
     )
+    keep_state_on_disk(raw_logs.sparkSession)
     table = _monthly_table(raw_logs.sparkSession, folder)
     return start(totals.writeStream.outputMode("update").foreachBatch(table.upsert), folder, interval)
 

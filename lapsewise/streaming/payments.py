@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewise.features.payments import renewal_gaps
 from lapsewise.functions.payments import history_key
 from lapsewise.operators.history import order_history
-from lapsewise.operators.joins import join_lookup
 from lapsewise.operators.rows import append_batches, repeat_rows
+from lapsewise.snapshots import GRACE_DAYS
 from lapsewise.sources.files import child
 from lapsewise.sources.keyed_table import KeyedTable
-from lapsewise.sources.outputs import write_table
 from lapsewise.sources.schemas import TRANSACTIONS, dated_rows, parse_dates
 from lapsewise.sources.scratch import materialize
-from lapsewise.streaming.inbox import start
+from lapsewise.streaming.inbox import keep_state_on_disk, start
 
+_PERIOD = ("msno", "transaction_date", "membership_expire_date")
 _LAPSE = ("msno", "expired_on", "returned_on")
 
 
@@ -46,6 +45,7 @@ def start_subscription_state(raw_txn: DataFrame, folder: str, interval: str | No
         F.max(history_key()).alias("latest"),
     )
     state = totals.withColumns({name: F.col("latest")[field] for name, field in shown.items()}).drop("latest")
+    keep_state_on_disk(raw_txn.sparkSession)
     table = _state_table(raw_txn.sparkSession, folder)
     return start(state.writeStream.outputMode("update").foreachBatch(table.upsert), folder, interval)
 
@@ -63,23 +63,22 @@ def start_renewal_lapses(raw_txn: DataFrame, folder: str, interval: str | None =
     """Keep the returns after a lapse, withdrawing or changing those that late rows disprove.
 
     A late row can land anywhere in a history, so all of it must be kept. It is kept as a table of dates rather
-    than as per-member state, which would put a busy account into one task. Each batch recomputes the lapses of
-    its own members and upserts only the differences.
+    than as per-member state, which would put a busy account into one task. Each batch reads the buckets of its own
+    members once, recomputes their lapses and upserts only the differences.
     """
-    spark, history_path = raw_txn.sparkSession, child(folder, "history")
-    table = _lapse_table(spark, folder)
+    spark = raw_txn.sparkSession
+    periods, lapses = KeyedTable(spark, child(folder, "history"), _PERIOD), _lapse_table(spark, folder)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        arrived = write_table(batch, child(history_path, f"batch={batch_no}"), force=True)
-        members = materialize(arrived.select("msno").distinct())
-        history = spark.read.schema(batch.schema).parquet(history_path).drop("batch")
-        lapses = _find_lapses(join_lookup(history, members, "msno", "semi"))
-        stored = table.read(before=batch_no)
-        recorded = [] if stored is None else [join_lookup(stored, members, "msno", "semi")]
-        table.upsert(_changed_lapses(lapses, *recorded), batch_no)
+        members = materialize(batch.select("msno").distinct())
+        known, recorded = (table.look_up(members, before=batch_no) for table in (periods, lapses))
+        arrived = batch.withColumns({"copies": F.lit(1), "is_new": F.lit(True)})
+        everything = append_batches(arrived, *filter(None, [known])).groupBy(*_PERIOD)
+        history = materialize(everything.agg(F.sum("copies").alias("copies"), F.max("is_new").alias("is_new")))
+        periods.upsert(history.where("is_new").drop("is_new"), batch_no)
+        lapses.upsert(_changed_lapses(_find_lapses(history.drop("is_new")), recorded), batch_no)
 
-    dates = _dated(raw_txn).select("msno", "transaction_date", "membership_expire_date")
-    return start(dates.writeStream.foreachBatch(update), folder, interval)
+    return start(_dated(raw_txn).select(*_PERIOD).writeStream.foreachBatch(update), folder, interval)
 
 
 def read_renewal_lapses(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,17 +88,23 @@ def read_renewal_lapses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _find_lapses(history: DataFrame) -> DataFrame:
-    """Rows tied on both dates give the same gaps in any order, so the dates alone order the history."""
-    order = ["transaction_date", F.isnull("membership_expire_date"), "membership_expire_date"]
-    ordered = order_history(history, "msno", order, "txn_no", previous=["membership_expire_date"])
-    returns = ordered.where(renewal_gaps()["prev_churn"])
-    return returns.select("msno", "previous_membership_expire_date", "transaction_date").toDF(*_LAPSE)
+    """The lapses in a history whose equal rows are folded into ``copies``, and how often each is ``found``.
+
+    Rows tied on both dates give the same gaps in any order, so the dates alone order the history. The first copy of a
+    row follows the row before it, and each further copy follows its like.
+    """
+    day, expiry = "transaction_date", "membership_expire_date"
+    ordered = order_history(history, "msno", [day, F.isnull(expiry), expiry], "txn_no", previous=[expiry])
+    first = F.struct(F.col(f"previous_{expiry}").alias("expired_on"), F.lit(1).cast("bigint").alias("found"))
+    further = F.struct(F.col(expiry).alias("expired_on"), (F.col("copies") - 1).alias("found"))
+    gaps = ordered.select("msno", F.col(day).alias("returned_on"), F.inline(F.array(first, further)))
+    return gaps.where(F.datediff("returned_on", "expired_on") > GRACE_DAYS)
 
 
-def _changed_lapses(found: DataFrame, *recorded: DataFrame) -> DataFrame:
+def _changed_lapses(found: DataFrame, recorded: DataFrame | None) -> DataFrame:
     """The lapses that are now found more or less often than was recorded, with their new number of ``copies``."""
-    both = append_batches(found.withColumns({"found": F.lit(True), "copies": F.lit(0)}), *recorded)
-    counts = both.groupBy(*_LAPSE).agg(F.count("found").alias("copies"), F.sum("copies").alias("recorded"))
+    both = append_batches(found.withColumn("copies", F.lit(0)), *filter(None, [recorded])).fillna(0, "found")
+    counts = both.groupBy(*_LAPSE).agg(F.sum("found").alias("copies"), F.sum("copies").alias("recorded"))
     return counts.where(F.col("copies") != F.col("recorded")).drop("recorded")
 
 
