@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.joins import join_lookup
-from lapsewise.operators.neighbours import nearest_neighbours
+from lapsewise.operators.neighbours import approximate_neighbours, nearest_neighbours
 
 NEIGHBOURS = 5
 
-# The share of the search radius within which an approximate search still crosses into other cells.
-APPROXIMATE_REACH = 0.5
-
 
 def as_points(df: DataFrame, inputs: Sequence[str], identity: str = "new_id") -> DataFrame:
     """Rows of a design matrix as the ``(id, point)`` that the neighbour join takes, unscaled."""
@@ -27,14 +24,15 @@ def similar_members(
     inputs: Sequence[str],
     describe: Sequence[str],
     k: int = NEIGHBOURS,
-    reach: float = 1.0,
+    exact: bool = True,
     train_id: str = "new_id",
 ) -> DataFrame:
     """Per ``new_id`` of ``rows``, its ``k`` nearest train rows, with ``neighbour_<column>`` for each to ``describe``.
 
     ``train_id`` tells the train rows apart and decides ties.
     """
-    pairs = nearest_neighbours(as_points(rows, inputs), as_points(train, inputs, train_id), k, reach)
+    search = nearest_neighbours if exact else approximate_neighbours
+    pairs = search(as_points(rows, inputs), as_points(train, inputs, train_id), k)
     details = (F.col(name).alias(f"neighbour_{name}") for name in describe)
     described = join_lookup(pairs, train.select(F.col(train_id).alias("neighbour_id"), *details), "neighbour_id")
     return described.withColumnRenamed("id", "new_id")

@@ -1,72 +1,149 @@
-"""The k-nearest-neighbour join, by Voronoi cells (after Lu, Shen, Chen and Ooi, 2012).
+"""The k-nearest-neighbour join, by nested Voronoi cells (after Lu, Shen, Chen and Ooi, 2012).
 
-Some candidates serve as pivots, and every point belongs to the cell of its nearest pivot. A query first searches
-its own cell, which tells how far its neighbours can be at most. It then searches just those other cells whose
-border is nearer than that. Each search returns only ``k`` rows per query, so no table of pairs ever exists.
+Some candidates serve as pivots, and every candidate belongs to the cell of its nearest pivot. Cells are divided
+likewise, level by level, until they have a fixed size. A query walks down these levels, so its work grows with the
+logarithm of the candidates. The pivots are tables like any other, and nothing is collected.
+
+The approximate search follows the few nearest pivots at every level. The exact one first searches the query's own
+cell, which tells how far its neighbours can be at most, and then every cell whose border is nearer than that. Each
+search returns only ``k`` rows per query, so no table of pairs ever exists.
+
+Both sides have a unique ``id`` and a ``point``, an array of doubles. A result has ``id``, ``neighbour_id``, the
+Euclidean ``distance`` and ``neighbour_no``, from 1, with ties going to the smaller ``neighbour_id``.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_order
+from lapsewise.operators.joins import count_by_key, lookup_join
 from lapsewise.operators.skew import shuffle_partitions
-from lapsewise.parallel import concurrently
-from lapsewise.sources.scratch import materialize
+from lapsewise.sources.scratch import materialize, scratch_table
 
 # The task-side helpers travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# This bounds what is broadcast. More candidates only make the cells larger, and those are cut into blocks.
-MAX_PIVOTS = 4096
+FAN_OUT = 32
+PROBES = 8
+
+# An exact search visits many cells, and sends the query to each, so it does better with larger ones.
+EXACT_CELL_ROWS = 384
+APPROXIMATE_CELL_ROWS = 32
 
 # A crowded cell is cut into blocks, so that no task holds many more queries or candidates than this.
 BLOCK_ROWS = 20_000
 
 _DISTANCES_PER_TILE = 1_000_000
 _ROUNDING = 1e-12
-_PAIRS = "id bigint, neighbour_id bigint, distance double"
+_BY_DISTANCE = ["distance", "neighbour_id"]
 
+# From some queries and the ids and points on offer in their cell: the columns id, neighbour_id and distance.
+Search = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list[np.ndarray]]
 
-def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, reach: float = 1.0, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """For each query its ``k`` nearest candidates by Euclidean distance, or all if there are fewer.
 
-    Both sides have a unique ``id`` and a ``point``, an array of doubles. The result has ``id``, ``neighbour_id``,
-    ``distance`` and ``neighbour_no``, from 1, with ties going to the smaller ``neighbour_id``.
+@dataclass(frozen=True)
+class Cells:
+    """``levels`` has each level's pivots and ``members`` the candidates, each under the ``cell`` that it lies in.
 
-    At ``reach`` 1 the result is exact. A smaller one also skips the cells whose border lies beyond that share of
-    the search radius: a neighbour may then be missed, but its stand-in is at most ``1 / reach`` times as far.
+    A cell is named after the id of its pivot, and always holds that pivot.
     """
-    spark = queries.sparkSession
-    distinct_enough = materialize(_best(candidates.select("id", "point"), "point", ["id"], k).drop("neighbour_no"))
-    cells = min(MAX_PIVOTS, math.ceil(math.sqrt(distinct_enough.count()) / 4))
-    if not cells:
-        return spark.createDataFrame([], f"{_PAIRS}, neighbour_no int")
-    chosen = distinct_enough.orderBy(random_order("id", 0, "pivots")).take(cells)
-    pivots = spark.sparkContext.broadcast(np.unique([row.point for row in chosen], axis=0))
-
-    placed, at_home = concurrently(
-        spark,
-        lambda: materialize(_in_own_cell(distinct_enough, pivots)),
-        lambda: materialize(_in_own_cell(queries.select("id", "point"), pivots)),
-    )
-    by_distance = ["distance", "neighbour_id"]
-    near_home = materialize(_best(_search_cells(at_home, placed, k, block_rows), "id", by_distance, k))
-    radii = near_home.where(F.col("neighbour_no") == k).select("id", (F.col("distance") * reach).alias("radius"))
-    visits = materialize(_in_cells_within_radius(at_home.join(radii, "id", "left").fillna(math.inf, "radius"), pivots))
-    found = near_home.drop("neighbour_no").unionByName(_search_cells(visits, placed, k, block_rows))
-    return _best(found, "id", by_distance, k)
+
+    levels: Sequence[DataFrame]
+    members: DataFrame
+    block_rows: int
+
+    @classmethod
+    def of(cls, candidates: DataFrame, k: int, cell_rows: int, block_rows: int = BLOCK_ROWS) -> Cells:
+        """Sort candidates into cells of about ``cell_rows``. Of equal points, only the first ``k`` can matter."""
+        points = materialize(_best(candidates.select("id", "point"), "point", ["id"], k))
+        cells = cls([], points.withColumn("cell", F.lit(0).cast("bigint")), block_rows)
+        depth = math.ceil(math.log(max(points.count() / cell_rows, 1), FAN_OUT))
+        for levels_left in range(depth, 0, -1):
+            distinct = cells.members.where(F.col("neighbour_no") == 1)
+            # An oversized cell may take more pivots than the fan-out, so that the last level evens the sizes out.
+            drawn = _best(distinct, "cell", [random_order("id", levels_left, "pivots")], 16 * FAN_OUT)
+            wanted = F.ceil((F.col("count") / cell_rows) ** (1 / levels_left))
+            sized = drawn.join(cells.members.groupBy("cell").count(), "cell")
+            pivots = scratch_table(sized.where(F.col("neighbour_no") <= wanted).select("cell", "id", "point"), "pivots")
+            homes = _as_visits(
+                _best(cells.search(cells.members, pivots, partial(_nearest, k=1)), "id", _BY_DISTANCE, 1)
+            )
+            cells = cls([*cells.levels, pivots], points.join(homes, "id"), block_rows)
+        return cells
+
+    def nearest(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Each query once for each ``cell`` that it reaches by following its nearest pivots."""
+        return self._walk(queries, partial(_nearest, k=probes), probes)
+
+    def within_radius(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every ``cell`` that may hold a point within its ``radius``."""
+        return self._walk(queries, _within_radius, None)
+
+    def _walk(self, queries: DataFrame, search: Search, probes: int | None) -> DataFrame:
+        visiting = queries.withColumn("cell", F.lit(0).cast("bigint"))
+        for pivots in self.levels:
+            found = self.search(visiting, pivots, search)
+            visiting = queries.join(_as_visits(_best(found, "id", _BY_DISTANCE, probes) if probes else found), "id")
+        return visiting
+
+    def search(self, queries: DataFrame, offered: DataFrame, search: Search) -> DataFrame:
+        """Apply a search to each block of a cell's queries and each block of the points on offer there."""
+
+        def search_block(asking: pa.Table, block: pa.Table) -> pa.Table:
+            ids, points = block["id"].to_numpy(), _matrix(block)
+            tiles = asking.to_batches(max(1, _DISTANCES_PER_TILE // len(ids))) if len(ids) and len(asking) else ()
+            pairs = pa.schema({"id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
+            return pa.Table.from_batches([pa.record_batch(search(tile, ids, points), pairs) for tile in tiles], pairs)
+
+        task = ["cell", "query_block", "offer_block"]
+        sizes = count_by_key({"query_block": queries, "offer_block": offered}, "cell")
+        sizes = sizes.where("query_block > 0 AND offer_block > 0")
+        blocks = sizes.withColumns({name: F.ceil(F.col(name) / self.block_rows) for name in task[1:]})
+        with_blocks = lookup_join(materialize(blocks), "cell")
+
+        def dealt(side: DataFrame, split_by: str, copied_to: str) -> DataFrame:
+            placed = with_blocks(side).withColumn(split_by, F.pmod(F.xxhash64("id"), F.col(split_by)))
+            placed = placed.withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.col(copied_to) - 1)))
+            return placed.toDF(*placed.columns).repartition(shuffle_partitions(side.sparkSession), *task)
+
+        asking = dealt(queries, "query_block", "offer_block").groupBy(*task)
+        on_offer = dealt(offered, "offer_block", "query_block").groupBy(*task)
+        return asking.cogroup(on_offer).applyInArrow(search_block, "id bigint, neighbour_id bigint, distance double")
+
+
+def nearest_neighbours(
+    queries: DataFrame, candidates: DataFrame, k: int, cell_rows: int = EXACT_CELL_ROWS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """For each query exactly its ``k`` nearest candidates, or all if there are fewer."""
+    cells, search = Cells.of(candidates, k, cell_rows, block_rows), partial(_nearest, k=k)
+    at_home = cells.nearest(queries.select("id", "point"), probes=1)
+    near_home = materialize(_best(cells.search(at_home, cells.members, search), "id", _BY_DISTANCE, k))
+    radii = near_home.where(F.col("neighbour_no") == k).select("id", F.col("distance").alias("radius"))
+    bounded = at_home.withColumnRenamed("cell", "home").join(radii, "id", "left").fillna(math.inf, "radius")
+    away = cells.within_radius(materialize(bounded)).where(F.col("cell") != F.col("home"))
+    found = near_home.drop("neighbour_no").unionByName(cells.search(away, cells.members, search))
+    return _best(found, "id", _BY_DISTANCE, k)
+
+
+def approximate_neighbours(
+    queries: DataFrame, candidates: DataFrame, k: int, probes: int = PROBES, cell_rows: int = APPROXIMATE_CELL_ROWS
+) -> DataFrame:
+    """For each query the ``k`` nearest candidates in a few cells. At least ``k`` are probed, so none is left short."""
+    cells = Cells.of(candidates, k, cell_rows)
+    visiting = cells.nearest(queries.select("id", "point"), max(probes, k))
+    return _best(cells.search(visiting, cells.members, partial(_nearest, k=k)), "id", _BY_DISTANCE, k)
 
 
 def nearest_other_points(points: DataFrame, k: int) -> DataFrame:
@@ -75,75 +152,15 @@ def nearest_other_points(points: DataFrame, k: int) -> DataFrame:
     return materialize(_best(found.where(F.col("id") != F.col("neighbour_id")), "id", ["neighbour_no"], k))
 
 
-def _best(df: DataFrame, group: str, order: list[str], k: int) -> DataFrame:
+def _best(df: DataFrame, group: str, order: list, k: int) -> DataFrame:
     """The first ``k`` rows of each group. Spark applies such a limit before the shuffle too, so big groups are fine."""
     ranked = df.withColumn("neighbour_no", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.where(F.col("neighbour_no") <= k)
 
 
-def _in_own_cell(points: DataFrame, pivots: Broadcast) -> DataFrame:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _tiles(batches, len(pivots.value)):
-            squares, _ = _squared_distances(_matrix(tile), pivots.value)
-            yield tile.append_column("cell", pa.array(squares.argmin(axis=1)))
-
-    return points.mapInArrow(assign, "id bigint, point array<double>, cell bigint")
-
-
-def _in_cells_within_radius(queries: DataFrame, pivots: Broadcast) -> DataFrame:
-    """A copy of each query for every other cell whose border with the query's own cell is within its radius."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _tiles(batches, len(pivots.value)):
-            home, radius = tile["cell"].to_numpy(), tile["radius"].to_numpy()[:, None]
-            own = np.arange(len(home)), home
-            squares, error = _squared_distances(_matrix(tile), pivots.value)
-            apart = np.sqrt(np.add(*_squared_distances(pivots.value[home], pivots.value)))
-            # The border with another cell is (its square - own square) / (2 * distance of the pivots) away.
-            excess = squares - error - (squares + error)[own][:, None]
-            reached = excess <= radius * (2 * apart + _ROUNDING * radius)
-            reached[own] = False
-            rows, cells = np.nonzero(reached)
-            yield tile.select(["id", "point"]).take(rows).append_column("cell", pa.array(cells))
-
-    return queries.mapInArrow(send, "id bigint, point array<double>, cell bigint")
-
-
-def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """The ``k`` nearest to each query within each block of its cell."""
-
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(count))
-
-    def each(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        tiles = _tiles(asking.to_batches(), len(offered)) if len(offered) else ()
-        ids, points = offered["id"].to_numpy(), _matrix(offered)
-        pairs = pa.schema({"id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
-        return pa.Table.from_batches([pa.record_batch(_nearest(tile, ids, points, k), pairs) for tile in tiles], pairs)
-
-    one_per_cell = blocks(queries, "query_block").join(blocks(candidates, "candidate_block"), "cell")
-    task = ["cell", "query_block", "candidate_block"]
-
-    def dealt(side: DataFrame, split_by: str, copied_to: str) -> DataFrame:
-        sized = side.join(F.broadcast(one_per_cell), "cell")
-        placed = sized.withColumn(split_by, own(split_by)).withColumn(copied_to, each(copied_to))
-        return placed.repartition(shuffle_partitions(side.sparkSession), *task)
-
-    asking = dealt(queries, "query_block", "candidate_block").groupBy(*task)
-    offered = dealt(candidates, "candidate_block", "query_block").groupBy(*task)
-    return asking.cogroup(offered).applyInArrow(search, _PAIRS)
-
-
-def _tiles(batches: Iterator[pa.RecordBatch], others: int) -> Iterator[pa.RecordBatch]:
-    """Slices small enough for their distances to ``others`` points to be held at once."""
-    rows = max(1, _DISTANCES_PER_TILE // others)
-    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+def _as_visits(pivots_found: DataFrame) -> DataFrame:
+    """Only ids are stored; a point is joined in again when it has to travel."""
+    return scratch_table(pivots_found.select("id", F.col("neighbour_id").alias("cell")), "visits")
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -167,3 +184,14 @@ def _nearest(tile: pa.RecordBatch, ids: np.ndarray, points: np.ndarray, k: int)
     order = np.lexsort((ids[candidate], distance, query))
     best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
     return [tile["id"].to_numpy()[query[best]], ids[candidate[best]], distance[best]]
+
+
+def _within_radius(tile: pa.RecordBatch, ids: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:
+    """Each query's nearest pivot, and every other whose border with that one is within the query's radius."""
+    squares, error = _squared_distances(_matrix(tile), pivots)
+    nearest, radius = squares.argmin(axis=1), tile["radius"].to_numpy()[:, None]
+    apart = np.sqrt(np.add(*_squared_distances(pivots, pivots)))[nearest]
+    # The border with another cell is (its square - the nearest's square) / (2 * distance of the pivots) away.
+    excess = squares - error - (squares + error)[np.arange(len(nearest)), nearest][:, None]
+    query, pivot = np.nonzero(excess <= radius * (2 * apart + _ROUNDING * radius))
+    return [tile["id"].to_numpy()[query], ids[pivot], np.sqrt(squares[query, pivot].clip(0))]
