@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.features.monthly import with_month
+from lapsewise.functions.dates import yyyymmdd
 from lapsewise.functions.listening import total_plays
 from lapsewise.operators.ids import build_id_map, encode_ids, extend_id_map
 from lapsewise.operators.joins import assemble_features, count_by_key
@@ -21,6 +23,7 @@ from lapsewise.parallel import map_concurrently
 from lapsewise.sources import schemas
 from lapsewise.sources.csv_files import read_cohort, read_logs, read_members, read_transactions, read_unparsed
 from lapsewise.sources.files import child
+from lapsewise.sources.literals import small_frame
 from lapsewise.sources.outputs import (
     ROWS_PER_SHARD,
     Receipt,
@@ -59,7 +62,8 @@ def ingest_current_release(
 
     def transactions() -> DataFrame:
         appended = child(output_folder, "appended_transactions")
-        return append_transaction_releases(spark, csv("transactions_v1"), csv("transactions_v2"), appended, force)
+        old, new = csv("transactions_v1"), csv("transactions_v2")
+        return append_transaction_releases(spark, old, new, appended, force, _run_stamps(spark, output_folder))
 
     sources = {
         "members": lambda: read_members(spark, csv("members_v2")),
@@ -79,7 +83,8 @@ def ingest_first_release(spark: SparkSession, input_folder: str, output_folder:
 
     def sharded_logs() -> DataFrame:
         shards = child(output_folder, "user_log_shards")
-        reshard(read_unparsed(spark, csv("user_logs_v1"), schemas.USER_LOGS), shards, force=force)
+        raw = read_unparsed(spark, csv("user_logs_v1"), schemas.USER_LOGS)
+        reshard(raw, shards, force=force, made_from=_run_stamps(spark, output_folder))
         return read_logs(spark, shards)
 
     sources = {
@@ -92,6 +97,11 @@ def ingest_first_release(spark: SparkSession, input_folder: str, output_folder:
     return _ingest(spark, sources, output_folder, force)
 
 
+def _run_stamps(spark: SparkSession, folder: str) -> list[str]:
+    """A forced run writes the id map first, so whatever is older than that map is left from an earlier delivery."""
+    return stamps(spark, child(folder, ID_MAP))
+
+
 def _ingest(spark: SparkSession, sources: Mapping[str, Source], folder: str, force: bool) -> DataFrame:
     id_map = child(folder, ID_MAP)
     store_id_map(spark, lambda: build_id_map(sources["train"](), sources["test"]()), id_map, force)
@@ -141,31 +151,52 @@ def _store_all_rekeyed(
     spark: SparkSession, sources: Mapping[str, Source], id_map_path: str, folder: str, force: bool
 ) -> None:
     def store(name: str) -> Receipt:
-        return store_rekeyed(spark, sources[name], id_map_path, child(folder, name), force)
+        source, path = sources[name], child(folder, name)
+        if name == "user_logs":
+            return store_rekeyed(spark, lambda: with_month(source()), id_map_path, path, force, ["year_month"])
+        return store_rekeyed(spark, source, id_map_path, path, force)
 
     map_concurrently(spark, store, sources)
 
 
+def read_dataset(spark: SparkSession, folder: str, name: str, until: date | None = None) -> DataFrame:
+    """An ingested dataset. The log is stored by month, and those after the month of ``until`` are not opened."""
+    if name != "user_logs":
+        return spark.read.parquet(child(folder, name))
+    layout = schemas.file_schema({**schemas.REKEYED_LOGS, "year_month": "int"}, dates_as="date")
+    logs = spark.read.schema(layout).parquet(child(folder, name))
+    return (logs.where(F.col("year_month") <= yyyymmdd(until) // 100) if until else logs).drop("year_month")
+
+
 def describe_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ingested dataset: its source rows, and the rows, members, id checksum and dates that were written."""
+    """Per ingested dataset: its source rows, and the rows, members, id checksum and dates that were written.
 
-    def describe(name: str, dated_by: str | None) -> DataFrame:
-        path, day = child(folder, name), F.col(dated_by) if dated_by else F.lit(None).cast("date")
-        return spark.read.parquet(path).agg(
-            F.lit(read_receipt(spark, path).figures["rows_in"]).cast("bigint").alias("rows_in"),
-            F.count("*").alias("rows_out"),
-            F.count_distinct("new_id").alias("members_out"),
-            F.when(F.count("*") > 0, F.try_sum("new_id")).otherwise(0).alias("id_sum"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-        )
+    The checksum is summed exactly. One that is too large for its column is null there, and is logged instead.
+    """
+
+    def dated_ids(name: str, dated_by: str | None) -> DataFrame:
+        day = F.col(dated_by) if dated_by else F.lit(None).cast("date")
+        return read_dataset(spark, folder, name).select("new_id", day.alias("day"))
 
-    described = map_concurrently(spark, lambda dataset: describe(*dataset), DATASETS.items())
-    return append_named(dict(zip(DATASETS, described, strict=True)), "dataset")
+    rows = append_named({name: dated_ids(name, dated_by) for name, dated_by in DATASETS.items()}, "dataset")
+    members = rows.groupBy("dataset", "new_id").agg(
+        F.count("*").alias("rows"), F.min("day").alias("first"), F.max("day").alias("last")
+    )
+    id_sum = F.sum(F.col("new_id").cast("decimal(19)") * F.col("rows"))
+    totals = members.groupBy("dataset").agg(F.sum("rows"), F.count("*"), id_sum, F.min("first"), F.max("last"))
+    written, described = {name: figures for name, *figures in totals.collect()}, []
+    for name in DATASETS:
+        rows_out, members_out, checksum, *dates = written.get(name, (0, 0, 0, None, None))
+        if not (fits := checksum < 2**63):
+            log.warning("%s: the ids add up to %d, which is too large for id_sum", name, checksum)
+        rows_in = read_receipt(spark, child(folder, name)).figures["rows_in"]
+        described.append((name, rows_in, rows_out, members_out, int(checksum) if fits else None, *dates))
+    counts = "rows_in bigint, rows_out bigint, members_out bigint, id_sum bigint"
+    return small_frame(spark, described, f"dataset string, {counts}, first_date date, last_date date")
 
 
 def append_transaction_releases(
-    spark: SparkSession, old_csv: str, new_csv: str, path: str, force: bool = False
+    spark: SparkSession, old_csv: str, new_csv: str, path: str, force: bool = False, made_from: Sequence[str] = ()
 ) -> DataFrame:
     """Store two transaction files as one typed table, repeats included, and return it as read back."""
 
@@ -175,7 +206,7 @@ def append_transaction_releases(
         write_parquet(counter.rows.drop("release"), target)
         return counter.counts()
 
-    rows = write_once(spark, path, write, force).figures
+    rows = write_once(spark, path, write, force, made_from).figures
     log.info("transactions: %d old rows, %d new, %d appended", rows["old"], rows["new"], rows["old"] + rows["new"])
     return spark.read.schema(schemas.file_schema(schemas.TRANSACTIONS, dates_as="date")).parquet(path)
 

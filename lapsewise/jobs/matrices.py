@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewise.features.monthly import USAGE_MEASURES, monthly_matrix, monthly_usage, months_present, unpivot_months
+from lapsewise.features.monthly import USAGE_MEASURES, monthly_series, monthly_usage, months_present, unpivot_months
 from lapsewise.parallel import map_concurrently
 from lapsewise.sources.csv_files import read_csv, read_header, write_csv
 from lapsewise.sources.files import child
 from lapsewise.sources.scratch import materialize
 
+STATISTICS = tuple(f"{measure}_{statistic}" for measure in USAGE_MEASURES for statistic in ("sum", "median"))
+
 
 def write_monthly_matrices(
-    repaired: DataFrame, key: str, folder: str, measures: Mapping[str, str] = USAGE_MEASURES
+    repaired: DataFrame, key: str, folder: str, statistics: Sequence[str] = STATISTICS
 ) -> DataFrame:
     """Write one CSV matrix per statistic, such as ``secs_median``, and return all their cells in long form."""
-    monthly = materialize(monthly_usage(repaired, key, measures))
+    measures = {name: USAGE_MEASURES[name] for name in (statistic.partition("_")[0] for statistic in statistics)}
+    monthly = materialize(monthly_usage(repaired, key, measures).select(key, "year_month", *statistics))
     months = months_present(monthly)
+    rows = materialize(monthly_rows(monthly, key, statistics, months))
 
     def write(statistic: str) -> None:
-        write_csv(monthly_matrix(monthly, key, statistic, months), child(folder, statistic))
+        cells = (f"series[{place}].{statistic} AS `{month}`" for place, month in enumerate(months))
+        write_csv(rows.selectExpr(key, *cells), child(folder, statistic))
 
-    map_concurrently(repaired.sparkSession, write, monthly.drop(key, "year_month").columns)
+    map_concurrently(repaired.sparkSession, write, statistics)
     return monthly
 
 
+def monthly_rows(monthly: DataFrame, key: str, statistics: Sequence[str], months: Sequence[int]) -> DataFrame:
+    """Per member, a ``series`` of all statistics by month. Every matrix is a projection of this one shuffle."""
+    return monthly_series(monthly.withColumn("cell", F.struct(*statistics)).repartition(key), key, "cell", months)
+
+
 def read_matrix_cells(spark: SparkSession, folder: str, statistic: str) -> DataFrame:
     """A stored matrix of re-keyed members as one row per cell. Its months are taken from its header."""
     path = child(folder, statistic)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ from lapsewise.ml.design import DesignMatrix, prepare_matrix
 from lapsewise.operators.ids import build_id_map, encode_ids
 from lapsewise.snapshots import BACKTEST_SNAPSHOT, TEST_SNAPSHOT, TRAIN_SNAPSHOT
 from lapsewise.sources.exports import Exports
+from lapsewise.sources.files import signature
 from lapsewise.sources.scratch import scratch_table
 
 # The snapshot at which each cohort's members were due in the following month.
@@ -50,8 +51,13 @@ class Study(Exports):
         return self.cohort("test", "test_v2")
 
     def rekeyed_logs(self, until: date) -> DataFrame:
-        """The population's dated log rows under ``new_id``, stored so that later passes do not repeat the join."""
-        return scratch_table(encode_ids(self.logs(until), self.id_map), "logs")
+        """The population's dated log rows under ``new_id``.
+
+        They are stored, so that later passes do not repeat the join. All queries of a session share that copy for as
+        long as the exports stay the same.
+        """
+        sources = (*self.population, "user_logs_v1", "user_logs_v2")
+        return _stored_logs(self, until, tuple(signature(self.spark, self.path(table)) for table in sources))
 
     def repaired_logs(self, until: date) -> DataFrame:
         """Those rows with their seconds repaired."""
@@ -75,3 +81,8 @@ class Study(Exports):
     def design(self, *cohorts: Cohort) -> DesignMatrix:
         """The cohorts' design matrix, without a detour through stored feature tables."""
         return prepare_matrix({of.cohort: of.payments.join(of.usage, "new_id") for of in self.feature_tables(*cohorts)})
+
+
+@lru_cache(maxsize=16)
+def _stored_logs(study: Study, until: date, _signatures: tuple) -> DataFrame:
+    return scratch_table(encode_ids(study.logs(until), study.id_map), "logs")
