@@ -6,8 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.features import labels
-from lapsewise.features.payments import payment_history
+from lapsewise.features import labels, spells
 from lapsewise.plans.study import ALL_DATES
 from lapsewise.reports import retention
 from lapsewise.snapshots import BACKTEST_SNAPSHOT, TEST_SNAPSHOT
@@ -34,7 +33,18 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.label_agreement(derive_churn_labels(spark, data_dir), supplied, "msno")
 
 
+def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's unbroken subscriptions by the 30-day rule, and which of them have lapsed."""
+    return spells.subscription_spells(Exports(spark, data_dir).transactions(TEST_SNAPSHOT), "msno", TEST_SNAPSHOT)
+
+
 def plan_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per length of a member's first plan: the chance of staying subscribed beyond each number of days."""
-    history = payment_history(Exports(spark, data_dir).transactions(TEST_SNAPSHOT), "msno")
-    return retention.survival_curves(retention.first_subscriptions(history, "msno", TEST_SNAPSHOT), "plan_days")
+    """Per length of a member's first plan: the chance of the first subscription lasting beyond each number of days."""
+    first = retention.first_subscriptions(subscription_spells(spark, data_dir), TEST_SNAPSHOT)
+    return retention.survival_curves(first, "plan_days")
+
+
+def listening_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening in each of the twelve weeks before a subscription falls due, for those who churn and who renew."""
+    exports, cases = Exports(spark, data_dir), derive_churn_labels(spark, data_dir)
+    return retention.listening_before_expiry(cases, exports.transactions(ALL_DATES), exports.logs(ALL_DATES), "msno")

@@ -44,23 +44,48 @@ FROM train_v1
 LEFT JOIN (SELECT msno, is_churn AS derived FROM ({DERIVE_CHURN_LABELS}) WHERE snapshot_date = DATE '2017-01-31')
 USING (msno) GROUP BY 1"""
 
-PLAN_SURVIVAL_CURVES = with_inputs(
+SUBSCRIPTION_SPELLS = with_inputs(
     """
 WITH ends AS (
-    SELECT first(plan_days ORDER BY txn_no) AS plan_days, min(transaction_date) AS started,
-           coalesce(first(previous_expiry ORDER BY txn_no) FILTER (memb_gap > 30),
-                    last(CASE WHEN membership_expire_date + 30 <= DATE '2017-03-31' THEN membership_expire_date END
-                         ORDER BY txn_no) FILTER (membership_expire_date IS NOT NULL)) AS lapsed_on
-    FROM history GROUP BY msno
-), spans AS (
-    SELECT *, greatest(coalesce(lapsed_on, DATE '2017-03-01') - started, 0)::INTEGER AS span FROM ends
+    SELECT *, CASE WHEN membership_expire_date >= transaction_date THEN membership_expire_date
+                   WHEN is_cancel = 1 THEN transaction_date ELSE transaction_date + payment_plan_days END AS ends_on
+    FROM history
+), starts AS (
+    SELECT *, coalesce(transaction_date - lag(ends_on) OVER (PARTITION BY msno ORDER BY txn_no) > 30, true) AS is_start
+    FROM ends
+)
+SELECT msno, spell_no, min(transaction_date) AS start_date, arg_max(ends_on, txn_no) AS end_date,
+       arg_min(plan_days, txn_no) AS plan_days, count(*) AS txn_cnt, end_date <= DATE '2017-03-01' AS lapsed
+FROM (SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY msno ORDER BY txn_no) AS spell_no FROM starts)
+GROUP BY msno, spell_no""",
+    TEST_SNAPSHOT,
+)
+
+PLAN_SURVIVAL_CURVES = f"""
+WITH spans AS (
+    SELECT plan_days, lapsed, (least(end_date, DATE '2017-03-01') - start_date)::INTEGER AS span
+    FROM ({SUBSCRIPTION_SPELLS}) WHERE spell_no = 1
 ), steps AS (
     SELECT plan_days, span, count(*) AS lapses,
            (SELECT count(*) FROM spans WHERE plan_days = own.plan_days AND span >= own.span) AS at_risk
-    FROM spans own WHERE lapsed_on IS NOT NULL GROUP BY 1, 2
+    FROM spans own WHERE lapsed GROUP BY 1, 2
 )
 SELECT plan_days, span AS "days", at_risk, lapses,
        product(1 - lapses / at_risk) OVER (PARTITION BY plan_days ORDER BY span) AS survival
-FROM steps""",
-    TEST_SNAPSHOT,
+FROM steps"""
+
+LISTENING_BEFORE_EXPIRY = with_inputs(f"""
+WITH case_weeks AS (
+    SELECT *, due_date - 7 * weeks_before AS week_start
+    FROM (SELECT *, unnest(range(1, 13))::INTEGER AS weeks_before FROM ({DERIVE_CHURN_LABELS}))
+    JOIN (SELECT msno, min(transaction_date) AS first_paid FROM all_txn GROUP BY msno) USING (msno)
+    WHERE week_start >= first_paid
+), heard AS (
+    SELECT is_churn, weeks_before, count(DISTINCT log_date) AS active_days, sum(songs) AS week_songs
+    FROM case_weeks
+    LEFT JOIN all_logs ON all_logs.msno = case_weeks.msno AND log_date BETWEEN week_start AND week_start + 6
+    GROUP BY is_churn, weeks_before, snapshot_date, case_weeks.msno
 )
+SELECT is_churn, weeks_before, count(*) AS cases, count(week_songs) AS listening_cases,
+       avg(active_days) AS mean_active_days, median(week_songs) AS median_songs
+FROM heard GROUP BY ALL""")

@@ -8,11 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.functions.listening import weighted_plays
 from lapsewise.functions.numbers import share_of_rows
-from lapsewise.functions.payments import last_known
 from lapsewise.operators.profiling import group_mean
+from lapsewise.operators.quantiles import quantile_table
 from lapsewise.operators.rows import append_named
 from lapsewise.snapshots import GRACE_DAYS
+from lapsewise.sources.scratch import materialize
 
 
 def churn_rate_by_month(labels: DataFrame) -> DataFrame:
@@ -34,22 +36,15 @@ def label_agreement(derived: DataFrame, supplied: Mapping[date, DataFrame], key:
     )
 
 
-def first_subscriptions(history: DataFrame, key: str, snapshot: date, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Per member of a ``payment_history``: the first plan's length, and the ``days`` until the first lapse.
+def first_subscriptions(spells: DataFrame, snapshot: date, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Each member's first spell of ``subscription_spells``, with its length in ``days``.
 
-    For a member who has not ``lapsed``, the days run as far as a lapse could have shown by the snapshot.
+    For a spell that has not lapsed, the days run as far as a lapse could have shown by the snapshot. One that began
+    after that has not been observed for a single day and is left out.
     """
-    order = F.col("txn_no")
-    members = history.groupBy(key).agg(
-        F.min_by("plan_days", order).alias("plan_days"),
-        F.min("transaction_date").alias("start"),
-        F.min_by(F.date_sub("transaction_date", "memb_gap"), F.when(F.col("prev_churn"), order)).alias("first_lapse"),
-        last_known("membership_expire_date", order).alias("expiry"),
-    )
     observed_until = F.date_sub(F.lit(snapshot), grace_days)
-    lapsed_on = F.coalesce("first_lapse", F.when(F.col("expiry") <= observed_until, F.col("expiry")))
-    days = F.greatest(F.datediff(F.coalesce(lapsed_on, observed_until), "start"), F.lit(0))
-    return members.select(key, "plan_days", days.alias("days"), lapsed_on.isNotNull().alias("lapsed"))
+    first = spells.where((F.col("spell_no") == 1) & (F.col("start_date") <= observed_until))
+    return first.withColumn("days", F.datediff(F.least("end_date", observed_until), "start_date"))
 
 
 def survival_curves(subscriptions: DataFrame, by: str) -> DataFrame:
@@ -62,3 +57,33 @@ def survival_curves(subscriptions: DataFrame, by: str) -> DataFrame:
     at_risk = daily.withColumn("at_risk", F.sum("leaving").over(group.orderBy(F.desc("days"))))
     survival = F.product(1 - F.col("lapses") / F.col("at_risk")).over(group.orderBy("days"))
     return at_risk.where(F.col("lapses") > 0).select(by, "days", "at_risk", "lapses", survival.alias("survival"))
+
+
+def listening_before_expiry(labels: DataFrame, txn: DataFrame, logs: DataFrame, key: str, weeks: int = 12) -> DataFrame:
+    """Per label and week before a due date of ``derive_churn_labels``: how many members listened, how often, how much.
+
+    A week counts only if it starts on or after the member's first transaction. The log is reduced to member and day
+    first, and each day then meets its member's short list of due dates, so no account makes the join large.
+    """
+    firsts = txn.groupBy(key).agg(F.min("transaction_date").alias("first_paid"))
+    counted_weeks = F.least(F.floor(F.datediff("due_date", "first_paid") / 7).cast("int"), F.lit(weeks))
+    cases = labels.join(firsts, key).select(key, "due_date", "is_churn", counted_weeks.alias("weeks"))
+    cases = materialize(cases.where(F.col("weeks") > 0))
+    by = ["is_churn", "weeks_before"]
+
+    dues = cases.groupBy(key).agg(F.collect_list(F.struct("due_date", "is_churn", "weeks")).alias("dues"))
+    days = logs.groupBy(key, "log_date").agg(F.sum(weighted_plays()).alias("songs"))
+    week = F.ceil(F.datediff("due_date", "log_date") / 7).cast("int")
+    placed = days.join(dues, key).select(key, "log_date", "songs", F.inline("dues")).withColumn("weeks_before", week)
+    per_case = placed.where(F.col("weeks_before").between(1, F.col("weeks"))).groupBy(key, "due_date", *by)
+    listened = materialize(
+        per_case.agg(F.count("*").alias("days"), F.sum("songs").alias("songs")).drop(key, "due_date")
+    )
+
+    every_week = cases.select("is_churn", F.explode(F.sequence(F.lit(1), "weeks")).alias("weeks_before"))
+    counted = every_week.groupBy(*by).agg(F.count("*").alias("cases"))
+    heard = listened.groupBy(*by).agg(F.count("*").alias("listening_cases"), F.sum("days").alias("days"))
+    medians = quantile_table(listened, by, {"median_songs": ("songs", 0.5)})
+    figures = counted.join(heard, by, "left").fillna(0).join(medians, by, "left")
+    mean_days = (F.col("days") / F.col("cases")).alias("mean_active_days")
+    return figures.select(*by, "cases", "listening_cases", mean_days, "median_songs")
