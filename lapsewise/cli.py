@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.features.repair import repair_seconds
-from lapsewise.jobs import end_to_end, ingest, scoring, updates
+from lapsewise.jobs import end_to_end, experiments, ingest, scoring, updates
 from lapsewise.jobs.feature_tables import read_design_matrix
 from lapsewise.jobs.matrices import write_monthly_matrices
+from lapsewise.jobs.model_search import CANDIDATES, search_models
+from lapsewise.jobs.publishing import publish_forest
+from lapsewise.jobs.refresh import Release, run_cycle
 from lapsewise.ml.design import DesignMatrix
+from lapsewise.ml.training import DEFAULT_MAX_FIT_ROWS, MAX_FIT_ROWS_SETTING
 from lapsewise.operators.rows import append_batches
 from lapsewise.plans.catalog import QUERIES
 from lapsewise.session import build_session
@@ -27,7 +31,7 @@ from lapsewise.sources.outputs import ROWS_PER_SHARD
 from lapsewise.streaming.inbox import arriving_files
 from lapsewise.streaming.logs import start_monthly_usage, start_rekeying
 from lapsewise.streaming.payments import start_renewal_lapses, start_subscription_state
-from lapsewise.streaming.scores import publish_forest, start_scoring
+from lapsewise.streaming.scores import start_scoring
 
 MODELS = {
     "forest": scoring.forest_submission,
@@ -36,6 +40,29 @@ MODELS = {
     "boosted-early-stop": scoring.boosted_early_stop_submission,
 }
 
+EXPERIMENTS = {
+    "boosted-cross-validation": experiments.boosted_cross_validation,
+    "compare-classifiers": experiments.compare_classifiers,
+    "deep-network": experiments.deep_network_holdout,
+    "feature-importance": scoring.submitted_models_importance,
+    "logistic": experiments.logistic_holdout,
+    "naive-bayes": experiments.naive_bayes_scores,
+    "oversampled-forests": experiments.oversampled_forest_comparison,
+    "svm": experiments.svm_holdout,
+    "tree-cross-validation": experiments.tree_cross_validation,
+    "tree-depths": experiments.tree_depth_sweep,
+    "undersampled-forest": experiments.undersampled_forest_holdout,
+    "wide-network": experiments.wide_network_holdout,
+}
+
+READERS = {
+    "members": csv_files.read_members,
+    "train": csv_files.read_cohort,
+    "test": csv_files.read_cohort,
+    "transactions": csv_files.read_transactions,
+    "user_logs": csv_files.read_logs,
+}
+
 STREAMS = {
     "monthly-usage": (schemas.USER_LOGS, start_monthly_usage),
     "subscription-state": (schemas.TRANSACTIONS, start_subscription_state),
@@ -52,6 +79,9 @@ _OPTIONS = {
     "rows_per_file": {"type": int, "default": ROWS_PER_SHARD},
     "release_no": {"type": int},
     "model": {"choices": MODELS},
+    "experiment": {"choices": EXPERIMENTS},
+    "candidates": {"nargs": "+", "default": CANDIDATES, "help": "forest_<depth>, tree_<depth>, boosted or logistic"},
+    "max_fit_rows": {"type": int, "help": f"fit trees to about so many members at most ({DEFAULT_MAX_FIT_ROWS:,})"},
     "stream": {"choices": STREAMS},
     "interval": {"help": "keep running, with a batch every so often ('5 minutes'); otherwise drain and stop"},
     "query": {"choices": QUERIES, "metavar": "query", "help": ", ".join(QUERIES)},
@@ -98,7 +128,7 @@ def _merge_logs(spark: SparkSession, log_file: str, release_no: int, output_fold
 
 def _matrices(spark: SparkSession, datasets: str, output_folder: str) -> DataFrame:
     """Write the six member-by-month matrices of the ingested log."""
-    logs = spark.read.parquet(child(datasets, "user_logs")).where(F.isnotnull("log_date"))
+    logs = ingest.read_dataset(spark, datasets, "user_logs").where(F.isnotnull("log_date"))
     return write_monthly_matrices(repair_seconds(logs), "new_id", output_folder)
 
 
@@ -111,9 +141,35 @@ def _score(spark: SparkSession, model: str, datasets: str, features: str, output
     return MODELS[model](_stored_design(spark, datasets, features), child(output_folder, "submission"))
 
 
-def _publish(spark: SparkSession, datasets: str, features: str, output_folder: str) -> None:
-    """Save the final forest and the features to score, for the churn-scores stream on the same folder."""
-    publish_forest(_stored_design(spark, datasets, features), output_folder)
+def _experiment(
+    spark: SparkSession, experiment: str, datasets: str, features: str, save_to: str | None
+) -> DataFrame | None:
+    """Run an experiment on the stored feature tables; show its first rows or save it to a new Parquet table."""
+    result = EXPERIMENTS[experiment](_stored_design(spark, datasets, features))
+    return result.write.parquet(save_to) if save_to else result
+
+
+def _search(
+    spark: SparkSession, datasets: str, features: str, output_folder: str, candidates: Sequence[str]
+) -> DataFrame:
+    """Cross-validate models on the stored feature tables, and write their losses and the best one's submission."""
+    return search_models(_stored_design(spark, datasets, features), output_folder, candidates)
+
+
+def _refresh(
+    spark: SparkSession, input_folder: str, release_no: int, store: str, train_snapshot: date, test_snapshot: date
+) -> DataFrame:
+    """Run a monthly cycle: add a CSV release to the store, judge the last scores, retrain, score and publish."""
+
+    def read(table: str) -> DataFrame:
+        return READERS[table.rpartition("_")[0]](spark, child(input_folder, f"{table}.csv"))
+
+    return run_cycle(Release.of(release_no, read), store, train_snapshot, test_snapshot)
+
+
+def _publish(spark: SparkSession, datasets: str, features: str, output_folder: str, force: bool) -> None:
+    """Save the final forest for the churn-scores stream on the same folder, if the features have changed."""
+    publish_forest(_stored_design(spark, datasets, features), output_folder, force)
 
 
 def _stream(spark: SparkSession, stream: str, inbox: str, output_folder: str, interval: str | None) -> None:
@@ -145,13 +201,18 @@ COMMANDS = {
     "merge-logs": (_merge_logs, "log_file release_no output_folder"),
     "transaction-features": (end_to_end.run_transaction_features, "datasets features cohort snapshot"),
     "usage-features": (end_to_end.run_usage_features, "datasets features cohort snapshot"),
+    "engagement-features": (end_to_end.run_engagement_features, "datasets features cohort snapshot"),
+    "plan-indicators": (end_to_end.run_plan_indicators, "datasets features --train-snapshot --test-snapshot"),
     "matrices": (_matrices, "datasets output_folder"),
-    "score": (_score, "model datasets features output_folder"),
+    "score": (_score, "model datasets features output_folder --max-fit-rows"),
+    "experiment": (_experiment, "experiment datasets features --save-to --max-fit-rows"),
+    "search": (_search, "datasets features output_folder --candidates --max-fit-rows"),
+    "refresh": (_refresh, "input_folder release_no store train_snapshot test_snapshot --max-fit-rows"),
     "submit": (
         end_to_end.raw_files_to_submission,
-        "input_folder output_folder --train-snapshot --test-snapshot --force",
+        "input_folder output_folder --train-snapshot --test-snapshot --force --max-fit-rows",
     ),
-    "publish": (_publish, "datasets features output_folder"),
+    "publish": (_publish, "datasets features output_folder --force --max-fit-rows"),
     "stream": (_stream, "stream inbox output_folder --interval"),
     "stream-logs": (_stream_logs, "inbox datasets output_folder --interval"),
     "query": (_query, "query data_dir --save-to"),
@@ -176,6 +237,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
-    result = arguments.pop("run")(build_session(), **arguments)
+    max_fit_rows = arguments.pop("max_fit_rows", None)
+    spark = build_session(settings={MAX_FIT_ROWS_SETTING: str(max_fit_rows)} if max_fit_rows else None)
+    result = arguments.pop("run")(spark, **arguments)
     if result is not None:
         result.show(truncate=False)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.jobs import feature_tables as tables
 from lapsewise.jobs.export import read_submission, write_submission
-from lapsewise.jobs.ingest import DATASETS, ID_MAP, ingest_current_release, read_id_map
+from lapsewise.jobs.ingest import DATASETS, ID_MAP, ingest_current_release, read_dataset, read_id_map
 from lapsewise.jobs.scoring import fit_final_forest
 from lapsewise.ml.training import score
 from lapsewise.parallel import concurrently
@@ -21,19 +21,34 @@ from lapsewise.sources.outputs import stamps, write_once
 
 def run_transaction_features(spark: SparkSession, datasets: str, features: str, cohort: str, snapshot: date) -> None:
     """Write the payment feature table of an ingested cohort, ``train`` or ``test``."""
-    txn, members, rows = (spark.read.parquet(child(datasets, name)) for name in ("transactions", "members", cohort))
+    txn, members, rows = (read_dataset(spark, datasets, name) for name in ("transactions", "members", cohort))
     tables.write_transaction_features(txn, members, tables.Cohort(cohort, rows, snapshot), features)
 
 
 def run_usage_features(spark: SparkSession, datasets: str, features: str, cohort: str, snapshot: date) -> None:
     """Write the listening feature table of an ingested cohort. ``train`` saves the centres that ``test`` needs."""
-    logs, rows = (spark.read.parquet(child(datasets, name)) for name in ("user_logs", cohort))
+    logs, rows = (read_dataset(spark, datasets, name, snapshot) for name in ("user_logs", cohort))
     listening = tables.Listening.of(logs, snapshot)
     if cohort == "train":
         tables.write_centres(listening, features)
     tables.write_usage_features(listening, tables.Cohort(cohort, rows, snapshot), features)
 
 
+def run_engagement_features(spark: SparkSession, datasets: str, features: str, cohort: str, snapshot: date) -> None:
+    """Write the engagement feature table of an ingested cohort, ``train`` or ``test``."""
+    logs, members, rows = (read_dataset(spark, datasets, name, snapshot) for name in ("user_logs", "members", cohort))
+    tables.write_engagement_features(logs, members, tables.Cohort(cohort, rows, snapshot), features)
+
+
+def run_plan_indicators(
+    spark: SparkSession, datasets: str, features: str, train_snapshot: date, test_snapshot: date
+) -> None:
+    """Write both ingested cohorts' usual plan and payment method as indicators."""
+    txn, train, test = (read_dataset(spark, datasets, name) for name in ("transactions", "train", "test"))
+    cohorts = [tables.Cohort("train", train, train_snapshot), tables.Cohort("test", test, test_snapshot)]
+    tables.write_plan_indicators(txn, cohorts, features)
+
+
 def raw_files_to_submission(
     spark: SparkSession,
     input_folder: str,

@@ -1,6 +1,7 @@
 """The two feature tables of a cohort, and the design matrix made of them.
 
-A feature folder holds ``transactions_<cohort>`` and ``usage_<cohort>`` as CSV, and the cluster ``centres``.
+A feature folder holds ``transactions_<cohort>`` and ``usage_<cohort>`` as CSV, and the cluster ``centres``. The tables
+``engagement_<cohort>`` and ``plans_<cohort>`` are optional, and no part of the design matrix.
 """
 
 from __future__ import annotations
@@ -11,21 +12,27 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewise.features.engagement import engagement_features
 from lapsewise.features.listening import listening_curves, monthly_activity, usage_features
 from lapsewise.features.members import member_levels
-from lapsewise.features.payments import transaction_features
+from lapsewise.features.payments import transaction_features, usual_plan_and_method
 from lapsewise.features.repair import repair_seconds
 from lapsewise.ml.clusters import Centres, cluster_usage
 from lapsewise.ml.design import DesignMatrix, prepare_matrix
+from lapsewise.operators.encoding import fit_levels, one_hot
 from lapsewise.operators.joins import merge_feature_tables
 from lapsewise.operators.missing import require_complete
-from lapsewise.operators.rows import as_of
+from lapsewise.operators.rows import append_named, as_of
 from lapsewise.parallel import concurrently, map_concurrently
 from lapsewise.sources.csv_files import read_table, write_csv
 from lapsewise.sources.files import child
 from lapsewise.sources.scratch import materialize
 
+# The levels that become indicators, and the prefix of those.
+INDICATED_LEVELS = {"plan_level": "pmt_plan", "method_level": "pmt_method"}
+
 
 @dataclass(frozen=True)
 class Cohort:
@@ -38,11 +45,12 @@ class Cohort:
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """The payment and the listening feature table of the named cohort."""
+    """The payment and the listening feature table of the named cohort, and the centres behind its clusters."""
 
     cohort: str
     payments: DataFrame
     usage: DataFrame
+    centres: Centres
 
 
 @dataclass(frozen=True)
@@ -105,6 +113,39 @@ def write_usage_features(listening: Listening, cohort: Cohort, folder: str) -> D
     return _write_checked(listening.features(cohort.rows, centres), usage_path(folder, cohort.name))
 
 
+def write_engagement_features(
+    logs: DataFrame, members: DataFrame, cohort: Cohort, folder: str, key: str = "new_id"
+) -> DataFrame:
+    """Build, check and write a cohort's engagement table. The log is re-keyed; ``key`` is that of the members."""
+    repaired = repair_seconds(as_of(logs, "log_date", cohort.snapshot))
+    registered = cohort.rows.drop("is_churn").join(members.select(key, "registration_init_time"), key, "left")
+    table = materialize(engagement_features(repaired, registered, "new_id", cohort.snapshot))
+    _write_checked(table.drop("msno"), child(folder, f"engagement_{cohort.name}"))
+    return table
+
+
+def write_plan_indicators(txn: DataFrame, cohorts: Sequence[Cohort], folder: str, key: str = "new_id") -> DataFrame:
+    """Write each cohort's usual plan and payment method as indicators, and return all cohorts' rows.
+
+    The first cohort's levels are the vocabulary of all. Level 0, which stands for rare values and for members without
+    transactions, has no indicator.
+    """
+
+    def levels(cohort: Cohort) -> DataFrame:
+        usual = usual_plan_and_method(as_of(txn, "transaction_date", cohort.snapshot), key)
+        return cohort.rows.select(key).join(usual.select(key, *INDICATED_LEVELS), key, "left").fillna(0)
+
+    table = materialize(append_named({cohort.name: levels(cohort) for cohort in cohorts}, "cohort"))
+    vocabularies = fit_levels(table.where(F.col("cohort") == cohorts[0].name), list(INDICATED_LEVELS))
+    for column, prefix in INDICATED_LEVELS.items():
+        known = [level for level in vocabularies[column] if level != 0]
+        table = one_hot(table.withColumn("level", F.col(column)), "level", known, prefix)
+    for cohort in cohorts:
+        own = table.where(F.col("cohort") == cohort.name).drop("cohort", *INDICATED_LEVELS)
+        write_csv(own, child(folder, f"plans_{cohort.name}"))
+    return table
+
+
 def _write_checked(table: DataFrame, path: str) -> DataFrame:
     require_complete(table)
     write_csv(table, path)
@@ -143,17 +184,20 @@ def build_feature_tables(
         listening = Listening.of(logs, cohort.snapshot)
         return listening, listening.fit_centres() if cohort is cohorts[0] else None
 
-    def usage_tables() -> list[DataFrame]:
+    def usage_tables() -> tuple[list[DataFrame], Centres]:
         summaries, (centres, *_) = zip(*map_concurrently(spark, summarise, cohorts), strict=True)
         pairs = zip(summaries, cohorts, strict=True)
-        return concurrently(spark, *(partial(listening.features, cohort.rows, centres) for listening, cohort in pairs))
+        builds = (partial(listening.features, cohort.rows, centres) for listening, cohort in pairs)
+        return concurrently(spark, *builds), centres
 
-    tables = zip(cohorts, *concurrently(spark, payment_tables, usage_tables), strict=True)
-    return [FeatureTables(cohort.name, payments, usage) for cohort, payments, usage in tables]
+    payments, (usage, centres) = concurrently(spark, payment_tables, usage_tables)
+    return [FeatureTables(of.name, *both, centres) for of, *both in zip(cohorts, payments, usage, strict=True)]
 
 
 def write_feature_tables(tables: Sequence[FeatureTables], folder: str) -> None:
     """Check and write what ``build_feature_tables`` made, in place of earlier tables."""
     by_path = {transactions_path(folder, of.cohort): of.payments.drop("msno") for of in tables}
     by_path |= {usage_path(folder, of.cohort): of.usage for of in tables}
-    map_concurrently(tables[0].usage.sparkSession, lambda path: _write_checked(by_path[path], path), by_path)
+    spark = tables[0].usage.sparkSession
+    writes = (partial(_write_checked, table, path) for path, table in by_path.items())
+    concurrently(spark, *writes, partial(tables[0].centres.save, spark, centres_path(folder)))

@@ -9,13 +9,14 @@ from lapsewise.features.listening import SILENT_MEMBER
 from lapsewise.features.payments import renewal_habits, transaction_features
 from lapsewise.operators.encoding import feature_name
 from lapsewise.operators.joins import assemble_features
-from lapsewise.operators.missing import fill_constants
+from lapsewise.operators.missing import fill_constants, fill_statistic
 from lapsewise.operators.profiling import correlation_matrix, value_counts
 from lapsewise.parallel import concurrently
 from lapsewise.plans.study import Study
 from lapsewise.reports import churners
 from lapsewise.snapshots import TRAIN_SNAPSHOT
 from lapsewise.sources.exports import Exports
+from lapsewise.sources.scratch import materialize
 
 COMPARED_BY_MEAN = (
     "payment_plan_days",
@@ -78,6 +79,15 @@ def play_count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return churners.play_count_box_stats(exports.logs(), exports.table("train_v2"), "msno")
 
 
+def listening_volume_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of average monthly listening for churners and others, overall and by months listened."""
+    study = Study(spark, data_dir)
+    habits = study.listening_habits(TRAIN_SNAPSHOT).select("msno", "months_listening", "logavg_secs_p12")
+    members = materialize(assemble_features(study.table("train_v2"), habits, key="msno"))
+    binned = fill_constants(members, {"months_listening": SILENT_MEMBER["months_listening"]})
+    return churners.listening_volume_by_label(fill_statistic(binned, {"logavg_secs_p12": "min"}))
+
+
 def churn_by_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners and others among the members who lack transactions, a member record, or both."""
     exports = Exports(spark, data_dir)

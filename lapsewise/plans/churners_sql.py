@@ -58,6 +58,22 @@ FROM (SELECT *, value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS i
       FROM kept JOIN boxes USING (measure, is_churn))
 GROUP BY ALL""")
 
+LISTENING_VOLUME_BY_LABEL = f"""
+WITH volumes AS MATERIALIZED (
+    SELECT is_churn, unnest([months_listening, 'all']) AS months_listening, logavg_secs_p12 AS value
+    FROM ({UNCLUSTERED_USAGE_FEATURES_TRAIN})
+), boxes AS (
+    SELECT is_churn, months_listening, quantile_cont(value, 0.25) AS q1, median(value) AS median_value,
+           quantile_cont(value, 0.75) AS q3
+    FROM volumes GROUP BY ALL
+)
+SELECT is_churn, months_listening, count(*) AS members, q1, median_value, q3,
+       min(value) FILTER (inside) AS whisker_low, max(value) FILTER (inside) AS whisker_high,
+       count(*) FILTER (NOT inside) AS outliers
+FROM (SELECT *, value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+      FROM volumes JOIN boxes USING (is_churn, months_listening))
+GROUP BY ALL"""
+
 CHURN_BY_MISSINGNESS = with_inputs("""
 SELECT is_churn, count(*) AS members, count(*) FILTER (no_txn) AS no_transactions,
        count(*) FILTER (no_record) AS no_member_record, count(*) FILTER (no_txn AND no_record) AS missing_both

@@ -9,13 +9,16 @@ from lapsewise.features.repair import SECONDS_QUANTILE, SONGS_QUANTILE
 from lapsewise.functions.listening import listening_measures, log_seconds
 from lapsewise.functions.members import MAX_AGE
 from lapsewise.operators import profiling
+from lapsewise.operators.joins import attach_labels
 from lapsewise.operators.quantiles import clip_at_quantile
 from lapsewise.operators.rows import append_batches, append_named
 from lapsewise.parallel import concurrently
 from lapsewise.reports import transactions
+from lapsewise.reports.churners import registration_lengths
 from lapsewise.snapshots import TRAIN_SNAPSHOT
 from lapsewise.sources.exports import Exports
 from lapsewise.sources.schemas import PLAY_COUNTS
+from lapsewise.sources.scratch import scratch_table
 
 THRESHOLD_QUANTILES = (0.025, 0.5, SECONDS_QUANTILE, SONGS_QUANTILE)
 
@@ -89,3 +92,17 @@ def censored_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: profiling.histogram(exports.logs(), plausible_seconds, HISTOGRAM_BINS),
     )
     return append_named({"age": of_ages, "log_seconds": of_seconds}, "measure")
+
+
+def length_and_songs_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncensored histograms of the labelled members' registration lengths and of their distinct songs per log row."""
+    exports = Exports(spark, data_dir)
+    cohort = exports.table("train_v2")
+    lengths = registration_lengths(exports.transactions(), exports.table("members_v2"), cohort, "msno")
+    songs = attach_labels(exports.logs(), cohort, "msno")
+
+    def histogram(rows: DataFrame, column: str) -> DataFrame:
+        return profiling.histogram(scratch_table(rows.select(column), "values"), F.col(column), HISTOGRAM_BINS)
+
+    of_lengths, of_songs = concurrently(spark, lambda: histogram(lengths, "days"), lambda: histogram(songs, "num_unq"))
+    return append_named({"registration_length": of_lengths, "num_unq": of_songs}, "measure")

@@ -91,3 +91,18 @@ WITH plausible AS (
 SELECT measure, bin_no, low + span * bin_no / 50 AS bin_low, low + span * (bin_no + 1) / 50 AS bin_high,
        coalesce(hits, 0) AS value_count, value_count / total / (span / 50) AS density
 FROM (SELECT *, unnest(range(50))::INTEGER AS bin_no FROM ranges) LEFT JOIN counts USING (measure, bin_no)""")
+
+LENGTH_AND_SONGS_HISTOGRAMS = with_inputs("""
+WITH measured AS (
+    SELECT 'registration_length' AS measure, max(membership_expire_date - registration_init_time) AS x
+    FROM train_v2 JOIN new_members USING (msno) JOIN all_txn USING (msno) GROUP BY msno HAVING x IS NOT NULL
+    UNION ALL SELECT 'num_unq', num_unq FROM all_logs JOIN train_v2 USING (msno)
+), ranges AS (
+    SELECT measure, min(x) AS lo, greatest(max(x) - min(x), 1) AS span, count(*) AS total FROM measured GROUP BY 1
+), counts AS (
+    SELECT measure, least(50 * (x - lo) // span, 49)::INTEGER AS bin_no, count(*) AS n
+    FROM measured JOIN ranges USING (measure) GROUP BY ALL
+)
+SELECT measure, bin_no, lo + span * bin_no / 50 AS bin_low, lo + span * (bin_no + 1) / 50 AS bin_high,
+       coalesce(n, 0) AS value_count, value_count / total / (span / 50) AS density
+FROM (SELECT *, unnest(range(50))::INTEGER AS bin_no FROM ranges) LEFT JOIN counts USING (measure, bin_no)""")

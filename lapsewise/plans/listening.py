@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewise.features import monthly
 from lapsewise.features.listening import CURVE_MONTHS, activity_gaps, monthly_activity
 from lapsewise.features.repair import repair_seconds
-from lapsewise.jobs.feature_tables import Listening, write_centres, write_usage_features
+from lapsewise.jobs.feature_tables import (
+    Cohort,
+    Listening,
+    write_centres,
+    write_engagement_features,
+    write_usage_features,
+)
 from lapsewise.jobs.matrices import read_matrix_cells, write_monthly_matrices
 from lapsewise.operators.ids import cohort_members
 from lapsewise.operators.joins import join_lookup
-from lapsewise.operators.rows import sample_members
-from lapsewise.parallel import concurrently
+from lapsewise.operators.rows import append_named, sample_members
+from lapsewise.parallel import concurrently, map_concurrently
 from lapsewise.plans.study import ALL_DATES, Study
 from lapsewise.snapshots import TEST_SNAPSHOT, TRAIN_SNAPSHOT, months_ending
 from lapsewise.sources.exports import Exports
@@ -46,6 +52,17 @@ def usage_features_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_usage_features(listening, study.test, folder)
 
 
+def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both cohorts: how much of each song members hear, how often they replay and listen, and whether that fades."""
+    study, folder = Study(spark, data_dir), scratch_path(spark, "features")
+    logs, members, cohorts = study.rekeyed_logs(TEST_SNAPSHOT), study.table("members_v2"), [study.train, study.test]
+
+    def table(cohort: Cohort) -> tuple[str, DataFrame]:
+        return cohort.name, write_engagement_features(logs, members, cohort, folder, "msno").drop("new_id")
+
+    return append_named(dict(map_concurrently(spark, table, cohorts)), "cohort")
+
+
 def repair_listening_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort members' log rows up to the training snapshot, with impossible seconds replaced."""
     study = Study(spark, data_dir)
@@ -87,7 +104,7 @@ def monthly_usage_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpivot_monthly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored matrix of median seconds, turned back into one row per cell."""
     folder = scratch_path(spark, "matrices")
-    write_monthly_matrices(_whole_repaired_log(spark, data_dir), "new_id", folder, monthly.SECONDS_ONLY)
+    write_monthly_matrices(_whole_repaired_log(spark, data_dir), "new_id", folder, ["secs_median"])
     return read_matrix_cells(spark, folder, "secs_median")
 
 

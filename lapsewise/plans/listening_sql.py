@@ -86,3 +86,28 @@ SELECT new_id, year_month, secs_median
 FROM (SELECT new_id, unnest((SELECT list(DISTINCT year_month) FROM monthly)) AS year_month
       FROM (SELECT DISTINCT new_id FROM monthly))
 LEFT JOIN monthly USING (new_id, year_month)"""
+
+
+def _engagement(cohort: str, snapshot: date) -> str:
+    shares = ", ".join(
+        f"coalesce(sum(num_{band}) / nullif(sum(plays), 0), 0) AS per_songs_{band}" for band in (25, 50, 75, 985, 100)
+    )
+    select = f"""
+WITH heard AS (
+    SELECT *, num_25 + num_50 + num_75 + num_985 + num_100 AS plays, DATE '{snapshot}' - log_date AS age,
+           CASE WHEN is_bad THEN total_songs * (SELECT song_length FROM limits) ELSE total_secs END AS seconds
+    FROM screened
+)
+SELECT '{cohort}' AS cohort, msno, count(DISTINCT age) AS active_days,
+       coalesce(sum(plays) / nullif(active_days, 0), 0) AS avg_songs_played,
+       coalesce(sum(seconds) / nullif(sum(plays) FILTER (seconds IS NOT NULL), 0), 0) AS avg_length_played, {shares},
+       coalesce(sum(plays - num_unq) / nullif(sum(plays), 0), 0) AS replay_share,
+       coalesce(active_days / nullif(max(greatest(age, DATE '{snapshot}' - registration_init_time, 0)) + 1, 0), 0)
+           AS per_days_active,
+       coalesce((count(DISTINCT age) FILTER (age BETWEEN 30 AND 59) - count(DISTINCT age) FILTER (age < 30))
+                / nullif(count(DISTINCT age) FILTER (age < 60), 0), 0) AS activity_decline
+FROM {cohort}_v2 LEFT JOIN new_members USING (msno) LEFT JOIN heard USING (msno) GROUP BY msno"""
+    return with_inputs(select, snapshot)
+
+
+ENGAGEMENT_FEATURES = f"({_engagement('train', TRAIN_SNAPSHOT)}) UNION ALL ({_engagement('test', TEST_SNAPSHOT)})"

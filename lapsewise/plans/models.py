@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.jobs import experiments, feature_tables, scoring
+from lapsewise.jobs.model_search import search_models
+from lapsewise.jobs.refresh import Release, run_cycle
 from lapsewise.ml.design import DesignMatrix
-from lapsewise.ml.knn import APPROXIMATE_REACH, knn_classify, similar_members
+from lapsewise.ml.knn import knn_classify, similar_members
 from lapsewise.ml.resampling import smote, undersample
 from lapsewise.ml.splits import split
 from lapsewise.plans.study import Study
+from lapsewise.reports.gains import gains_table, with_deciles
+from lapsewise.snapshots import BACKTEST_SNAPSHOT, TEST_SNAPSHOT, TRAIN_SNAPSHOT
 from lapsewise.sources.exports import Exports
+from lapsewise.sources.outputs import write_table
 from lapsewise.sources.scratch import scratch_path
 
 
@@ -24,11 +30,15 @@ def _labelled(spark: SparkSession, data_dir: str) -> DesignMatrix:
     return study.design(study.train)
 
 
-def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both cohorts' stored feature tables, merged into numeric model input under one layout."""
+def _from_stored_tables(spark: SparkSession, data_dir: str) -> DesignMatrix:
     study, folder = Study(spark, data_dir), scratch_path(spark, "features")
     feature_tables.write_feature_tables(study.feature_tables(study.train, study.test), folder)
-    return feature_tables.read_design_matrix(spark, folder, study.id_map).packed()
+    return feature_tables.read_design_matrix(spark, folder, study.id_map)
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both cohorts' stored feature tables, merged into numeric model input under one layout."""
+    return _from_stored_tables(spark, data_dir).packed()
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +133,11 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A single shallow tree's cross-validated log loss per depth and fold, with the best depth marked."""
+    """A single shallow tree's cross-validated log loss per depth and fold, with the best depth marked.
+
+    Spark merges sibling leaves that predict the same label. With few churners that undoes many early splits, so the
+    losses of the shallowest trees also measure this pruning.
+    """
     return experiments.tree_depth_search(_labelled(spark, data_dir)).losses
 
 
@@ -149,6 +163,25 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.out_of_time_backtest(design, "train_v1")
 
 
+def backtest_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By tenth of the risk that the backtest predicts for March: the churners reached, and the churn that was seen."""
+    scored = out_of_time_backtest(spark, data_dir).where(F.col("cohort") == "train_v2").drop("cohort")
+    return gains_table(write_table(with_deciles(scored, "msno"), scratch_path(spark, "deciles")))
+
+
+def stored_feature_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forests of seven depths and boosted trees, cross-validated on the stored feature tables and ranked by loss."""
+    return search_models(_from_stored_tables(spark, data_dir), scratch_path(spark, "search"))
+
+
+def monthly_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of two monthly cycles, one per release, with the labels that the second brings for the first's."""
+    exports, store = Exports(spark, data_dir), scratch_path(spark, "store")
+    first, second = (Release.of(number, exports.table) for number in (1, 2))
+    run_cycle(first, store, BACKTEST_SNAPSHOT, TRAIN_SNAPSHOT)
+    return run_cycle(second, store, TRAIN_SNAPSHOT, TEST_SNAPSHOT)
+
+
 def knn_churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member to score: the churn share of the five most similar labelled members, found exactly."""
     design = _both_cohorts(spark, data_dir)
@@ -164,8 +197,8 @@ def knn_weighted_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per member to score: about the five most similar labelled members, from a search of fewer cells."""
+    """Per member to score: about the five most similar labelled members, from a search of a few small cells."""
     design = _both_cohorts(spark, data_dir)
     train, test = design.cohort("train"), design.cohort("test")
-    pairs = similar_members(train, test, design.features, ["msno", "is_churn"], reach=APPROXIMATE_REACH)
+    pairs = similar_members(train, test, design.features, ["msno", "is_churn"], exact=False)
     return pairs.join(test, "new_id").select("msno", "neighbour_no", "neighbour_msno", "neighbour_is_churn", "distance")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.features import members, payments
-from lapsewise.jobs.feature_tables import Cohort, write_transaction_features
+from lapsewise.jobs.feature_tables import INDICATED_LEVELS, Cohort, write_plan_indicators, write_transaction_features
+from lapsewise.operators.encoding import pack_indicators
 from lapsewise.plans.study import Study
-from lapsewise.snapshots import TRAIN_SNAPSHOT
+from lapsewise.snapshots import TEST_SNAPSHOT, TRAIN_SNAPSHOT
 from lapsewise.sources.csv_files import write_csv
 from lapsewise.sources.exports import Exports
 from lapsewise.sources.scratch import scratch_path
@@ -80,3 +81,13 @@ def first_and_last_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def usual_plan_and_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member: the most frequent plan length and payment method, also with rare ones folded together."""
     return payments.usual_plan_and_method(_transactions(spark, data_dir), "msno")
+
+
+def plan_method_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both cohorts' usual plan length and payment method, each at its snapshot, as indicators under one layout."""
+    exports, folder = Exports(spark, data_dir), scratch_path(spark, "features")
+    train = Cohort("train", exports.table("train_v2"), TRAIN_SNAPSHOT)
+    test = Cohort("test", exports.table("test_v2"), TEST_SNAPSHOT)
+    table = write_plan_indicators(exports.transactions(TEST_SNAPSHOT), [train, test], folder, "msno")
+    packed = pack_indicators(table, list(INDICATED_LEVELS.values()))
+    return packed.withColumnsRenamed({"pmt_plan_flags": "plan_flags", "pmt_method_flags": "method_flags"})

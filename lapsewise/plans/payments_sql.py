@@ -111,10 +111,26 @@ SELECT msno, payment_method_id, payment_plan_days, plan_list_price, actual_amoun
 FROM history WINDOW member AS (PARTITION BY msno ORDER BY txn_no)
 QUALIFY lead(txn_no) OVER member IS NULL""")
 
-USUAL_PLAN_AND_METHOD = with_inputs("""
+_USUAL = """
 SELECT *, CASE WHEN plan_days_mode IN (29, 201, 398, 401, 474, 483) THEN 0 ELSE plan_days_mode END AS plan_level,
        CASE WHEN method_mode = 5 THEN 0 ELSE method_mode END AS method_level
 FROM (SELECT DISTINCT ON (msno) msno, plan_days AS plan_days_mode, count(*) AS plan_days_rows
       FROM history GROUP BY 1, 2 ORDER BY 3 DESC, 2 DESC)
 JOIN (SELECT DISTINCT ON (msno) msno, payment_method_id AS method_mode, count(*) AS method_rows
-      FROM history GROUP BY 1, 2 ORDER BY 3 DESC, 2 DESC) USING (msno)""")
+      FROM history GROUP BY 1, 2 ORDER BY 3 DESC, 2 DESC) USING (msno)"""
+
+USUAL_PLAN_AND_METHOD = with_inputs(_USUAL)
+
+PLAN_METHOD_INDICATORS = f"""
+WITH levels AS (
+    SELECT cohort, msno, coalesce(plan_level, 0) AS plan_level, coalesce(method_level, 0) AS method_level
+    FROM (SELECT 'train' AS cohort, * FROM train_v2 LEFT JOIN ({USUAL_PLAN_AND_METHOD}) USING (msno)
+          UNION ALL SELECT 'test', * FROM test_v2 LEFT JOIN ({with_inputs(_USUAL, TEST_SNAPSHOT)}) USING (msno))
+), known AS (
+    SELECT coalesce(list_sort(list(DISTINCT plan_level) FILTER (plan_level <> 0)), []) AS plans,
+           coalesce(list_sort(list(DISTINCT method_level) FILTER (method_level <> 0)), []) AS methods
+    FROM levels WHERE cohort = 'train'
+)
+SELECT levels.*, [(x = plan_level)::INTEGER FOR x IN plans] AS plan_flags,
+       [(x = method_level)::INTEGER FOR x IN methods] AS method_flags
+FROM levels, known"""

@@ -26,15 +26,28 @@ def churn_by_missingness(cohort: DataFrame, txn: DataFrame, members: DataFrame,
     )
 
 
-def registration_length_by_label(txn: DataFrame, members: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
-    """Per label: the mean days from sign-up to the greatest expiry, over the members for whom both are known."""
+def registration_lengths(txn: DataFrame, members: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
+    """The cohort's members for whom both are known, with the signed ``days`` from sign-up to the greatest expiry."""
     expiries = txn.groupBy(key).agg(F.max("membership_expire_date").alias("max_expiry"))
-    days = F.datediff("max_expiry", "registration_init_time")
-    return cohort.join(expiries, key).join(members, key).where(days.isNotNull()).groupBy("is_churn").agg(
+    days = F.datediff("max_expiry", "registration_init_time").alias("days")
+    return cohort.join(expiries, key).join(members, key).select(*cohort.columns, days).dropna(subset="days")
+
+
+def registration_length_by_label(txn: DataFrame, members: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
+    """Per label: the mean of the ``registration_lengths``, and how many are negative."""
+    days = F.col("days")
+    return registration_lengths(txn, members, cohort, key).groupBy("is_churn").agg(
         F.count("*").alias("members"), F.avg(days).alias("mean_days"), F.count_if(days < 0).alias("negative_members")
     )
 
 
+def listening_volume_by_label(usage: DataFrame) -> DataFrame:
+    """Box-plot figures of ``logavg_secs_p12`` per label, for each bin of ``months_listening`` and for ``all``."""
+    bins = F.explode(F.array("months_listening", F.lit("all"))).alias("months_listening")
+    values = usage.select("is_churn", bins, F.col("logavg_secs_p12").alias("value"))
+    return box_stats(values, ["is_churn", "months_listening"]).withColumnRenamed("value_count", "members")
+
+
 def play_count_box_stats(
     logs: DataFrame, cohort: DataFrame, key: str, limits: Mapping[str, int] = PLAY_COUNT_LIMITS
 ) -> DataFrame:
