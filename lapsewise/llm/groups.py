@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.operators.joins import join_salted
 from lapsewise.operators.skew import shuffle_partitions
 from lapsewise.sources.scratch import materialize
 
-TALLY_SCHEMA = "id long, n_links long, root long"
+TALLY_SCHEMA = "id long, copies long, n_links long, root long"
+
+_COPIES_PER_SALT = 64
+
+
+def _most_salts(rows: DataFrame) -> Column:
+    """Several for every partition, as salts are hashed to partitions and a few would fall unevenly."""
+    return F.lit(8 * shuffle_partitions(rows.sparkSession))
 
 
 def with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -20,7 +26,7 @@ def with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
     Groups are reduced before the shuffle. The way back is salted by the value, and a group's summary is repeated
     only for the salts that its rows have, so a small group costs one row and a huge one is spread over all tasks.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(shuffle_partitions(rows.sparkSession))))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), _most_salts(rows)))
     groups = salted.groupBy(key).agg(
         F.min(value).alias("smallest"), F.count("*").alias("copies"), F.collect_set("salt").alias("salt")
     )
@@ -90,7 +96,9 @@ class LinkTally:
         """The linked rows in ``TALLY_SCHEMA``; ``root`` is the smallest id that a row reaches within the task."""
         smallest = self._ids.copy()
         np.minimum.at(smallest, self._roots, self._ids)
-        tallies = pa.table({"id": self._ids, "n_links": self._links, "root": smallest[self._roots]})
+        tallies = pa.table(
+            {"id": self._ids, "copies": self._copies, "n_links": self._links, "root": smallest[self._roots]}
+        )
         return tallies.filter(self._links > 0)
 
 
@@ -100,10 +108,13 @@ def label_components(members: DataFrame, tallies: DataFrame) -> DataFrame:
     ``members`` has ``id`` and the columns of ``with_smallest``, which are dropped. Copies link with each other.
     """
     tallies = materialize(tallies)
-    counts = tallies.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    counts = tallies.groupBy("id").agg(F.sum("n_links").alias("n_links"), F.max("copies").alias("copies"))
     linked = counts.join(connected_components(tallies.select("id", "root")), "id", "left")
-    labelled = join_salted(members, linked.withColumnRenamed("id", "smallest"), "smallest", "left")
+    salts = F.least(F.ceil(F.col("copies") / _COPIES_PER_SALT), _most_salts(members))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    repeated = linked.select(F.col("id").alias("smallest"), every_salt, "n_links", "component_id")
+    labelled = members.withColumn("salt", F.pmod(F.xxhash64("id"), salts)).join(repeated, ["smallest", "salt"], "left")
     return labelled.withColumns({
         "n_links": F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1,
         "component_id": F.coalesce("component_id", "smallest"),
-    }).drop("smallest", "copies")
+    }).drop("smallest", "copies", "salt")

@@ -25,6 +25,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,16 @@ class Bands:
         return sizes * (self._whole - self._part) // (self._whole + self._part) + 1
 
 
+class _Index(NamedTuple):
+    """``postings`` lists sets by ``id`` and ``signature``, with how ``central`` each is: the mean number of other sets
+    that share one of its segments. ``neighbours`` has the signatures one deletion apart, and ``lookups`` the ``id``,
+    ``signature`` and ``unit`` of every placed unit that finds something."""
+
+    postings: DataFrame
+    neighbours: DataFrame
+    lookups: DataFrame
+
+
 def jaccard_components(
     docs: DataFrame,
     width: int = 5,
@@ -139,20 +150,22 @@ def _join(
     docs: DataFrame, width: int, bands: Bands, id_col: str, text_col: str, tile_shingles: int, every_link: bool
 ) -> DataFrame:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna(subset="id")
+    members, contested = _screen(texts, width, bands)
+    sets = materialize(_load_sets(texts, contested, width))
+    index = _allocate(_segments(sets, bands))
+    families = materialize(_families(index))
+    tallies = _verify(sets, families, _related_families(families, index), bands, tile_shingles, every_link)
+    labelled = label_components(members.drop("fingerprint"), tallies)
+    return labelled.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
+
+
+def _screen(texts: DataFrame, width: int, bands: Bands) -> tuple[DataFrame, DataFrame]:
+    """Every id with the ``smallest`` id that has the same set, and those smallest ones that may have a similar set."""
     profiles = materialize(_profile(texts, width, bands))
     one_per_id = profiles.groupBy("id").agg(F.max(F.struct("n_shingles", "fingerprint")).alias("set"))
     members = materialize(with_smallest(one_per_id.select("id", "set.*"), "fingerprint", "id"))
-
     originals = members.where(F.col("id") == F.col("smallest")).drop("smallest")
-    contested = materialize(originals.join(_contested(profiles), "fingerprint", "semi"))
-    sets = materialize(_load_sets(texts, contested, width))
-
-    lookups, postings = _allocate(_segments(sets, bands))
-    families = materialize(_families(lookups, postings))
-    related = _related_families(families, lookups, postings)
-    tallies = _verify(sets, families, related, bands, tile_shingles, every_link)
-    labelled = label_components(members.drop("fingerprint"), tallies)
-    return labelled.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
+    return members, materialize(originals.join(_contested(profiles), "fingerprint", "semi"))
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, bytes, np.ndarray]]:
@@ -232,11 +245,8 @@ def _segments(sets: DataFrame, bands: Bands) -> DataFrame:
     return segments.select("id", "band", "units", "signature", subset.alias("subset"))
 
 
-def _allocate(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The inverted lists that each set has to look up, as ``id`` and ``signature``, and all entries of such lists.
-
-    An entry also says how ``central`` its set is: the mean number of other sets that share one of its segments.
-    """
+def _allocate(segments: DataFrame) -> _Index:
+    """Index the segments' subsets and their neighbourhoods, and place every set's units on the shortest lists."""
     subsets = materialize(
         segments.groupBy("signature").agg(F.count("*").alias("sets"), F.first("subset").alias("subset"))
     )
@@ -261,10 +271,8 @@ def _allocate(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     placed = materialize(placed.where(F.col("looked_up") | (F.col("visible") & (F.col("unit") == 1))))
 
-    looked_up = placed.where("looked_up")
-    equal, near = (looked_up.where(F.col("unit") == unit).select("id", "signature") for unit in (1, 2))
-    lookups = equal.union(join_salted(near, neighbours, "signature").select("id", "neighbour"))
-    return lookups, placed.where(F.col("unit") == 1).select("id", "signature", "central")
+    postings = placed.where(F.col("unit") == 1).select("id", "signature", "central")
+    return _Index(postings, neighbours.drop("near"), placed.where("looked_up").select("id", "signature", "unit"))
 
 
 def _one_deletion_apart(subsets: DataFrame) -> DataFrame:
@@ -279,20 +287,30 @@ def _one_deletion_apart(subsets: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(up, down)))
 
 
-def _families(lookups: DataFrame, postings: DataFrame) -> DataFrame:
+def _families(index: _Index) -> DataFrame:
     """``id`` and ``family`` of every set with candidates. A set follows the most central set in its lists, and then
     that one's choice, which gathers a crowd of near copies under the text that they were made from."""
-    best = F.max(F.struct("central", "id")).alias("best")
-    offered = join_salted(lookups, postings.groupBy("signature").agg(best), "signature")
-    choices = offered.groupBy("id").agg(F.max("best")["id"].alias("choice"))
+    equal = index.postings.groupBy("signature").agg(F.max(F.struct("central", "id")).alias("equal"))
+    adjacent = join_salted(index.neighbours, equal, "signature").select("neighbour", "equal").toDF("signature", "near")
+    best = equal.unionByName(adjacent, allowMissingColumns=True).groupBy("signature")
+    best = best.agg(F.max("equal").alias("equal"), F.max("near").alias("near"))
+    found = F.when(F.col("unit") == 1, F.col("equal")).otherwise(F.col("near"))
+    choices = join_salted(index.lookups, best, "signature").groupBy("id").agg(F.max(found)["id"].alias("choice"))
+    choices = materialize(choices)
     twice = join_salted(choices, choices.toDF("choice", "family"), "choice", "left")
     return twice.select("id", F.coalesce("family", "choice").alias("family"))
 
 
-def _related_families(families: DataFrame, lookups: DataFrame, postings: DataFrame) -> DataFrame:
-    """The families ``low <= high`` of which each finds the other in its lists, as two similar sets always do."""
-    seekers = lookups.join(families, "id").select("signature", F.col("family").alias("seeker")).distinct()
-    listed = postings.join(families, "id").select("signature", "family").distinct()
+def _related_families(families: DataFrame, index: _Index) -> DataFrame:
+    """The families ``low <= high`` of which each finds the other in its lists, as two similar sets always do.
+
+    Lookups and lists are both reduced to families before they meet, so a crowd counts as one.
+    """
+    asked = index.lookups.join(families, "id").select("signature", "unit", F.col("family").alias("seeker"))
+    asked = materialize(asked.distinct())
+    near = join_salted(index.neighbours, asked.where("unit = 2"), "signature").select("neighbour", "seeker")
+    seekers = asked.where("unit = 1").drop("unit").union(near).distinct()
+    listed = materialize(index.postings.join(families, "id").select("signature", "family").distinct())
     ends = F.least("seeker", "family").alias("low"), F.greatest("seeker", "family").alias("high")
     pairs = join_salted(listed, seekers, "signature").groupBy(*ends)
     sought = pairs.agg(F.min("seeker").alias("first"), F.max("seeker").alias("last"))
@@ -324,7 +342,7 @@ def _verify(
     placed = join_salted(kin, sizes, "family").select(side, "id", "copies", "shingles")
     tiled = placed.join(_tile_sides(related, sizes), "side").select("low", "high", "is_low", "id", "copies", "shingles")
     compared = tiled.groupBy("low", "high").applyInArrow(lambda tile: _compare(tile, bands), TALLY_SCHEMA)
-    return compared.union(kin.where("settled").select("id", F.lit(0), "family"))
+    return compared.union(kin.where("settled").select("id", "copies", F.lit(0), "family"))
 
 
 def _tile_sides(related: DataFrame, sizes: DataFrame) -> DataFrame:

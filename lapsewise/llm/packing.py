@@ -14,10 +14,12 @@ Token ids are held as binary, one little-endian unsigned 32-bit number each.
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heappop, heappush
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from lapsewise.llm.shipping import ship
 from lapsewise.llm.tokens import split_tokens, strings, text_slices
@@ -37,28 +40,33 @@ ATTENTION_PARITY = 12 * 1024
 
 _ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_CLOSING_MARKS = b".,:;!?"
 
 
 class Encoder:
     """Turns texts into ids with a file of the ``tokenizers`` library, adding no special tokens.
 
-    Give ``word_by_word`` only for a tokenizer that drops white space and never merges across it. The ids are then the
-    same, but each distinct word is tokenized once per worker, which is several times faster.
+    Give ``word_by_word`` only for a tokenizer that lower-cases, drops white space and parts letters from punctuation.
+    The ids are then the same, but each distinct word is tokenized once per worker, which is several times faster.
     """
 
     def __init__(self, path: str, word_by_word: bool = False) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._word_by_word = word_by_word
-        self._tokenizer: Tokenizer | None = None
         self._known: dict[bytes, bytes] = {}
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text; none for a null one."""
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
         if not self._word_by_word:
-            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings(texts))
-            return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+            return [_pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids) for text in strings(texts)]
         words = split_tokens(texts)
         _, offsets, ids = pa.array(self._look_up(words.vocabulary), pa.large_binary()).take(words.codes).buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.bounds].tolist()
@@ -69,13 +77,23 @@ class Encoder:
             # The words met last are the rarest.
             for _ in range(len(self._known) - _REMEMBERED_WORDS):
                 self._known.popitem()
-        for new in batched([word for word in words if word not in self._known], _WORDS_PER_CALL):
-            spelled = [word.decode(errors="replace") for word in new]
-            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, _ID).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * _ID.itemsize).tolist()
-            self._known.update(zip(new, (ids[start:stop] for start, stop in pairwise(bounds)), strict=True))
-        return [self._known[word] for word in words]
+        return [self._known.get(word) or self._learn(word) for word in words]
+
+    def _learn(self, word: bytes) -> bytes:
+        """Plain letters need neither normalizing nor splitting, which take most of the tokenizer's time."""
+        if word.isalpha() and word.islower():
+            ids = _pack_ids([token.id for token in self._model.tokenize(word.decode())])
+        elif (letters := word.rstrip(_CLOSING_MARKS)).isalpha():
+            parts = filter(None, [letters.lower(), word[len(letters) :]])
+            ids = b"".join([self._known.get(part) or self._learn(part) for part in parts])
+        else:
+            ids = _pack_ids(self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids)
+        self._known[word] = ids
+        return ids
+
+
+def _pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def cut_pieces(
@@ -94,7 +112,7 @@ def cut_pieces(
     as after mixing; the repeats of an id go to different pools. Other columns are ignored.
     """
     shared = ship(docs.sparkSession, encoder)
-    end = np.array([end_id], _ID).tobytes()
+    end = _pack_ids([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sightings: Counter[int | None] = Counter()
@@ -167,7 +185,7 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_
     sequences = packed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("filled"))
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda ids, more: F.concat(ids, more))
     width = (padded_length(F.col("filled"), capacity) * _ID.itemsize).cast("int")
-    ids = F.rpad(joined, width, F.lit(np.array([pad_id], _ID).tobytes()))
+    ids = F.rpad(joined, width, F.lit(_pack_ids([pad_id])))
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 

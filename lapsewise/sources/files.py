@@ -18,7 +18,8 @@ _OUTPUT_ENTRY = re.compile(
 )
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that a path lies on, and the path as its methods take it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -30,7 +31,7 @@ def child(folder: str, *names: str) -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -38,7 +39,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def signature(spark: SparkSession, path: str) -> tuple[int, ...]:
     """The modification time, size and number of files of a file or folder, which change when it is written anew."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     content = file_system.getContentSummary(location)
     return file_system.getFileStatus(location).getModificationTime(), content.getLength(), content.getFileCount()
 
@@ -52,14 +53,14 @@ def replaceable(spark: SparkSession, path: str) -> str:
 
 def find_files(spark: SparkSession, pattern: str, exclude: Sequence[str] = ()) -> list[str]:
     """The paths that match a glob, but for those whose name matches one of the globs in ``exclude``."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
     return [path for path in paths if not any(fnmatchcase(posixpath.basename(path), name) for name in exclude)]
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file, or ``None`` if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -71,8 +72,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(content).encode())

@@ -1,18 +1,20 @@
 """Intermediate results that outlive the loss of an executor.
 
 They go to the shared folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may do
-without that setting.
+without that setting; it then makes a temporary folder of its own and removes it when the process ends.
 """
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.sources.files import child
+from lapsewise.sources.files import child, locate
 
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
@@ -30,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 def _local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="lapsewise-")
+    folder = tempfile.mkdtemp(prefix="lapsewise-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -45,7 +49,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute a result once into Parquet, for a large one whose readers each want few of its columns."""
+    """Compute a result once into Parquet, for a large one whose readers each want few of its columns.
+
+    The table is written to a new folder, which is removed when the application ends.
+    """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
+    file_system, written = locate(df.sparkSession, path)
+    file_system.deleteOnExit(written)
     return df.sparkSession.read.schema(df.schema).parquet(path)

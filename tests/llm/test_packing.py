@@ -46,7 +46,7 @@ def packed(spark):
 @settings(deadline=None)
 @given(
     st.lists(
-        st.lists(st.sampled_from([*" \t\n\x0b\x1c\x85\xa0'sΣİ9.́", "<|endoftext|>"]) | st.text()).map("".join),
+        st.lists(st.sampled_from([*" \t\n\x0b\x1c\x85\xa0'sSa,!Σİ9.́", "<|endoftext|>"]) | st.text()).map("".join),
         min_size=1,
     )
 )

@@ -9,25 +9,24 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lapsewise.ml import classifiers
+from lapsewise.ml.boosting import fit_boosted_trees
 from lapsewise.ml.explain import feature_importance, training_curve
-from lapsewise.ml.forest_depths import score_at_depths
 from lapsewise.ml.metrics import confusion_metrics, log_loss
 from lapsewise.ml.networks import fit_mlp
 from lapsewise.ml.segments import fit_by_segment
-from lapsewise.ml.slow_boosting import fit_boosted_early_stop
 from lapsewise.ml.splits import split, train_part
-from lapsewise.ml.training import TrainingSet, score
+from lapsewise.ml.training import FIT_PARTITIONS_SETTING, MAX_FIT_ROWS_SETTING, TrainingSet, score
 from lapsewise.ml.tuning import Folds, cross_validate, grid_search
-from lapsewise.operators.rows import append_named
 from lapsewise.sources.literals import small_frame
 from tests import scores
 from tests.comparing import assert_rows
+from tests.settings import session_settings
 from tests.side_by_side import run_all
 
 INPUTS = ["signal", "noise", "constant"]
 FITS = {
     "forest": lambda train: classifiers.fit_random_forest(train, trees=10, depth=4),
-    "boosted": lambda train: classifiers.fit_boosted_trees(train, rounds=5, depth=3),
+    "boosted": lambda train: fit_boosted_trees(train, rounds=5, depth=3),
     "logistic": classifiers.fit_logistic,
     "naive Bayes": classifiers.fit_gaussian_nb,
     "support vector machine": classifiers.fit_svm,
@@ -75,14 +74,6 @@ def test_a_tree_gives_each_leaf_the_churn_rate_of_its_fitted_members(members, tr
     scores.assert_learnt(scored[scored.split == "holdout"])
 
 
-def test_a_forest_cut_back_scores_like_one_grown_to_that_depth(members, train):
-    depths = [0, 2, 5, 9]
-    forests = [classifiers.fit_random_forest(train, trees=10, depth=depth) for depth in depths]
-    separately = append_named({no: score(forest, members) for no, forest in enumerate(forests)}, "setting_no")
-    cut_back = score_at_depths(forests[-1], members, depths)
-    assert_rows(cut_back, separately.select(cut_back.columns), rel=1e-12)
-
-
 @pytest.mark.parametrize("label", [0, 1])
 def test_every_classifier_copes_with_a_single_label(members, label):
     train = TrainingSet.of(members.where(F.col("is_churn") == label), INPUTS)
@@ -170,33 +161,15 @@ def test_a_segment_needs_both_labels_for_a_model_of_its_own(members, flagged, ha
     assert not has_own or model.own.stages[0].getInputCols() == ["noise", "constant"]
 
 
-def test_slow_boosting_takes_a_newton_step_in_every_round(members):
-    rows = members.withColumn("high", (F.col("signal") > 50).cast("double"))
-    model = fit_boosted_early_stop(TrainingSet.of(rows, ["high"], keep=["split"]), max_rounds=25, rate=0.01)
-    assert model.best_round == len(model.losses) == 25
-    for _, leaf in train_part(model.score(rows)).toPandas().groupby("high"):
-        margin = model.start
-        for _ in range(25):
-            p = 1 / (1 + np.exp(-margin))
-            margin += 0.01 * (leaf.is_churn - p).sum() / (len(leaf) * p * (1 - p) + 1)
-        assert leaf.probability.tolist() == pytest.approx([1 / (1 + np.exp(-margin))] * len(leaf))
-
-
-def test_slow_boosting_stops_after_its_patience_and_scores_with_the_best_round(members):
-    labelled = TrainingSet.of(members, INPUTS, keep=["split"])
-    model = fit_boosted_early_stop(labelled, rate=0.1, depth=8, patience=4, rounds_per_shape=10)
-    validation_losses = [loss for _, loss in model.losses]
-    assert model.best_round == np.argmin(validation_losses) + 1 == len(model.losses) - 4
-    parts = dict(list(model.score(members).toPandas().groupby("split")))
-    measured = [scores.log_loss(parts[name].is_churn, parts[name].probability) for name in ("train", "holdout")]
-    assert measured == pytest.approx(model.losses[model.best_round - 1])
-
-
-def test_sharing_splits_hardly_differs_from_searching_them_every_round(members):
-    labelled = TrainingSet.of(members, INPUTS, keep=["split"])
-    shared, each = (fit_boosted_early_stop(labelled, 8, rate=0.025, depth=3, rounds_per_shape=n) for n in (None, 1))
-    assert (len(shared.runs), len(each.runs)) == (2, 8)
-    assert shared.losses[-1] == pytest.approx(each.losses[-1], rel=0.01)
+def test_beyond_the_bound_a_repeatable_draw_is_fitted_and_everyone_is_scored(members, caplog):
+    assert TrainingSet.of(members, INPUTS, max_fit_rows=900).size == 900
+    drawn = TrainingSet.of(members, INPUTS, max_fit_rows=300)
+    with session_settings(members.sparkSession, {MAX_FIT_ROWS_SETTING: "300", FIT_PARTITIONS_SETTING: "3"}):
+        again = TrainingSet.of(members.repartition(5), INPUTS)
+    assert 250 < drawn.size < 350 and f"fitting to {drawn.size} of 900" in caplog.text
+    assert_rows(again.rows.select("new_id"), drawn.rows.select("new_id"))
+    assert again.rows.rdd.getNumPartitions() == 3
+    assert score(FITS["forest"](drawn), members).agg(F.count("probability")).first()[0] == 900
 
 
 def test_metrics_of_scores_worked_by_hand(spark):

@@ -79,6 +79,11 @@ def test_scoring_the_stored_features_repeats_the_chains_submission(spark, chain,
         "upsert-members {csv}/members_v1.csv 1 {out}",
         "merge-logs {csv}/user_logs_v2.csv 1 {out}",
         "matrices {datasets} {out}",
+        "engagement-features {datasets} {out} test 2017-03-31",
+        "plan-indicators {datasets} {out}",
+        "experiment naive-bayes {datasets} {features} --save-to {out}/scores",
+        "search {datasets} {features} {out} --candidates tree_1",
+        "refresh {csv} 1 {out} 2017-01-31 2017-02-28",
         "stream monthly-usage {inbox} {out}",
         "stream-logs {inbox} {datasets} {out}",
     ],
@@ -89,7 +94,8 @@ def test_a_job_only_adds_to_its_output_folder(awkward_dir, awkward_csv_dir, chai
         folder.mkdir()
         (folder / "mine.parquet").write_bytes(Path(awkward_dir, "user_logs_v2.parquet").read_bytes())
     before = files_in(out)
-    paths = {"csv": awkward_csv_dir, "datasets": chain[0] / "datasets", "inbox": inbox, "out": out}
+    paths = {name: chain[0] / name for name in ("datasets", "features")}
+    paths |= {"csv": awkward_csv_dir, "inbox": inbox, "out": out}
     main([word.format(**paths) for word in line.split()])
     assert files_in(out).items() > before.items()
 

@@ -1,12 +1,15 @@
 """The scoring runs and experiments at their real settings, on a real design matrix."""
 
+import threading
+from functools import partial
+
 import pytest
 
 from lapsewise.jobs import experiments, scoring
 from lapsewise.jobs.export import read_submission
 from lapsewise.ml.design import CLUSTER_FLAGS
 from lapsewise.ml.splits import split
-from lapsewise.plans.models import out_of_time_backtest
+from lapsewise.plans import models
 from tests.comparing import assert_rows
 from tests.scores import area_under_roc, assert_learnt, log_loss
 from tests.side_by_side import run_all
@@ -15,7 +18,7 @@ SCORING_RUNS = (
     "boosted_early_stop_submission",
     "boosted_trees_submission",
     "forest_submission",
-    "segmented_forest_submission",
+    "segmented_forest_scores",
 )
 HOLDOUT_SEEDS = {"logistic_holdout": 27, "svm_holdout": 27, "deep_network_holdout": 1, "wide_network_holdout": 27}
 OTHER_EXPERIMENTS = (
@@ -34,13 +37,22 @@ def submissions(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def result_of(design, submissions):
-    def run(name):
-        if name in SCORING_RUNS:
-            return getattr(scoring, name)(design, str(submissions / name)).toPandas()
-        return getattr(experiments, name)(design).toPandas()
+def result_of(spark, design, submissions):
+    """The queries, sharing one design matrix. Slow boosting gets fewer rounds; all else is as it is in use."""
+    running = threading.local()
 
-    finished = run_all(run, [*SCORING_RUNS, *OTHER_EXPERIMENTS, *HOLDOUT_SEEDS])
+    def run(name):
+        running.path = str(submissions / name)
+        return getattr(models, name)(spark, "shared").toPandas()
+
+    with pytest.MonkeyPatch.context() as patch:
+        for source in ("_labelled", "_both_cohorts"):
+            patch.setattr(models, source, lambda *_: design)
+        patch.setattr(models, "scratch_path", lambda *_: running.path)
+        patch.setattr(
+            scoring, "boosted_early_stop_submission", partial(scoring.boosted_early_stop_submission, max_rounds=30)
+        )
+        finished = run_all(run, [*SCORING_RUNS, *OTHER_EXPERIMENTS, *HOLDOUT_SEEDS])
     return lambda name: finished[name].result()
 
 
@@ -139,6 +151,6 @@ def test_the_depth_search_takes_its_depths_and_only_members_with_transactions(de
 
 
 def test_a_forest_of_february_ranks_the_members_of_march(spark, medium_dir):
-    scored = out_of_time_backtest(spark, medium_dir).toPandas()
+    scored = models.out_of_time_backtest(spark, medium_dir).toPandas()
     assert_learnt(scored[scored.cohort == "train_v1"])
     assert area_under_roc(scored[scored.cohort == "train_v2"]) > 0.7

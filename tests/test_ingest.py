@@ -1,6 +1,8 @@
 """Ingest from CSV files: what is written, and what a rerun does."""
 
 import logging
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from lapsewise.jobs import ingest
 from lapsewise.operators.ids import decode_ids
 from lapsewise.plans.study import Study
 from lapsewise.sources.outputs import RECEIPT_FILE
+from tests.awkward import awkward_tables, write_csv_tables
 from tests.comparing import assert_rows, files_in
 
 
@@ -22,7 +25,8 @@ def assert_datasets(spark, folder, study, sources, summary):
     id_map = ingest.read_id_map(spark, str(folder / ingest.ID_MAP))
     assert_rows(id_map, study.id_map)
     for name, rows_in, rows_out, *_ in summary:
-        written, expected = spark.read.parquet(str(folder / name)), sources[name].join(id_map, "msno", "semi").collect()
+        written = ingest.read_dataset(spark, str(folder), name)
+        expected = sources[name].join(id_map, "msno", "semi").collect()
         assert written.columns[-1] == "new_id"
         assert_rows(decode_ids(written, id_map), expected)
         assert (rows_in, rows_out) == (sources[name].count(), len(expected))
@@ -69,6 +73,27 @@ def test_a_new_id_map_makes_every_dataset_stale(spark, awkward_csv_dir, current,
     assert all(files_in(folder / name) != files for name, files in before.items())
 
 
+@pytest.mark.parametrize("run", [ingest.ingest_current_release, ingest.ingest_first_release])
+def test_a_forced_run_on_new_files_that_is_stopped_and_restarted_equals_an_unbroken_one(
+    spark, awkward_csv_dir, tmp_path, monkeypatch, run
+):
+    def stop(*_):
+        raise InterruptedError
+
+    shorter = {name: rows[: len(rows) // 2] for name, rows in awkward_tables().items()}
+    new_files, folder = write_csv_tables(shorter, tmp_path), str(tmp_path / "stopped")
+    run(spark, awkward_csv_dir, folder)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingest, "store_rekeyed", stop)
+        run(spark, new_files, folder, force=True)
+    assert_rows(run(spark, new_files, folder), run(spark, new_files, str(tmp_path / "unbroken"), force=True))
+
+
+def test_a_snapshot_prunes_the_later_months_of_the_log(spark, current, capsys):
+    ingest.read_dataset(spark, str(current[0]), "user_logs", date(2016, 2, 29)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*year_month#\d+ <= 201602", capsys.readouterr().out)
+
+
 def test_appending_reports_its_row_counts(spark, awkward_dir, awkward_csv_dir, tmp_path, caplog):
     old, new = (str(Path(awkward_csv_dir, f"transactions_{suffix}.csv")) for suffix in ("v1", "v2"))
     with caplog.at_level(logging.INFO, "lapsewise"):

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from lapsewise.ml.knn import APPROXIMATE_REACH, as_points, knn_classify
-from lapsewise.operators.neighbours import nearest_neighbours, nearest_other_points
+from lapsewise.ml.knn import as_points, knn_classify
+from lapsewise.operators.neighbours import approximate_neighbours, nearest_neighbours, nearest_other_points
 from lapsewise.sources.literals import small_frame
 from tests.comparing import assert_rows
+from tests.side_by_side import run_all
 
 RNG = np.random.default_rng(2)
 CLOUDS = {
@@ -29,12 +30,20 @@ def by_all_pairs(queries, candidates, k, skip_self=False):
         yield from ((query, other, float(distances[other]), no) for no, other in enumerate(order[:k], start=1))
 
 
+@pytest.fixture(scope="module")
+def searched(spark):
+    def search(cloud):
+        shuffled = np.random.default_rng(0).permutation(CLOUDS[cloud])
+        queries, candidates = shuffled[:200], shuffled[200:]
+        found = nearest_neighbours(points(spark, queries), points(spark, candidates), 5, cell_rows=8, block_rows=20)
+        return found.collect(), by_all_pairs(queries, candidates, 5)
+
+    return run_all(search, CLOUDS)
+
+
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_the_join_is_exact_also_where_cells_are_cut_into_blocks(spark, cloud):
-    shuffled = np.random.default_rng(0).permutation(CLOUDS[cloud])
-    queries, candidates = shuffled[:200], shuffled[200:]
-    found = nearest_neighbours(points(spark, queries), points(spark, candidates), 5, block_rows=40)
-    assert_rows(found, by_all_pairs(queries, candidates, 5))
+def test_the_join_is_exact_under_two_levels_of_pivots_and_in_blocks(searched, cloud):
+    assert_rows(*searched[cloud].result())
 
 
 @pytest.mark.parametrize("count", [0, 3])
@@ -49,14 +58,18 @@ def test_no_point_is_its_own_neighbour_even_among_copies(spark):
     assert_rows(nearest_other_points(points(spark, cloud), 3), by_all_pairs(cloud, cloud, 3, skip_self=True))
 
 
-def test_a_shorter_reach_still_finds_nearly_all_neighbours_of_members(design):
+def test_a_few_probes_still_find_nearly_all_neighbours_of_members(design):
     train, test = (as_points(design.cohort(name), design.features) for name in ("train", "test"))
     candidates = np.array([row.point for row in train.collect()])
     fifth = {row.id: np.sort(np.linalg.norm(candidates - row.point, axis=1))[4] for row in test.collect()}
-    found = nearest_neighbours(test, train, 5, APPROXIMATE_REACH).collect()
+    found = approximate_neighbours(test, train, 5).collect()
     assert len(found) == 5 * len(fifth)
     assert np.mean([row.distance <= fifth[row.id] + 1e-9 for row in found]) > 0.95
-    assert all(row.distance <= fifth[row.id] / APPROXIMATE_REACH + 1e-9 for row in found)
+
+
+def test_an_approximate_search_leaves_no_isolated_point_short(spark):
+    cloud = points(spark, CLOUDS["with isolated points"][660:])
+    assert approximate_neighbours(cloud, cloud, 5, probes=1, cell_rows=1).count() == 5 * 40
 
 
 @pytest.mark.parametrize(("weights", "expected"), [("uniform", [0.5, 0.5]), ("distance", [0.25, 1.0])])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lapsewise.jobs.matrices import STATISTICS, monthly_rows
 from lapsewise.plans.catalog import QUERIES
 
 
@@ -26,6 +27,7 @@ def shuffles(plan):
         "payment_amount_features",
         "renewal_features",
         "payment_history",
+        "subscription_spells",
         "listening_gaps",
         "variety_ratios",
         "cohort_presence_flags",
@@ -47,3 +49,9 @@ def test_coverage_reads_nothing_but_keys(plan):
 
 def test_unused_listening_features_are_not_computed(plan):
     assert "collect_" not in plan("listening_month_features")
+
+
+def test_all_six_matrices_share_one_shuffle(spark, capsys):
+    monthly = spark.range(9).selectExpr("id", "201701 AS year_month", *(f"id AS {name}" for name in STATISTICS))
+    monthly_rows(monthly, "id", STATISTICS, [201701, 201702]).explain("formatted")
+    assert shuffles(capsys.readouterr().out) == 1

@@ -95,11 +95,19 @@ def test_a_keyed_table_keeps_the_newest_row_through_compaction_and_replay(spark,
         table.upsert(small_frame(spark, changes.items(), "key int, value int"), version)
         expected |= changes
         assert_rows(table.read(), expected.items())
-    kinds = [path.name.split("-")[1] for path in sorted((tmp_path / "table").iterdir())]
-    assert kinds == ["whole", "changes", "changes", "whole", "changes"]
+    assert [path.parent.parent.name for path in (tmp_path / "table").glob("*/merged/bucket=*")] == ["3"]
     assert_rows(table.read(before=1), [(0, 0), (9, 0)])
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
+    table.replace(spark.range(500).selectExpr("id", "0 AS value"), 1)
+    table.upsert(spark.range(250).selectExpr("id", "1 AS value"), 2)
+    found = table.look_up(spark.range(7, 8))
+    assert_rows(found, [(7, 1)])
+    assert len({path.split("/")[-2] for path in found.inputFiles()}) == 1
+
+
 def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
     table.replace(spark.range(2), 1)

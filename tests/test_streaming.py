@@ -1,15 +1,18 @@
 """The streams end with what a batch job over all rows gives, whatever the batches, stops and replays."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 import pyarrow.parquet
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from lapsewise.features.monthly import with_month
 from lapsewise.features.payments import first_last_values, payment_history
 from lapsewise.functions.listening import weighted_plays
+from lapsewise.jobs.publishing import publish_forest
 from lapsewise.operators.ids import encode_ids
 from lapsewise.plans.study import ALL_DATES, Study
 from lapsewise.sources.keyed_table import KeyedTable
@@ -58,6 +61,19 @@ def study(spark, awkward_dir):
     return Study(spark, awkward_dir)
 
 
+@pytest.fixture
+def buckets_read(monkeypatch):
+    """The bucket folders of keyed tables that are opened."""
+    opened, read = set(), DataFrameReader.parquet
+
+    def noting(reader, *paths):
+        opened.update(name for name in (path.rpartition("/")[2] for path in paths) if name.startswith("bucket="))
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    return opened
+
+
 def test_every_log_row_is_appended_or_quarantined_exactly_once(spark, study, tmp_path):
     feed = Feed(spark, tmp_path, "user_logs_v1", lambda rows, to: logs.start_rekeying(rows, study.id_map, to))
     folder = feed.run_roughly()
@@ -74,6 +90,7 @@ def test_monthly_totals_include_late_rows_and_survive_compaction(spark, study, t
     totals = F.count("*"), F.count_distinct("log_date"), F.sum(weighted_plays()), F.sum("num_unq"), F.max("log_date")
     expected = with_month(study.logs(ALL_DATES)).groupBy("msno", "year_month").agg(*totals)
     assert_rows(logs.read_monthly_usage(spark, folder), expected)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_the_state_follows_history_order_not_arrival(spark, study, tmp_path):
@@ -108,13 +125,19 @@ def test_late_rows_change_and_withdraw_a_lapse(spark, tmp_path):
     assert_rows(lapses_after((20160331, 20160401)), [])
 
 
+def test_a_batch_of_one_member_reads_one_bucket_of_the_history(spark, tmp_path, buckets_read):
+    feed = Feed(spark, tmp_path, "transactions_v1", payments.start_renewal_lapses)
+    feed.deliver(awkward_tables()["transactions_v1"], [("venue", 1, 30, 99, 99, 1, 20160101, 20160131, 0)])
+    assert len(buckets_read) == 1
+
+
 def test_requests_are_answered_by_the_saved_model(spark, design, tmp_path):
     feed = Feed(spark, tmp_path, "test_v2", scores.start_scoring)
-    scores.publish_forest(design, feed.folder)
+    publish_forest(design, feed.folder)
     published, requests = files_in(feed.root / "published"), [(row.msno, 0) for row in design.cohort("test").collect()]
     feed.deliver(requests[:300], [("stranger", 0), requests[0]])
     feed.lose_last_commit()
-    scores.publish_forest(design, feed.folder)
+    publish_forest(design, feed.folder)
     feed.deliver(requests[300:])
 
     answers = scores.read_scores(spark, feed.folder).toPandas().set_index("msno")
@@ -124,3 +147,14 @@ def test_requests_are_answered_by_the_saved_model(spark, design, tmp_path):
     known = answers.drop("stranger")
     assert ((known.probability - known.batch_probability).abs() <= 1e-9).all()
     assert (known.predicted == (known.probability > 0.5)).all()
+
+
+def test_new_features_are_published_and_served_from_one_bucket(spark, design, tmp_path, buckets_read):
+    feed, request = Feed(spark, tmp_path, "test_v2", scores.start_scoring), [(design.cohort("test").first().msno, 0)]
+    for version, label in [(1, 0), (2, 1)]:
+        relabelled = replace(design, rows=design.rows.withColumn("is_churn", F.col("is_churn") * 0 + label))
+        assert publish_forest(relabelled, feed.folder).version == version
+        feed.deliver(request)
+    assert len(buckets_read) == 1
+    assert_rows(scores.read_scores(spark, feed.folder).select("probability"), [(0.0,), (1.0,)])
+    assert publish_forest(relabelled, feed.folder, force=True).version == 3
