@@ -42,10 +42,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a result once and cut its lineage, keeping its partitions and their row order."""
+def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute a result once and cut its lineage, keeping its partitions and their row order.
+
+    Nothing reads the shuffles behind the result again, but Spark keeps their files until it happens to collect its
+    garbage. Where they are large, ``free_shuffles`` gives the disk back at once.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if free_shuffles:
+        df._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
