@@ -57,7 +57,7 @@ def test_a_rerun_neither_reads_nor_writes(spark, current):
 def test_a_restart_redoes_only_the_half_written_dataset(spark, awkward_csv_dir, current):
     folder, summary = current
     (folder / "user_logs" / RECEIPT_FILE).unlink()
-    next((folder / "user_logs").glob("part-*")).write_text("cut short")
+    next((folder / "user_logs").rglob("part-*")).write_text("cut short")
     members = files_in(folder / "members")
     assert_rows(ingest.ingest_current_release(spark, awkward_csv_dir, str(folder)), summary)
     assert files_in(folder / "members") == members

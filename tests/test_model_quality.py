@@ -77,8 +77,7 @@ def test_its_comparisons_per_member_hardly_grow_with_the_candidates(large):
 
     def comparisons(candidates):
         cells = Cells.of(candidates, 5, APPROXIMATE_CELL_ROWS)
-        return cells.nearest(test, PROBES).join(
-            cells.members.groupBy("cell").count(), "cell"
-        ).agg(F.sum("count")).first()[0]
+        visited = cells.nearest(test, PROBES).join(cells.members.groupBy("cell").count(), "cell")
+        return visited.agg(F.sum("count")).first()[0]
 
     assert comparisons(train) < 1.3 * comparisons(train.where("id % 4 = 0"))

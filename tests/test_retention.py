@@ -40,11 +40,7 @@ def logs(spark, *rows):
 def test_spells_and_their_survival_curve(spark):
     txn = payments(
         spark,
-        *[
-            ("1970 within", 0, 30, 0), (
-                "1970 within", 30, EPOCH, 0
-            ), ("1970 within", 60, 90, 0), ("1970 within", 121, 151, 0)
-        ],
+        *[("1970 within", paid, expiry, 0) for paid, expiry in [(0, 30), (30, EPOCH), (60, 90), (121, 151)]],
         *[("1970 last", 0, 30, 0), ("1970 last", 30, EPOCH, 0)],
         *[("cancels", 0, 30, 0), ("cancels", 10, None, 1)],
         *[("censored", 100, 130, 0), *[("censored", 160, 400, 0)] * 20],
