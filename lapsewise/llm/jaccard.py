@@ -1,101 +1,38 @@
 """An exact Jaccard self-join of texts on their word shingles, by partitioning the universe of shingles.
 
-The filter is that of Deng, Li, Wen and Feng (2015). Sets are sorted into bands by size, and within a band every
-shingle is hashed to one of a fixed number of *segments*. Two similar sets differ in at most ``H`` shingles. A set
-therefore shares out ``H + 1`` units over its segments: one unit looks up the sets whose subset in that segment is
-equal, and a second one those whose subset is one deletion away. By the pigeonhole principle, every similar set is
-among those found, however the units are placed, so they go where the lists are shortest.
-
-1. One pass gives every text a fingerprint and a signature per segment. A set with ``H + 1`` signatures that no
-   other set has can place all its units for free; that clears most of a corpus without moving a shingle.
-2. The remaining sets, one for each group of copies, are indexed with their one-deletion neighbourhoods, and their
-   units are allocated by cost.
-3. Candidates are never listed as pairs. A set joins the *family* of the most central set in its lists; families
-   that appear in each other's lists are cut into tiles of bounded size, and a tile counts intersections exactly.
-
-Shingles are compared by 64-bit hash. All functions treat odd input alike. A null text, or one without words, has
-no shingles and links with nothing. A text with fewer words than a shingle is one shingle. Rows without an id are
-left out, and of the rows that share an id, the one with the most shingles stands for it. Other columns are ignored.
+1. ``jaccard_screen`` reduces copies to one set, and clears the sets whose segments rule out any similar set.
+2. ``jaccard_index`` lists the others under their segment subsets and those subsets' one-deletion neighbourhoods, and
+   allocates every set's lookups by cost.
+3. This module verifies the candidates without ever listing them as pairs. Sets that share most of their lists form a
+   *family*. Families that find each other are cut into tiles of a bounded size, which count intersections exactly.
+
+All functions treat odd input alike. A null text, or one without words, has no shingles and links with nothing. A text
+with fewer words than a shingle is one shingle, and a long one is read whole. Rows without an id are left out, and of
+the rows that share an id, the one with the most shingles stands for it. Other columns are ignored, and an empty table
+gives no rows.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left
-from collections.abc import Iterator
-from fractions import Fraction
-from itertools import pairwise
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.groups import TALLY_SCHEMA, LinkTally, label_components, with_smallest
-from lapsewise.llm.tokens import gram_hashes, split_tokens, text_slices
+from lapsewise.llm.groups import TALLY_SCHEMA, LinkTally, label_components
+from lapsewise.llm.jaccard_index import CHUNK_SHINGLES, index_sets
+from lapsewise.llm.jaccard_screen import contested_sets, group_copies
+from lapsewise.llm.shingles import Bands
 from lapsewise.operators.joins import join_lookup, join_salted
+from lapsewise.parallel import concurrently
 from lapsewise.sources.scratch import materialize
 
-TILE_SHINGLES = 2**20
+TILE_SHINGLES = 2**19
 
-_BAND_GROWTH = 1.5
-# Segments beyond the H + 1 that are needed give the allocation a choice.
-_SPARE_SEGMENTS = 1.15
 # A set fills at least this share of a tile's side, so that a tile of tiny sets has a bounded number of pairs.
-_SETS_PER_SIDE = 2048
-_MATRIX_CELLS = 2**23
-
-
-class Bands:
-    """The size bands and segments that a similarity threshold leads to."""
-
-    def __init__(self, threshold: float) -> None:
-        if not 0 < threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
-        self._part, self._whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
-        self._tops = [1]
-        while self._tops[-1] < 2**40:
-            self._tops.append(math.ceil(self._tops[-1] * max(_BAND_GROWTH, 1 / threshold)))
-
-    def similar(self, shared: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
-        """Whether two sets reach the threshold, given the size of their intersection and the sum of their sizes."""
-        return shared * self._whole >= (sizes - shared) * self._part
-
-    def of(self, size: int) -> Iterator[tuple[int, int]]:
-        """Each band in which a set takes part, and the units it needs there. A pair meets in its larger set's band."""
-        largest_partner = size * self._whole // self._part
-        for band in range(bisect_left(self._tops, size), bisect_left(self._tops, largest_partner) + 1):
-            yield band, self._units(size + min(largest_partner, self._tops[band]))
-
-    def split(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-        """The signature of each segment of a sorted set, and the bounds of the segments within it.
-
-        A signature is the exclusive or of the segment's own hash and its shingles, so one more undoes a shingle.
-        """
-        count = math.ceil(_SPARE_SEGMENTS * self._units(2 * self._tops[band]))
-        places = np.arange(count, dtype=np.uint64)
-        bounds = np.append(shingles.searchsorted(places * np.uint64(2**64 // count)), len(shingles))
-        running = np.zeros(len(shingles) + 1, np.uint64)
-        np.bitwise_xor.accumulate(shingles, out=running[1:])
-        at_bounds = running[bounds]
-        signatures = gram_hashes(places + np.uint64((band + 1) << 40), 1) ^ at_bounds[1:] ^ at_bounds[:-1]
-        return signatures.view(np.int64), bounds
-
-    def _units(self, sizes: int) -> int:
-        return sizes * (self._whole - self._part) // (self._whole + self._part) + 1
-
-
-class _Index(NamedTuple):
-    """``postings`` lists sets by ``id`` and ``signature``, with how ``central`` each is: the mean number of other sets
-    that share one of its segments. ``neighbours`` has the signatures one deletion apart, and ``lookups`` the ``id``,
-    ``signature`` and ``unit`` of every placed unit that finds something."""
-
-    postings: DataFrame
-    neighbours: DataFrame
-    lookups: DataFrame
+_SETS_PER_SIDE = 1024
+_MATRIX_CELLS = 2**22
 
 
 def jaccard_components(
@@ -150,210 +87,87 @@ def _join(
     docs: DataFrame, width: int, bands: Bands, id_col: str, text_col: str, tile_shingles: int, every_link: bool
 ) -> DataFrame:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna(subset="id")
-    members, contested = _screen(texts, width, bands)
-    sets = materialize(_load_sets(texts, contested, width))
-    index = _allocate(_segments(sets, bands))
-    families = materialize(_families(index))
-    tallies = _verify(sets, families, _related_families(families, index), bands, tile_shingles, every_link)
-    labelled = label_components(members.drop("fingerprint"), tallies)
+    members = group_copies(texts, width)
+    listed = index_sets(contested_sets(texts, members, width, bands), bands, min(tile_shingles, CHUNK_SHINGLES))
+    labelled = label_components(members.drop("fingerprint"), _verify(listed, bands, tile_shingles, every_link))
     return labelled.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
 
 
-def _screen(texts: DataFrame, width: int, bands: Bands) -> tuple[DataFrame, DataFrame]:
-    """Every id with the ``smallest`` id that has the same set, and those smallest ones that may have a similar set."""
-    profiles = materialize(_profile(texts, width, bands))
-    one_per_id = profiles.groupBy("id").agg(F.max(F.struct("n_shingles", "fingerprint")).alias("set"))
-    members = materialize(with_smallest(one_per_id.select("id", "set.*"), "fingerprint", "id"))
-    originals = members.where(F.col("id") == F.col("smallest")).drop("smallest")
-    return members, materialize(originals.join(_contested(profiles), "fingerprint", "semi"))
-
-
-def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, bytes, np.ndarray]]:
-    """Per row: id, fingerprint and sorted shingle hashes. Empty sets are no copies, so their fingerprint is the id."""
-    tokens = split_tokens(pc.ascii_lower(batch["text"]))
-    words = tokens.hashes()
-    grams = gram_hashes(words, width)
-    for row_id, (start, stop) in zip(batch["id"].to_pylist(), pairwise(tokens.bounds.tolist()), strict=True):
-        if start == stop:
-            yield row_id, row_id.to_bytes(8, signed=True), words[:0]
-            continue
-        is_short = stop - start < width
-        found = gram_hashes(words[start:stop], stop - start) if is_short else np.sort(grams[start : stop - width + 1])
-        shingles = found[np.concatenate([[True], found[1:] != found[:-1]])]
-        yield row_id, xxhash.xxh3_128_digest(shingles), shingles
-
-
-def _profile(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
-    """One row per text and band, with the signatures of the text's segments and the units it must place there."""
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            rows = []
-            for row_id, fingerprint, shingles in _shingle_sets(batch, width):
-                for band, units in bands.of(len(shingles)):
-                    signatures, _ = bands.split(shingles, band)
-                    rows.append((row_id, fingerprint, len(shingles), band, units, signatures))
-            yield pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], names)
-
-    names = ["id", "fingerprint", "n_shingles", "band", "units", "signatures"]
-    schema = "id long, fingerprint binary, n_shingles long, band long, units long, signatures array<long>"
-    return texts.mapInArrow(profile, schema)
-
-
-def _contested(profiles: DataFrame) -> DataFrame:
-    """The fingerprints of the sets that have too few segments all to themselves to rule out a similar set."""
-    owned = profiles.where(F.col("n_shingles") > 0).withColumn("owner", F.xxhash64("fingerprint", "band"))
-    holders = owned.select("owner", F.explode("signatures").alias("signature")).groupBy("signature")
-    unshared = holders.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
-    free = unshared.groupBy("owner").agg(F.count("*").alias("free"))
-    needs = owned.select("owner", "fingerprint", "units").distinct().join(free, "owner", "left")
-    return needs.where(F.coalesce("free", F.lit(0)) < F.col("units")).select("fingerprint")
-
-
-def _load_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``id``, ``copies`` and ``shingles`` of the wanted sets, made anew from their texts."""
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            _, fingerprints, sets = zip(*_shingle_sets(batch, width), strict=True)
-            shingles = pa.array([found.view(np.int64) for found in sets])
-            loaded = batch.select(["id", "copies"]).append_column("shingles", shingles)
-            yield loaded.filter(pc.equal(batch["fingerprint"], pa.array(fingerprints)))
-
-    chosen = join_lookup(texts, wanted.select("id", "copies", "fingerprint"), "id")
-    return chosen.mapInArrow(load, "id long, copies long, shingles array<long>").dropDuplicates(["id"])
-
-
-def _segments(sets: DataFrame, bands: Bands) -> DataFrame:
-    """One row per set, band and segment, with the segment's ``signature`` and its ``subset`` of the shingles."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for set_id, shingles in zip(batch["id"].to_pylist(), batch["shingles"], strict=True):
-                for band, units in bands.of(len(shingles)):
-                    signatures, bounds = bands.split(shingles.values.to_numpy().view(np.uint64), band)
-                    rows.append((set_id, band, units, shingles.values.to_numpy(), signatures, bounds.astype(np.int32)))
-            yield pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], names)
-
-    names = ["id", "band", "units", "shingles", "signatures", "bounds"]
-    schema = "id long, band long, units long, shingles array<long>, signatures array<long>, bounds array<int>"
-    banded = materialize(sets.mapInArrow(cut, schema))
-    segments = banded.select("*", F.posexplode("signatures").alias("at", "signature"))
-    start, stop = F.get("bounds", F.col("at")), F.get("bounds", F.col("at") + 1)
-    subset = F.slice("shingles", start + 1, stop - start)
-    return segments.select("id", "band", "units", "signature", subset.alias("subset"))
-
-
-def _allocate(segments: DataFrame) -> _Index:
-    """Index the segments' subsets and their neighbourhoods, and place every set's units on the shortest lists."""
-    subsets = materialize(
-        segments.groupBy("signature").agg(F.count("*").alias("sets"), F.first("subset").alias("subset"))
-    )
-    neighbours = materialize(_one_deletion_apart(subsets))
-    shared = subsets.where(F.col("sets") > 1).select("signature", (F.col("sets") - 1).alias("equal"))
-    costs = shared.unionByName(neighbours.select("signature", "near"), allowMissingColumns=True)
-    costs = costs.groupBy("signature").agg(F.sum("equal").alias("equal"), F.sum("near").alias("near"))
-    priced = join_salted(segments.drop("subset"), costs, "signature", "left").fillna(0)
-
-    # A segment's second unit can only follow its first, so it never sorts before it.
-    first = F.struct(F.col("equal").alias("price"), F.lit(1).alias("unit"), F.col("equal").alias("found"))
-    second = F.struct(F.greatest("equal", "near").alias("price"), F.lit(2).alias("unit"), F.col("near").alias("found"))
-    offers = priced.repartition("id").select("*", F.inline(F.array(first, second)))
-    cheapest_first = Window.partitionBy("id", "band").orderBy("price", "unit", "signature")
-    placed = offers.select(
-        "id",
-        "signature",
-        "unit",
-        (F.col("equal") + F.col("near") > 0).alias("visible"),
-        ((F.row_number().over(cheapest_first) <= F.col("units")) & (F.col("found") > 0)).alias("looked_up"),
-        F.avg("equal").over(Window.partitionBy("id")).alias("central"),
+def _related_families(listed: DataFrame) -> DataFrame:
+    """The families ``low < high`` of which each finds the other in its lookups, as two similar sets always do.
+
+    Lists are reduced to families first, so a crowd counts as one, and a list that one family fills alone drops out.
+    """
+    listings = listed.select("family", F.inline(F.arrays_zip("signatures", "lengths", "sought")))
+    by_family = listings.groupBy(F.col("signatures").alias("signature"), "family").agg(
+        F.max("sought").alias("sought"), (F.count("*") < F.max("lengths")).alias("has_others")
     )
-    placed = materialize(placed.where(F.col("looked_up") | (F.col("visible") & (F.col("unit") == 1))))
+    shared = materialize(by_family.where("has_others").drop("has_others"), free_shuffles=True)
+    seekers = shared.where("sought").select("signature", F.col("family").alias("seeker"))
+    found = join_salted(shared.drop("sought"), seekers, "signature").where("seeker != family")
+    pairs = found.groupBy(F.least("seeker", "family").alias("low"), F.greatest("seeker", "family").alias("high"))
+    mutual = pairs.agg((F.min("seeker") < F.max("seeker")).alias("is_mutual")).where("is_mutual")
+    return materialize(mutual.select("low", "high"), free_shuffles=True)
 
-    postings = placed.where(F.col("unit") == 1).select("id", "signature", "central")
-    return _Index(postings, neighbours.drop("near"), placed.where("looked_up").select("id", "signature", "unit"))
 
+def _verify(listed: DataFrame, bands: Bands, tile_shingles: int, every_link: bool) -> DataFrame:
+    """Tallies of the links within and between related families.
 
-def _one_deletion_apart(subsets: DataFrame) -> DataFrame:
-    """Each ``signature``, a ``neighbour`` with one shingle more or less, and ``near``, how many sets have that."""
-    deletions = subsets.select(F.col("signature").alias("longer"), F.col("sets").alias("holders"), F.explode("subset"))
-    shortened = deletions.select(F.col("longer").bitwiseXOR(F.col("col")).alias("signature"), "longer", "holders")
-    pairs = join_salted(shortened, subsets.select("signature", "sets"), "signature")
-    up = F.struct("signature", F.col("longer").alias("neighbour"), F.col("holders").alias("near"))
-    down = F.struct(
-        F.col("longer").alias("signature"), F.col("signature").alias("neighbour"), F.col("sets").alias("near")
-    )
-    return pairs.select(F.inline(F.array(up, down)))
+    Unless every link is to be counted, a set that links to the most central one of its family, the *leader*, is
+    *settled*. Settled sets need no comparing with each other if they have the same leader, or leaders that link.
+    """
 
+    def connects(one: str, other: str) -> Column:
+        shared = F.size(F.array_intersect(one, other)).cast("long")
+        return F.lit(False) if every_link else bands.similar(shared, F.size(one) + F.size(other))
 
-def _families(index: _Index) -> DataFrame:
-    """``id`` and ``family`` of every set with candidates. A set follows the most central set in its lists, and then
-    that one's choice, which gathers a crowd of near copies under the text that they were made from."""
-    equal = index.postings.groupBy("signature").agg(F.max(F.struct("central", "id")).alias("equal"))
-    adjacent = join_salted(index.neighbours, equal, "signature").select("neighbour", "equal").toDF("signature", "near")
-    best = equal.unionByName(adjacent, allowMissingColumns=True).groupBy("signature")
-    best = best.agg(F.max("equal").alias("equal"), F.max("near").alias("near"))
-    found = F.when(F.col("unit") == 1, F.col("equal")).otherwise(F.col("near"))
-    choices = join_salted(index.lookups, best, "signature").groupBy("id").agg(F.max(found)["id"].alias("choice"))
-    choices = materialize(choices)
-    twice = join_salted(choices, choices.toDF("choice", "family"), "choice", "left")
-    return twice.select("id", F.coalesce("family", "choice").alias("family"))
+    def settle() -> tuple[DataFrame, DataFrame]:
+        leader = F.max_by("shingles", F.struct("central", "id")).alias("leader")
+        leaders = materialize(listed.groupBy("family").agg(leader), free_shuffles=True)
+        led = join_salted(listed.select("family", "id", "copies", "shingles"), leaders, "family")
+        checked = led.withColumn("settled", connects("shingles", "leader")).drop("leader")
+        return leaders, materialize(checked, free_shuffles=True)
 
+    (leaders, kin), related = concurrently(listed.sparkSession, settle, lambda: _related_families(listed))
+    families = materialize(_shard_counts(kin, tile_shingles))
+    for end in ("low", "high"):
+        ends = leaders.join(families, "family").select("family", "leader", "root")
+        related = related.join(ends.toDF(end, f"{end}_leader", f"{end}_root"), end)
+    connected = connects("low_leader", "high_leader").alias("connected")
+    related = materialize(related.select("low", "high", "low_root", "high_root", connected))
+
+    draw = F.xxhash64("id")
+    shard = F.when(F.col("settled"), -1 - F.pmod(draw, F.col("below"))).otherwise(1 + F.pmod(draw, F.col("above")))
+    placed = join_salted(kin, families, "family").withColumn("side", F.struct("family", shard.alias("shard")))
+    tiled = placed.join(_tile_sides(related, families), "side")
+    tiles = tiled.select("low", "high", "is_low", "id", "copies", "shingles").groupBy("low", "high")
+    compared = tiles.applyInArrow(lambda tile: _compare(tile, bands), TALLY_SCHEMA)
+    within = placed.where("settled").select("id", "copies", F.lit(0), "root")
+    between = related.where("connected").select("high_root", F.lit(1), F.lit(0), "low_root")
+    return compared.union(within).union(between)
 
-def _related_families(families: DataFrame, index: _Index) -> DataFrame:
-    """The families ``low <= high`` of which each finds the other in its lists, as two similar sets always do.
 
-    Lookups and lists are both reduced to families before they meet, so a crowd counts as one.
+def _shard_counts(kin: DataFrame, tile_shingles: int) -> DataFrame:
+    """Per family: its smallest settled id as ``root``, and how many shards it has.
+
+    Its settled sets fill the shards -1 to -``below``, and its other sets the shards 1 to ``above``.
     """
-    asked = index.lookups.join(families, "id").select("signature", "unit", F.col("family").alias("seeker"))
-    asked = materialize(asked.distinct())
-    near = join_salted(index.neighbours, asked.where("unit = 2"), "signature").select("neighbour", "seeker")
-    seekers = asked.where("unit = 1").drop("unit").union(near).distinct()
-    listed = materialize(index.postings.join(families, "id").select("signature", "family").distinct())
-    ends = F.least("seeker", "family").alias("low"), F.greatest("seeker", "family").alias("high")
-    pairs = join_salted(listed, seekers, "signature").groupBy(*ends)
-    sought = pairs.agg(F.min("seeker").alias("first"), F.max("seeker").alias("last"))
-    return sought.where("first = low AND last = high").select("low", "high")
-
-
-def _verify(
-    sets: DataFrame, families: DataFrame, related: DataFrame, bands: Bands, tile_shingles: int, every_link: bool
-) -> DataFrame:
-    """Tallies of the links within and between related families."""
-    kin = sets.join(families, "id")
-    if every_link:
-        kin = kin.withColumn("settled", F.lit(False))
-    else:
-        kin = join_salted(kin, sets.select(F.col("id").alias("family"), F.col("shingles").alias("leader")), "family")
-        shared = F.size(F.array_intersect("shingles", "leader")).cast("long")
-        kin = kin.withColumn("settled", bands.similar(shared, F.size("shingles") + F.size("leader"))).drop("leader")
-    kin = materialize(kin)
-
-    # A family's settled sets fill the shards -1, -2, ..., and its other sets the shards 1, 2, ...
-    load = F.greatest(F.size("shingles"), F.lit(tile_shingles // _SETS_PER_SIDE))
-    sizes = kin.groupBy("family").agg(
-        F.ceil(F.sum(F.when(F.col("settled"), load).otherwise(0)) / tile_shingles).alias("below"),
-        F.ceil(F.sum(F.when(F.col("settled"), 0).otherwise(load)) / tile_shingles).alias("above"),
+    is_settled, load = F.col("settled"), F.greatest(F.size("shingles"), F.lit(tile_shingles // _SETS_PER_SIDE))
+    return kin.groupBy("family").agg(
+        F.min(F.when(is_settled, F.col("id"))).alias("root"),
+        F.ceil(F.sum(F.when(is_settled, load).otherwise(0)) / tile_shingles).alias("below"),
+        F.ceil(F.sum(F.when(is_settled, 0).otherwise(load)) / tile_shingles).alias("above"),
     )
-    draw = F.xxhash64("id")
-    shard = F.when(F.col("settled"), -1 - F.pmod(draw, F.col("below"))).otherwise(1 + F.pmod(draw, F.col("above")))
-    side = F.struct("family", shard.alias("shard")).alias("side")
-    placed = join_salted(kin, sizes, "family").select(side, "id", "copies", "shingles")
-    tiled = placed.join(_tile_sides(related, sizes), "side").select("low", "high", "is_low", "id", "copies", "shingles")
-    compared = tiled.groupBy("low", "high").applyInArrow(lambda tile: _compare(tile, bands), TALLY_SCHEMA)
-    return compared.union(kin.where("settled").select("id", "copies", F.lit(0), "family"))
-
-
-def _tile_sides(related: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For every tile, named by its two shards ``low <= high``, a row per ``side``. Two settled shards of one family
-    make no tile."""
-    shards = sizes.select("family", F.explode(F.sequence(-F.col("below"), "above")).alias("shard")).where("shard != 0")
-    tiles = related
+
+
+def _tile_sides(related: DataFrame, families: DataFrame) -> DataFrame:
+    """For every tile, named by its two shards ``low <= high``, a row per ``side``."""
+    shards = families.select("family", F.explode(F.sequence(-F.col("below"), "above")).alias("shard"))
+    tiles = related.select("low", "high", "connected").union(families.select("family", "family", F.lit(True)))
     for end in ("low", "high"):
-        ends = shards.select(F.col("family").alias(end), F.struct("family", "shard").alias("side"))
+        ends = shards.where("shard != 0").select(F.col("family").alias(end), F.struct("family", "shard").alias("side"))
         tiles = tiles.join(ends, end).withColumn(end, F.col("side")).drop("side")
-    tiles = tiles.where("low <= high AND NOT (low.family = high.family AND high.shard < 0)")
+    tiles = tiles.where("low <= high AND NOT (connected AND low.shard < 0 AND high.shard < 0)")
     sides = tiles.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("side"))
     return sides.withColumn("is_low", F.col("side") == F.col("low"))
 

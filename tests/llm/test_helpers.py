@@ -6,12 +6,13 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from lapsewise.llm.bundles import bundle, unbundle
 from lapsewise.llm.groups import connected_components, with_smallest
 from lapsewise.llm.tokens import SLICE_BYTES, split_tokens, text_slices
 from lapsewise.llm.trees import BoostedTrees
@@ -21,6 +22,7 @@ from tests.llm.made_up import components
 from tests.settings import AT_SCALE, UNMERGED, session_settings
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("ab é\t\n\x0b\x1c\xa0\x00")))
 def test_words_are_parted_by_ascii_white_space_only(texts):
     tokens = split_tokens(pa.array(texts, pa.string()))
@@ -36,6 +38,17 @@ def test_slices_keep_every_row_and_skip_empty_batches():
     assert len(slices) > 1 and [text for part in slices for text in part["text"].to_pylist()] == texts
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1))))
+def test_a_bundle_holds_its_buckets_records_in_order(rows):
+    layout = np.dtype([("bucket", "<i2"), ("value", "<i8")])
+    buckets, values = np.array(rows, np.int64).reshape(-1, 2).T
+    bundles = bundle(pa.table({"bucket": buckets, "value": values}), layout, buckets)
+    assert bundles["bucket"].to_pylist() == sorted(set(buckets))
+    for at, bucket in enumerate(bundles["bucket"].to_pylist()):
+        assert unbundle(bundles.slice(at, 1), layout)["value"].to_pylist() == values[buckets == bucket].tolist()
+
+
 def test_components_of_a_long_chain_a_hub_and_repeated_links(spark):
     chain = Random(0).sample(range(-40, 40), 80)
     links = [

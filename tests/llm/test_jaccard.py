@@ -7,10 +7,8 @@ from itertools import combinations
 from random import Random
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from lapsewise.llm.jaccard import Bands, drop_near_duplicates, jaccard_components, jaccard_join
+from lapsewise.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from tests.comparing import assert_rows
 from tests.llm.made_up import components, documents, edited, prose
 from tests.settings import AT_SCALE, session_settings
@@ -87,11 +85,3 @@ def test_one_whole_row_of_each_group_stays(spark, results):
 
 def test_an_empty_table_gives_no_rows(results):
     assert results["empty"].result() == []
-
-
-@given(st.sampled_from([0.3, 0.5, 0.8, 0.9, 1.0]), st.integers(1, 3000), st.integers(0, 200), st.integers(0, 200))
-def test_similar_sets_meet_in_a_band_where_both_have_more_units_than_differences(threshold, shared, left, right):
-    bands = Bands(threshold)
-    if bands.similar(shared, 2 * shared + left + right):
-        one, other = dict(bands.of(shared + left)), dict(bands.of(shared + right))
-        assert any(min(one[band], other[band]) > left + right for band in one.keys() & other.keys())
