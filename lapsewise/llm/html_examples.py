@@ -6,6 +6,7 @@ styles: with semantic tags, with ``div`` elements that have telling names, or wi
 
 from __future__ import annotations
 
+from functools import lru_cache
 from random import Random
 
 import pyarrow as pa
@@ -13,12 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm.dom import CHROME_NAMES, CONTENT_NAMES, MARK
+from lapsewise.llm.html_text import fit_extractor
+from lapsewise.llm.trees import BoostedTrees
 
 EXAMPLES = 800
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
 
+@lru_cache(maxsize=1)
+def starter_extractor(spark: SparkSession) -> BoostedTrees:
+    """The model of ``invented_pages``. It depends on no corpus, so a session fits it once."""
+    return fit_extractor(invented_pages(spark))
+
+
 def invented_pages(spark: SparkSession, count: int = EXAMPLES, seed: int = 0) -> DataFrame:
     """``count`` rows of ``html``, for ``fit_extractor``."""
 
@@ -110,9 +119,8 @@ class _Layout:
             return self._links(2)
         if kind == "header":
             name = self._random.choice(["<h1>{}</h1>", "<div>{}</div>"])
-            return name.format(
-                self._link(3) if self._chance(0.5) else self._words(1, 4)
-            ) + self._links(2) * self._chance(0.7)
+            site = name.format(self._link(3) if self._chance(0.5) else self._words(1, 4))
+            return site + self._links(2) * self._chance(0.7)
         if kind == "sidebar":
             return heading + (self._links(9) if self._chance(0.7) else prose)
         if kind == "form":

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_fraction
-from lapsewise.llm.tokens import WORDS_AND_PUNCTUATION, gram_hashes, split_tokens, text_slices
+from lapsewise.llm.tokens import around_punctuation, gram_hashes, split_tokens, text_slices
 from lapsewise.operators.numbering import number_rows
 from lapsewise.parallel import concurrently
 from lapsewise.sources.scratch import materialize
@@ -98,7 +98,7 @@ def importance_resample(
 
 def _hashed_grams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the bucket of every unigram and bigram."""
-    tokens = split_tokens(texts, WORDS_AND_PUNCTUATION)
+    tokens = split_tokens(texts, around_punctuation)
     lowered = b" ".join(tokens.vocabulary).decode(errors="replace").lower().encode().split()
     words = tokens._replace(vocabulary=lowered).hashes()
     rows = np.repeat(np.arange(len(texts)), np.diff(tokens.bounds))

@@ -6,7 +6,8 @@ cost, and the slowest one holds up a training step. So pieces are taken longest
 sequence that still has room for it.
 
 Only a document longer than a sequence is cut: into full sequences and a remainder. The pieces are hashed into pools
-of a few thousand, which are packed independently. That bounds a task's memory and mixes the sources.
+of a few thousand, which are packed independently. That bounds a task's memory and mixes the sources. Short pieces
+fill the gaps between long ones, so padding is slight wherever lengths vary.
 
 Token ids are held as binary, one little-endian unsigned 32-bit number each.
 """
@@ -14,87 +15,25 @@ Token ids are held as binary, one little-endian unsigned 32-bit number each.
 from __future__ import annotations
 
 import math
-import struct
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 from heapq import heappop, heappush
-from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
-from tokenizers import Tokenizer
-from tokenizers.models import Model
 
+from lapsewise.llm.encoding import TOKEN_ID, Encoder, pack_ids
 from lapsewise.llm.shipping import ship
-from lapsewise.llm.tokens import split_tokens, strings, text_slices
+from lapsewise.llm.tokens import text_slices
 
 SEQUENCE_TOKENS = 4096
 POOL_PIECES = 4096
 # The length at which attention costs as much as the dense layers: twelve times the width of a model, here 1024.
 ATTENTION_PARITY = 12 * 1024
 
-_ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 1_000_000
-_CLOSING_MARKS = b".,:;!?"
-
-
-class Encoder:
-    """Turns texts into ids with a file of the ``tokenizers`` library, adding no special tokens.
-
-    Give ``word_by_word`` only for a tokenizer that lower-cases, drops white space and parts letters from punctuation.
-    The ids are then the same, but each distinct word is tokenized once per worker, which is several times faster.
-    """
-
-    def __init__(self, path: str, word_by_word: bool = False) -> None:
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._word_by_word = word_by_word
-        self._known: dict[bytes, bytes] = {}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
-
-    @cached_property
-    def _model(self) -> Model:
-        return self._tokenizer.model
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of every text; none for a null one."""
-        if not self._word_by_word:
-            return [_pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids) for text in strings(texts)]
-        words = split_tokens(texts)
-        _, offsets, ids = pa.array(self._look_up(words.vocabulary), pa.large_binary()).take(words.codes).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[words.bounds].tolist()
-        return [ids[start:stop].to_pybytes() if stop > start else b"" for start, stop in pairwise(bounds)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words met last are the rarest.
-            for _ in range(len(self._known) - _REMEMBERED_WORDS):
-                self._known.popitem()
-        return [self._known.get(word) or self._learn(word) for word in words]
-
-    def _learn(self, word: bytes) -> bytes:
-        """Plain letters need neither normalizing nor splitting, which take most of the tokenizer's time."""
-        if word.isalpha() and word.islower():
-            ids = _pack_ids([token.id for token in self._model.tokenize(word.decode())])
-        elif (letters := word.rstrip(_CLOSING_MARKS)).isalpha():
-            parts = filter(None, [letters.lower(), word[len(letters) :]])
-            ids = b"".join([self._known.get(part) or self._learn(part) for part in parts])
-        else:
-            ids = _pack_ids(self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids)
-        self._known[word] = ids
-        return ids
-
-
-def _pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
 
 def cut_pieces(
     docs: DataFrame,
@@ -112,14 +51,14 @@ def cut_pieces(
     as after mixing; the repeats of an id go to different pools. Other columns are ignored.
     """
     shared = ship(docs.sparkSession, encoder)
-    end = _pack_ids([end_id])
+    end = pack_ids([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sightings: Counter[int | None] = Counter()
         for batch in text_slices(batches):
             pieces = []
             for doc_id, body in zip(batch["id"].to_pylist(), shared.value.encode(batch["text"]), strict=True):
-                ids = np.frombuffer(body + end, _ID)
+                ids = np.frombuffer(body + end, TOKEN_ID)
                 sightings[doc_id] += 1
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
@@ -130,7 +69,9 @@ def cut_pieces(
     names = ["id", "start", "length", "doc_tokens", "sighting", "ids"]
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     pieces = texts.mapInArrow(cut, "id long, start long, length long, doc_tokens long, sighting long, ids binary")
-    pool = F.pmod(F.xxhash64("id", "start", "sighting"), F.lit(texts.count() // pool_pieces + 1))
+    # A text has no more ids than bytes, so pools stay small even if every document is a book.
+    rows, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    pool = F.pmod(F.xxhash64("id", "start", "sighting"), F.lit((rows + size // capacity) // pool_pieces + 1))
     return pieces.withColumn("pool", pool).drop("sighting").withColumnRenamed("id", id_col)
 
 
@@ -184,8 +125,8 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_
     pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("filled"))
     joined = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda ids, more: F.concat(ids, more))
-    width = (padded_length(F.col("filled"), capacity) * _ID.itemsize).cast("int")
-    ids = F.rpad(joined, width, F.lit(_pack_ids([pad_id])))
+    width = (padded_length(F.col("filled"), capacity) * TOKEN_ID.itemsize).cast("int")
+    ids = F.rpad(joined, width, F.lit(pack_ids([pad_id])))
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 

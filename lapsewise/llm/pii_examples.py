@@ -7,12 +7,13 @@ letter or digit. No value belongs to anybody.
 from __future__ import annotations
 
 import string
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_index
-from lapsewise.llm.pii import HARMLESS_CUES, PERSONAL_CUES
+from lapsewise.llm.pii import HARMLESS_CUES, PERSONAL_CUES, PiiModel, fit_pii_model
 
 EXAMPLES = 12_000
 
@@ -55,6 +56,12 @@ _LINKS = [" ", " ", ": ", " is ", " number ", " no. ", ' = "', "="]
 _ENDINGS = [" @@@@ @@@@@@", " @@ @@@@@@@", ". ^@@@@ @@@", ", @@@ @@@@", "\n^@@@@@ @@", '" @@@@@', "! ^@@@", ""]
 
 
+@lru_cache(maxsize=1)
+def starter_pii_model(spark: SparkSession) -> PiiModel:
+    """The model of ``invented_examples``. It depends on no corpus, so a session fits it once."""
+    return fit_pii_model(invented_examples(spark))
+
+
 def invented_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and its true ``spans``, for ``fit_pii_model``."""
     cases = []

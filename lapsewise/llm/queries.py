@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm.cosine import cosine_join
-from lapsewise.llm.html_examples import invented_pages
-from lapsewise.llm.html_text import extract_text, fit_extractor
+from lapsewise.llm.encoding import Encoder
+from lapsewise.llm.html_examples import starter_extractor
+from lapsewise.llm.html_text import extract_text
 from lapsewise.llm.importance import importance_resample
 from lapsewise.llm.jaccard import jaccard_components
 from lapsewise.llm.language import LanguageModel, fit_language_model, identify_language
 from lapsewise.llm.mixing import plan_mix, repeating_weights
-from lapsewise.llm.packing import Encoder, cut_pieces, pack_pieces
-from lapsewise.llm.pii import find_pii, fit_pii_model
-from lapsewise.llm.pii_examples import invented_examples
+from lapsewise.llm.packing import cut_pieces, pack_pieces
+from lapsewise.llm.pii import find_pii
+from lapsewise.llm.pii_examples import starter_pii_model
 from lapsewise.llm.search import quantize, top_k_search
 from lapsewise.llm.warc import read_archives, resolve_revisits, write_archives
 from lapsewise.operators.joins import join_lookup
@@ -67,7 +68,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
-    extracted = extract_text(read_table(spark, data_dir, "pages"), fit_extractor(invented_pages(spark)))
+    extracted = extract_text(read_table(spark, data_dir, "pages"), starter_extractor(spark))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -102,7 +103,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span["base"])
-    found = find_pii(read_table(spark, data_dir, "documents"), fit_pii_model(invented_examples(spark)))
+    found = find_pii(read_table(spark, data_dir, "documents"), starter_pii_model(spark))
     counts = map(counted, ["email", "ip", "card", "phone"])
     digest = F.sha2(listed(base), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,15 +15,28 @@ SLICE_BYTES = 2**21
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_SPACE, _LETTER, _MARK, _BAR, _OTHER = range(5)
+_KIND_OF_CHAR = {
+    **dict.fromkeys(string.whitespace, _SPACE),
+    **dict.fromkeys(string.ascii_letters, _LETTER),
+    **dict.fromkeys(string.punctuation, _MARK),
+    "|": _BAR,
+}
+_KIND_OF_BYTE = bytes(_KIND_OF_CHAR.get(chr(byte), _OTHER) for byte in range(256))
 
-def _byte_classes(separate: str) -> bytes:
-    """For every byte: 0 if it is ASCII white space, 2 if it is among ``separate``, else 1."""
-    return bytes(0 if chr(byte) in string.whitespace else 1 + (chr(byte) in separate) for byte in range(256))
+# Given the kinds of a text's bytes: between which neighbours a token ends, white space apart.
+Cuts = Callable[[np.ndarray], np.ndarray]
 
 
-# A token is a longest run of bytes of one class other than 0.
-WORDS = _byte_classes("")
-WORDS_AND_PUNCTUATION = _byte_classes(string.punctuation)
+def around_punctuation(kinds: np.ndarray) -> np.ndarray:
+    """Every run of ASCII punctuation is a token of its own."""
+    is_mark = (kinds == _MARK) | (kinds == _BAR)
+    return is_mark[:-1] != is_mark[1:]
+
+
+def after_letters(kinds: np.ndarray) -> np.ndarray:
+    """ASCII punctuation is parted from an ASCII letter before it. A bar is not, which keeps ``<|this|>`` whole."""
+    return (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
 
 
 class Tokens(NamedTuple):
@@ -52,15 +65,16 @@ def strings(texts: pa.Array) -> Iterator[str]:
     return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))
 
 
-def split_tokens(texts: pa.Array, classes: bytes = WORDS) -> Tokens:
-    """Split every text into tokens. A null text has none."""
+def split_tokens(texts: pa.Array, cuts: Cuts | None = None) -> Tokens:
+    """Split every text at ASCII white space and at any further ``cuts``. A null text has no tokens."""
     bodies = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     joined = b" ".join(bodies) + b" "
-    kinds = np.frombuffer(joined.translate(classes), np.uint8)
-    run_starts = np.concatenate([[0], np.flatnonzero(kinds[1:] != kinds[:-1]) + 1])
+    kinds = np.frombuffer(joined.translate(_KIND_OF_BYTE), np.uint8)
+    is_end = np.diff(kinds == _SPACE)
+    run_starts = np.concatenate([[0], np.flatnonzero(is_end | cuts(kinds) if cuts else is_end) + 1])
     buffers = [None, pa.py_buffer(run_starts), pa.py_buffer(joined)]
     runs = pa.Array.from_buffers(pa.large_binary(), len(run_starts) - 1, buffers)
-    token_runs = np.flatnonzero(kinds[run_starts])
+    token_runs = np.flatnonzero(kinds[run_starts] != _SPACE)
     encoded = runs.take(token_runs).dictionary_encode()
     text_starts = np.cumsum([0, *(len(body) + 1 for body in bodies)])
     bounds = np.searchsorted(run_starts[token_runs], text_starts)

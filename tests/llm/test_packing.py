@@ -12,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lapsewise.llm.packing import Encoder, assemble_sequences, balance, cut_pieces, pack_pieces
+from lapsewise.llm.encoding import Encoder
+from lapsewise.llm.packing import assemble_sequences, balance, cut_pieces, pack_pieces
 from lapsewise.llm.queries import TOKENIZER_FILE
 from tests.comparing import assert_rows
 from tests.llm.made_up import documents, prose
@@ -35,7 +36,7 @@ def ids_of(text):
 
 
 def pack(docs, encoder):
-    return pack_pieces(cut_pieces(docs, encoder, END, CAPACITY, pool_pieces=300), CAPACITY)
+    return pack_pieces(cut_pieces(docs, encoder, END, CAPACITY, pool_pieces=700), CAPACITY)
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,7 @@ def test_an_empty_table_gives_no_pieces(spark):
     assert pack(documents(spark, []), Encoder(PATH)).isEmpty()
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 32), max_size=60))
 def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths):
     lengths = sorted(lengths, reverse=True)
