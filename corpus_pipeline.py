@@ -6,6 +6,9 @@ the columns they were given, extra ones included. An empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,10 @@ from lapsewise.llm.jaccard import drop_near_duplicates
 from lapsewise.llm.language import keep_identified
 from lapsewise.llm.mixing import apply_mix
 from lapsewise.llm.packing import pack_pieces
-from lapsewise.llm.pii import fit_pii_model, redact_pii
-from lapsewise.llm.pii_examples import invented_examples
+from lapsewise.llm.pii import redact_pii
+from lapsewise.llm.pii_examples import starter_pii_model
 from lapsewise.llm.queries import corpus_language_model, read_table, token_pieces, training_mix
+from lapsewise.session import build_session
 from lapsewise.sources.scratch import scratch_table
 
 MIN_LANGUAGE_SCORE = 0.3
@@ -39,7 +43,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and measure ``n_chars`` anew. Every row stays, a null text as null."""
-    redacted = redact_pii(docs, fit_pii_model(invented_examples(spark)))
+    redacted = redact_pii(docs, starter_pii_model(spark))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -72,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    paths = parser.parse_args(arguments)
+    run(build_session(), paths.corpus).write.parquet(paths.output)
+
+
+if __name__ == "__main__":
+    main()

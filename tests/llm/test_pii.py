@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from lapsewise.llm.pii import KINDS, find_pii, fit_pii_model, redact_pii
-from lapsewise.llm.pii_examples import invented_examples
+from lapsewise.llm.pii_examples import invented_examples, starter_pii_model
 from tests.comparing import assert_rows
 from tests.llm.made_up import documents
 
@@ -50,7 +50,7 @@ HARMLESS = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_pii_model(invented_examples(spark))
+    return starter_pii_model(spark)
 
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, model):
@@ -93,6 +93,5 @@ def test_the_plan_has_neither_python_nor_a_shuffle(spark, model, capsys):
 
 def test_without_examples_only_base_spans_are_found(spark):
     untaught = fit_pii_model(invented_examples(spark, 0))
-    assert redact_pii(
-        documents(spark, [(1, "a@b.cd (555) 010-9999")]), untaught
-    ).first().text == "[EMAIL] (555) 010-9999"
+    redacted = redact_pii(documents(spark, [(1, "a@b.cd (555) 010-9999")]), untaught)
+    assert redacted.first().text == "[EMAIL] (555) 010-9999"

@@ -44,7 +44,8 @@ def results(spark, medium_dir, tmp_path_factory):
     def of_nothing():
         folder = tmp_path_factory.mktemp("no_documents")
         made_up_documents(spark).limit(0).write.parquet(str(folder / "documents.parquet"))
-        return corpus_pipeline.run(spark, str(folder)).collect()
+        corpus_pipeline.main([str(folder), str(folder / "packed")])
+        return spark.read.parquet(str(folder / "packed")).collect()
 
     def run(name):
         if name in WITH_SQL:
