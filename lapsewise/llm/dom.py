@@ -67,10 +67,16 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?:[\s=/]|\Z)|display\s*:\s*none""", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
 _CONTROLS = frozenset({"button", "select", "svg", "object", "video", "audio", "canvas"})
 _VOID = frozenset({"br", "hr", "img", "input", "link", "meta", "source", "wbr", "embed", "area"})
 
 
+def _decode_references(text: str) -> str:
+    """Like any number that is no code point, one too long to be parsed becomes the replacement character."""
+    return unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 class Forest:
     """The nodes of several pages. Per node: its ``parents`` entry (-1 for a page), ``bits`` and, if text, ``texts``.
 
@@ -128,7 +134,7 @@ class Forest:
         parts = iter([*_MARKUP.split(page), None, "", "hr", ""])
         for text, _, slash, tag, attributes in zip(*[parts] * 5, strict=True):
             if text and not muted_by and not stack[-1][2]:
-                run.append(unescape(text))
+                run.append(_decode_references(text))
                 link_chars += in_link * len(run[-1])
             if tag is None:
                 continue

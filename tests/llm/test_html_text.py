@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.llm.dom import MARK, MARKED, TEXT, Forest
-from lapsewise.llm.html_examples import invented_pages
-from lapsewise.llm.html_text import decode, extract_text, fit_extractor
+from lapsewise.llm.html_examples import invented_pages, starter_extractor
+from lapsewise.llm.html_text import decode, extract_text
 from lapsewise.sources.literals import small_frame
 from tests.llm.made_up import with_clashes
 
@@ -65,7 +65,7 @@ PAGES = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_extractor(invented_pages(spark))
+    return starter_extractor(spark)
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +96,10 @@ def test_no_node_is_kept_under_a_discarded_ancestor():
     assert decode(forest, np.array([1, -9, 2, 3, -1, 2, 3.0])).tolist() == [True, False, False, False, True, True, True]
 
 
+def test_an_endless_character_reference_is_replaced():
+    assert Forest([f"a &#{'9' * 5000}; b"]).texts[-1] == "a \N{REPLACEMENT CHARACTER} b"
+
+
 def test_rows_and_columns_pass_through(spark, model):
     pages = with_clashes(
         small_frame(spark, [(None, PAGES["semantic"][0], "old")] * 2, "url string, html string, text string")
