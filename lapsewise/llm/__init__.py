@@ -13,6 +13,10 @@
 | `mixing`     | Repeats and thins documents until sources have target weights   |
 | `packing`    | Tokenizes documents and packs them into sequences of equal cost |
 
+`queries` applies each to a whole table. The other modules are steps of one operator, named after it, or shared parts:
+`tokens`, `shingles`, `encoding`, `spans` and `dom` read texts; `trees` and `calibration` hold models; `groups`,
+`bundles`, `vectors` and `shipping` move data between tasks.
+
 Nothing else in the library imports this package.
 """
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,9 @@ from lapsewise.operators.skew import shuffle_partitions
 from lapsewise.sources.scratch import materialize
 
 TALLY_SCHEMA = "id long, copies long, n_links long, root long"
+BUCKET_EDGES = 2**19
 
+_EDGE_SCHEMA = "node long, other long"
 _COPIES_PER_SALT = 64
 
 
@@ -33,16 +37,17 @@ def with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, bucket_edges: int = BUCKET_EDGES) -> DataFrame:
     """``id`` and ``component_id``, the smallest id it can reach, for every linked id that is not that one itself.
 
-    ``links`` has two columns of ids. Large-star and small-star steps (Kiveris et al., 2014) alternate until every
-    component is a star. They never add edges, and they shorten a long chain geometrically.
+    ``links`` is a materialized table with two columns of ids. As in Kiveris et al. (2014), two steps alternate until
+    every component is a star. Neither adds edges, and together they shorten a long chain geometrically.
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    edges = materialize(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
-    while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    buckets = edges.count() // bucket_edges + 1
+    while not _all_stars(edges := materialize(_small_stars(edges, buckets), free_shuffles=True)):
+        edges = _large_star(edges)
     return edges.toDF("id", "component_id")
 
 
@@ -63,10 +68,36 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return upward.select(F.col("other").alias("node"), F.least("smallest", "node").alias("other"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node hands itself and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return with_smallest(edges, "node", "other").select(moved, "smallest").toDF("node", "other").distinct()
+def _small_stars(edges: DataFrame, buckets: int) -> DataFrame:
+    """Nodes meet their smaller neighbours in buckets, and whatever is connected within a bucket becomes a star.
+
+    Every batch does the same before the shuffle, which leaves it one edge per node however many a hub has.
+    """
+
+    def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _as_stars(batch).to_batches()
+
+    thinned = edges.mapInArrow(by_batch, _EDGE_SCHEMA).withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets)))
+    return thinned.groupBy("bucket").applyInArrow(lambda bucket: _as_stars(bucket), _EDGE_SCHEMA).distinct()
+
+
+def _as_stars(edges: pa.Table | pa.RecordBatch) -> pa.Table:
+    ids, places = np.unique(np.concatenate([edges["node"].to_numpy(), edges["other"].to_numpy()]), return_inverse=True)
+    roots, (left, right) = np.arange(len(ids)), np.split(places, 2)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = left[apart], right[apart]
+        roots = _hooked(roots, left, right)
+    return pa.table({"node": ids, "other": ids[roots]}).filter(ids != ids[roots])
+
+
+def _hooked(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Every item's root, after each root has been hung under the smallest one that these pairs join it to."""
+    ends = roots[left], roots[right]
+    np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+    while (roots[roots] != roots).any():
+        roots = roots[roots]
+    return roots
 
 
 class LinkTally:
@@ -86,11 +117,9 @@ class LinkTally:
         self._links[columns] += linked.T @ self._copies[rows]
         while (apart := linked & (self._roots[rows, None] != self._roots[columns])).any():
             in_rows, in_columns = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
-            left = self._roots[rows[np.concatenate([in_rows, apart.argmax(axis=0)[in_columns]])]]
-            right = self._roots[columns[np.concatenate([apart.argmax(axis=1)[in_rows], in_columns])]]
-            np.minimum.at(self._roots, np.maximum(left, right), np.minimum(left, right))
-            while (self._roots[self._roots] != self._roots).any():
-                self._roots = self._roots[self._roots]
+            left = rows[np.concatenate([in_rows, apart.argmax(axis=0)[in_columns]])]
+            right = columns[np.concatenate([apart.argmax(axis=1)[in_rows], in_columns])]
+            self._roots = _hooked(self._roots, left, right)
 
     def table(self) -> pa.Table:
         """The linked rows in ``TALLY_SCHEMA``; ``root`` is the smallest id that a row reaches within the task."""
@@ -107,7 +136,7 @@ def label_components(members: DataFrame, tallies: DataFrame) -> DataFrame:
 
     ``members`` has ``id`` and the columns of ``with_smallest``, which are dropped. Copies link with each other.
     """
-    tallies = materialize(tallies)
+    tallies = materialize(tallies, free_shuffles=True)
     counts = tallies.groupBy("id").agg(F.sum("n_links").alias("n_links"), F.max("copies").alias("copies"))
     linked = counts.join(connected_components(tallies.select("id", "root")), "id", "left")
     salts = F.least(F.ceil(F.col("copies") / _COPIES_PER_SALT), _most_salts(members))

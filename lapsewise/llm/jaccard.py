@@ -25,7 +25,6 @@ from lapsewise.llm.jaccard_index import CHUNK_SHINGLES, index_sets
 from lapsewise.llm.jaccard_screen import contested_sets, group_copies
 from lapsewise.llm.shingles import Bands
 from lapsewise.operators.joins import join_lookup, join_salted
-from lapsewise.parallel import concurrently
 from lapsewise.sources.scratch import materialize
 
 TILE_SHINGLES = 2**19
@@ -49,7 +48,8 @@ def jaccard_components(
     are parted by ASCII white space, and A to Z are lower-cased. Sets that link to their family's leader are
     connected already and are not compared with each other, so a crowd of near copies costs one comparison each.
     """
-    return _join(docs, width, Bands(threshold), id_col, text_col, tile_shingles, every_link=False).drop("n_links")
+    joined = _join(docs, width, Bands(threshold), id_col, text_col, tile_shingles, every_link=False)
+    return joined.select(F.col("id").alias(id_col), "n_shingles", "component_id")
 
 
 def jaccard_join(
@@ -64,18 +64,18 @@ def jaccard_join(
 
     Counting needs every link. Exact copies are still free, but near copies are all compared, tile by tile.
     """
-    return _join(docs, width, Bands(threshold), id_col, text_col, tile_shingles, every_link=True)
+    joined = _join(docs, width, Bands(threshold), id_col, text_col, tile_shingles, every_link=True)
+    return joined.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row, with all its columns, for the smallest id of every component. Of a repeated id, the longest text."""
-    components = jaccard_components(docs, width, threshold, id_col, text_col).withColumnRenamed(id_col, "id")
+    joined = _join(docs, width, Bands(threshold), id_col, text_col, TILE_SHINGLES, every_link=False)
+    verdicts = joined.withColumn("kept", F.col("id") == F.col("component_id"))
+    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).select("id", "kept"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row")).dropna(subset="id")
-    sightings = rows.groupBy("id").count()
-    verdicts = components.join(sightings, "id").withColumn("kept", F.col("id") == F.col("component_id"))
-    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)).select("id", "kept"))
     unique = join_lookup(rows, exceptions.select("id"), "id", "anti")
     if not (repeated := exceptions.where("kept").select("id")).isEmpty():
         longest = F.max_by("row", F.struct(F.length(F.col("row")[text_col]), F.col("row")[text_col]))
@@ -89,8 +89,7 @@ def _join(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna(subset="id")
     members = group_copies(texts, width)
     listed = index_sets(contested_sets(texts, members, width, bands), bands, min(tile_shingles, CHUNK_SHINGLES))
-    labelled = label_components(members.drop("fingerprint"), _verify(listed, bands, tile_shingles, every_link))
-    return labelled.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
+    return label_components(members.drop("fingerprint"), _verify(listed, bands, tile_shingles, every_link))
 
 
 def _related_families(listed: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def _related_families(listed: DataFrame) -> DataFrame:
     found = join_salted(shared.drop("sought"), seekers, "signature").where("seeker != family")
     pairs = found.groupBy(F.least("seeker", "family").alias("low"), F.greatest("seeker", "family").alias("high"))
     mutual = pairs.agg((F.min("seeker") < F.max("seeker")).alias("is_mutual")).where("is_mutual")
-    return materialize(mutual.select("low", "high"), free_shuffles=True)
+    return mutual.select("low", "high")
 
 
 def _verify(listed: DataFrame, bands: Bands, tile_shingles: int, every_link: bool) -> DataFrame:
@@ -121,52 +120,49 @@ def _verify(listed: DataFrame, bands: Bands, tile_shingles: int, every_link: boo
         shared = F.size(F.array_intersect(one, other)).cast("long")
         return F.lit(False) if every_link else bands.similar(shared, F.size(one) + F.size(other))
 
-    def settle() -> tuple[DataFrame, DataFrame]:
-        leader = F.max_by("shingles", F.struct("central", "id")).alias("leader")
-        leaders = materialize(listed.groupBy("family").agg(leader), free_shuffles=True)
-        led = join_salted(listed.select("family", "id", "copies", "shingles"), leaders, "family")
-        checked = led.withColumn("settled", connects("shingles", "leader")).drop("leader")
-        return leaders, materialize(checked, free_shuffles=True)
+    leaders = listed.groupBy("family").agg(F.max(F.struct("central", "id", "shingles")).alias("leader"))
+    led = join_salted(listed.select("family", "id", "copies", "shingles"), leaders, "family")
+    checked = led.withColumns({"settled": connects("shingles", "leader.shingles"), "leader": F.col("leader.id")})
+    kin = materialize(checked, free_shuffles=True)
+    families = materialize(_describe_families(kin, tile_shingles))
 
-    (leaders, kin), related = concurrently(listed.sparkSession, settle, lambda: _related_families(listed))
-    families = materialize(_shard_counts(kin, tile_shingles))
+    pairs = _related_families(listed)
     for end in ("low", "high"):
-        ends = leaders.join(families, "family").select("family", "leader", "root")
-        related = related.join(ends.toDF(end, f"{end}_leader", f"{end}_root"), end)
-    connected = connects("low_leader", "high_leader").alias("connected")
-    related = materialize(related.select("low", "high", "low_root", "high_root", connected))
+        described = families.select(F.col("family").alias(end), F.struct("*").alias("described"))
+        pairs = pairs.join(described, end).drop(end).withColumnRenamed("described", end)
+    pairs = materialize(pairs.withColumn("connected", connects("low.shingles", "high.shingles")))
 
     draw = F.xxhash64("id")
     shard = F.when(F.col("settled"), -1 - F.pmod(draw, F.col("below"))).otherwise(1 + F.pmod(draw, F.col("above")))
-    placed = join_salted(kin, families, "family").withColumn("side", F.struct("family", shard.alias("shard")))
-    tiled = placed.join(_tile_sides(related, families), "side")
-    tiles = tiled.select("low", "high", "is_low", "id", "copies", "shingles").groupBy("low", "high")
+    sized = join_salted(kin, families.select("family", "below", "above"), "family")
+    placed = sized.select(F.struct("family", shard.alias("shard")).alias("side"), "id", "copies", "shingles")
+    tiles = placed.join(_tile_sides(pairs, families), "side").drop("side").groupBy("low", "high")
     compared = tiles.applyInArrow(lambda tile: _compare(tile, bands), TALLY_SCHEMA)
-    within = placed.where("settled").select("id", "copies", F.lit(0), "root")
-    between = related.where("connected").select("high_root", F.lit(1), F.lit(0), "low_root")
+    within = kin.where("settled").select("id", "copies", F.lit(0), "leader")
+    between = pairs.where("connected").select("high.leader", F.lit(1), F.lit(0), "low.leader")
     return compared.union(within).union(between)
 
 
-def _shard_counts(kin: DataFrame, tile_shingles: int) -> DataFrame:
-    """Per family: its smallest settled id as ``root``, and how many shards it has.
+def _describe_families(kin: DataFrame, tile_shingles: int) -> DataFrame:
+    """Per ``family``: its ``leader``, that one's ``shingles``, and its numbers of shards.
 
     Its settled sets fill the shards -1 to -``below``, and its other sets the shards 1 to ``above``.
     """
     is_settled, load = F.col("settled"), F.greatest(F.size("shingles"), F.lit(tile_shingles // _SETS_PER_SIDE))
-    return kin.groupBy("family").agg(
-        F.min(F.when(is_settled, F.col("id"))).alias("root"),
+    return kin.groupBy("family", "leader").agg(
+        F.max(F.when(F.col("id") == F.col("leader"), F.col("shingles"))).alias("shingles"),
         F.ceil(F.sum(F.when(is_settled, load).otherwise(0)) / tile_shingles).alias("below"),
         F.ceil(F.sum(F.when(is_settled, 0).otherwise(load)) / tile_shingles).alias("above"),
     )
 
 
-def _tile_sides(related: DataFrame, families: DataFrame) -> DataFrame:
+def _tile_sides(pairs: DataFrame, families: DataFrame) -> DataFrame:
     """For every tile, named by its two shards ``low <= high``, a row per ``side``."""
-    shards = families.select("family", F.explode(F.sequence(-F.col("below"), "above")).alias("shard"))
-    tiles = related.select("low", "high", "connected").union(families.select("family", "family", F.lit(True)))
+    with_itself = families.select(F.struct("*"), F.struct("*"), F.lit(True))
+    tiles = pairs.select("low", "high", "connected").union(with_itself)
     for end in ("low", "high"):
-        ends = shards.where("shard != 0").select(F.col("family").alias(end), F.struct("family", "shard").alias("side"))
-        tiles = tiles.join(ends, end).withColumn(end, F.col("side")).drop("side")
+        shards = F.array_remove(F.sequence(-F.col(f"{end}.below"), f"{end}.above"), 0)
+        tiles = tiles.withColumn("shard", F.explode(shards)).withColumn(end, F.struct(f"{end}.family", "shard"))
     tiles = tiles.where("low <= high AND NOT (connected AND low.shard < 0 AND high.shard < 0)")
     sides = tiles.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("side"))
     return sides.withColumn("is_low", F.col("side") == F.col("low"))

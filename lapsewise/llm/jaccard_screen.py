@@ -35,7 +35,8 @@ _CLAIM = np.dtype([("signature", "<u4"), ("owner", "<i8"), ("spare", "<i2")])
 
 
 def group_copies(texts: DataFrame, width: int) -> DataFrame:
-    """Per ``id``: ``n_shingles``, ``fingerprint``, the ``smallest`` id with the same set, and its ``copies``."""
+    """Per ``id``: its number of ``rows``, its set's ``n_shingles`` and ``fingerprint``, and of the ids with that set
+    the ``smallest`` and the number of ``copies``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -43,8 +44,9 @@ def group_copies(texts: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"id": batch["id"], "n_shingles": list(map(len, sets)), "fingerprint": fingerprints})
 
     measured = materialize(texts.mapInArrow(measure, "id long, n_shingles long, fingerprint binary"))
-    one_per_id = measured.groupBy("id").agg(F.max(F.struct("n_shingles", "fingerprint")).alias("set"))
-    return materialize(with_smallest(one_per_id.select("id", "set.*"), "fingerprint", "id"))
+    largest = F.max(F.struct("n_shingles", "fingerprint")).alias("set")
+    one_per_id = measured.groupBy("id").agg(largest, F.count("*").alias("rows"))
+    return materialize(with_smallest(one_per_id.select("id", "rows", "set.*"), "fingerprint", "id"))
 
 
 def contested_sets(texts: DataFrame, members: DataFrame, width: int, bands: Bands) -> DataFrame:

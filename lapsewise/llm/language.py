@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -33,6 +34,7 @@ _LONGEST_GRAM = 4
 _HASH_BITS = 18
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _MATRIX_CELLS = 2**22
+_COLUMNS_AT_ONCE = 2**10
 
 
 def spectrum(text: str) -> np.ndarray:
@@ -59,22 +61,21 @@ def _presence_blocks(texts: pa.Array, grams: np.ndarray) -> Iterator[np.ndarray]
 
 @dataclass(frozen=True)
 class Landmarks:
-    """``holds[i, j]`` says whether landmark ``i`` has the n-gram ``grams[j]``; no other n-gram adds to a kernel."""
+    """The landmarks' spectra as rows of packed ``bits``. No n-gram but their own ``grams`` adds to a kernel."""
 
-    grams: np.ndarray
-    holds: np.ndarray
+    bits: np.ndarray
 
-    def kernel(self, presence: np.ndarray) -> np.ndarray:
-        """The kernel of every row of unit-length spectra with every landmark."""
-        shared = np.zeros((len(presence), len(self.holds)))
-        step = _MATRIX_CELLS // len(self.holds)
-        for start in range(0, len(self.grams), step):
-            shared += presence[:, start : start + step] @ self.holds[:, start : start + step].T.astype(np.float32)
-        return shared / self.norms()
+    @cached_property
+    def grams(self) -> np.ndarray:
+        """The n-grams that some landmark has."""
+        return np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(self.bits)))
 
-    def norms(self) -> np.ndarray:
-        """The length of every landmark's spectrum."""
-        return np.sqrt([np.count_nonzero(row) for row in self.holds])
+    def columns(self) -> Iterator[np.ndarray]:
+        """The landmarks' unit-length spectra at ``grams``, a few columns at a time."""
+        scales = np.array([np.count_nonzero(np.unpackbits(row)) for row in self.bits], np.float32)[:, None] ** -0.5
+        for start in range(0, len(self.grams), _COLUMNS_AT_ONCE):
+            grams = self.grams[start : start + _COLUMNS_AT_ONCE]
+            yield (self.bits[:, grams >> 3] >> (7 - (grams & 7)).astype(np.uint8) & 1) * scales
 
 
 @dataclass(frozen=True)
@@ -115,9 +116,9 @@ def fit_language_model(
 
     chosen = _choose_landmarks(sample, math.ceil(landmarks / len(languages)))
     gram_matrix, moments = _normal_equations(sample, chosen, len(languages))
-    penalty = chosen.kernel(chosen.holds) / chosen.norms()[:, None]
-    coefficients = np.linalg.lstsq(gram_matrix + ridge * penalty, moments, rcond=None)[0] / chosen.norms()[:, None]
-    weights = np.concatenate([part.T @ coefficients for part in np.array_split(chosen.holds, 64, axis=1)])
+    penalty = sum(part.astype(np.float64) @ part.T for part in chosen.columns())
+    coefficients = np.linalg.lstsq(gram_matrix + ridge * penalty, moments, rcond=None)[0]
+    weights = np.concatenate([part.T @ coefficients for part in chosen.columns()])
     return LanguageModel(languages, chosen.grams, weights.astype(np.float32))
 
 
@@ -173,20 +174,23 @@ def _choose_landmarks(sample: DataFrame, per_language: int) -> Landmarks:
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     first = sample.select("label", "draw", turn.alias("turn")).where(F.col("turn") <= per_language)
     rows = sample.join(F.broadcast(first), ["label", "draw"]).select("label", "turn", packed_spectrum("text")).collect()
-    packed = np.stack([np.frombuffer(bits, np.uint8) for _, _, bits in sorted(rows)])
-    grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(packed)))
-    return Landmarks(grams, np.stack([np.unpackbits(bits)[grams] for bits in packed]).astype(bool))
+    return Landmarks(np.stack([np.frombuffer(bits, np.uint8) for _, _, bits in sorted(rows)]))
 
 
 def _normal_equations(sample: DataFrame, landmarks: Landmarks, languages: int) -> tuple[np.ndarray, np.ndarray]:
     """``K'K`` and ``K'Y`` for the sample's kernel matrix ``K`` and its 0/1 targets ``Y``, summed over the tasks."""
     shared = ship(sample.sparkSession, landmarks)
-    count = len(landmarks.holds)
+    count = len(landmarks.bits)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, grams = list(shared.value.columns()), shared.value.grams
+
+        def with_landmarks(rows: np.ndarray) -> np.ndarray:
+            pieces = np.split(rows, range(_COLUMNS_AT_ONCE, len(grams), _COLUMNS_AT_ONCE), axis=1)
+            return sum((piece @ part.T).astype(np.float64) for piece, part in zip(pieces, parts, strict=True))
+
         for batch in batches:
-            blocks = _presence_blocks(batch["text"], shared.value.grams)
-            kernel = np.concatenate([shared.value.kernel(rows) for rows in blocks])
+            kernel = np.concatenate(list(map(with_landmarks, _presence_blocks(batch["text"], grams))))
             products = kernel.T @ np.hstack([kernel, np.eye(languages)[batch["label"].to_numpy()]])
             yield pa.record_batch({"landmark": np.arange(count), "products": list(products)})
 

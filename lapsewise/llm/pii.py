@@ -15,12 +15,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_fraction
+from lapsewise.llm.calibration import calibrate
 from lapsewise.llm.spans import find_all, let, reach_before, replace_spans
 from lapsewise.llm.trees import BoostedTrees, fit_trees
 from lapsewise.sources.scratch import materialize
@@ -186,32 +185,13 @@ def fit_pii_model(
     trees = fit_trees(examples.where(F.col("draw") < 2 / 3), rounds=12, depth=6, rate=0.5, seed=seed)
 
     held_out = examples.where(F.col("draw") >= 2 / 3).withColumn("log_odds", F.expr(_log_odds(trees, "features")))
-    held_out = materialize(held_out.select("kind", "label", "log_odds"))
-    if held_out.select("label").distinct().count() < 2:
-        return PiiModel(trees, 1.0, 0.0, {})
-    margins = held_out.withColumn("features", array_to_vector(F.array("log_odds")))
-    scaling = LogisticRegression(regParam=1e-4, maxIter=20).fit(margins)
-    slope, intercept = float(scaling.coefficients[0]), scaling.intercept
-    calibrated = held_out.withColumn("probability", 1 / (1 + F.exp(-slope * F.col("log_odds") - intercept)))
-    return PiiModel(trees, slope, intercept, _best_thresholds(calibrated, recall_weight))
+    return PiiModel(trees, *calibrate(held_out, recall_weight))
 
 
 def _log_odds(trees: BoostedTrees, features: str) -> str:
     return trees.as_sql(lambda feature: f"{features}[{feature}]")
 
 
-def _best_thresholds(scored: DataFrame, recall_weight: float) -> dict[str, float]:
-    """Per kind, the best of the thresholds 0.05, 0.1, ... 0.95; among equals, the one nearest to a half."""
-    tried = scored.withColumn("threshold", F.explode(F.lit([step / 20 for step in range(1, 20)])))
-    is_chosen, is_true = F.col("probability") >= F.col("threshold"), F.col("label") == 1
-    merit = F.try_divide(
-        F.count_if(is_chosen & is_true), recall_weight**2 * F.count_if(is_true) + F.count_if(is_chosen)
-    )
-    merits = tried.groupBy("kind", "threshold").agg(merit.alias("merit"))
-    best = F.max_by("threshold", F.struct("merit", -F.abs(F.col("threshold") - 0.5), "threshold"))
-    return dict(merits.groupBy("kind").agg(best).collect())
-
-
 def find_pii(docs: DataFrame, model: PiiModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id and ``spans`` of ``start``, ``end``, ``kind``, ``base`` and ``probability``.
 

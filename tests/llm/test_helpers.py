@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from lapsewise.llm.bundles import bundle, unbundle
+from lapsewise.llm.calibration import calibrate
 from lapsewise.llm.groups import connected_components, with_smallest
 from lapsewise.llm.tokens import SLICE_BYTES, split_tokens, text_slices
 from lapsewise.llm.trees import BoostedTrees
@@ -49,13 +50,14 @@ def test_a_bundle_holds_its_buckets_records_in_order(rows):
         assert unbundle(bundles.slice(at, 1), layout)["value"].to_pylist() == values[buckets == bucket].tolist()
 
 
-def test_components_of_a_long_chain_a_hub_and_repeated_links(spark):
+@pytest.mark.parametrize("bucket_edges", [20, 1000])
+def test_components_of_a_long_chain_a_hub_and_repeated_links(spark, bucket_edges):
     chain = Random(0).sample(range(-40, 40), 80)
     links = [
         *zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(100, 400)), (7, 7), (600, 601), (601, 600)
     ]
     expected = components({end for link in links for end in link}, links)
-    found = connected_components(small_frame(spark, links, "a long, b long"))
+    found = connected_components(small_frame(spark, links, "a long, b long"), bucket_edges)
     assert_rows(found, [(member, root) for member, root in expected.items() if member != root])
 
 
@@ -79,3 +81,14 @@ def test_trees_score_as_the_fitted_model_does_in_sql_and_in_numpy(spark):
     ).T
     assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(probabilities)
     assert trees.log_odds(features.T) == pytest.approx(log_odds, abs=1e-5)
+
+
+def test_calibration_recovers_the_true_curve_and_favours_recall(spark):
+    rng = np.random.default_rng(1)
+    scores = rng.normal(0, 6, 6000)
+    labels = rng.random(6000) < 1 / (1 + np.exp(1 - 0.5 * scores))
+    rows = zip(["kind"] * 6000, scores.tolist(), (labels * 1.0).tolist(), strict=True)
+    held_out = small_frame(spark, rows, "kind string, log_odds double, label double")
+    even, eager = calibrate(held_out, recall_weight=1), calibrate(held_out, recall_weight=3)
+    assert (even.slope, even.intercept) == pytest.approx((0.5, -1), rel=0.15)
+    assert eager.thresholds["kind"] < 0.25 < even.thresholds["kind"] < 0.6
