@@ -24,19 +24,22 @@ def _most_salts(rows: DataFrame) -> Column:
     return F.lit(8 * shuffle_partitions(rows.sparkSession))
 
 
-def with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``smallest``, the least ``value`` among the rows with the same key, and ``copies``, their number.
+def with_group_summary(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows with the same key, as a window would, but without gathering a group in one task.
 
-    Groups are reduced before the shuffle. The way back is salted by the value, and a group's summary is repeated
-    only for the salts that its rows have, so a small group costs one row and a huge one is spread over all tasks.
+    Groups are reduced before the shuffle. The way back is salted by the column ``spread_by``, and a group's summary is
+    repeated only for the salts that its rows have, so a lone row costs one more and a huge group is spread evenly.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), _most_salts(rows)))
-    groups = salted.groupBy(key).agg(
-        F.min(value).alias("smallest"), F.count("*").alias("copies"), F.collect_set("salt").alias("salt")
-    )
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), _most_salts(rows)))
+    groups = salted.groupBy(key).agg(*aggregates, F.collect_set("salt").alias("salt"))
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
+def with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Add ``smallest``, the least ``value`` among the rows with the same key, and ``copies``, their number."""
+    return with_group_summary(rows, key, value, F.min(value).alias("smallest"), F.count("*").alias("copies"))
+
+
 def connected_components(links: DataFrame, bucket_edges: int = BUCKET_EDGES) -> DataFrame:
     """``id`` and ``component_id``, the smallest id it can reach, for every linked id that is not that one itself.
 

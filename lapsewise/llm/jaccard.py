@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.groups import TALLY_SCHEMA, LinkTally, label_components
+from lapsewise.llm.groups import TALLY_SCHEMA, LinkTally, label_components, with_group_summary
 from lapsewise.llm.jaccard_index import CHUNK_SHINGLES, index_sets
 from lapsewise.llm.jaccard_screen import contested_sets, group_copies
 from lapsewise.llm.shingles import Bands
@@ -120,11 +120,12 @@ def _verify(listed: DataFrame, bands: Bands, tile_shingles: int, every_link: boo
         shared = F.size(F.array_intersect(one, other)).cast("long")
         return F.lit(False) if every_link else bands.similar(shared, F.size(one) + F.size(other))
 
-    leaders = listed.groupBy("family").agg(F.max(F.struct("central", "id", "shingles")).alias("leader"))
-    led = join_salted(listed.select("family", "id", "copies", "shingles"), leaders, "family")
-    checked = led.withColumns({"settled": connects("shingles", "leader.shingles"), "leader": F.col("leader.id")})
-    kin = materialize(checked, free_shuffles=True)
-    families = materialize(_describe_families(kin, tile_shingles))
+    leader = F.max(F.struct("central", "id", "shingles")).alias("leader")
+    led = with_group_summary(listed, "family", "id", leader)
+    settled = connects("shingles", "leader.shingles").alias("settled")
+    checked = led.select("family", F.col("leader.id").alias("leader"), "id", "copies", "shingles", settled)
+    kin = materialize(_with_shards(materialize(checked, free_shuffles=True), tile_shingles), free_shuffles=True)
+    families = kin.where("id = leader").select("family", "leader", "shingles", "below", "above")
 
     pairs = _related_families(listed)
     for end in ("low", "high"):
@@ -132,10 +133,7 @@ def _verify(listed: DataFrame, bands: Bands, tile_shingles: int, every_link: boo
         pairs = pairs.join(described, end).drop(end).withColumnRenamed("described", end)
     pairs = materialize(pairs.withColumn("connected", connects("low.shingles", "high.shingles")))
 
-    draw = F.xxhash64("id")
-    shard = F.when(F.col("settled"), -1 - F.pmod(draw, F.col("below"))).otherwise(1 + F.pmod(draw, F.col("above")))
-    sized = join_salted(kin, families.select("family", "below", "above"), "family")
-    placed = sized.select(F.struct("family", shard.alias("shard")).alias("side"), "id", "copies", "shingles")
+    placed = kin.select(F.struct("family", "shard").alias("side"), "id", "copies", "shingles")
     tiles = placed.join(_tile_sides(pairs, families), "side").drop("side").groupBy("low", "high")
     compared = tiles.applyInArrow(lambda tile: _compare(tile, bands), TALLY_SCHEMA)
     within = kin.where("settled").select("id", "copies", F.lit(0), "leader")
@@ -143,17 +141,14 @@ def _verify(listed: DataFrame, bands: Bands, tile_shingles: int, every_link: boo
     return compared.union(within).union(between)
 
 
-def _describe_families(kin: DataFrame, tile_shingles: int) -> DataFrame:
-    """Per ``family``: its ``leader``, that one's ``shingles``, and its numbers of shards.
-
-    Its settled sets fill the shards -1 to -``below``, and its other sets the shards 1 to ``above``.
-    """
+def _with_shards(kin: DataFrame, tile_shingles: int) -> DataFrame:
+    """Add each set's ``shard``. A family's settled sets fill -1 to -``below``, and its other sets 1 to ``above``."""
     is_settled, load = F.col("settled"), F.greatest(F.size("shingles"), F.lit(tile_shingles // _SETS_PER_SIDE))
-    return kin.groupBy("family", "leader").agg(
-        F.max(F.when(F.col("id") == F.col("leader"), F.col("shingles"))).alias("shingles"),
-        F.ceil(F.sum(F.when(is_settled, load).otherwise(0)) / tile_shingles).alias("below"),
-        F.ceil(F.sum(F.when(is_settled, 0).otherwise(load)) / tile_shingles).alias("above"),
-    )
+    below = F.ceil(F.sum(F.when(is_settled, load).otherwise(0)) / tile_shingles).alias("below")
+    above = F.ceil(F.sum(F.when(is_settled, 0).otherwise(load)) / tile_shingles).alias("above")
+    draw = F.xxhash64("id")
+    shard = F.when(is_settled, -1 - F.pmod(draw, F.col("below"))).otherwise(1 + F.pmod(draw, F.col("above")))
+    return with_group_summary(kin, "family", "id", below, above).withColumn("shard", shard)
 
 
 def _tile_sides(pairs: DataFrame, families: DataFrame) -> DataFrame:
