@@ -17,7 +17,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_fraction
@@ -165,16 +165,17 @@ def _has_letter(text: Column) -> Column:
 
 
 def _choose_landmarks(sample: DataFrame, per_language: int) -> Landmarks:
-    """The first texts drawn of every language. Only their spectra, of a fixed size, are collected."""
+    """The first texts drawn of every language. Only the bounded sample's draws and these spectra are collected."""
 
     @F.arrow_udf("binary")
     def packed_spectrum(texts: pa.Array) -> pa.Array:
         return pa.array([np.packbits(spectrum(text)).tobytes() for text in strings(texts)], pa.binary())
 
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    first = sample.select("label", "draw", turn.alias("turn")).where(F.col("turn") <= per_language)
-    rows = sample.join(F.broadcast(first), ["label", "draw"]).select("label", "turn", packed_spectrum("text")).collect()
-    return Landmarks(np.stack([np.frombuffer(bits, np.uint8) for _, _, bits in sorted(rows)]))
+    draws = sample.select("label", "draw").toArrow()
+    labels, numbers = draws["label"].to_numpy(), draws["draw"].to_numpy()
+    first = np.concatenate([np.sort(numbers[labels == label])[:per_language] for label in np.unique(labels)])
+    chosen = sample.where(F.col("draw").isin(first.tolist())).select("label", "draw", packed_spectrum("text"))
+    return Landmarks(np.stack([np.frombuffer(bits, np.uint8) for _, _, bits in sorted(chosen.collect())]))
 
 
 def _normal_equations(sample: DataFrame, landmarks: Landmarks, languages: int) -> tuple[np.ndarray, np.ndarray]:
