@@ -4,9 +4,9 @@ Some candidates serve as pivots, and every candidate belongs to the cell of its
 likewise, level by level, until they have a fixed size. A query walks down these levels, so its work grows with the
 logarithm of the candidates. The pivots are tables like any other, and nothing is collected.
 
-The approximate search follows the few nearest pivots at every level. The exact one first searches the query's own
-cell, which tells how far its neighbours can be at most, and then every cell whose border is nearer than that. Each
-search returns only ``k`` rows per query, so no table of pairs ever exists.
+The approximate search follows the nearest pivots at every level, as many as a sample of the queries shows to be needed.
+The exact one first searches the query's own cell, which tells how far its neighbours can be at most, and then every
+cell whose border is nearer than that. Each search returns only ``k`` rows per query, so no table of pairs ever exists.
 
 Both sides have a unique ``id`` and a ``point``, an array of doubles. A result has ``id``, ``neighbour_id``, the
 Euclidean ``distance`` and ``neighbour_no``, from 1, with ties going to the smaller ``neighbour_id``.
@@ -38,6 +38,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FAN_OUT = 32
 PROBES = 8
 
+# The share of an approximate result that must be true neighbours, and the number of queries that it is measured on.
+RECALL = 0.9
+RECALL_SAMPLE_ROWS = 2_000
+
 # An exact search visits many cells, and sends the query to each, so it does better with larger ones.
 EXACT_CELL_ROWS = 384
 APPROXIMATE_CELL_ROWS = 32
@@ -47,6 +51,7 @@ BLOCK_ROWS = 20_000
 
 _DISTANCES_PER_TILE = 1_000_000
 _ROUNDING = 1e-12
+_STANDARD_ERRORS = 3
 _BY_DISTANCE = ["distance", "neighbour_id"]
 
 # From some queries and the ids and points on offer in their cell: the columns id, neighbour_id and distance.
@@ -83,6 +88,10 @@ class Cells:
             cells = cls([*cells.levels, pivots], points.join(homes, "id"), block_rows)
         return cells
 
+    def undivided(self) -> Cells:
+        """The same candidates in one cell, where a query meets them all, block by block."""
+        return Cells([], self.members.withColumn("cell", F.lit(0).cast("bigint")), self.block_rows)
+
     def nearest(self, queries: DataFrame, probes: int) -> DataFrame:
         """Each query once for each ``cell`` that it reaches by following its nearest pivots."""
         return self._walk(queries, partial(_nearest, k=probes), probes)
@@ -140,10 +149,20 @@ def nearest_neighbours(
 def approximate_neighbours(
     queries: DataFrame, candidates: DataFrame, k: int, probes: int = PROBES, cell_rows: int = APPROXIMATE_CELL_ROWS
 ) -> DataFrame:
-    """For each query the ``k`` nearest candidates in a few cells. At least ``k`` are probed, so none is left short."""
-    cells = Cells.of(candidates, k, cell_rows)
-    visiting = cells.nearest(queries.select("id", "point"), max(probes, k))
-    return _best(cells.search(visiting, cells.members, partial(_nearest, k=k)), "id", _BY_DISTANCE, k)
+    """For each query ``k`` near candidates. A share ``RECALL`` of all rows is no farther than its query's true last.
+
+    The search starts with ``probes`` cells, and at least ``k``, so no query is left short. How many it takes depends on
+    the number and the spread of the candidates, so they are doubled, at every level, until a sample of the queries
+    reaches the recall. There is no upper limit: with every cell probed, the search is exact.
+    """
+    cells, asking = Cells.of(candidates, k, cell_rows), queries.select("id", "point")
+    sample = materialize(asking.orderBy(random_order("id", 0, "recall"), "id").limit(RECALL_SAMPLE_ROWS))
+    exact = _probe(cells.undivided(), sample, k, 1)
+    radii = materialize(exact.groupBy("id").agg(F.max("distance").alias("radius")))
+    probes = max(probes, k)
+    while _least_recall(_probe(cells, sample, k, probes), radii) < RECALL:
+        probes *= 2
+    return _probe(cells, asking, k, probes)
 
 
 def nearest_other_points(points: DataFrame, k: int) -> DataFrame:
@@ -152,6 +171,23 @@ def nearest_other_points(points: DataFrame, k: int) -> DataFrame:
     return materialize(_best(found.where(F.col("id") != F.col("neighbour_id")), "id", ["neighbour_no"], k))
 
 
+def _probe(cells: Cells, queries: DataFrame, k: int, probes: int) -> DataFrame:
+    """For each query the ``k`` nearest candidates in the cells of its nearest pivots."""
+    found = cells.search(cells.nearest(queries, probes), cells.members, partial(_nearest, k=k))
+    return _best(found, "id", _BY_DISTANCE, k)
+
+
+def _least_recall(found: DataFrame, radii: DataFrame) -> float:
+    """The share of a sample's rows within their query's ``radius``, less a margin for the luck of the draw.
+
+    A query tends to miss several neighbours at once, so the error is taken over queries. Without rows, none is wrong.
+    """
+    is_right = (F.col("distance") <= F.col("radius")).cast("double")
+    shares = found.join(radii, "id").groupBy("id").agg(F.avg(is_right).alias("share"))
+    mean, spread, count = shares.agg(F.avg("share"), F.stddev_pop("share"), F.count("*")).first()
+    return mean - _STANDARD_ERRORS * spread / math.sqrt(count) if count else 1.0
+
+
 def _best(df: DataFrame, group: str, order: list, k: int) -> DataFrame:
     """The first ``k`` rows of each group. Spark applies such a limit before the shuffle too, so big groups are fine."""
     ranked = df.withColumn("neighbour_no", F.row_number().over(Window.partitionBy(group).orderBy(*order)))

@@ -67,6 +67,21 @@ def test_a_few_probes_still_find_nearly_all_neighbours_of_members(design):
     assert np.mean([row.distance <= fifth[row.id] + 1e-9 for row in found]) > 0.95
 
 
+def test_the_probes_widen_where_a_few_cells_miss_many_neighbours(spark):
+    queries, candidates = np.random.default_rng(3).normal(size=(2, 3000, 18))
+    fifth = [np.sort(np.linalg.norm(candidates - point, axis=1))[4] for point in queries]
+    found = approximate_neighbours(points(spark, queries), points(spark, candidates), 5).collect()
+    assert len({(row.id, row.neighbour_id) for row in found}) == len(found) == 5 * len(queries)
+    assert np.mean([row.distance <= fifth[row.id] + 1e-9 for row in found]) >= 0.9
+
+
+@pytest.mark.parametrize(("asking", "offered"), [(0, 3), (4, 0), (1, 3)])
+def test_an_approximate_search_copes_with_next_to_nothing_to_measure(spark, asking, offered):
+    queries, candidates = CLOUDS["scattered"][:asking], CLOUDS["scattered"][4 : 4 + offered]
+    found = approximate_neighbours(points(spark, queries), points(spark, candidates), 5)
+    assert_rows(found, by_all_pairs(queries, candidates, 5))
+
+
 def test_an_approximate_search_leaves_no_isolated_point_short(spark):
     cloud = points(spark, CLOUDS["with isolated points"][660:])
     assert approximate_neighbours(cloud, cloud, 5, probes=1, cell_rows=1).count() == 5 * 40
