@@ -2,8 +2,9 @@
 
 *Base* patterns with their validity checks find e-mail addresses, IP addresses, card numbers and international phone
 numbers, and these are always reported. Loose generators propose many more spans, which may overlap: numbers of any
-grouping, spelled-out addresses, IPv6 and long random tokens. Boosted trees score each by its format and by the words
-around it. The scores are calibrated into probabilities, and every kind has its own threshold.
+grouping, spelled-out addresses, IPv6, long random tokens and whatever follows a word like "password". Boosted trees
+score each by its format and by the words around it. The scores are calibrated into probabilities, and every kind has
+its own threshold.
 
 Everything is a Spark SQL expression within the row: there is no Python on the executors and no shuffle of texts.
 A null or empty text has no spans. Rows are independent, so repeated rows give repeated results.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import random_fraction
 from lapsewise.llm.calibration import calibrate
-from lapsewise.llm.spans import find_all, let, reach_before, replace_spans
+from lapsewise.llm.spans import drop_lead, find_all, let, reach_before, replace_spans
 from lapsewise.llm.trees import BoostedTrees, fit_trees
 from lapsewise.sources.scratch import materialize
 
@@ -44,6 +45,18 @@ HARMLESS_CUES = [
 
 _COUNTED_CHARS = ["[0-9]", "[A-Z]", "[a-z]", "[G-Zg-z]", " ", "[_-]", "[.]", "[/:]", "[()+]"]
 
+_SECRET_CUE = f"(?i:{'|'.join(PERSONAL_CUES['secret'])})"
+# A cue is a word or part of a name, as in "db_password" and "apiKey" but not "monkey". It stays outside the match, as
+# it may itself be the value of the cue before it.
+_AFTER_SECRET_CUE = rf"(?![a-z])(?<=(?:(?<!\p{{L}})|(?=\p{{Lu}}))(?i:key)|apikey|(?!key){_SECRET_CUE})"
+_ASSIGNMENT = r"""(?:[\w-]{1,64}+|\h++(?:is|was))?["']?\]?\h*+(?:=>|:=|=++|:)\h*+["']?+"""
+_MENTION = r"""\h++(?:(?:is|was|number|no\.)\h++)?+(?![=:])["']?+"""
+# All that is between two quotes, or else all up to the next space, less the punctuation that ends a clause.
+_ANY_VALUE = (
+    r"""(?:(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')"""
+    r"""|[^\s"]*[^\s"'.,;:!?)])"""
+)
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
@@ -64,12 +77,16 @@ def _is_address(value: Column) -> Column:
 
 
 class Generator(NamedTuple):
-    """A pattern for spans of a kind, run on the texts that have its ``trigger``. A base pattern has a ``check``."""
+    """A pattern for spans of a kind, run on the texts that have its ``trigger``. A base pattern has a ``check``.
+
+    A pattern that starts right after a cue has a ``lead``: the part of its match that links the cue to the span.
+    """
 
     kind: str
     trigger: str
     pattern: str
     check: Callable[[Column], Column] | None = None
+    lead: str | None = None
 
 
 # Cheap tests that nearly all prose fails, each made once per text.
@@ -77,6 +94,7 @@ _TRIGGERS: Mapping[str, Callable[[Column], Column]] = {
     "at": lambda text: text.contains("@"),
     "bracket": lambda text: text.contains("(") | text.contains("[") | text.contains("{"),
     "digit": lambda text: text.rlike("[0-9]"),
+    "secret_cue": lambda text: text.rlike(_SECRET_CUE),
 }
 
 # Possessive quantifiers and anchored starts give the same matches as the plain forms, but in linear time and
@@ -102,6 +120,8 @@ GENERATORS = [
     Generator("ssn", "digit", r"[0-9](?<![\w-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     Generator("iban", "digit", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("secret", "digit", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+"),
+    Generator("secret", "secret_cue", _AFTER_SECRET_CUE + _ASSIGNMENT + _ANY_VALUE, lead=_ASSIGNMENT),
+    Generator("secret", "secret_cue", _AFTER_SECRET_CUE + _MENTION + _ANY_VALUE, lead=_MENTION),
 ]
 
 
@@ -122,12 +142,16 @@ def candidates(text: Column) -> Column:
         found = find_all(F.when(triggered[generator.trigger], text).otherwise(""), generator.pattern)
         if generator.check:
             found = F.filter(found, lambda span: generator.check(span["value"]))
+        if generator.lead:
+            found = F.transform(found, lambda span: drop_lead(span, generator.lead))
         tags = F.lit(generator.kind).alias("kind"), F.lit(generator.check is not None).alias("base")
-        return F.transform(found, lambda span: F.struct(span.alias("span"), *tags))
+        cued = F.lit(generator.lead is not None).alias("cued")
+        assigned = F.lit(generator.lead == _ASSIGNMENT).alias("assigned")
+        return F.transform(found, lambda span: F.struct(span.alias("span"), *tags, cued, assigned))
 
     def describe(proposal: Column) -> Column:
         span, kind, base = proposal["span"], proposal["kind"], proposal["base"]
-        features = F.when(~base, _features(kind, span)).alias("features")
+        features = F.when(~base, _features(kind, span, proposal["cued"], proposal["assigned"])).alias("features")
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), kind.alias("kind"), base.alias("base"), features
         )
@@ -142,8 +166,8 @@ def _announced(before: Column, cues: list[str]) -> Column:
     return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(cues)})(?:[^\p{{L}}\n]+\p{{L}}+)?[^\p{{L}}\n]*\z")
 
 
-def _features(kind: Column, span: Column) -> Column:
-    """The candidate's kind, then its format, then its context."""
+def _features(kind: Column, span: Column, cued: Column, assigned: Column) -> Column:
+    """The candidate's kind, then its format, then its context, of which its generator may already know a part."""
     value, before, after = span["value"], span["before"], span["after"]
     groups = F.transform(F.regexp_extract_all(value, F.lit("[0-9A-Za-z]+"), 0), lambda group: F.length(group))
     own_cue = F.coalesce(*(F.when(kind == name, _announced(before, cues)) for name, cues in PERSONAL_CUES.items()))
@@ -152,16 +176,19 @@ def _features(kind: Column, span: Column) -> Column:
         F.length(value),
         *(F.regexp_count(value, F.lit(chars)) for chars in _COUNTED_CHARS),
         F.size(groups),
-        F.get(groups, 0),
-        F.try_element_at(groups, F.lit(-1)),
-        F.array_min(groups),
+        F.coalesce(F.get(groups, 0), F.lit(0)),
+        F.coalesce(F.try_element_at(groups, F.lit(-1)), F.lit(0)),
+        F.coalesce(F.array_min(groups), F.lit(0)),
         F.regexp_count(value, F.lit("[0-9][A-Za-z]")),
         value.startswith("0"),
         value.rlike(r"^(?:(?:19|20)[0-9]{2}[ ./-]|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2})"),
         _passes_luhn(value),
-        own_cue,
+        value.rlike(r"^[\p{P}`]*+\p{L}\p{Ll}*+(?:[\p{Pd}'’/]\p{L}\p{Ll}*+)*+[\p{P}`]*+\z"),
+        cued | own_cue,
         _announced(before, HARMLESS_CUES),
+        assigned,
         before.rlike(r"""[=:] ?["']?\z"""),
+        before.rlike(r"""["']\z""") & after.startswith(F.right(before, F.lit(1))),
         before.rlike(r"(?:[$€£#/]|[0-9][ .,:-])\z"),
         after.rlike(r"^(?: ?[%$€£](?![%$])|[ .,:-][0-9]|[./][a-z])"),
     ]

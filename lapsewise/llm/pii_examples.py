@@ -52,6 +52,20 @@ _HARMLESS = [
     "20## 20## 20## 20##", "19## 19## 20##", "## ## ## ## ## ##", "# # # # # # # #", "##.# ##.# ##.#",
     "@@@@@@-@@@@-@@@@@@@-20##", "@@@@@@@_@@@@@@_@@@@@_v#", "/" + "*" * 24 + "#.html", "@" * 23 + "#",
 ]
+# After a secret cue, a password counts however it is linked, and plain words only if they are assigned or quoted.
+_PASSWORDS = [
+    "@@@@@@#", "^@@@@##", "^@#$@@@&#", "#***^*", "**#*****", "@^" + "*" * 10, "@^" + "*" * 16, "@@@#-@@@#-@@@#",
+    "@^@@^^@^@@", "^@@^" * 6, "@" * 24, "@" * 32, "^" * 20, "@@_" + "@^" * 12,
+    "*" * 13 + "/" + "*" * 7 + "+" + "*" * 18, "*" * 9 + "+" + "*" * 12 + "==", "eyJ*********.eyJ***********.********",
+]
+_WORDS = [
+    *("@" * size for size in range(2, 19, 2)), "@@@", "@@@@@", "^@@", "^@@@@@@@", "^" + "@" * 16, "@@@@@é@",
+    "@@@@-@@@@@", "@@@@@@@-@@@@@@@", "@@@@@-@@-@@@-@@@", "@@@@@@@@@@-@@@@@@@@@",
+]
+_PHRASES = ["@@@@@@@ @@@@@ @@@@@@@ @@@@@@", "^@@@ @@@@@@", "@@ @@@@ ##"]
+_COUNTS_AND_LABELS = ["#", "##", "###", "#.#", "(#", "@", "^", "^#", "^^", "^^^", "-"]
+_ASSIGNING = ["=", " = ", ": ", '="', ' = "', '": "']
+_MENTIONING = [" ", " ", " is "]
 _LINKS = [" ", " ", ": ", " is ", " number ", " no. ", ' = "', "="]
 _ENDINGS = [" @@@@ @@@@@@", " @@ @@@@@@@", ". ^@@@@ @@@", ", @@@ @@@@", "\n^@@@@@ @@", '" @@@@@', "! ^@@@", ""]
 
@@ -70,6 +84,18 @@ def invented_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0)
     for kind, formats in _AMBIGUOUS.items():
         cases += [(kind, formats, PERSONAL_CUES[kind])] * 2 + [(None, formats, []), (None, formats, HARMLESS_CUES)]
     cases += [(None, _HARMLESS, [])] * 10 + [(None, _HARMLESS, HARMLESS_CUES)]
+    cases = [(*case, _LINKS, _ENDINGS) for case in cases]
+    # The last word says what a value is: a "build token" is secret, and a "key file" is not.
+    secret_cues = PERSONAL_CUES["secret"] * 2 + ["build token", "release key", "file password"]
+    cases += [
+        ("secret", _PASSWORDS + _WORDS + ["####", "######"], secret_cues, _ASSIGNING, _ENDINGS),
+        ("secret", _PASSWORDS, secret_cues, _MENTIONING, _ENDINGS),
+        (None, _WORDS + _COUNTS_AND_LABELS, secret_cues, _MENTIONING, _ENDINGS),
+    ] * 3
+    cases += [
+        ("secret", _PHRASES * 4 + _WORDS, secret_cues, [' = "', ': "', ' "', ' is "'], ['" @@@@@', '"']),
+        (None, _WORDS + _COUNTS_AND_LABELS, ["key file", "key_file", "token version"], _ASSIGNING, _ENDINGS),
+    ]
 
     def pick(options: Column, purpose: str) -> Column:
         return F.get(options, F.try_mod(random_index("id", 2**30, seed, purpose), F.size(options)).cast("int"))
@@ -87,17 +113,18 @@ def invented_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0)
 
         return F.array_join(F.transform(F.regexp_extract_all(template, F.lit("(?s)."), 0), draw), "")
 
-    table = [
-        F.struct(F.lit(kind).cast("string").alias("kind"), strings(forms).alias("forms"), strings(cues).alias("cues"))
-        for kind, forms, cues in cases
-    ]
+    def as_row(kind: str | None, *choices: list[str]) -> Column:
+        named = zip(["forms", "cues", "links", "endings"], choices, strict=True)
+        return F.struct(F.lit(kind).cast("string").alias("kind"), *(strings(of).alias(name) for name, of in named))
+
+    table = [as_row(*case) for case in cases]
     drawn = spark.range(count, numPartitions=4).select("id", F.inline(F.array(pick(F.array(*table), "case"))))
-    cue = F.concat(pick(F.col("cues"), "cue"), pick(strings(_LINKS), "link"))
+    cue = F.concat(pick(F.col("cues"), "cue"), pick(F.col("links"), "link"))
     parts = drawn.select(
         "kind",
         F.concat(fill(F.lit("^@@@@@ @@ @@@@@@@ "), "opening"), F.coalesce(cue, F.lit(""))).alias("opening"),
         fill(pick(F.col("forms"), "format"), "value").alias("value"),
-        fill(pick(strings(_ENDINGS), "ending"), "ending").alias("ending"),
+        fill(pick(F.col("endings"), "ending"), "ending").alias("ending"),
     )
     start = F.length("opening")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))

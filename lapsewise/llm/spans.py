@@ -58,6 +58,21 @@ def find_all(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def drop_lead(span: Column, pattern: str) -> Column:
+    """A span of ``find_all``, with what the pattern matches at its start moved to the text ``before`` it."""
+
+    def shorten(lead: Column) -> Column:
+        return F.struct(
+            (span["start"] + F.length(lead)).alias("start"),
+            span["end"].alias("end"),
+            F.substr(span["value"], F.length(lead) + 1).alias("value"),
+            F.right(F.concat(span["before"], lead), F.lit(CONTEXT_CHARS)).alias("before"),
+            span["after"].alias("after"),
+        )
+
+    return let(F.regexp_extract(span["value"], f"^(?:{pattern})", 0), shorten)
+
+
 def reach_before(spans: Column) -> Column:
     """For spans in order of their starts: the furthest end before each one, and lastly the furthest of all."""
     return let(F.concat(F.array(F.lit(0)), spans["end"]), lambda ends: running(ends, F.greatest))

@@ -75,6 +75,32 @@ def test_personal_data_is_replaced_and_all_else_stays(spark, model):
     assert_rows(redact_pii(documents(spark, before), model), documents(spark, after))
 
 
+def test_a_value_after_a_secret_cue_is_replaced_whatever_its_form(spark, model):
+    # These credentials are made up for the test.
+    secrets = {
+        "password = {}": "hunter2",
+        "\U0001f600 DB_PASSWORD={}\nnext": "swordfish",
+        "password" + " " * 40 + "= {} here": "swordfish",
+        "My password is {}, sadly.": "Tr0ub4dor&3",
+        "apiKey: {}": "QwErTyUiOpAsDfGhJkLzXcVb",
+        "use the secret key {} today": "qwertyuiopasdfghjklzxcvbnm",
+        "secret_access_key = {}": "mAdeUp0nlyFor/Th1sTst+nOtReal7AtAllXyZq=",
+        "Authorization: Bearer {}": "bWFkZS11cA+dGVzdA/b25seQ==",
+        '"user": "jo", "password": "{}", "age": 7': 'plain \\"old\\" words',
+        "secret_key_base => '{}' then": "three plain words",
+        "key={}": "key=" * 50_000,
+    }
+    texts = {text.format(value): text.format("[SECRET]") for text, value in secrets.items()}
+    prose = [
+        "The key to success is no secret at all, and a password is required.",
+        "Key findings: a token gesture in Key West, and the secret well-being of key decision-makers.",
+        "monkey = banana, keyboard: black, password = \"\"",
+        "key " * 5_000,
+    ]
+    texts |= {text: text for text in prose}
+    assert_rows(redact_pii(documents(spark, enumerate(texts)), model), documents(spark, enumerate(texts.values())))
+
+
 def test_unseen_examples_are_judged_right(spark, model):
     examples = invented_examples(spark, 1500, seed=1).withColumnRenamed("spans", "truth")
     rows = [
