@@ -8,6 +8,9 @@ The approximate search follows the nearest pivots at every level, as many as a s
 The exact one first searches the query's own cell, which tells how far its neighbours can be at most, and then every
 cell whose border is nearer than that. Each search returns only ``k`` rows per query, so no table of pairs ever exists.
 
+The cells that a query visits mostly lie side by side. So neighbouring cells are searched together, as a region: the
+query travels once to each region, with a list of its cells there, and only its best rows of the region come back.
+
 Both sides have a unique ``id`` and a ``point``, an array of doubles. A result has ``id``, ``neighbour_id``, the
 Euclidean ``distance`` and ``neighbour_no``, from 1, with ties going to the smaller ``neighbour_id``.
 """
@@ -16,7 +19,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -42,17 +45,19 @@ PROBES = 8
 RECALL = 0.9
 RECALL_SAMPLE_ROWS = 2_000
 
-# An exact search visits many cells, and sends the query to each, so it does better with larger ones.
+# An exact search visits many cells, so it does better with larger ones.
 EXACT_CELL_ROWS = 384
 APPROXIMATE_CELL_ROWS = 32
 
-# A crowded cell is cut into blocks, so that no task holds many more queries or candidates than this.
+# A crowded region is cut into blocks, so that no task holds many more queries or candidates than this.
 BLOCK_ROWS = 20_000
 
 _DISTANCES_PER_TILE = 1_000_000
+_VISITS_PER_BATCH = 50_000
 _ROUNDING = 1e-12
 _STANDARD_ERRORS = 3
 _BY_DISTANCE = ["distance", "neighbour_id"]
+_PAIRS = pa.schema({"id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
 
 # From some queries and the ids and points on offer in their cell: the columns id, neighbour_id and distance.
 Search = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list[np.ndarray]]
@@ -73,7 +78,7 @@ class Cells:
     def of(cls, candidates: DataFrame, k: int, cell_rows: int, block_rows: int = BLOCK_ROWS) -> Cells:
         """Sort candidates into cells of about ``cell_rows``. Of equal points, only the first ``k`` can matter."""
         points = materialize(_best(candidates.select("id", "point"), "point", ["id"], k))
-        cells = cls([], points.withColumn("cell", F.lit(0).cast("bigint")), block_rows)
+        cells, homes = cls([], _in_one_cell(points), block_rows), _in_one_cell(points.select("id"))
         depth = math.ceil(math.log(max(points.count() / cell_rows, 1), FAN_OUT))
         for levels_left in range(depth, 0, -1):
             distinct = cells.members.where(F.col("neighbour_no") == 1)
@@ -82,68 +87,95 @@ class Cells:
             wanted = F.ceil((F.col("count") / cell_rows) ** (1 / levels_left))
             sized = drawn.join(cells.members.groupBy("cell").count(), "cell")
             pivots = scratch_table(sized.where(F.col("neighbour_no") <= wanted).select("cell", "id", "point"), "pivots")
-            homes = _as_visits(
-                _best(cells.search(cells.members, pivots, partial(_nearest, k=1)), "id", _BY_DISTANCE, 1)
-            )
+            homes = _as_visits(cls(cells.levels, pivots, block_rows).search(points, homes, 1))
             cells = cls([*cells.levels, pivots], points.join(homes, "id"), block_rows)
         return cells
 
     def undivided(self) -> Cells:
         """The same candidates in one cell, where a query meets them all, block by block."""
-        return Cells([], self.members.withColumn("cell", F.lit(0).cast("bigint")), self.block_rows)
+        return Cells([], _in_one_cell(self.members), self.block_rows)
 
     def nearest(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Each query once for each ``cell`` that it reaches by following its nearest pivots."""
-        return self._walk(queries, partial(_nearest, k=probes), probes)
+        """Each query's ``id`` with each ``cell`` that it reaches by following its nearest pivots."""
+        return self._walk(queries, probes)
 
     def within_radius(self, queries: DataFrame) -> DataFrame:
-        """Each query once for every ``cell`` that may hold a point within its ``radius``."""
-        return self._walk(queries, _within_radius, None)
+        """Each query's ``id`` with every ``cell`` that may hold a point within its ``radius``."""
+        return self._walk(queries, None)
 
-    def _walk(self, queries: DataFrame, search: Search, probes: int | None) -> DataFrame:
-        visiting = queries.withColumn("cell", F.lit(0).cast("bigint"))
-        for pivots in self.levels:
-            found = self.search(visiting, pivots, search)
-            visiting = queries.join(_as_visits(_best(found, "id", _BY_DISTANCE, probes) if probes else found), "id")
-        return visiting
+    def _walk(self, queries: DataFrame, probes: int | None) -> DataFrame:
+        visits = _in_one_cell(queries.select("id"))
+        for depth, pivots in enumerate(self.levels):
+            visits = _as_visits(Cells(self.levels[:depth], pivots, self.block_rows).search(queries, visits, probes))
+        return visits
 
-    def search(self, queries: DataFrame, offered: DataFrame, search: Search) -> DataFrame:
-        """Apply a search to each block of a cell's queries and each block of the points on offer there."""
+    def search(self, queries: DataFrame, visits: DataFrame, k: int | None) -> DataFrame:
+        """Each query's ``k`` nearest members of the cells that it visits, or of all if they are undivided.
 
-        def search_block(asking: pa.Table, block: pa.Table) -> pa.Table:
-            ids, points = block["id"].to_numpy(), _matrix(block)
-            tiles = asking.to_batches(max(1, _DISTANCES_PER_TILE // len(ids))) if len(ids) and len(asking) else ()
-            pairs = pa.schema({"id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
-            return pa.Table.from_batches([pa.record_batch(search(tile, ids, points), pairs) for tile in tiles], pairs)
+        Without ``k`` the members are pivots, and a query gets those whose own cells its ``radius`` reaches.
+        """
+        search = partial(_nearest, k=k) if k else _within_radius
 
-        task = ["cell", "query_block", "offer_block"]
-        sizes = count_by_key({"query_block": queries, "offer_block": offered}, "cell")
+        def search_block(asking: pa.Table, block: pa.Table) -> pa.Table:
+            if not (len(asking) and len(block)):
+                return _PAIRS.empty_table()
+            batches = asking.to_batches(1 + _VISITS_PER_BATCH * len(asking) // len(pc.list_flatten(asking["cells"])))
+            by_cell = block.sort_by("cell")
+            found = (pa.Table.from_batches(_search_cells(batch, by_cell, search), _PAIRS) for batch in batches)
+            return pa.concat_tables(_closest(pairs, k) if k else pairs for pairs in found)
+
+        if self.levels:
+            with_region = lookup_join(self._regions(), "cell")
+            trips = with_region(visits).repartition("id").groupBy("id", "region")
+            trips = scratch_table(trips.agg(F.collect_list("cell").alias("cells")), "trips")
+            travelling, offered = queries.join(trips, "id"), with_region(self.members)
+        else:
+            only = F.lit(0).cast("bigint")
+            trips = travelling = queries.withColumns({"region": only, "cells": F.array(only)})
+            offered = self.members.withColumn("region", only)
+
+        task = ["region", "query_block", "offer_block"]
+        sizes = count_by_key({"query_block": trips, "offer_block": offered}, "region")
         sizes = sizes.where("query_block > 0 AND offer_block > 0")
         blocks = sizes.withColumns({name: F.ceil(F.col(name) / self.block_rows) for name in task[1:]})
-        with_blocks = lookup_join(materialize(blocks), "cell")
+        with_blocks = lookup_join(materialize(blocks), "region")
 
         def dealt(side: DataFrame, split_by: str, copied_to: str) -> DataFrame:
             placed = with_blocks(side).withColumn(split_by, F.pmod(F.xxhash64("id"), F.col(split_by)))
             placed = placed.withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.col(copied_to) - 1)))
             return placed.toDF(*placed.columns).repartition(shuffle_partitions(side.sparkSession), *task)
 
-        asking = dealt(queries, "query_block", "offer_block").groupBy(*task)
+        asking = dealt(travelling, "query_block", "offer_block").groupBy(*task)
         on_offer = dealt(offered, "offer_block", "query_block").groupBy(*task)
-        return asking.cogroup(on_offer).applyInArrow(search_block, "id bigint, neighbour_id bigint, distance double")
+        found = asking.cogroup(on_offer).applyInArrow(search_block, "id bigint, neighbour_id bigint, distance double")
+        return _best(found, "id", _BY_DISTANCE, k) if k else found
+
+    def _regions(self) -> DataFrame:
+        """Each cell's ``region``: a run of cells under one grandparent, siblings together, with about half a block."""
+        cells = self.members.groupBy("cell").count()
+        cells = cells.join(self.levels[-1].selectExpr("id AS cell", "cell AS parent"), "cell")
+        if len(self.levels) > 2:
+            cells = cells.join(self.levels[-2].selectExpr("id AS parent", "cell AS grandparent"), "parent")
+        else:
+            cells = cells.withColumn("grandparent", F.lit(0))
+        before = F.sum("count").over(Window.partitionBy("grandparent").orderBy("parent", "cell")) - F.col("count")
+        region = F.xxhash64("grandparent", F.floor(2 * before / self.block_rows))
+        return materialize(cells.select("cell", region.alias("region")))
 
 
 def nearest_neighbours(
     queries: DataFrame, candidates: DataFrame, k: int, cell_rows: int = EXACT_CELL_ROWS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For each query exactly its ``k`` nearest candidates, or all if there are fewer."""
-    cells, search = Cells.of(candidates, k, cell_rows, block_rows), partial(_nearest, k=k)
-    at_home = cells.nearest(queries.select("id", "point"), probes=1)
-    near_home = materialize(_best(cells.search(at_home, cells.members, search), "id", _BY_DISTANCE, k))
+    cells, asking = Cells.of(candidates, k, cell_rows, block_rows), queries.select("id", "point")
+    homes = cells.nearest(asking, probes=1)
+    near_home = materialize(cells.search(asking, homes, k))
+    if not cells.levels:
+        return near_home
     radii = near_home.where(F.col("neighbour_no") == k).select("id", F.col("distance").alias("radius"))
-    bounded = at_home.withColumnRenamed("cell", "home").join(radii, "id", "left").fillna(math.inf, "radius")
-    away = cells.within_radius(materialize(bounded)).where(F.col("cell") != F.col("home"))
-    found = near_home.drop("neighbour_no").unionByName(cells.search(away, cells.members, search))
-    return _best(found, "id", _BY_DISTANCE, k)
+    bounded = scratch_table(asking.join(radii, "id", "left").fillna(math.inf, "radius"), "bounded")
+    away = cells.within_radius(bounded).join(homes, ["id", "cell"], "anti")
+    return _best(near_home.unionByName(cells.search(asking, away, k)), "id", _BY_DISTANCE, k)
 
 
 def approximate_neighbours(
@@ -173,8 +205,7 @@ def nearest_other_points(points: DataFrame, k: int) -> DataFrame:
 
 def _probe(cells: Cells, queries: DataFrame, k: int, probes: int) -> DataFrame:
     """For each query the ``k`` nearest candidates in the cells of its nearest pivots."""
-    found = cells.search(cells.nearest(queries, probes), cells.members, partial(_nearest, k=k))
-    return _best(found, "id", _BY_DISTANCE, k)
+    return cells.search(queries, cells.nearest(queries, probes), k)
 
 
 def _least_recall(found: DataFrame, radii: DataFrame) -> float:
@@ -199,6 +230,31 @@ def _as_visits(pivots_found: DataFrame) -> DataFrame:
     return scratch_table(pivots_found.select("id", F.col("neighbour_id").alias("cell")), "visits")
 
 
+def _in_one_cell(df: DataFrame) -> DataFrame:
+    return df.withColumn("cell", F.lit(0).cast("bigint"))
+
+
+def _search_cells(asking: pa.RecordBatch, block: pa.Table, search: Search) -> Iterator[pa.RecordBatch]:
+    """Apply a search to each cell of a block that is sorted by cell, and the queries that list it in ``cells``."""
+    ids, points, lies_in = block["id"].to_numpy(), _matrix(block), block["cell"].to_numpy()
+    wanted = pc.list_flatten(asking["cells"]).to_numpy()
+    order, queries = np.argsort(wanted), asking.drop_columns("cells")
+    cells, starts = np.unique(wanted[order], return_index=True)
+    visitors = np.split(pc.list_parent_indices(asking["cells"]).to_numpy()[order], starts[1:])
+    for cell, rows in zip(cells, visitors, strict=True):
+        own = slice(np.searchsorted(lies_in, cell), np.searchsorted(lies_in, cell, "right"))
+        if size := len(ids[own]):
+            for tile in np.array_split(rows, min(len(rows), math.ceil(len(rows) * size / _DISTANCES_PER_TILE))):
+                yield pa.record_batch(search(queries.take(tile), ids[own], points[own]), _PAIRS)
+
+
+def _closest(pairs: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` nearest of the pairs."""
+    ranked = pairs.sort_by([(name, "ascending") for name in ("id", *_BY_DISTANCE)])
+    query = ranked["id"].to_numpy()
+    return ranked.filter(np.arange(len(query)) - np.searchsorted(query, query) < k)
+
+
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["point"]).to_numpy().reshape(len(rows), -1 if len(rows) else 0)
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from lapsewise.ml.knn import as_points, knn_classify
 from lapsewise.operators.neighbours import approximate_neighbours, nearest_neighbours, nearest_other_points
@@ -75,6 +76,33 @@ def test_the_probes_widen_where_a_few_cells_miss_many_neighbours(spark):
     assert np.mean([row.distance <= fifth[row.id] + 1e-9 for row in found]) >= 0.9
 
 
+@pytest.fixture
+def queries_sent(monkeypatch):
+    """Per search of a level: how many copies of queries are shuffled to it."""
+    counts, real_cogroup = [], GroupedData.cogroup
+
+    def counted(asking, on_offer):
+        counts.append(sum(row["count"] for row in asking.count().collect()))
+        return real_cogroup(asking, on_offer)
+
+    monkeypatch.setattr(GroupedData, "cogroup", counted)
+    return counts
+
+
+@pytest.mark.parametrize("search", [approximate_neighbours, nearest_neighbours])
+def test_a_query_travels_once_to_all_its_cells_of_a_region(spark, queries_sent, search):
+    queries, candidates = CLOUDS["scattered"][:100], CLOUDS["scattered"][100:300]
+    assert search(points(spark, queries), points(spark, candidates), 5, cell_rows=8).count() == 5 * len(queries)
+    placing_candidates, *searching = queries_sent
+    assert (placing_candidates, max(searching)) == (len(candidates), len(queries))
+
+
+def test_the_join_is_exact_across_regions_under_three_levels_of_pivots(spark):
+    queries, candidates = np.split(np.random.default_rng(5).normal(size=(1200, 3)), [60])
+    found = nearest_neighbours(points(spark, queries), points(spark, candidates), 2, cell_rows=1, block_rows=50)
+    assert_rows(found, by_all_pairs(queries, candidates, 2))
+
+
 @pytest.mark.parametrize(("asking", "offered"), [(0, 3), (4, 0), (1, 3)])
 def test_an_approximate_search_copes_with_next_to_nothing_to_measure(spark, asking, offered):
     queries, candidates = CLOUDS["scattered"][:asking], CLOUDS["scattered"][4 : 4 + offered]
