@@ -60,8 +60,12 @@ def monthly_series(
     """Per member: ``series``, the value in each of the given months, with ``empty`` where there is none."""
     by_month = F.map_from_entries(F.collect_list(F.struct("year_month", value)))
     wanted = F.lit(list(months)).cast("array<int>")
-    series = F.transform(wanted, lambda month: F.coalesce(F.col("by_month")[month], F.lit(empty)))
-    return monthly.groupBy(key).agg(by_month.alias("by_month")).select(key, series.alias("series"))
+
+    def series(values: Column) -> Column:
+        return F.transform(wanted, lambda month: F.coalesce(values[month], F.lit(empty)))
+
+    # As an argument the map is built once per member. As a column, Spark would inline it and build it for every month.
+    return monthly.groupBy(key).agg(F.transform(F.array(by_month), series)[0].alias("series"))
 
 
 def monthly_matrix(

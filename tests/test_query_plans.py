@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lapsewise.features.monthly import monthly_series
 from lapsewise.jobs.matrices import STATISTICS, monthly_rows
 from lapsewise.plans.catalog import QUERIES
 
@@ -55,3 +56,10 @@ def test_all_six_matrices_share_one_shuffle(spark, capsys):
     monthly = spark.range(9).selectExpr("id", "201701 AS year_month", *(f"id AS {name}" for name in STATISTICS))
     monthly_rows(monthly, "id", STATISTICS, [201701, 201702]).explain("formatted")
     assert shuffles(capsys.readouterr().out) == 1
+
+
+def test_a_members_months_are_not_gathered_anew_for_every_entry_of_its_series(spark, capsys):
+    monthly = spark.range(9).selectExpr("id", "201701 AS year_month", "id AS seconds")
+    monthly_series(monthly, "id", "seconds", [201701, 201702]).explain("formatted")
+    text = capsys.readouterr().out
+    assert "map_from_entries" in text and not re.search("lambdafunction.*map_from_entries", text)
