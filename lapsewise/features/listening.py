@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from lapsewise.features import listening_aggregates as aggregates
 from lapsewise.features.monthly import day_bits, monthly_series, with_month
+from lapsewise.functions.listening import log_seconds
 from lapsewise.functions.numbers import ratio_or_zero, sorted_median
 from lapsewise.operators.history import order_history
 from lapsewise.operators.joins import assemble_features
 from lapsewise.operators.missing import fill_constants, fill_statistic
-from lapsewise.operators.quantiles import aggregate_with_medians
+from lapsewise.operators.quantiles import aggregate_with_medians, aggregate_with_ranked_median
+from lapsewise.operators.skew import hot_keys
 from lapsewise.snapshots import months_ending
-from lapsewise.sources.scratch import materialize
+from lapsewise.sources.scratch import materialize, scratch_table
 
 # The length of the listening curves that members are clustered by, and the number of clusters.
 CURVE_MONTHS = 26
@@ -70,21 +72,34 @@ def _visit_aggregates() -> list[Column]:
 
 
 def monthly_activity(repaired: DataFrame, key: str, with_median: bool = True) -> DataFrame:
-    """Per member and month: its rows, days and seconds, and the moments and median of ``logsecs``."""
-    return aggregate_with_medians(
-        with_month(repaired),
-        [key, "year_month"],
-        {"logsecs_median": "logsecs"} if with_median else {},
-        [
-            *_visit_aggregates(),
-            F.sum("total_secs").alias("secs_sum"),
-            F.count("logsecs").alias("logsecs_count"),
-            F.avg("logsecs").alias("logsecs_mean"),
-            F.var_pop("logsecs").alias("logsecs_variance"),
-            F.min("logsecs").alias("logsecs_min"),
-            F.max("logsecs").alias("logsecs_max"),
-        ],
-    )
+    """Per member and month: its rows, days and seconds, and the moments and median of their logarithm, ``logsecs``.
+
+    A median needs every value, so an ordinary member's dates and seconds are shuffled as they are, and all its months
+    end up in one partition. The rows of hot members are set aside, and stay spread over many tasks.
+    """
+    by, visits = [key, "year_month"], repaired.select(key, "log_date", "total_secs")
+    others = [
+        *_visit_aggregates(),
+        F.sum("total_secs").alias("secs_sum"),
+        F.count("logsecs").alias("logsecs_count"),
+        F.avg("logsecs").alias("logsecs_mean"),
+        F.var_pop("logsecs").alias("logsecs_variance"),
+        F.min("logsecs").alias("logsecs_min"),
+        F.max("logsecs").alias("logsecs_max"),
+    ]
+
+    def measured(rows: DataFrame) -> DataFrame:
+        return with_month(rows).withColumn("logsecs", log_seconds(F.col("total_secs")))
+
+    if not with_median:
+        return measured(visits).groupBy(*by).agg(*others)
+    is_hot = hot_keys(visits, [key])
+    ordinary = (visits if is_hot is None else visits.where(~is_hot)).repartition(key)
+    activity = aggregate_with_ranked_median(measured(ordinary), by, "logsecs_median", "logsecs", others)
+    if is_hot is None:
+        return activity
+    hot = measured(scratch_table(visits.where(is_hot), "hot_listeners"))
+    return activity.unionByName(aggregate_with_medians(hot, by, {"logsecs_median": "logsecs"}, others))
 
 
 def listening_curves(activity: DataFrame, key: str, snapshot: date) -> DataFrame:

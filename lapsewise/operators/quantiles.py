@@ -169,6 +169,20 @@ def clip_at_quantile(df: DataFrame, column: str, q: float = 0.995, lower: float
     return df.withColumn(column, clip(F.col(column), lower, found[0].value if found else None))
 
 
+def aggregate_with_ranked_median(
+    df: DataFrame, by: Sequence[str], name: str, column: str, others: Sequence[Column] = ()
+) -> DataFrame:
+    """``aggregate_with_medians`` for one median, of groups that are known to be small.
+
+    The middle values are found by their rank. As no list is gathered, all aggregates can run as generated code.
+    """
+    ascending = Window.partitionBy(*by).orderBy(F.asc_nulls_last(column))
+    values = F.count(column).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_middle = (2 * F.row_number().over(ascending) - values).between(0, 2)
+    marked = df.withColumn("_middle", F.when(is_middle, F.col(column).cast("double")))
+    return marked.groupBy(*by).agg(*others, (F.min("_middle") / 2 + F.max("_middle") / 2).alias(name))
+
+
 def aggregate_with_medians(
     df: DataFrame, by: Sequence[str], medians: Mapping[str, str], others: Sequence[Column] = ()
 ) -> DataFrame:

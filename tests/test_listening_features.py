@@ -113,3 +113,16 @@ def test_sampled_series_hold_their_members_monthly_medians(spark, awkward_dir):
     assert sorted(row.draw_no for row in drawn) == list(range(1, len(listeners) + 1))
     expected = [(member, [medians.get((member, month)) for month in months]) for member in listeners]
     assert_rows([row[1:] for row in drawn], expected)
+
+
+def test_monthly_medians_skip_days_without_seconds(spark, either_path):
+    seconds = {1: [8.0, None, 2.0, 0.0], 2: [9.0, 3.0, 1.0], 3: [None], 4: [4.0] * 15 + [1.0] * 15, None: [5.0]}
+    visits = [(member, date(2017, 1, 5), value) for member, values in seconds.items() for value in values]
+    expected = [(1, 4, log(4)), (2, 3, log(3)), (3, 1, None), (4, 30, log(2)), (None, 1, log(5))]
+    assert_rows(activity(spark, visits).select("new_id", "entries", "logsecs_median"), expected)
+
+
+def test_ordinary_members_months_are_summarised_without_gathering_lists(spark, capsys):
+    activity(spark, VISITS).explain()
+    text = capsys.readouterr().out
+    assert "collect_list" not in text and text.count("Exchange") == 1
