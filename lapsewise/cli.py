@@ -19,7 +19,7 @@ from lapsewise.jobs.model_search import CANDIDATES, search_models
 from lapsewise.jobs.publishing import publish_forest
 from lapsewise.jobs.refresh import Release, run_cycle
 from lapsewise.ml.design import DesignMatrix
-from lapsewise.ml.training import DEFAULT_MAX_FIT_ROWS, MAX_FIT_ROWS_SETTING
+from lapsewise.ml.training import MAX_FIT_ROWS_SETTING
 from lapsewise.operators.rows import append_batches
 from lapsewise.plans.catalog import QUERIES
 from lapsewise.session import build_session
@@ -81,7 +81,7 @@ _OPTIONS = {
     "model": {"choices": MODELS},
     "experiment": {"choices": EXPERIMENTS},
     "candidates": {"nargs": "+", "default": CANDIDATES, "help": "forest_<depth>, tree_<depth>, boosted or logistic"},
-    "max_fit_rows": {"type": int, "help": f"fit trees to about so many members at most ({DEFAULT_MAX_FIT_ROWS:,})"},
+    "max_fit_rows": {"type": int, "help": "fit trees to about so many members at most (all)"},
     "stream": {"choices": STREAMS},
     "interval": {"help": "keep running, with a batch every so often ('5 minutes'); otherwise drain and stop"},
     "query": {"choices": QUERIES, "metavar": "query", "help": ", ".join(QUERIES)},

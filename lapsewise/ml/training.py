@@ -24,7 +24,6 @@ THRESHOLD = 0.5
 
 FIT_PARTITIONS_SETTING = "spark.lapsewise.fitPartitions"
 MAX_FIT_ROWS_SETTING = "spark.lapsewise.maxFitRows"
-DEFAULT_MAX_FIT_ROWS = 1_000_000
 
 # Tells the estimators that there are two classes, which saves them a pass and holds even if one has no rows.
 # LogisticRegression then mistakes a constant label for 1, so it is given the plain is_churn instead.
@@ -83,12 +82,11 @@ class TrainingSet:
     ) -> TrainingSet:
         """Prepare labelled rows. ``identity`` tells them apart; ``keep`` lists columns for later filters.
 
-        Deep trees grow with their rows, and a model has to fit into every process's memory. So of more than
-        ``max_fit_rows`` rows, about that many are drawn, by a seeded hash of their identity. The bound defaults to
-        ``MAX_FIT_ROWS_SETTING``; models of a fixed size lift it with ``math.inf``.
+        All rows are fitted, unless a quick trial asks for fewer: of more than ``max_fit_rows`` rows, about that many
+        are drawn, by a seeded hash of their identity. The bound defaults to ``MAX_FIT_ROWS_SETTING``, if that is set.
         """
         if max_fit_rows is None:
-            max_fit_rows = int(df.sparkSession.conf.get(MAX_FIT_ROWS_SETTING, str(DEFAULT_MAX_FIT_ROWS)))
+            max_fit_rows = float(df.sparkSession.conf.get(MAX_FIT_ROWS_SETTING, "inf"))
         size, churners = _count_labels(df)
         if (labelled := size) > max_fit_rows:
             df = df.where(random_fraction(F.struct(*identity), 0, "fitted") < max_fit_rows / labelled)

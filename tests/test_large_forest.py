@@ -91,3 +91,8 @@ def test_importance_goes_to_the_signal(spark, model):
 def test_a_very_common_value_leaves_the_bins_to_the_others(members):
     (edges,) = bin_edges(TrainingSet.of(members.selectExpr("*", "if(signal = 9, new_id, 0) AS rare"), ["rare"]), 0)
     assert len(edges) == BINS - 1 and edges == sorted(edges) and edges[0] < 200
+
+
+def test_every_member_is_fitted_unless_a_bound_is_asked_for(spark):
+    labelled = spark.range(1_050_000).selectExpr("id AS new_id", "id % 3 AS signal", "int(id % 2) AS is_churn")
+    assert TrainingSet.of(labelled, ["signal"]).rows.count() == 1_050_000
