@@ -76,10 +76,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT, inferSchema=True).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 0, compression: str = "none") -> None:
     """Write a folder of CSV files, each with the header, in place of an earlier one.
 
     ``rows_per_file`` bounds the files' length, at no shuffle; 0 leaves it to the partitioning.
     """
-    options = {**_DIALECT, "dateFormat": "yyyyMMdd", "maxRecordsPerFile": rows_per_file}
+    options = {**_DIALECT, "dateFormat": "yyyyMMdd", "maxRecordsPerFile": rows_per_file, "compression": compression}
     df.write.options(**options).mode("overwrite").csv(replaceable(df.sparkSession, path))
