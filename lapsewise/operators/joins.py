@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 _MAX_SALTS = 4096
 
+# One column, or several that together are the key.
+Key = str | list[str]
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table, as measured now, is small enough to be copied to every executor."""
@@ -30,7 +33,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     return rows * len(fields) * _BYTES_PER_FIELD + sum(size or 0 for size in text_bytes) <= limit
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
     """Join many rows per key to a table with one row per key; ``how`` is inner, left, semi or anti.
 
     A lookup that is measured to be small is broadcast, so the facts do not move. Any other is joined with salt.
@@ -38,26 +41,27 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return lookup_join(lookup, key, how)(facts)
 
 
-def lookup_join(lookup: DataFrame, key: str, how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+def lookup_join(lookup: DataFrame, key: Key, how: str = "inner") -> Callable[[DataFrame], DataFrame]:
     """``join_lookup`` for any number of fact tables, such as the batches of a stream. The lookup is measured once."""
     if fits_broadcast(lookup):
         return lambda facts: facts.join(F.broadcast(lookup), key, how)
     return lambda facts: join_salted(facts, lookup, key, how)
 
 
-def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_salted(facts: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
     """A shuffled join in which no key of ``facts`` lands in one task, however many rows it has.
 
     The rows of hot keys are salted by the partition they come from, which also parts identical rows, and their
     lookup rows are repeated for every salt.
     """
-    is_hot = hot_keys(facts, [key])
+    keys = [key] if isinstance(key, str) else key
+    is_hot = hot_keys(facts, keys)
     if is_hot is None:
         return facts.join(lookup, key, how)
     salts = min(4 * shuffle_partitions(facts.sparkSession), _MAX_SALTS)
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def attach_labels(facts: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
