@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewise.features.monthly import days_in_bits
 from lapsewise.functions.dates import months_before
 from lapsewise.functions.numbers import bin_right_closed
 
@@ -40,9 +39,9 @@ def activity_span() -> list[Column]:
 
 
 def visit_days() -> list[Column]:
-    """The distinct days with a row, ascending, for ``visit_frequency``."""
-    days = days_in_bits(F.col("day_bits"), F.col("first_date"), F.col("last_date"))
-    return [F.sort_array(F.flatten(F.collect_list(days))).alias("visit_days")]
+    """The distinct days with a row, for ``visit_frequency``: per month, the first of them and its ``day_bits``."""
+    month = F.array(F.unix_date("first_date").cast("bigint"), "day_bits")
+    return [F.flatten(F.collect_list(F.when(F.isnotnull("first_date"), month))).alias("visit_days")]
 
 
 def listening_volatility() -> list[Column]:

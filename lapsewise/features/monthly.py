@@ -33,11 +33,6 @@ def day_bits() -> Column:
     return F.bit_or(_day_bit(F.unix_date("log_date")))
 
 
-def days_in_bits(bits: Column, first: Column, last: Column) -> Column:
-    """The days since 1970 that ``day_bits`` stands for, given the month's first and last date with a row."""
-    return F.filter(F.sequence(F.unix_date(first), F.unix_date(last)), lambda day: bits.bitwiseAND(_day_bit(day)) != 0)
-
-
 def monthly_usage(
     logs: DataFrame, key: str, measures: Mapping[str, str] = USAGE_MEASURES, others: Sequence[Column] = ()
 ) -> DataFrame:
@@ -58,6 +53,11 @@ def monthly_series(
     monthly: DataFrame, key: str, value: str, months: Sequence[int], empty: float | None = None
 ) -> DataFrame:
     """Per member: ``series``, the value in each of the given months, with ``empty`` where there is none."""
+    return monthly.groupBy(key).agg(series_of_months(value, months, empty))
+
+
+def series_of_months(value: str, months: Sequence[int], empty: float | None = None) -> Column:
+    """Aggregate over one member's months: the ``series`` of ``monthly_series``."""
     by_month = F.map_from_entries(F.collect_list(F.struct("year_month", value)))
     wanted = F.lit(list(months)).cast("array<int>")
 
@@ -65,7 +65,7 @@ def monthly_series(
         return F.transform(wanted, lambda month: F.coalesce(values[month], F.lit(empty)))
 
     # As an argument the map is built once per member. As a column, Spark would inline it and build it for every month.
-    return monthly.groupBy(key).agg(F.transform(F.array(by_month), series)[0].alias("series"))
+    return F.transform(F.array(by_month), series)[0].alias("series")
 
 
 def monthly_matrix(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.features.engagement import engagement_features
-from lapsewise.features.listening import listening_curves, monthly_activity, usage_features
+from lapsewise.features.listening import listening_curves, listening_habits, monthly_activity, usage_features
 from lapsewise.features.members import member_levels
 from lapsewise.features.payments import transaction_features, usual_plan_and_method
 from lapsewise.features.repair import repair_seconds
@@ -55,17 +55,18 @@ class FeatureTables:
 
 @dataclass(frozen=True)
 class Listening:
-    """A re-keyed log as of a snapshot, reduced to its ``monthly_activity`` and its ``listening_curves``."""
+    """A re-keyed log as of a snapshot, reduced to its ``listening_habits`` and its ``listening_curves``."""
 
-    activity: DataFrame
+    habits: DataFrame
     curves: DataFrame
     snapshot: date
 
     @classmethod
     def of(cls, logs: DataFrame, snapshot: date) -> Listening:
         """Cut, repair and summarise a log. The repair's quantiles see no row after the snapshot either."""
-        activity = materialize(monthly_activity(repair_seconds(as_of(logs, "log_date", snapshot)), "new_id"))
-        return cls(activity, materialize(listening_curves(activity, "new_id", snapshot)), snapshot)
+        activity = monthly_activity(repair_seconds(as_of(logs, "log_date", snapshot)), "new_id")
+        listeners = materialize(listening_habits(activity, "new_id", snapshot, listening_curves(snapshot)))
+        return cls(listeners.drop("series"), listeners.select("new_id", "series"), snapshot)
 
     def fit_centres(self) -> Centres:
         """Cluster the listeners."""
@@ -74,7 +75,7 @@ class Listening:
     def features(self, cohort: DataFrame, centres: Centres) -> DataFrame:
         """The listening feature table of a cohort."""
         clusters = centres.assign(self.curves).select("new_id", "cluster9")
-        return usage_features(self.activity, clusters, cohort.select("new_id", "is_churn"), "new_id", self.snapshot)
+        return usage_features(self.habits, clusters, cohort.select("new_id", "is_churn"), "new_id", self.snapshot)
 
 
 def transactions_path(folder: str, cohort: str) -> str:
@@ -103,7 +104,7 @@ def write_transaction_features(
 def write_centres(listening: Listening, folder: str) -> Centres:
     """Cluster the listeners of the training snapshot, and save the centres for every cohort to use."""
     centres = listening.fit_centres()
-    centres.save(listening.activity.sparkSession, centres_path(folder))
+    centres.save(listening.curves.sparkSession, centres_path(folder))
     return centres
 
 
