@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,14 +31,23 @@ class Centres:
     points: list[list[float]]
 
     def assign(self, series: DataFrame, column: str = "cluster9") -> DataFrame:
-        """Add the number of the centre nearest to each ``series``, and the ``squared_distance`` to it."""
-
-        def squared_distance(centre: Column) -> Column:
-            squares = F.zip_with("series", centre, lambda own, other: (own - other) * (own - other))
-            return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-        distances = F.transform(F.lit(self.points).cast("array<array<double>>"), squared_distance)
-        nearest = F.array_min("_distances")
+        """Add the number of the centre nearest to each ``series``, and the ``squared_distance`` to it.
+
+        Both are null for a series that lacks a value or is not as long as the centres.
+        """
+        centres = np.array(self.points) if self.points else np.zeros((0, 0))
+
+        def squared_distances(rows: pa.Array) -> pa.Array:
+            fits = rows.is_valid().to_numpy(zero_copy_only=False)
+            values = rows.flatten().to_numpy().reshape(fits.sum(), centres.shape[1])
+            totals = np.zeros((len(values), len(centres)))
+            for own, others in zip(values.T, centres.T, strict=True):
+                totals += np.square(own[:, None] - others)
+            return pa.ListArray.from_arrays(np.append(0, fits.cumsum()) * len(centres), totals.ravel())
+
+        is_whole = (F.size("series") == centres.shape[1]) & F.isnotnull(F.get(F.sort_array("series"), 0))
+        whole = F.when(is_whole, F.col("series").cast("array<double>"))
+        distances, nearest = F.arrow_udf(squared_distances, "array<double>")(whole), F.array_min("_distances")
         found = {column: (F.array_position("_distances", nearest) - 1).cast("int"), "squared_distance": nearest}
         return series.withColumn("_distances", distances).withColumns(found).drop("_distances")
 
