@@ -125,6 +125,15 @@ def _first_pass(values: DataFrame, series: Sequence[str], wanted: Sequence[Seque
     )
 
 
+def _near_brackets(unsettled: Sequence[tuple[tuple, _Bracket]]) -> Column:
+    """Whether a value lies in the span of its measure's brackets. That is far cheaper to tell than its band."""
+    ends: dict[int, list[float]] = {}
+    for where, bracket in unsettled:
+        ends.setdefault(where[-1], []).extend((bracket.low, bracket.high))
+    measure, value = F.col("_measure"), F.col("_value")
+    return F.coalesce(*(F.when(measure == place, value.between(min(own), max(own))) for place, own in ends.items()))
+
+
 def _narrow(values: DataFrame, by: Sequence[str], unsettled: Sequence[tuple[tuple, _Bracket]]) -> None:
     """One more pass, which shrinks every given bracket to the one bucket of it that holds its rank."""
     fields = "_measure int, _no int, _band int, _rank bigint, _rows bigint, _low double, _high double"
@@ -134,6 +143,7 @@ def _narrow(values: DataFrame, by: Sequence[str], unsettled: Sequence[tuple[tupl
         StructType([*values.select(*by).schema, *StructType.fromDDL(fields)]),
     )
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    values = values.where(_near_brackets(unsettled))
     same_band = [values[name] == searches[name] for name in ("_measure", "_band")]
     same_group = [values[name].eqNullSafe(searches[name]) for name in by]
     inside = values.join(F.broadcast(searches), [*same_band, *same_group, value.between(low, high)])
