@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.features.engagement import engagement_features
 from lapsewise.features.listening import listening_curves, listening_habits, monthly_activity, usage_features
-from lapsewise.features.members import member_levels
+from lapsewise.features.members import Levels, member_levels
 from lapsewise.features.payments import transaction_features, usual_plan_and_method
 from lapsewise.features.repair import repair_seconds
 from lapsewise.ml.clusters import Centres, cluster_usage
@@ -167,18 +167,24 @@ def read_design_matrix(
 
 
 def build_feature_tables(
-    txn: DataFrame, members: DataFrame, logs: DataFrame, cohorts: Sequence[Cohort]
+    txn: DataFrame,
+    members: DataFrame,
+    logs: DataFrame,
+    cohorts: Sequence[Cohort],
+    key: str = "msno",
+    levels: Levels | None = None,
 ) -> list[FeatureTables]:
     """Both tables of several cohorts, built side by side. The first cohort's snapshot is the one that is clustered.
 
-    Transactions and members are keyed by ``msno``, the logs by ``new_id``, and the cohorts by both.
+    Transactions and members are keyed by ``key``, the logs by ``new_id``, and the cohorts by both. Where ``members``
+    are only a part of the member table, ``levels`` gives the vocabulary of the whole.
     """
     spark = txn.sparkSession
 
     def payment_tables() -> list[DataFrame]:
-        levels = member_levels(members)
+        known = levels or member_levels(members)
         return map_concurrently(
-            spark, lambda of: transaction_features(txn, members, of.rows, "msno", of.snapshot, levels), cohorts
+            spark, lambda of: transaction_features(txn, members, of.rows, key, of.snapshot, known), cohorts
         )
 
     def summarise(cohort: Cohort) -> tuple[Listening, Centres | None]:

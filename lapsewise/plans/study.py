@@ -9,10 +9,12 @@ from functools import cached_property, lru_cache
 from pyspark.sql import DataFrame
 
 from lapsewise.features.listening import listening_habits, monthly_activity
+from lapsewise.features.members import member_levels
 from lapsewise.features.repair import repair_seconds
 from lapsewise.jobs.feature_tables import Cohort, FeatureTables, Listening, build_feature_tables
 from lapsewise.ml.design import DesignMatrix, prepare_matrix
 from lapsewise.operators.ids import build_id_map, encode_ids
+from lapsewise.parallel import concurrently
 from lapsewise.snapshots import BACKTEST_SNAPSHOT, TEST_SNAPSHOT, TRAIN_SNAPSHOT
 from lapsewise.sources.exports import Exports
 from lapsewise.sources.files import signature
@@ -73,10 +75,18 @@ class Study(Exports):
         return listening_habits(activity, "new_id", snapshot).join(self.id_map, "new_id")
 
     def feature_tables(self, *cohorts: Cohort) -> list[FeatureTables]:
-        """Both feature tables of each cohort. The earliest cohort comes first."""
-        until = cohorts[-1].snapshot
-        txn, members, logs = self.transactions(until), self.table("members_v2"), self.rekeyed_logs(until)
-        return build_feature_tables(txn, members, logs, cohorts)
+        """Both feature tables of each cohort. The earliest cohort comes first.
+
+        The long key is most of a transaction, so it is replaced once, before each cohort shuffles and sorts them.
+        """
+        until, id_map = cohorts[-1].snapshot, self.id_map
+        txn, logs = concurrently(
+            self.spark,
+            lambda: scratch_table(encode_ids(self.transactions(until), id_map), "transactions"),
+            lambda: self.rekeyed_logs(until),
+        )
+        members = self.table("members_v2")
+        return build_feature_tables(txn, members.join(id_map, "msno"), logs, cohorts, "new_id", member_levels(members))
 
     def design(self, *cohorts: Cohort) -> DesignMatrix:
         """The cohorts' design matrix, without a detour through stored feature tables."""
